@@ -1,0 +1,59 @@
+"""The few file-system calls that Spark's readers and writers lack, on any store that Hadoop can reach."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme, as Spark reports it for the files inside."""
+        return self._store.makeQualified(self._path).toString().rstrip("/")
+
+    def child(self, name: str) -> Folder:
+        """The entry of that name in this folder."""
+        return Folder(self._spark, f"{self.path}/{name}")
+
+    def names(self) -> list[str]:
+        """The names of the entries; none if the folder does not exist."""
+        if not self._store.exists(self._path):
+            return []
+        entries = self._store.listStatus(self._path)
+        return [entries[index].getPath().getName() for index in range(len(entries))]
+
+    def touch(self, name: str) -> None:
+        """Create an empty file. It appears at once or not at all, on object stores too."""
+        self._store.create(self._path.suffix(f"/{name}"), False).close()
+
+    def make_until_exit(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        self._make_new()
+        self._store.deleteOnExit(self._path)
+
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Create a subfolder under a new name, and remove that subfolder afterwards."""
+        made = self.child(uuid.uuid4().hex)
+        made._make_new()
+        try:
+            yield made.path
+        finally:
+            self._store.delete(made._path, True)
+
+    def _make_new(self) -> None:
+        if self._store.exists(self._path):
+            raise FileExistsError(self.path)
+        self._store.mkdirs(self._path)
