@@ -1,4 +1,4 @@
-"""Distances and grids on a spherical Earth.
+"""Distances on a spherical Earth, and places as points in space.
 
 Grids are laid over three-dimensional space rather than over degrees, so that the poles and longitude 180 need no
 special treatment.
@@ -13,21 +13,23 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
+CUBE = ("cube_x", "cube_y", "cube_z")
 
-# Added to every pruning bound, so that floating-point error can only keep a candidate, never lose one.
+# Straight-line distances that differ by less than this decide nothing; the haversine formula then has the last word.
 SLACK_KM = 1e-9
 
 
 def on_globe(lat: Column, lng: Column) -> Column:
-    """Whether coordinates are present and within range; never null."""
-    return F.coalesce(lat.between(-90, 90) & lng.between(-180, 180), F.lit(False))
+    """Whether coordinates are within range; null or false if either is missing."""
+    return lat.between(-90, 90) & lng.between(-180, 180)
 
 
 def great_circle_km(lat: Column, lng: Column, other_lat: Column, other_lng: Column) -> Column:
     """The distance along the surface, by the haversine formula."""
     north = F.pow(F.sin(F.radians(other_lat - lat) / 2), 2)
     east = F.pow(F.sin(F.radians(other_lng - lng) / 2), 2) * F.cos(F.radians(lat)) * F.cos(F.radians(other_lat))
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(north + east > 1, 1.0).otherwise(north + east)))
+    # Between antipodes, the sum can come out a hair above 1.
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(north + east)), F.lit(math.pi / 2))
 
 
 def chord_km(surface_km: float) -> float:
@@ -35,26 +37,13 @@ def chord_km(surface_km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(min(surface_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
 
 
-def position(lat: Column, lng: Column) -> Column:
-    """A place as a struct of ``x``, ``y`` and ``z``, in kilometres from the Earth's centre."""
-    from_axis = EARTH_RADIUS_KM * F.cos(F.radians(lat))
-    return F.struct(
-        (from_axis * F.cos(F.radians(lng))).alias("x"),
-        (from_axis * F.sin(F.radians(lng))).alias("y"),
-        (EARTH_RADIUS_KM * F.sin(F.radians(lat))).alias("z"),
-    )
+def position(lat: Column, lng: Column) -> dict[str, Column]:
+    """The columns ``x``, ``y`` and ``z`` of a place, in kilometres from the Earth's centre."""
+    north, east = F.radians(lat), F.radians(lng)
+    from_axis = EARTH_RADIUS_KM * F.cos(north)
+    return {"x": from_axis * F.cos(east), "y": from_axis * F.sin(east), "z": EARTH_RADIUS_KM * F.sin(north)}
 
 
-def cube_of(point: Column, side_km: float) -> Column:
-    """The grid cube that holds a :func:`position`. Halving the side splits every cube into exactly eight."""
-    return F.struct(*(F.floor(point[axis] / side_km).alias(axis) for axis in AXES))
-
-
-def cubes_between(low: Column, high: Column, side_km: float) -> Column:
-    """The numbers of the cubes that a stretch of one axis touches."""
-    return F.sequence(F.floor(low / side_km), F.floor(high / side_km))
-
-
-def squared_length(*components: Column) -> Column:
-    """The squared length of a vector."""
-    return sum(component * component for component in components)
+def cube(side_km: float) -> dict[str, Column]:
+    """The columns that number the grid cube of a :func:`position`. Halving the side splits a cube into eight."""
+    return {name: F.floor(F.col(axis) * (1 / side_km)) for name, axis in zip(CUBE, AXES)}

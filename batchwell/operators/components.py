@@ -45,6 +45,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return attach(labels, least, ["component"]).select("node", F.col("least").alias("component"))
 
 
+def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to ``count - 1`` of a graph within one task, the least node that each is connected to."""
+    root = np.arange(count)
+    while not np.array_equal(root[a], root[b]):
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
+
+
 def _simplify(edges: DataFrame) -> DataFrame:
     proper = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -64,10 +74,4 @@ def _label_in_memory(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return
     edges = pd.concat(frames)
     codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]), sort=True)
-    a, b = np.split(codes, 2)
-    root = np.arange(len(nodes))
-    while not np.array_equal(root[a], root[b]):
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    yield pd.DataFrame({"node": nodes, "component": nodes[least_connected(len(nodes), *np.split(codes, 2))]})

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchwell.errors import NotConverged
-from batchwell.functions.geo import squared_length
 from batchwell.scratch import materialize_counted
 
 Centre = tuple[float, float]
@@ -32,12 +31,11 @@ def learn_centres(points: DataFrame, count: int, seed: int, tolerance: float) ->
     if count < 1:
         raise ValueError(f"count must be at least 1, not {count}")
     points = points.toDF("x", "y")
-    x, y = F.col("x"), F.col("y")
     centres = _centres_of_grid(points, count, seed, tolerance)
     if not centres:
         return []
     for _ in range(_MAX_PASSES):
-        groups = points.groupBy(nearest_centre(x, y, centres)["number"]).agg(F.avg(x), F.avg(y))
+        groups = points.groupBy(nearest_centre("x", "y", centres)["number"]).agg(F.avg("x"), F.avg("y"))
         means = {number: (mean_x, mean_y) for number, mean_x, mean_y in groups.collect()}
         in_use = [centres[number] for number in sorted(means)]
         newcomers = _farthest_points(points, in_use, count - len(in_use))
@@ -50,13 +48,12 @@ def learn_centres(points: DataFrame, count: int, seed: int, tolerance: float) ->
     raise NotConverged(f"centres still moved by more than {tolerance} after {_MAX_PASSES} passes")
 
 
-def nearest_centre(x: Column, y: Column, centres: Sequence[Centre]) -> Column:
+def nearest_centre(x: str, y: str, centres: Sequence[Centre]) -> Column:
     """A struct of the ``squared_distance`` to the nearest centre and that centre's ``number``; the least on a tie."""
-    options = [
-        F.struct(squared_length(x - centre_x, y - centre_y), F.lit(number))
-        for number, (centre_x, centre_y) in enumerate(centres)
-    ]
-    return F.array_min(F.array(*options).cast("array<struct<squared_distance: double, number: int>>"))
+    distances = F.array(*(F.expr(f"pow({x} - {at_x!r}D, 2) + pow({y} - {at_y!r}D, 2)") for at_x, at_y in centres))
+    least = F.array_min(distances.cast("array<double>"))
+    number = (F.array_position(distances.cast("array<double>"), least) - 1).cast("int")
+    return F.struct(least.alias("squared_distance"), number.alias("number"))
 
 
 def _centres_of_grid(points: DataFrame, count: int, seed: int, tolerance: float) -> list[Centre]:
@@ -78,6 +75,6 @@ def _farthest_points(points: DataFrame, centres: Sequence[Centre], count: int) -
     """Up to ``count`` distinct points that are worst served by the centres, to take the place of missing ones."""
     if count == 0:
         return []
-    distance = nearest_centre(F.col("x"), F.col("y"), centres)["squared_distance"]
+    distance = nearest_centre("x", "y", centres)["squared_distance"]
     ranked = points.distinct().where(distance > 0).orderBy(distance.desc(), "x", "y")
     return [tuple(point) for point in ranked.take(count)]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from batchwell.errors import NotConverged
 from batchwell.operators.components import connected_components
 from batchwell.operators.joins import attach, join_on
+from batchwell.operators.parallelism import pack_groups
 from batchwell.scratch import materialize, materialize_measured
 
 ENTRIES_PER_TASK = 1_000_000
@@ -47,10 +48,8 @@ def _solve_in_tasks(entries: DataFrame, count: int, tolerance: float, entries_pe
     def solve(blocks: pd.DataFrame) -> pd.DataFrame:
         return _solve_in_memory(blocks, tolerance)
 
-    bins = max(entries.sparkSession.sparkContext.defaultParallelism, math.ceil(4 * count / entries_per_task))
     schema = entries.select("unknown", F.lit(None).cast("double").alias("value")).schema
-    binned = entries.withColumn("block", F.pmod(F.xxhash64("block"), F.lit(bins)))
-    return binned.groupBy("block").applyInPandas(solve, schema)
+    return pack_groups(entries, ["block"], count, entries_per_task).applyInPandas(solve, schema)
 
 
 def _solve_in_memory(entries: pd.DataFrame, tolerance: float) -> pd.DataFrame:

@@ -1,106 +1,152 @@
 """An exact nearest-neighbour join on the globe whose cost stays linear where places crowd together.
 
 Points and sites meet in the cubes of a grid, each site being offered to every cube within its reach. A cube with
-few points or few sites is joined as it is. A cube crowded with both is split in eight, and a part inherits only
-the sites that could still be nearest somewhere in it (the filtering rule of Kanungo et al., 2002).
+few points or few sites is settled by a matrix product, in slices if its other side is large. A cube crowded with
+both is split in eight, and a part inherits only the sites that could still be nearest somewhere in it (the
+filtering rule of Kanungo et al., 2002).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
-from itertools import product
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from batchwell.functions import geo
-from batchwell.functions.geo import AXES, SLACK_KM
-from batchwell.operators.dedup import first_per_key
+from batchwell.functions.geo import AXES, CUBE, SLACK_KM
 from batchwell.operators.joins import join_on
-from batchwell.scratch import materialize, materialize_counted
-
+from batchwell.operators.parallelism import pack_groups
+from batchwell.scratch import materialize, materialize_measured
+
+_POINT = ("point_id", "lat", "lng")
+_SITE = ("site_id", "site_lat", "site_lng")
+_ROWS_PER_SLICE = 100_000
+_ROWS_PER_TASK = 500_000
+_DISTANCES_AT_ONCE = 200_000
 _SMALLEST_SIDE_KM = 1e-4
 
 
-def nearest_within(points: DataFrame, sites: DataFrame, radius_km: float, crowd: int = 64) -> DataFrame:
-    """For every ``point_id``, the nearest ``site_id`` within the radius and its ``distance_km``, or nulls.
+def nearest_within(points: DataFrame, sites: DataFrame, radius_km: float, crowd: int = 2000) -> DataFrame:
+    """For each ``point_id`` that has a site within the radius, the nearest ``site_id`` and its ``distance_km``.
 
-    Both inputs have three columns: a unique id, latitude and longitude. Invalid coordinates match nothing, and of
-    sites at equal distance the least id wins. A cube is split if it has more than ``crowd`` of each.
+    Both inputs start with three columns: an id, latitude and longitude. Any further columns must have the same
+    names on both sides, and equal values for a match. Invalid coordinates match nothing, and of sites at equal
+    distance the least id wins. A cube is split if it has more than ``crowd`` of both points and sites.
     """
     if radius_km <= 0:
         raise ValueError(f"radius_km must be positive, not {radius_km}")
-    points, sites = points.toDF("point_id", "lat", "lng"), sites.toDF("site_id", "site_lat", "site_lng")
-    lat, lng, site_lat, site_lng = (F.col(name) for name in ("lat", "lng", "site_lat", "site_lng"))
-    placed = points.where(geo.on_globe(lat, lng)).withColumn("point", geo.position(lat, lng))
-    distinct_sites = first_per_key(sites.where(geo.on_globe(site_lat, site_lng)), ["site_lat", "site_lng"])
+    scope = points.columns[len(_POINT) :]
+    places = sites.toDF(*_SITE, *scope).groupBy(*scope, *_SITE[1:]).agg(F.min("site_id").alias("site_id"))
     reach = geo.chord_km(radius_km) + SLACK_KM
-
-    pairs = _candidate_pairs(placed, distinct_sites.withColumn("site", geo.position(site_lat, site_lng)), reach, crowd)
-    in_reach = geo.squared_length(*(F.col("point")[axis] - F.col("site")[axis] for axis in AXES)) <= reach**2
-    matches = (
-        pairs.where(in_reach)
-        .select("point_id", F.struct(geo.great_circle_km(lat, lng, site_lat, site_lng).alias("distance_km"), "site_id").alias("match"))
-        .where(F.col("match.distance_km") <= radius_km)
-    )
+    pairs = _close_pairs(_placed(points.toDF(*_POINT, *scope), _POINT), _placed(places, _SITE), scope, reach, crowd)
     return (
-        matches.unionByName(points.select("point_id"), allowMissingColumns=True)
+        pairs.withColumn("distance_km", geo.great_circle_km(*map(F.col, _POINT[1:] + _SITE[1:])))
         .groupBy("point_id")
-        .agg(F.min("match").alias("match"))
-        .select("point_id", "match.site_id", "match.distance_km")
+        .agg(F.min(F.struct("distance_km", "site_id")).alias("best"))
+        .select("point_id", "best.site_id", "best.distance_km")
+        .where(F.col("distance_km") <= radius_km)
     )
 
 
-def _candidate_pairs(points: DataFrame, sites: DataFrame, reach: float, crowd: int) -> DataFrame:
-    """Pairs of point and site that include the nearest site of every point."""
-    side = 2 * reach
-    offers = sites
-    for axis in AXES:
-        along = F.col("site")[axis]
-        offers = offers.withColumn(axis, F.explode(geo.cubes_between(along - reach, along + reach, side)))
-    offers = offers.withColumn("cube", F.struct(*AXES)).drop(*AXES).where(_reaches_cube(side, reach))
+def _placed(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    lat, lng = map(F.col, names[1:])
+    return rows.where(geo.on_globe(lat, lng)).withColumns(geo.position(lat, lng))
+
+
+def _close_pairs(points: DataFrame, sites: DataFrame, scope: Sequence[str], reach: float, crowd: int) -> DataFrame:
+    """Every point with its nearest site in reach, and with any others too close to tell apart from it."""
+    side, keys, offers = 2 * reach, [*scope, *CUBE], sites
+    for name, axis in zip(CUBE, AXES):
+        ends = (F.floor((F.col(axis) + offset) * (1 / side)) for offset in (-reach, reach))
+        offers = offers.withColumn(name, F.explode(F.sequence(*ends)))
 
     settled = []
     while True:
-        points = points.withColumn("cube", geo.cube_of(F.col("point"), side))
-        crowded, count = materialize_counted(_crowded_cubes(points, offers, side, crowd))
-        if count == 0 or side < _SMALLEST_SIDE_KM:
-            return reduce(DataFrame.unionByName, settled, join_on(points, offers, ["cube"]))
-        settled.append(join_on(points, join_on(offers, crowded, ["cube"], "anti"), ["cube"]))
-        side /= 2
-        points = materialize(join_on(points, crowded, ["cube"], "semi"))
-        offers = materialize(_pass_down(join_on(offers, crowded, ["cube"]), side, reach))
-
-
-def _crowded_cubes(points: DataFrame, offers: DataFrame, side: float, crowd: int) -> DataFrame:
-    """The cubes to split, each with the site nearest to its centre as ``rival``."""
-    busy = points.groupBy("cube").count().where(F.col("count") > crowd)
-    rivals = offers.groupBy("cube").agg(
-        F.count("*").alias("count"),
-        F.min_by("site", geo.squared_length(*_from_centre("site", side))).alias("rival"),
-    )
-    return rivals.where(F.col("count") > crowd).join(busy, "cube", "semi").drop("count")
+        points = points.withColumns(geo.cube(side))
+        is_crowded = (F.least("points", "sites") > crowd) & F.lit(side > _SMALLEST_SIDE_KM)
+        cubes, found = materialize_measured(
+            _describe_cubes(points, offers, keys, side),
+            crowded=F.count_if(is_crowded),
+            rows=F.sum(F.when(~is_crowded, F.col("points") + F.col("sites"))),
+        )
+        if found["rows"] or not found["crowded"]:
+            settled.append(_settle(points, offers, cubes.where(~is_crowded), keys, found["rows"] or 0, reach))
+        if not found["crowded"]:
+            return reduce(DataFrame.union, settled)
+        crowded, side = cubes.where(is_crowded), side / 2
+        points = materialize(join_on(points, crowded, keys, "semi").drop(*CUBE))
+        offers = materialize(_pass_down(join_on(offers, crowded, keys), side, reach).select(*offers.columns))
+
+
+def _describe_cubes(points: DataFrame, offers: DataFrame, keys: list[str], side: float) -> DataFrame:
+    """The cubes that have both ``points`` and ``sites``, with the site nearest to their centre as a rival."""
+    sites = offers.withColumn("from_centre", _squared_distance_to_centre(side)).groupBy(*keys)
+    rival = (F.min_by(axis, "from_centre").alias(f"rival_{axis}") for axis in AXES)
+    counted = points.groupBy(*keys).agg(F.count("*").alias("points"))
+    return counted.join(sites.agg(F.count("*").alias("sites"), *rival), keys)
 
 
 def _pass_down(offers: DataFrame, side: float, reach: float) -> DataFrame:
     """Offer each site to those eighths of its cube, now of ``side``, in which the rival is not nearer everywhere."""
-    eighths = [
-        F.struct(*((2 * F.col("cube")[axis] + half).alias(axis) for axis, half in zip(AXES, halves)))
-        for halves in product((0, 1), repeat=len(AXES))
-    ]
-    lead_at_centre = geo.squared_length(*_from_centre("site", side)) - geo.squared_length(*_from_centre("rival", side))
-    gain_at_best_corner = side * sum(F.abs(F.col("site")[axis] - F.col("rival")[axis]) for axis in AXES)
-    return (
-        offers.withColumn("cube", F.explode(F.array(*eighths)))
-        .where(_reaches_cube(side, reach) & (lead_at_centre <= gain_at_best_corner + reach * SLACK_KM))
-        .drop("rival")
+    eighths = offers.withColumn("eighth", F.explode(F.sequence(F.lit(0), F.lit(7)))).withColumns(
+        {name: 2 * F.col(name) + F.getbit("eighth", F.lit(bit)) for bit, name in enumerate(CUBE)}
     )
-
-
-def _from_centre(place: str, side: float) -> list[Column]:
-    return [F.col(place)[axis] - (F.col("cube")[axis] + 0.5) * side for axis in AXES]
-
-
-def _reaches_cube(side: float, reach: float) -> Column:
-    beyond_faces = (F.greatest(F.abs(offset) - side / 2, F.lit(0.0)) for offset in _from_centre("site", side))
-    return geo.squared_length(*beyond_faces) <= reach**2
+    behind_at_centre = _squared_distance_to_centre(side) - _squared_distance_to_centre(side, "rival_")
+    gain_at_best_corner = side * sum(F.abs(F.col(axis) - F.col(f"rival_{axis}")) for axis in AXES)
+    return eighths.where(behind_at_centre <= gain_at_best_corner + 2 * reach * SLACK_KM)
+
+
+def _squared_distance_to_centre(side: float, prefix: str = "") -> Column:
+    return sum(F.pow(F.col(prefix + axis) - (F.col(name) + 0.5) * side, 2) for name, axis in zip(CUBE, AXES))
+
+
+def _settle(
+    points: DataFrame, offers: DataFrame, cubes: DataFrame, keys: list[str], rows: int, reach: float
+) -> DataFrame:
+    """Compare every slice of a cube's points with every slice of its sites, many such meetings to a task."""
+
+    def send(side: DataFrame, names: Sequence[str], own: str, other: str) -> GroupedData:
+        slices = {count: F.ceil(F.col(count) / _ROWS_PER_SLICE) for count in (own, other)}
+        meetings = (
+            join_on(side, cubes, keys)
+            .withColumn(f"slice_of_{own}", F.pmod(F.xxhash64(names[0]), slices[own]))
+            .withColumn(f"slice_of_{other}", F.explode(F.sequence(F.lit(0), slices[other] - 1)))
+            .select(F.xxhash64(*keys, "slice_of_points", "slice_of_sites").alias("meeting"), *names, *AXES)
+        )
+        return pack_groups(meetings, ["meeting"], rows, _ROWS_PER_TASK)
+
+    def compare(of_points: pa.Table, of_sites: pa.Table) -> pa.Table:
+        point_rows, site_rows = _closest_rows(of_points, of_sites, reach)
+        columns = of_points.select(_POINT).take(point_rows).columns + of_sites.select(_SITE).take(site_rows).columns
+        return pa.table(columns, _POINT + _SITE)
+
+    schema = StructType([*points.select(*_POINT).schema, *offers.select(*_SITE).schema]).toNullable()
+    both = send(points, _POINT, "points", "sites").cogroup(send(offers, _SITE, "sites", "points"))
+    return both.applyInArrow(compare, schema)
+
+
+def _closest_rows(points: pa.Table, sites: pa.Table, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of points, and of the closest sites of their meetings."""
+    point_at, site_at = (np.column_stack([side[axis] for axis in AXES]) for side in (points, sites))
+    points_of, sites_of = (side.select(["meeting"]).to_pandas().groupby("meeting").indices for side in (points, sites))
+    found = [np.empty((2, 0), np.int64)]
+    for meeting, site_rows in sites_of.items():
+        # Measuring from a nearby origin keeps the digits that tell close sites apart.
+        origin = site_at[site_rows[0]]
+        targets = site_at[site_rows] - origin
+        lengths = np.square(targets).sum(axis=1)
+        block = max(1, _DISTANCES_AT_ONCE // len(site_rows))
+        for start in range(0, len(points_of[meeting]), block):
+            point_rows = points_of[meeting][start : start + block]
+            sources = point_at[point_rows] - origin
+            # The squared distances, less the part that is the same for all sites of a point.
+            scores = sources @ (-2 * targets.T) + lengths
+            limit = np.minimum(scores.min(axis=1), reach**2 - np.square(sources).sum(axis=1)) + 2 * reach * SLACK_KM
+            near_points, near_sites = np.divmod(np.flatnonzero(scores <= limit[:, None]), len(site_rows))
+            found.append([point_rows[near_points], site_rows[near_sites]])
+    return tuple(np.concatenate(found, axis=1))

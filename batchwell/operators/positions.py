@@ -1,8 +1,8 @@
 """Row positions in the order of a unique key, and the pages and batches cut from them.
 
 A window without a partition would number the whole table in one task. Instead the key is cut into ranges of about
-equal size, the ranges are counted, and each is numbered on its own from the total of those before it. The ranges
-are fixed values in the plan, so a task that is run again gives the same positions.
+equal size, the ranges are counted, and each is numbered by a task of its own from the total of those before it. The
+ranges are fixed values in the plan, so a task that is run again gives the same positions.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import math
 from bisect import bisect_right
 from functools import cached_property
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +21,16 @@ from batchwell.functions.numbers import quotient
 
 ROW_INDEX = "row_index"
 
-_ROWS_PER_RANGE = 1_000_000
 _MAX_RANGES = 50_000
-_SAMPLES_PER_RANGE = 20
+_SAMPLES_PER_RANGE = 200
+_MAX_SAMPLES = 1_000_000
+
+
+class _Ranges(NamedTuple):
+    """``cuts`` are the keys, as text, at which a new range begins; ``starts`` the first position of every range."""
+
+    cuts: list[str]
+    starts: list[int]
 
 
 class Positions:
@@ -31,10 +39,12 @@ class Positions:
     The table is scanned several times, only once with more than its key, and must not change in between.
     """
 
-    def __init__(self, rows: DataFrame, order_key: str):
+    def __init__(self, rows: DataFrame, order_key: str, rows_per_task: int = 2_000_000):
         self._rows = rows
         self._key = F.col(order_key)
-        self._key_type = rows.select(order_key).dtypes[0][1]
+        self._keys = rows.select(order_key)
+        self._key_type = self._keys.dtypes[0][1]
+        self._rows_per_task = rows_per_task
 
     @cached_property
     def count(self) -> int:
@@ -43,50 +53,64 @@ class Positions:
 
     def indexed(self) -> DataFrame:
         """All rows with their ``row_index``."""
-        return self._number(self._rows)
+        return self._number(self._rows, self._ranges)
+
+    def in_whole_batches(self, size: int) -> DataFrame:
+        """Like :meth:`indexed`, with the rows of every batch of ``size`` in one partition.
+
+        The ranges are first moved to batch boundaries by numbering the keys alone. For wide rows that is cheaper
+        than shuffling them a second time by batch.
+        """
+        check_batch_size(size)
+        stride = size * max(1, math.ceil(self.count / len(self._ranges.starts) / size))
+        position = F.col(ROW_INDEX)
+        openers = self._number(self._keys, self._ranges).where((position > 0) & (position % stride == 0))
+        found = sorted(openers.select(position, self._key.cast("string")).collect())
+        return self._number(self._rows, _Ranges([key for _, key in found], [0, *(start for start, _ in found)]))
 
     def between(self, start: int, limit: int) -> DataFrame:
         """Up to ``limit`` rows from position ``start``, with their key ranges pushed down to the scan."""
         check_page(start, limit)
-        first, last = (bisect_right(self._range_starts, position) - 1 for position in (start, start + limit))
+        cuts, starts = self._ranges
+        first, last = (bisect_right(starts, position) - 1 for position in (start, start + limit))
         rows = self._rows
         if first > 0:
-            rows = rows.where(self._key >= F.lit(self._cuts[first - 1]).cast(self._key_type))
-        if last < len(self._cuts):
-            rows = rows.where(self._key.isNull() | (self._key < F.lit(self._cuts[last]).cast(self._key_type)))
-        return self._number(rows).where(F.col(ROW_INDEX).between(start, start + limit - 1))
-
-    @cached_property
-    def _cuts(self) -> list[str]:
-        """The keys, as text, at which a new range begins. They come from a sample and affect only the balance."""
-        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranges = min(_MAX_RANGES, max(4 * partitions, math.ceil(self.count / _ROWS_PER_RANGE)))
-        fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / max(self.count, 1))
-        keys = self._rows.select(self._key).dropna().sample(fraction, seed=0)
-        sample = [text for _, text in sorted(keys.select(self._key, self._key.cast("string")).collect())]
-        stride = max(1, math.ceil(len(sample) / ranges))
-        return sample[stride::stride]
+            rows = rows.where(self._key >= F.lit(cuts[first - 1]).cast(self._key_type))
+        if last < len(cuts):
+            rows = rows.where(self._key.isNull() | (self._key < F.lit(cuts[last]).cast(self._key_type)))
+        return self._number(rows, self._ranges).where(F.col(ROW_INDEX).between(start, start + limit - 1))
 
     @cached_property
-    def _range_starts(self) -> list[int]:
-        """The position of the first row of each range."""
-        sizes = dict(self._with_range(self._rows.select(self._key)).groupBy("_range").count().collect())
-        return [0, *accumulate(sizes.get(number, 0) for number in range(len(self._cuts)))]
-
-    def _with_range(self, rows: DataFrame) -> DataFrame:
+    def _ranges(self) -> _Ranges:
+        """Ranges cut at the quantiles of a sample, which affects their balance but not the positions."""
+        cores = self._rows.sparkSession.sparkContext.defaultParallelism
+        wanted = min(_MAX_RANGES, max(cores, math.ceil(self.count / self._rows_per_task)))
+        fraction = min(1.0, min(wanted * _SAMPLES_PER_RANGE, _MAX_SAMPLES) / max(self.count, 1))
+        drawn = self._keys.dropna().sample(fraction, seed=0).select(self._key, self._key.cast("string"))
+        sample = [text for _, text in sorted(drawn.collect())]
+        stride = max(1, math.ceil(len(sample) / wanted))
+        cuts = sample[stride::stride]
+        sizes = dict(self._with_range(self._keys, cuts).groupBy("_range").count().collect())
+        return _Ranges(cuts, [0, *accumulate(sizes.get(number, 0) for number in range(len(cuts)))])
+
+    def _with_range(self, rows: DataFrame, cuts: list[str]) -> DataFrame:
         """Add the number of cuts at or below the key, found by binary search."""
-        cuts = _array_literal(self._cuts, self._key_type)
+        keys = _array_literal(cuts, self._key_type)
         rows, found = rows.withColumn("_range", F.lit(0)), F.col("_range")
-        for power in reversed(range(len(self._cuts).bit_length())):
-            step = 2**power
-            passed = self._key >= F.get(cuts, found + (step - 1))
-            rows = rows.withColumn("_range", F.when(passed, found + step).otherwise(found))
+        for power in reversed(range(len(cuts).bit_length())):
+            further = found + 2**power
+            rows = rows.withColumn("_range", F.when(self._key >= F.try_element_at(keys, further), further).otherwise(found))
         return rows
 
-    def _number(self, rows: DataFrame) -> DataFrame:
-        range_start = F.get(_array_literal(self._range_starts, "bigint"), F.col("_range"))
+    def _number(self, rows: DataFrame, ranges: _Ranges) -> DataFrame:
+        range_start = F.get(_array_literal(ranges.starts, "bigint"), "_range")
         within_range = F.row_number().over(Window.partitionBy("_range").orderBy(self._key))
-        return self._with_range(rows).withColumn(ROW_INDEX, range_start + within_range - 1).drop("_range")
+        return (
+            self._with_range(rows, ranges.cuts)
+            .repartitionById(len(ranges.starts), "_range")
+            .withColumn(ROW_INDEX, range_start + within_range - 1)
+            .drop("_range")
+        )
 
 
 def check_page(start: int, limit: int) -> None:
@@ -95,10 +119,15 @@ def check_page(start: int, limit: int) -> None:
         raise ValueError(f"start and limit must not be negative: start={start}, limit={limit}")
 
 
-def batch_number(size: int) -> Column:
-    """The batch, from 0, that a ``row_index`` falls in."""
+def check_batch_size(size: int) -> None:
+    """Refuse batches or pages that could hold no row."""
     if size < 1:
         raise ValueError(f"a batch must hold at least one row, not {size}")
+
+
+def batch_number(size: int) -> Column:
+    """The batch, from 0, that a ``row_index`` falls in."""
+    check_batch_size(size)
     return quotient(F.col(ROW_INDEX), size)
 
 
@@ -115,13 +144,13 @@ def batch_bounds(size: int) -> list[Column]:
 
 def batch_ranges(rows: DataFrame, order_key: str, size: int) -> DataFrame:
     """One row per batch: its positions, its real ``row_count``, and the key bounds by which to read it alone."""
-    measures = {"row_count": F.count("*"), f"first_{order_key}": F.min(order_key), f"last_{order_key}": F.max(order_key)}
-    return (
-        assign_batches(rows.select(order_key), order_key, size)
-        .groupBy("batch_id")
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .select("batch_id", *batch_bounds(size), *measures)
-    )
+    batches = assign_batches(rows.select(order_key), order_key, size).groupBy("batch_id").agg(*key_span(order_key))
+    return batches.select("batch_id", *batch_bounds(size), *batches.columns[1:])
+
+
+def key_span(key: str) -> list[Column]:
+    """Aggregates that describe a batch: its ``row_count``, ``first_<key>`` and ``last_<key>``."""
+    return [F.count("*").alias("row_count"), F.min(key).alias(f"first_{key}"), F.max(key).alias(f"last_{key}")]
 
 
 def in_row_order(value: Column) -> Column:

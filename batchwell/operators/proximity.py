@@ -1,145 +1,178 @@
 """Grouping events that are chained together by closeness in place and day, without listing all close pairs.
 
-The grid's cubes are so small that the events of one cube and day, a *cell*, are all linked to each other. Only
-links between neighbouring cells are left to find, and one link per pair of cells is enough. Most pairs are decided
-by one event of each or by their bounding boxes. The rest are compared event by event if one cell is small, and are
-split into smaller cells if both are crowded (after Gan and Tao, 2015).
+The grid's cubes are so small that the events of one cube and day, a *cell*, are all linked to each other (Gan and
+Tao, 2015). However many events pile up, only links between neighbouring cells are left to find, and one link per
+pair of cells is enough. Cells are compared in tiles of space and time, whose size geometry alone limits. Nearly all
+pairs are decided there, by one event of each cell, by their bounding boxes, or by being connected already. Only
+for the rest are the events themselves looked at.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Iterator
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchwell.functions import geo
-from batchwell.functions.geo import AXES, SLACK_KM
-from batchwell.operators.components import connected_components
+from batchwell.functions.geo import AXES, CUBE, SLACK_KM
+from batchwell.operators.components import connected_components, least_connected
 from batchwell.operators.joins import attach, join_on
-from batchwell.scratch import materialize, materialize_measured
+from batchwell.operators.nearest import nearest_within
+from batchwell.operators.parallelism import pack_groups
+from batchwell.scratch import materialize_counted, materialize_measured
 
-# Neighbouring cells meet in blocks this many cubes wide, so geometry alone limits the cells in a block.
-_CUBES_PER_BLOCK = 8
-_SMALLEST_SIDE_KM = 1e-6
+_GRID = ("day", *CUBE)
+_CELL = ("season", *_GRID)
+# The radius is a cube's diagonal, so linked events lie at most this many cubes apart along any axis.
+_CUBES_IN_REACH = 2
+_CUBES_PER_TILE = 64
+_DAYS_PER_TILE = 8
+_CELLS_PER_TASK = 150_000
 
 
-def proximity_groups(events: DataFrame, radius_km: float, max_days: int = 1, crowd: int = 32) -> DataFrame:
+def proximity_groups(events: DataFrame, radius_km: float, max_days: int = 1, crowd: int = 64) -> DataFrame:
     """For every ``event_id``, the least id and the size of its group, as ``group_id`` and ``group_size``.
 
-    ``events`` has five columns: a unique id, latitude, longitude, a season such as the year, and a day number. Two
-    events are linked if they share the season and lie within ``max_days`` and ``radius_km`` of each other. An event
-    with a null or invalid value is a group of its own.
+    ``events`` has five columns: a unique integer id, latitude, longitude, a season such as the year, and a day
+    number. Two events are linked if they share the season and lie within ``max_days`` and ``radius_km`` of each
+    other. An event with a null or invalid value is a group of its own. Two cells are compared event by event only
+    if one of them has at most ``crowd`` events.
     """
-    if radius_km <= _SMALLEST_SIDE_KM or max_days < 0:
-        raise ValueError(f"radius_km must be positive and max_days not negative: {radius_km}, {max_days}")
-    side = (geo.chord_km(radius_km) - SLACK_KM) / math.sqrt(len(AXES))
-    lat, lng = F.col("lat"), F.col("lng")
-    usable = geo.on_globe(lat, lng) & F.col("season").isNotNull() & F.col("day").isNotNull()
-    events = events.toDF("event_id", "lat", "lng", "season", "day").withColumn("point", geo.position(lat, lng))
-    events = events.withColumn("cell", F.when(usable, _cell(side)))
-
-    cells = materialize(_describe_cells(events.where(usable), "cell"))
-    links = _linked_cells(events.where(usable), _neighbours(cells, side, radius_km, max_days), side, radius_km, crowd)
-    labelled = attach(cells.select("cell", "node", "size"), connected_components(links), ["node"])
+    if radius_km < 1e-6 or max_days < 0:
+        raise ValueError(f"radius_km must be at least a millimetre and max_days at least 0: {radius_km}, {max_days}")
+    events = events.toDF("event_id", "lat", "lng", "season", "day")
+    lat, lng, chord = F.col("lat"), F.col("lng"), geo.chord_km(radius_km)
+    placed = (
+        events.where(geo.on_globe(lat, lng) & F.col("season").isNotNull() & F.col("day").isNotNull())
+        .withColumns(geo.position(lat, lng))
+        .withColumns({**geo.cube((chord - SLACK_KM) / math.sqrt(len(AXES))), "day": F.col("day").cast("long")})
+    )
+    cells, cell_count = materialize_counted(_describe_cells(placed))
+
+    is_open, is_crowded = ~F.col("linked"), F.col("smaller_size") > crowd
+    pairs, counted = materialize_measured(
+        _compare_in_tiles(cells, cell_count, chord, max_days),
+        small=F.count_if(is_open & ~is_crowded),
+        crowded=F.count_if(is_open & is_crowded),
+    )
+    links = pairs.where("linked").select("a", "b")
+    if counted["small"]:
+        links = links.union(_link_small(pairs.where(is_open & ~is_crowded), cells, placed, radius_km))
+    if counted["crowded"]:
+        links = links.union(_link_crowded(pairs.where(is_open & is_crowded), cells, placed, radius_km))
+
     # Most events are alone, and need no row here to be told so.
-    shared = labelled.where(F.col("component").isNotNull() | (F.col("size") > 1)).select(
-        "cell", "size", F.coalesce("component", "node").alias("group_id")
+    shared = (
+        attach(cells, connected_components(links), ["node"])
+        .where(F.col("component").isNotNull() | (F.col("size") > 1))
+        .select(*_CELL, "size", F.coalesce("component", "node").alias("group_id"))
     )
     groups = attach(shared, shared.groupBy("group_id").agg(F.sum("size").alias("group_size")), ["group_id"])
-    return attach(events.select("event_id", "cell"), groups, ["cell"]).select(
-        "event_id",
-        F.coalesce("group_id", "event_id").alias("group_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+    members = join_on(placed, groups, _CELL).select("event_id", "group_id", "group_size")
+    return attach(events.select("event_id"), members, ["event_id"]).withColumns(
+        {"group_id": F.coalesce("group_id", "event_id"), "group_size": F.coalesce("group_size", F.lit(1))}
     )
 
 
-def _cell(side: float) -> Column:
-    return F.struct("season", F.col("day").cast("long").alias("day"), geo.cube_of(F.col("point"), side).alias("cube"))
-
-
-def _describe_cells(events: DataFrame, *keys: str) -> DataFrame:
-    """Per cell: its least event as ``node`` and that event's place, its ``size`` and its bounding box."""
-    return events.groupBy(*keys).agg(
-        F.min("event_id").alias("node"),
-        F.min_by("lat", "event_id").alias("lat"),
-        F.min_by("lng", "event_id").alias("lng"),
+def _describe_cells(placed: DataFrame) -> DataFrame:
+    """Per cell: its least event as ``node`` and that event's position, its ``size`` and its bounding box."""
+    return placed.groupBy(*_CELL).agg(
+        F.min("event_id").cast("long").alias("node"),
         F.count("*").alias("size"),
-        *(F.min(F.col("point")[axis]).alias(f"low_{axis}") for axis in AXES),
-        *(F.max(F.col("point")[axis]).alias(f"high_{axis}") for axis in AXES),
+        *(F.min_by(axis, "event_id").alias(axis) for axis in AXES),
+        # The box is given relative to that position: mostly zeros, which take no room.
+        *((F.min(axis) - F.min_by(axis, "event_id")).alias(f"low_{axis}") for axis in AXES),
+        *((F.max(axis) - F.min_by(axis, "event_id")).alias(f"high_{axis}") for axis in AXES),
     )
 
 
-def _neighbours(cells: DataFrame, side: float, radius_km: float, max_days: int) -> DataFrame:
-    """Each pair of cells ``a`` and ``b`` that may be linked, once, with their nodes as ``edge``."""
-    reach, width = geo.chord_km(radius_km) + 2 * SLACK_KM, side * _CUBES_PER_BLOCK
-    a, b = F.col("a"), F.col("b")
-    visitors = cells.select(F.struct("*").alias("a"), "cell.season")
-    visitors = visitors.withColumn("day", F.explode(F.sequence(a["cell"]["day"], a["cell"]["day"] + max_days)))
-    for axis in AXES:
-        touched = geo.cubes_between(a[f"low_{axis}"] - reach, a[f"high_{axis}"] + reach, width)
-        visitors = visitors.withColumn(axis, F.explode(touched))
-    home = (F.floor(F.col(f"low_{axis}") / width).alias(axis) for axis in AXES)
-    residents = cells.select(F.struct("*").alias("b"), "cell.season", "cell.day", *home)
-    return (
-        visitors.join(residents, ["season", "day", *AXES])
-        .where((a["cell"]["day"] < b["cell"]["day"]) | (a["node"] < b["node"]))
-        .select(F.struct(a["node"].alias("a"), b["node"].alias("b")).alias("edge"), a, b)
-    )
+def _compare_in_tiles(cells: DataFrame, cell_count: int, chord: float, max_days: int) -> DataFrame:
+    """Pairs of nodes ``a`` and ``b`` that are ``linked``, or that only their events can decide.
 
-
-def _linked_cells(events: DataFrame, pairs: DataFrame, side: float, radius_km: float, crowd: int) -> DataFrame:
-    """The edges of those pairs of cells that have two events within the radius."""
-    verdict = F.col("verdict")
-    found = []
-    while True:
-        judged, open_pairs = materialize_measured(
-            _judge(pairs, radius_km, crowd if side > _SMALLEST_SIDE_KM else math.inf),
-            compare=F.count_if(verdict == "compare"),
-            split=F.count_if(verdict == "split"),
-        )
-        linked = judged.where(verdict == "linked").select("edge")
-        found.append(linked)
-        if open_pairs["compare"]:
-            places = events.select(F.col("cell").alias("parent"), "lat", "lng")
-            compared = _pair_parts(judged.where(verdict == "compare"), places)
-            found.append(compared.where(_within(radius_km)).select("edge"))
-        if not open_pairs["split"]:
-            return reduce(DataFrame.union, found).select("edge.*")
-
-        side /= 2
-        undecided = join_on(judged.where(verdict == "split"), linked, ["edge"], "anti")
-        events = _inside(events.drop("parent").withColumnRenamed("cell", "parent"), undecided)
-        events = materialize(events.withColumn("cell", _cell(side)))
-        pairs = _pair_parts(undecided, _describe_cells(events, "parent", "cell"))
-
-
-def _judge(pairs: DataFrame, radius_km: float, crowd: float) -> DataFrame:
-    """Drop the pairs that cannot be linked; call the others ``linked``, or say to ``compare`` or ``split`` them."""
-    a, b = F.col("a"), F.col("b")
-    gaps = (
-        F.greatest(a[f"low_{axis}"] - b[f"high_{axis}"], b[f"low_{axis}"] - a[f"high_{axis}"], F.lit(0.0))
-        for axis in AXES
-    )
-    verdict = F.when(_within(radius_km), "linked").when(F.least(a["size"], b["size"]) <= crowd, "compare")
-    return pairs.where(geo.squared_length(*gaps) <= (geo.chord_km(radius_km) + SLACK_KM) ** 2).select(
-        "edge", a["cell"].alias("cell_a"), b["cell"].alias("cell_b"), verdict.otherwise("split").alias("verdict")
+    A cell is also sent to the next tiles if it lies within reach of them, so any two neighbours share a tile.
+    """
+    reaches = (max_days, *[_CUBES_IN_REACH] * len(CUBE))
+    widths = (max(_DAYS_PER_TILE, max_days), *[_CUBES_PER_TILE] * len(CUBE))
+    tile = [f"tile_{name}" for name in _GRID]
+    for name, of_tile, reach, width in zip(_GRID, tile, reaches, widths):
+        touched = F.sequence(*(F.floor((F.col(name) + offset) / width) for offset in (0, reach)))
+        cells = cells.withColumn(of_tile, F.explode(touched))
+    within_tile = {name: F.col(name) - F.col(of_tile) * width for name, of_tile, width in zip(_GRID, tile, widths)}
+
+    def compare(tiles: pd.DataFrame) -> pd.DataFrame:
+        numbered = tiles.assign(tile=tiles.groupby(["season", *tile], sort=False).ngroup())
+        return _decide_pairs(numbered, reaches, chord)
+
+    tiles = pack_groups(cells.withColumns(within_tile), ["season", *tile], cell_count, _CELLS_PER_TASK)
+    return tiles.applyInPandas(compare, "a long, b long, linked boolean, smaller_size long")
+
+
+def _decide_pairs(cells: pd.DataFrame, reaches: tuple[int, ...], chord: float) -> pd.DataFrame:
+    """One link from each cell to the first that it is connected to here, and the pairs that are still open."""
+    at = cells[list(AXES)].to_numpy()
+    low, high = (at + cells[[f"{end}_{axis}" for axis in AXES]].to_numpy() for end in ("low", "high"))
+    linked, undecided = [], []
+    for pairs in _neighbours(cells[["tile", *_GRID]].to_numpy(), (0, *reaches)):
+        a, b = pairs
+        is_linked = np.linalg.norm(at[a] - at[b], axis=1) <= chord - SLACK_KM
+        gap = np.linalg.norm(np.maximum(low[a] - high[b], low[b] - high[a]).clip(min=0), axis=1)
+        linked.append(pairs[:, is_linked])
+        undecided.append(pairs[:, ~is_linked & (gap <= chord + SLACK_KM)])
+
+    root = least_connected(len(cells), *np.hstack(linked))
+    joined = np.flatnonzero(root != np.arange(len(cells)))
+    still_open = np.hstack([pairs[:, root[pairs[0]] != root[pairs[1]]] for pairs in undecided])
+    a, b = np.hstack([[joined, root[joined]], still_open])
+    node, size = cells["node"].to_numpy(), cells["size"].to_numpy()
+    return pd.DataFrame(
+        {"a": node[a], "b": node[b], "linked": root[a] == root[b], "smaller_size": np.minimum(size[a], size[b])}
     )
 
 
-def _pair_parts(pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """Replace both cells of each pair by their distinct parts, which name their cell as ``parent``."""
-    needed = _inside(parts, pairs).distinct()
-    for end in ("a", "b"):
-        of_end = needed.select(F.col("parent").alias(f"cell_{end}"), F.struct("*").alias(end))
-        pairs = join_on(pairs, of_end, [f"cell_{end}"])
-    return pairs.select("edge", "a", "b")
+def _neighbours(grid: np.ndarray, reaches: tuple[int, ...]) -> Iterator[np.ndarray]:
+    """Each pair of rows, once, whose distinct integer coordinates differ by at most ``reaches``.
 
-
-def _inside(parts: DataFrame, pairs: DataFrame) -> DataFrame:
-    return join_on(parts, pairs.select(F.explode(F.array("cell_a", "cell_b")).alias("parent")), ["parent"], "semi")
+    Coordinates are packed into one sorted code, so that the neighbours along the last axis are adjacent to each
+    other and one binary search per offset along the other axes finds them all.
+    """
+    padded = grid - grid.min(axis=0) + reaches
+    shape = padded.max(axis=0) + reaches + 1
+    strides = np.cumprod([1, *shape[:0:-1]])[::-1]
+    order = np.argsort(padded @ strides)
+    codes = padded[order] @ strides
+    for offset in product(*(range(-reach, reach + 1) for reach in reaches[:-1])):
+        step = np.dot(offset, strides[:-1])
+        if step >= 0:
+            first = np.searchsorted(codes, codes + max(1, step - reaches[-1]))
+            counts = np.searchsorted(codes, codes + step + reaches[-1], side="right") - first
+            rows = np.repeat(np.arange(len(codes)), counts)
+            yield order[np.stack([rows, first[rows] + np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]])]
+
+
+def _link_small(pairs: DataFrame, cells: DataFrame, placed: DataFrame, radius_km: float) -> DataFrame:
+    places = _places_in(pairs, cells, placed)
+    of_a, of_b = places.toDF("a", "lat", "lng"), places.toDF("b", "other_lat", "other_lng")
+    distance = geo.great_circle_km(*map(F.col, ("lat", "lng", "other_lat", "other_lng")))
+    return join_on(join_on(pairs, of_a, ["a"]), of_b, ["b"]).where(distance <= radius_km).select("a", "b")
+
+
+def _link_crowded(pairs: DataFrame, cells: DataFrame, placed: DataFrame, radius_km: float) -> DataFrame:
+    places = _places_in(pairs, cells, placed)
+    points = join_on(pairs, places.toDF("a", "lat", "lng"), ["a"])
+    matches = nearest_within(
+        points.select(F.struct("a", "b", "lat", "lng"), "lat", "lng", "b"),
+        places.select("node", "lat", "lng", F.col("node").alias("b")),
+        radius_km,
+    )
+    return matches.select("point_id.a", "point_id.b")
 
 
-def _within(radius_km: float) -> Column:
-    return geo.great_circle_km(F.col("a.lat"), F.col("a.lng"), F.col("b.lat"), F.col("b.lng")) <= radius_km
+def _places_in(pairs: DataFrame, cells: DataFrame, placed: DataFrame) -> DataFrame:
+    """The distinct ``lat`` and ``lng`` of the events of every ``node`` that occurs in the pairs."""
+    needed = join_on(cells, pairs.select(F.explode(F.array("a", "b")).alias("node")), ["node"], "semi")
+    return join_on(placed, needed.select(*_CELL, "node"), _CELL).select("node", "lat", "lng").distinct()

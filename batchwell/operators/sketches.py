@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchwell.scratch import materialize
+
 # 2**14 registers: 16 kB per sketch and a standard error of 0.8%.
 _REGISTER_BITS = 14
 
@@ -39,8 +41,11 @@ def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
     A second pass counts just those keys, so the result is exact while memory and shuffle stay bounded.
     """
     keyed = rows.select(key).where(F.col(key).isNotNull())
-    candidates = keyed.freqItems([key], share / 2).first()[0]
-    counts = keyed.groupBy(F.when(F.col(key).isin(candidates), F.col(key)).alias(key)).agg(F.count("*").alias("rows"))
+    found = keyed.freqItems([key], share / 2)
+    # At most 2 / share rows, whatever the size of the input.
+    candidates = F.broadcast(found.select(F.explode(found.columns[0]).alias("_candidate")))
+    marked = keyed.join(candidates, F.col(key) == F.col("_candidate"), "left")
+    counts = materialize(marked.groupBy(F.col("_candidate").alias(key)).agg(F.count("*").alias("rows")))
     return counts.withColumn("total_rows", counts.agg(F.sum("rows")).scalar()).where(
         F.col(key).isNotNull() & (F.col("rows") * (1 / share) >= F.col("total_rows"))
     )

@@ -20,8 +20,8 @@ def nearest_cities(fires: DataFrame, cities: DataFrame, radius_km: float = 50.0)
     """For every fire, the nearest city within the radius and its distance; nulls if there is none."""
     points, sites = fires.select("fod_id", "latitude", "longitude"), cities.select("city_id", "lat", "lng")
     nearest = nearest_within(points, sites, radius_km).toDF("fod_id", "city_id", "distance_km")
-    names = cities.select("city_id", F.col("city_ascii").alias("city"))
-    return attach(nearest, names, ["city_id"]).select("fod_id", "city_id", "city", "distance_km")
+    named = attach(nearest, cities.select("city_id", F.col("city_ascii").alias("city")), ["city_id"])
+    return attach(fires.select("fod_id"), named.select("fod_id", "city_id", "city", "distance_km"), ["fod_id"])
 
 
 def complexes(fires: DataFrame, radius_km: float = 1.0, max_days: int = 1) -> DataFrame:
@@ -43,7 +43,7 @@ def assign_regions(fires: DataFrame, location: str) -> DataFrame:
     """Give every fire with valid coordinates the nearest of the centres stored at ``location``."""
     stored = sorted(_centre_table(fires.sparkSession, location).read().collect())
     centres = [(row.centre_lat, row.centre_lng) for row in stored]
-    region = nearest_centre(F.col("latitude"), F.col("longitude"), centres)["number"]
+    region = nearest_centre("latitude", "longitude", centres)["number"]
     coordinates = {
         name: F.get(F.lit([row[name] for row in stored]).cast("array<double>"), F.col("region_no"))
         for name in ("centre_lat", "centre_lng")

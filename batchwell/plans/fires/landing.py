@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from batchwell.operators.aggregates import sum_or_zero
-from batchwell.operators.positions import ROW_INDEX, batch_number
+from batchwell.operators.positions import ROW_INDEX, batch_number, key_span
 from batchwell.operators.sampling import sample_n
 from batchwell.scratch import materialize
 from batchwell.sources.formats import CSV
@@ -42,7 +42,7 @@ def land_pages(
     announced = source.count()
     rows = source.all_pages(page_size, columns)
     dataset = open_pages(rows.sparkSession, folder, rows.drop(ROW_INDEX).schema)
-    pages = rows.withColumns(page_key).repartition("batch_id").sortWithinPartitions(*_PAGE_KEY, ROW_INDEX)
+    pages = rows.withColumns(page_key).sortWithinPartitions(*_PAGE_KEY, ROW_INDEX)
     dataset.replace(logical_date, pages, expected_rows=announced)
     return dataset
 
@@ -67,7 +67,7 @@ def describe_objects(dataset: RunTable, key: str, run_keys: Sequence[str] | None
         dataset.read_keys(run_keys)
         .withColumn("object_path", F.input_file_name())
         .groupBy(RUN_KEY, *dataset.split_by, "object_path")
-        .agg(F.count("*").alias("row_count"), F.min(key).alias(f"first_{key}"), F.max(key).alias(f"last_{key}"))
+        .agg(*key_span(key))
     )
 
 

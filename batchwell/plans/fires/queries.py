@@ -104,12 +104,7 @@ def json_records_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         positions.assign_batches(_fires(spark, data_dir), "fod_id", page_size)
         .groupBy((F.col("batch_id") * page_size).alias("page_start"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("fod_id").alias("first_fod_id"),
-            F.max("fod_id").alias("last_fod_id"),
-            json_records.encode_page(FIRE_RECORD, str.upper).alias("body"),
-        )
+        .agg(*positions.key_span("fod_id"), json_records.encode_page(FIRE_RECORD, str.upper).alias("body"))
     )
 
 

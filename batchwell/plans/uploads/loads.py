@@ -18,6 +18,7 @@ from batchwell.functions.times import MAX_EPOCH_SECONDS, parse_day_first
 from batchwell.operators import csv_records
 from batchwell.operators.csv_records import EVIDENCE
 from batchwell.operators.dedup import first_per_key
+from batchwell.operators.parallelism import spread
 from batchwell.plans.fires.pulls import FIRE_RECORD
 from batchwell.sources.catalog import SCHEMAS
 from batchwell.sources.screened import Screened, store_screened
@@ -26,7 +27,7 @@ from batchwell.sources.screened import Screened, store_screened
 def current_objects(uploads: DataFrame, dataset: str) -> DataFrame:
     """The latest content of each object of one dataset."""
     of_dataset = uploads.where(F.col("dataset") == dataset)
-    return first_per_key(of_dataset, ["object_key"], [F.desc("put_id")]).select("object_key", "csv_text")
+    return spread(first_per_key(of_dataset, ["object_key"], [F.desc("put_id")]).select("object_key", "csv_text"))
 
 
 def match_file_schema() -> StructType:

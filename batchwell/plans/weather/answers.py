@@ -12,6 +12,7 @@ from batchwell.functions.json_values import document, with_object
 from batchwell.functions.nested import merge_records
 from batchwell.functions.times import instant
 from batchwell.functions.urls import failure, succeeded
+from batchwell.operators.parallelism import spread
 from batchwell.sources.screened import REJECT_REASON, refuse_rejects
 from batchwell.sources.services import RecordedService
 
@@ -48,7 +49,7 @@ def screen_answers(answers: DataFrame) -> DataFrame:
     )
     reading = F.struct(*(value.alias(name) for name, value in zip(WEATHER_COLUMNS, values, strict=True)))
     reason = F.coalesce(failure(status), F.when(F.col("_body").isNull(), "malformed"))
-    parsed = with_object(answers, "_body", F.when(succeeded(status), F.col("body")))
+    parsed = with_object(spread(answers), "_body", F.when(succeeded(status), F.col("body")))
     return parsed.withColumns({"reading": reading, REJECT_REASON: reason}).drop("_body")
 
 
@@ -71,7 +72,7 @@ def merge_with_request(responses: DataFrame) -> DataFrame:
         *(part for name, value in request_parameters().items() for part in (F.lit(name), value.cast("variant")))
     )
     body = document("_body")
-    blocks = with_object(responses, "_body", F.col("body")).withColumn(
+    blocks = with_object(spread(responses), "_body", F.col("body")).withColumn(
         "_blocks", once(F.array(body["coord"].members(), body["main"].members()))
     )
     merged = merge_records(request, F.col("_blocks")[0], F.col("_blocks")[1])

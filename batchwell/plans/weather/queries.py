@@ -9,6 +9,7 @@ from batchwell.functions import urls
 from batchwell.functions.json_values import Json, document, with_object
 from batchwell.functions.times import run_key
 from batchwell.operators import mapping, positions
+from batchwell.operators.parallelism import spread
 from batchwell.plans.dates import NOON_RUN
 from batchwell.plans.weather import answers, enrichment, reports
 from batchwell.plans.weather.answers import WEATHER_COLUMNS
@@ -65,9 +66,8 @@ def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_stage_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the cities as one JSON file per batch of 5,000, and report what each file held."""
     batched = positions.assign_batches(_cities(spark, data_dir), "city_id", 5000)
-    bounds = F.min("city_id").alias("first_city_id"), F.max("city_id").alias("last_city_id")
     with staged_as_json(batched, scratch_folder(spark), NOON_RUN) as staged:
-        return materialize(staged.groupBy("batch_id").agg(F.count("*").alias("row_count"), *bounds))
+        return materialize(staged.groupBy("batch_id").agg(*positions.key_span("city_id")))
 
 
 def json_parts_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def expand_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         return document(body)["weather"].elements("struct<main: variant, description: variant>")
 
     successful = _responses(spark, data_dir).where(urls.succeeded(F.col("http_status")))
-    return mapping.expand_rows(with_object(successful, "parsed", F.col("body")), "parsed", conditions).select(
+    return mapping.expand_rows(with_object(spread(successful), "parsed", F.col("body")), "parsed", conditions).select(
         "response_id",
         "map_index",
         "list_length",

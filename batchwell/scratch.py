@@ -44,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also returning aggregates taken during the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from batchwell.errors import PageFailed
 from batchwell.functions.urls import FIRST_ERROR_STATUS
 from batchwell.operators.json_records import decode_pages
-from batchwell.operators.positions import ROW_INDEX, Positions, check_page
+from batchwell.operators.positions import ROW_INDEX, Positions, batch_number, check_page
 from batchwell.operators.projection import chosen_columns
 from batchwell.scratch import materialize_measured
 from batchwell.sources.http import HttpService
@@ -32,7 +32,7 @@ class PagedSource(Protocol):
         """Up to ``limit`` rows from position ``start``."""
 
     def all_pages(self, page_size: int, columns: Sequence[str] | None = None) -> DataFrame:
-        """The rows of all pages, fetched in parallel."""
+        """The rows of all pages, fetched in parallel. Each page lies within one partition."""
 
 
 class TablePages:
@@ -52,7 +52,7 @@ class TablePages:
 
     def all_pages(self, page_size: int, columns: Sequence[str] | None = None) -> DataFrame:
         """All pages, from a single scan whatever their size."""
-        return self._positions.indexed().select(ROW_INDEX, *chosen_columns(self._columns, columns))
+        return self._positions.in_whole_batches(page_size).select(ROW_INDEX, *chosen_columns(self._columns, columns))
 
 
 @dataclass
@@ -82,9 +82,8 @@ class ApiPages:
 
     def all_pages(self, page_size: int, columns: Sequence[str] | None = None) -> DataFrame:
         """One request per page, sent from the executors."""
-        if page_size < 1:
-            raise ValueError(f"page_size must be at least 1, not {page_size}")
-        return self._fetch(0, self.count(), page_size, columns)
+        page = batch_number(page_size)
+        return self._fetch(0, self.count(), page_size, columns).repartition(page)
 
     @cached_property
     def _announced(self) -> int:
