@@ -41,9 +41,10 @@ class Positions:
 
     def __init__(self, rows: DataFrame, order_key: str, rows_per_task: int = 2_000_000):
         self._rows = rows
-        self._key = F.col(order_key)
         self._keys = rows.select(order_key)
-        self._key_type = self._keys.dtypes[0][1]
+        # As text, an instant is ambiguous in the hour that a clock repeats.
+        self._key = F.unix_micros(order_key) if self._keys.dtypes[0][1] == "timestamp" else F.col(order_key)
+        self._key_type = rows.select(self._key).dtypes[0][1]
         self._rows_per_task = rows_per_task
 
     @cached_property

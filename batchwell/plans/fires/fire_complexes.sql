@@ -2,7 +2,7 @@ WITH RECURSIVE placed AS (
     SELECT * FROM wildfires WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
 ), links AS MATERIALIZED (
     SELECT a.fod_id, b.fod_id AS other
-    FROM (SELECT *, discovery_doy + unnest([-1, 0, 1]) AS close_day FROM placed) a
+    FROM (SELECT *, discovery_doy::BIGINT + unnest([-1, 0, 1]) AS close_day FROM placed) a
     JOIN placed b ON a.fire_year = b.fire_year AND a.close_day = b.discovery_doy
     WHERE 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
         + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)

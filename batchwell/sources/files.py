@@ -14,7 +14,10 @@ from batchwell.functions.times import run_key
 from batchwell.operators.csv_records import Converter
 from batchwell.operators.projection import select_columns
 from batchwell.sources.folders import Folder
-from batchwell.sources.formats import CSV, JSON_LINES
+from batchwell.sources.formats import CSV, JSON_LINES, FileFormat
+
+# Other systems end their lines and spell their times as they like, so only the quoting is fixed.
+_FOREIGN_CSV = FileFormat("csv").with_options(header=True, escape='"', charToEscapeQuoteEscaping='"', mode="FAILFAST")
 
 # The bulk-load convention of databases: \N is null, and a backslash in text is doubled.
 _TAB_SEPARATED = CSV.with_options(sep="\t", header=False, nullValue=r"\N")
@@ -52,7 +55,7 @@ def read_typed_csv(
         return F.when(text.isNotNull(), F.coalesce(converters[name](text), misfit))
 
     as_written = StructType([StructField(c.name, StringType()) if c.name in converters else c for c in schema])
-    rows = spark.read.csv(path, as_written, header=True, escape='"', multiLine=multiline, mode="FAILFAST")
+    rows = _FOREIGN_CSV.with_options(multiLine=multiline).reader(spark, as_written).load(path)
     return rows.withColumns({name: converted(name) for name in converters})
 
 
@@ -62,7 +65,7 @@ def read_inferred_csv(spark: SparkSession, path: str, columns: Sequence[str] | N
     Large files are split between tasks. For many small files whose headers differ, or whose bad records must be
     kept, use :func:`read_objects` with ``operators.csv_records``.
     """
-    rows = spark.read.csv(path, header=True, inferSchema=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    rows = _FOREIGN_CSV.with_options(inferSchema=True, enforceSchema=False).reader(spark).load(path)
     return select_columns(rows, columns)
 
 
@@ -94,7 +97,7 @@ def staged_as_json(rows: DataFrame, folder: str, logical_date: datetime) -> Iter
     """
     spark = rows.sparkSession
     with Folder(spark, folder).child(run_key(logical_date)).temporary_child() as stage:
-        JSON_LINES.writer(rows.repartition("batch_id")).partitionBy("batch_id").save(f"{stage}/parts")
+        JSON_LINES.writer(rows.repartition("batch_id"), ["batch_id"]).save(f"{stage}/parts")
         yield JSON_LINES.reader(spark, rows.schema).load(f"{stage}/parts").select(*rows.columns)
 
 

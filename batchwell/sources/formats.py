@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -25,9 +25,12 @@ class FileFormat:
         reader = spark.read.format(self.name).options(**self.options)
         return reader if schema is None else reader.schema(schema)
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer of this format, which refuses a folder that exists."""
-        return rows.write.format(self.name).options(**self.options)
+    def writer(self, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrameWriter:
+        """A writer that makes subfolders of the ``split_by`` columns, and refuses a folder that exists."""
+        writer = rows.write.format(self.name).options(**self.options).partitionBy(*split_by)
+        # A lone null field would be an empty line, which no reader takes for a record.
+        is_single_field = self.name == "csv" and len(rows.columns) == len(split_by) + 1
+        return writer.option("quoteAll", True) if is_single_field else writer
 
 
 # By default Spark writes times to the millisecond and reads damaged records as nulls.
@@ -45,6 +48,8 @@ JSON_LINES = FileFormat("json", _EXACT_TEXT)
 CSV = FileFormat("csv", _EXACT_TEXT).with_options(
     header=True,
     escape='"',
+    # Left unset, this is the NUL character, which would then vanish from values that hold a quote.
+    charToEscapeQuoteEscaping='"',
     lineSep="\n",
     multiLine=True,
     ignoreLeadingWhiteSpace=False,

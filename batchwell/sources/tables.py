@@ -99,7 +99,7 @@ class _MarkedFolders:
             rows = rows.select(*outer_columns, *typed)
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        self._format.writer(counted).partitionBy(*outer_columns, *self.split_by).save(folder)
+        self._format.writer(counted, [*outer_columns, *self.split_by]).save(folder)
         return written.get["rows"]
 
     def _announce(

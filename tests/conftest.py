@@ -4,8 +4,10 @@ import os
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql.types import StructType
 
 from batchwell.session import build_session
+from tests.odd_tables import arrow_table, odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +16,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
+        # Thousands of tiny jobs finish sooner without the optimizing compiler.
+        "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={folder}/derby.log",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # Clocks in this zone jump on 10 March 2024, in the middle of the data, and lie half an hour off UTC's.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -24,12 +27,39 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Make a DataFrame from a schema in DDL and a list of tuples."""
+    return lambda ddl, rows: spark.createDataFrame(arrow_table(ddl, rows), StructType.fromDDL(ddl))
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def supplied_tables(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["supplied", "odd", "empty"])
+def any_tables(request):
+    """Each of the three folders of input tables in turn."""
+    return request.getfixturevalue(f"{request.param}_tables")
+
+
 @pytest.fixture
 def configured(spark):
     """A context manager that applies Spark settings for its duration."""

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from batchwell.registry import expected_sql
 from batchwell.sources.catalog import SCHEMAS
@@ -27,6 +28,26 @@ def assert_rows(frame, expected):
     assert Counter(map(_hashable, rows_of(frame))) == Counter(map(_hashable, expected))
 
 
+def groups_of(edges):
+    """For every node of the edges, the set of nodes that it is connected to."""
+    groups = {}
+    for a, b in edges:
+        if b not in groups.get(a, ()):
+            merged = groups.get(a, {a}) | groups.get(b, {b})
+            groups.update(dict.fromkeys(merged, merged))
+    return groups
+
+
+def failing(frame):
+    """The same columns, from a job that fails on its first row: a stand-in for a run that is stopped."""
+    return frame.where(F.when(F.rand() < 2, F.raise_error("stopped on purpose")).isNull())
+
+
+def data_files(folder, suffix):
+    """The data files under a folder, in path order."""
+    return sorted(Path(folder).rglob(f"part-*{suffix}"))
+
+
 def final_plan(frame):
     """Run a DataFrame and return the physical plan that adaptive execution settled on."""
     frame.collect()

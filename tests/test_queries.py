@@ -1,4 +1,4 @@
-"""Every query that has SQL returns what its SQL does, on the supplied tables."""
+"""Every query that has SQL returns what its SQL does: on the supplied tables, on odd rows and on no rows."""
 
 import pytest
 
@@ -10,5 +10,5 @@ WITH_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_root, name):
-    assert_matches_sql(QUERIES[name], spark, f"{data_root}/sf0.01")
+def test_query_matches_its_sql(spark, any_tables, name):
+    assert_matches_sql(QUERIES[name], spark, any_tables)
