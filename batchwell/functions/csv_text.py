@@ -13,7 +13,6 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from batchwell.functions.numbers import parse_decimal, parse_integer
 
-_LINE_END = r"\r?\n"
 # Possessive quantifiers keep matching linear in time and flat on the stack, however long the line.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -21,17 +20,17 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 def lines(text: Column) -> Column:
     """All lines, empty ones included, without their LF or CRLF."""
-    return F.split(text, _LINE_END)
+    return F.split(_with_lf(text), "\n")
 
 
 def first_line(text: Column) -> Column:
     """The header line, without its ending."""
-    return F.split(text, _LINE_END, 2)[0]
+    return F.substring_index(_with_lf(text), "\n", 1)
 
 
 def record_count(text: Column) -> Column:
     """The number of non-empty lines after the header."""
-    return F.regexp_count(text, F.lit(rf"\n(?!{_LINE_END}|\z)")).cast("long")
+    return F.regexp_count(text, F.lit(r"\n(?!\r?\n|\z)")).cast("long")
 
 
 def fields(line: Column) -> Column:
@@ -49,6 +48,10 @@ def parse_field(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
+def _with_lf(text: Column) -> Column:
+    return F.replace(text, F.lit("\r\n"), F.lit("\n"))
+
+
 def _unquote(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -11,6 +11,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from batchwell.functions.numbers import quotient
+
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
@@ -61,7 +63,7 @@ def floor_time(time: Column, step: timedelta) -> Column:
 
 def step_number(time: Column, step: timedelta) -> Column:
     """The number of whole steps from 1970 to ``time``; negative before 1970."""
-    return F.call_function("div", F.unix_micros(floor_time(time, step)), F.lit(micros(step)))
+    return quotient(F.unix_micros(floor_time(time, step)), micros(step))
 
 
 def step_start(number: Column, step: timedelta) -> Column:
@@ -99,18 +101,17 @@ def parse_day_first(text: Column) -> Column:
 
 def plain_text(time: Column) -> Column:
     """An instant as ``2024-03-10 05:07:09``."""
-    elapsed = F.unix_micros(floor_time(time, timedelta(seconds=1)))
-    return F.timestamp_add("MICROSECOND", elapsed, F.lit("1970-01-01").cast("timestamp_ntz")).cast("string")
+    return F.concat(utc_date(time).cast("string"), F.lit(" "), _clock_text(time, ":"))
 
 
 def iso_text(time: Column) -> Column:
     """An instant as ``2024-03-10T05:07:09+00:00``."""
-    return F.concat(F.translate(plain_text(time), " ", "T"), F.lit("+00:00"))
+    return F.concat(utc_date(time).cast("string"), F.lit("T"), _clock_text(time, ":"), F.lit("+00:00"))
 
 
 def compact_text(time: Column) -> Column:
     """An instant as ``20240310T050709``."""
-    return F.translate(plain_text(time), " -:", "T")
+    return F.concat(F.replace(utc_date(time).cast("string"), F.lit("-")), F.lit("T"), _clock_text(time, ""))
 
 
 def run_key(logical_date: datetime) -> str:
@@ -125,3 +126,9 @@ def run_key_column(logical_date: Column) -> Column:
     microsecond = F.pmod(F.unix_micros(logical_date), F.lit(1_000_000))
     fraction = F.when(microsecond > 0, F.format_string("_%06d", microsecond)).otherwise("")
     return F.coalesce(F.concat(compact_text(logical_date), fraction), F.lit("undated"))
+
+
+def _clock_text(time: Column, separator: str) -> Column:
+    second = quotient(F.pmod(F.unix_micros(time), F.lit(micros(DAY))), 1_000_000)
+    parts = quotient(second, 3600), quotient(second, 60) % 60, second % 60
+    return F.concat_ws(separator, *(F.lpad(part.cast("string"), 2, "0") for part in parts))

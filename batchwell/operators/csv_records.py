@@ -7,6 +7,7 @@ rows (see ``sources.screened``) that also hold ``line_no`` and the raw ``record_
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,15 +55,19 @@ def bind_by_position(
     Empty fields are null. A record is rejected if a non-empty field does not fit its type. ``converters`` replaces
     the usual conversion of some columns by a function that gives null for text that does not fit.
     """
-    texts = {name: _field_at(F.lit(place)) for place, name in enumerate(schema.names)}
-    values = {column.name: csv_text.parse_field(texts[column.name], column.dataType) for column in schema}
-    values |= {name: convert(texts[name]) for name, convert in (converters or {}).items()}
-    misfits = [F.when(F.col(name).isNull() & text.isNotNull(), f"invalid_{name}") for name, text in texts.items()]
+    convert = {column.name: partial(csv_text.parse_field, data_type=column.dataType) for column in schema}
+    convert |= converters or {}
+    places = list(enumerate(schema.names))
+    values = {name: convert[name](_field_at(F.lit(place))) for place, name in places}
+    # The lambda also keeps this step out of whole-stage code generation, where the conversions of a wide schema
+    # would make one method too long for the JVM to compile.
+    is_filled = F.transform("fields", lambda field: field != "")
+    misfits = [F.when(F.isnull(name) & F.get("_is_filled", place), f"invalid_{name}") for place, name in places]
     return (
         split_fields(split_records(objects), F.lit(len(schema)))
-        .withColumns(values)
-        .withColumn(REJECT_REASON, F.coalesce(F.col(REJECT_REASON), *misfits))
-        .drop("fields")
+        .withColumns({**values, "_is_filled": is_filled})
+        .withColumn(REJECT_REASON, F.coalesce(REJECT_REASON, *misfits))
+        .drop("fields", "_is_filled")
     )
 
 

@@ -11,7 +11,6 @@ from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 from batchwell.functions.json_values import Json, with_elements
 from batchwell.functions.numbers import is_finite
 from batchwell.functions.urls import failure, succeeded
-from batchwell.operators.parallelism import spread
 from batchwell.operators.positions import in_row_order
 from batchwell.sources.formats import JSON_LINES
 from batchwell.sources.screened import REJECT_REASON
@@ -32,12 +31,13 @@ def decode_pages(pages: DataFrame, schema: StructType, json_key: Callable[[str],
         F.when(records.isNull(), "not_a_json_array").when(F.exists(records, F.isnull), "element_not_an_object"),
     )
     is_usable = F.col(REJECT_REASON).isNull()
+    each_record = F.posexplode_outer(F.when(is_usable, records)).alias("record_no", "_record")
     values = {name: Json(F.col("_record")[key]) for name, key in keys.items()}
     return (
-        with_elements(spread(pages), "_records", F.when(succeeded(status), F.col("body")), record_type)
+        with_elements(pages, "_records", F.when(succeeded(status), F.col("body")), record_type)
         .withColumn(REJECT_REASON, reason)
         .withColumn("body", F.when(~is_usable, F.col("body")))
-        .select(*pages.columns, REJECT_REASON, F.posexplode_outer(F.when(is_usable, records)).alias("record_no", "_record"))
+        .select(*pages.columns, REJECT_REASON, each_record)
         .where(F.col("record_no").isNotNull() | ~is_usable)
         .withColumns({column.name: values[column.name].typed(column.dataType) for column in schema})
         .withColumn("has_key", F.struct(*(value.exists().alias(name) for name, value in values.items())))
@@ -48,7 +48,7 @@ def decode_pages(pages: DataFrame, schema: StructType, json_key: Callable[[str],
 def with_page_length(pages: DataFrame, name: str) -> DataFrame:
     """Add the number of elements in each page's ``body``; null if the request failed or the body holds no array."""
     # No element is looked at, so the cheapest type will do.
-    parsed = with_elements(spread(pages), name, F.when(succeeded(F.col("http_status")), F.col("body")), "binary")
+    parsed = with_elements(pages, name, F.when(succeeded(F.col("http_status")), F.col("body")), "binary")
     return parsed.withColumn(name, F.array_size(name))
 
 

@@ -23,7 +23,9 @@ ENTRIES_PER_TASK = 1_000_000
 _MAX_ITERATIONS = 10_000
 
 
-def solve_symmetric(entries: DataFrame, tolerance: float = 1e-13, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
+def solve_symmetric(
+    entries: DataFrame, tolerance: float = 1e-13, entries_per_task: int = ENTRIES_PER_TASK
+) -> DataFrame:
     """The ``value`` of every ``unknown``.
 
     ``entries`` has one row per non-zero ``coefficient``, which multiplies ``term`` in the equation of ``unknown``.
@@ -39,9 +41,10 @@ def solve_symmetric(entries: DataFrame, tolerance: float = 1e-13, entries_per_ta
     if (measured["largest"] or 0) <= entries_per_task:
         return _solve_in_tasks(labelled, measured["total"] or 0, tolerance, entries_per_task)
 
-    large = sizes.where(F.col("count") > entries_per_task)
-    in_tasks = _solve_in_tasks(join_on(labelled, large, ["block"], "anti"), measured["total"], tolerance, entries_per_task)
-    return in_tasks.union(_solve_by_joins(materialize(join_on(labelled, large, ["block"], "semi")), tolerance))
+    too_large = sizes.where(F.col("count") > entries_per_task)
+    small, large = (join_on(labelled, too_large, ["block"], how) for how in ("anti", "semi"))
+    in_tasks = _solve_in_tasks(small, measured["total"], tolerance, entries_per_task)
+    return in_tasks.union(_solve_by_joins(materialize(large), tolerance))
 
 
 def _solve_in_tasks(entries: DataFrame, count: int, tolerance: float, entries_per_task: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchwell.operators.projection import in_range
@@ -26,19 +26,25 @@ def merge_earliest(partials: DataFrame) -> DataFrame:
     return partials.groupBy("sensor_id").agg(*(F.min(name).alias(name) for name in ("first_poll", "first_success")))
 
 
-def with_match(earliest: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS) -> DataFrame:
-    """Replace ``first_success`` by ``match``, which is null if it came later than the timeout allows."""
+def with_outcome(earliest: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS) -> DataFrame:
+    """Add the ``outcome``: ``matched`` if the first success came in time, and otherwise ``timed_out``."""
     waited = F.col("first_success.polled_epoch") - F.col("first_poll.polled_epoch")
-    return earliest.withColumn("match", F.when(waited <= timeout_seconds, F.col("first_success"))).drop("first_success")
+    return earliest.withColumn("outcome", F.when(waited <= timeout_seconds, "matched").otherwise("timed_out"))
 
 
-def wait_outcomes(earliest: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS) -> DataFrame:
-    """Per sensor, ``matched`` with the matching poll's id, status and payload, or else ``timed_out``."""
-    return with_match(earliest, timeout_seconds).select(
+def matching_poll() -> Column:
+    """After :func:`with_outcome`, the poll that ended the wait; null if none did."""
+    return F.when(F.col("outcome") == "matched", F.col("first_success"))
+
+
+def describe_outcomes(decided: DataFrame) -> DataFrame:
+    """Flatten :func:`with_outcome` into the first poll's id, the outcome, and the match's id, status and payload."""
+    match = matching_poll()
+    return decided.select(
         "sensor_id",
         F.col("first_poll.poll_id").alias("first_poll_id"),
-        F.when(F.col("match").isNull(), "timed_out").otherwise("matched").alias("outcome"),
-        F.col("match.poll_id").alias("match_poll_id"),
-        F.col("match.http_status").alias("http_status"),
-        F.col("match.body").alias("payload"),
+        "outcome",
+        match["poll_id"].alias("match_poll_id"),
+        match["http_status"].alias("http_status"),
+        match["body"].alias("payload"),
     )

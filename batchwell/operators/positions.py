@@ -76,9 +76,9 @@ class Positions:
         first, last = (bisect_right(starts, position) - 1 for position in (start, start + limit))
         rows = self._rows
         if first > 0:
-            rows = rows.where(self._key >= F.lit(cuts[first - 1]).cast(self._key_type))
+            rows = rows.where(self._key >= self._as_keys(cuts)[first - 1])
         if last < len(cuts):
-            rows = rows.where(self._key.isNull() | (self._key < F.lit(cuts[last]).cast(self._key_type)))
+            rows = rows.where(self._key.isNull() | (self._key < self._as_keys(cuts)[last]))
         return self._number(rows, self._ranges).where(F.col(ROW_INDEX).between(start, start + limit - 1))
 
     @cached_property
@@ -94,13 +94,17 @@ class Positions:
         sizes = dict(self._with_range(self._keys, cuts).groupBy("_range").count().collect())
         return _Ranges(cuts, [0, *accumulate(sizes.get(number, 0) for number in range(len(cuts)))])
 
+    def _as_keys(self, cuts: list[str]) -> Column:
+        return F.sort_array(_array_literal(cuts, self._key_type))
+
     def _with_range(self, rows: DataFrame, cuts: list[str]) -> DataFrame:
         """Add the number of cuts at or below the key, found by binary search."""
-        keys = _array_literal(cuts, self._key_type)
+        keys = self._as_keys(cuts)
         rows, found = rows.withColumn("_range", F.lit(0)), F.col("_range")
         for power in reversed(range(len(cuts).bit_length())):
             further = found + 2**power
-            rows = rows.withColumn("_range", F.when(self._key >= F.try_element_at(keys, further), further).otherwise(found))
+            is_past = self._key >= F.try_element_at(keys, further)
+            rows = rows.withColumn("_range", F.when(is_past, further).otherwise(found))
         return rows
 
     def _number(self, rows: DataFrame, ranges: _Ranges) -> DataFrame:

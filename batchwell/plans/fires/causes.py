@@ -23,7 +23,10 @@ from batchwell.scratch import materialize
 log = logging.getLogger(__name__)
 
 _CAUSE = "stat_cause_descr"
+_CATEGORIES = ("state_code", "season", "size_class")
 _HASH_BUCKETS = 2**12
+# Every task gets a copy of the model, which has a row of buckets for each cause.
+_MAX_CAUSES = 1000
 _DAYS_PER_SEASON = 10
 
 
@@ -38,9 +41,12 @@ class CauseAccuracy:
 
 def train_causes(fires: DataFrame, location: str) -> PipelineModel:
     """Fit the model on labelled fires and store it at a new ``location``, for ``PipelineModel.load`` to read."""
+    causes = fires.agg(F.count_distinct(_CAUSE)).first()[0]
+    if not 1 <= causes <= _MAX_CAUSES:
+        raise ValueError(f"the model needs 1 to {_MAX_CAUSES} distinct causes, not {causes}")
     stages = [
         StringIndexer(inputCol=_CAUSE, outputCol="label"),
-        FeatureHasher(inputCols=["state_code", "season", "size_class"], outputCol="features", numFeatures=_HASH_BUCKETS),
+        FeatureHasher(inputCols=list(_CATEGORIES), outputCol="features", numFeatures=_HASH_BUCKETS),
         # Most buckets are empty, so heavier smoothing would drown the causes that have few fires.
         NaiveBayes(smoothing=0.05),
     ]
@@ -69,18 +75,19 @@ def measure_accuracy(training: DataFrame, predicted: DataFrame) -> CauseAccuracy
     return CauseAccuracy(*guessed.withColumn("guess", F.coalesce("guess", overall)).agg(F.count(_CAUSE), *hits).first())
 
 
-def classify_later_fires(fires: DataFrame, first_unseen_year: int, model_location: str) -> DataFrame:
-    """Train on the labelled fires before a year, predict all others, and log the accuracy on those with a label."""
+def classify_later_fires(fires: DataFrame, first_unseen_year: int, location: str) -> tuple[DataFrame, CauseAccuracy]:
+    """Train on the labelled fires before a year, predict all others, and measure the accuracy on those with a label."""
     fires = fires.select("fod_id", "fire_year", _CAUSE, "state_code", "discovery_doy", "fire_size")
     is_training = (F.col("fire_year") < first_unseen_year) & F.col(_CAUSE).isNotNull()
     training, others = fires.where(is_training), fires.where(~is_training.eqNullSafe(True))
     if training.isEmpty():
         unknown = {"predicted_cause": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        predicted = others.withColumns(unknown)
+        predicted, report = others.withColumns(unknown), CauseAccuracy(0, None, None)
     else:
-        predicted = materialize(predict_causes(train_causes(training, model_location), others))
-        log.info("%s", measure_accuracy(training, predicted))
-    return predicted.select("fod_id", F.col(_CAUSE).alias("actual_cause"), "predicted_cause", "confidence")
+        predicted = materialize(predict_causes(train_causes(training, location), others))
+        report = measure_accuracy(training, predicted)
+    log.info("%s", report)
+    return predicted.select("fod_id", F.col(_CAUSE).alias("actual_cause"), "predicted_cause", "confidence"), report
 
 
 def _with_categories(fires: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH pairs AS (
     SELECT fod_id, city_id, city_ascii AS city,
            2 * 6371 * asin(sqrt(least(1, pow(sin(radians(lat - latitude) / 2), 2)
-               + cos(radians(lat)) * cos(radians(latitude)) * pow(sin(radians(lng - longitude) / 2), 2)))) AS distance_km
+               + cos(radians(lat)) * cos(radians(latitude)) * pow(sin(radians(lng - longitude) / 2), 2)
+           ))) AS distance_km
     FROM wildfires
     -- Half a degree of latitude is more than 50 km.
     JOIN world_cities ON lat BETWEEN latitude - 0.5 AND latitude + 0.5

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from batchwell.functions.numbers import ceiling_quotient, is_finite
 from batchwell.operators import aggregates, json_records, mapping, positions, projection, sampling, sketches
+from batchwell.operators.parallelism import spread
 from batchwell.plans.dates import NOON_RUN
 from batchwell.plans.fires import causes, geography, landing, pulls
 from batchwell.plans.fires.pulls import FIRE_RECORD
@@ -27,7 +28,8 @@ def fire_pages_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the fire records as CSV batches of 40,000, and return a manifest of the objects written."""
-    dataset = landing.land_pages(_fire_pages(spark, data_dir), 40_000, NOON_RUN, scratch_folder(spark), FIRE_RECORD.names)
+    source = _fire_pages(spark, data_dir)
+    dataset = landing.land_pages(source, 40_000, NOON_RUN, scratch_folder(spark), FIRE_RECORD.names)
     return landing.describe_objects(dataset, "fod_id").drop("object_path")
 
 
@@ -110,18 +112,18 @@ def json_records_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_records_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all logged API pages; failed and unusable pages are set aside."""
-    records = pulls.store_records(read_table(spark, data_dir, "api_pages"), scratch_folder(spark))
+    records = pulls.store_records(_bodies(spark, data_dir), scratch_folder(spark))
     return records.accepted.select("fetch_id", "record_no", "row_index", *FIRE_RECORD.names)
 
 
 def page_fetch_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each page request fared within three attempts, and how many records it returned."""
-    return pulls.request_outcomes(read_table(spark, data_dir, "api_pages"), retry_limit=3)
+    return pulls.request_outcomes(_bodies(spark, data_dir), retry_limit=3)
 
 
 def page_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row ranges that each pull still has to fetch."""
-    return pulls.missing_ranges(read_table(spark, data_dir, "api_pages"))
+    return pulls.missing_ranges(_bodies(spark, data_dir))
 
 
 def arithmetic_cast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +142,7 @@ def fire_pages_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark)
     fires = StoredTable(spark, f"{folder}/fires", FIRE_RECORD)
     fires.replace(_fires(spark, data_dir))
-    return pulls.upsert_pages(read_table(spark, data_dir, "api_pages"), fires, f"{folder}/records")
+    return pulls.upsert_pages(_bodies(spark, data_dir), fires, f"{folder}/records")
 
 
 def fire_year_cause_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,13 +180,19 @@ def fire_region_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fire_cause_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the causes of the fires before 2019, and predict those of later and unlabelled fires."""
-    return causes.classify_later_fires(_fires(spark, data_dir), 2019, f"{scratch_folder(spark)}/model")
+    predicted, _ = causes.classify_later_fires(_fires(spark, data_dir), 2019, f"{scratch_folder(spark)}/model")
+    return predicted
 
 
 def _fires(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "wildfires")
 
 
+def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged pages, for a query that parses all of them."""
+    return spread(read_table(spark, data_dir, "api_pages"), "fetch_id")
+
+
 def _fire_pages(spark: SparkSession, data_dir: str) -> TablePages:
     return TablePages(_fires(spark, data_dir), "fod_id")
 

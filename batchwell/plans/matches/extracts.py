@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from batchwell.operators.positions import assign_batches, batch_bounds
+from batchwell.operators.positions import Positions, batch_bounds, batch_number, check_batch_size
 from batchwell.operators.projection import stamp_run
 from batchwell.sources.formats import PARQUET
 from batchwell.sources.jdbc import DatabaseTable
@@ -15,24 +15,48 @@ from batchwell.sources.tables import RunTable
 PAGE_SIZE = 80
 
 
-def read_in_pages(source: DataFrame, order_key: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """All rows after the number and position range of their page, read in parallel from a single scan.
+class PagedRead:
+    """A table cut into pages in the order of a unique key. Rows come after their page's number and positions."""
 
-    ``positions.batch_ranges`` lists the same pages with their key bounds, and ``TablePages.page`` reads one alone.
-    """
-    paged = assign_batches(source, order_key, page_size)
-    return paged.select("batch_id", *batch_bounds(page_size), *source.columns)
+    def __init__(self, source: DataFrame, order_key: str, page_size: int = PAGE_SIZE):
+        check_batch_size(page_size)
+        self._source = source
+        self._positions = Positions(source, order_key)
+        self._page_size = page_size
+
+    def ranges(self) -> DataFrame:
+        """Count the table and list its pages."""
+        pages = self._source.sparkSession.range(len(range(0, self._positions.count, self._page_size)))
+        return pages.toDF("batch_id").select("batch_id", *batch_bounds(self._page_size))
+
+    def page(self, batch_id: int) -> DataFrame:
+        """Read one page on its own."""
+        return self._labelled(self._positions.between(batch_id * self._page_size, self._page_size))
+
+    def all_pages(self) -> DataFrame:
+        """Read all pages in parallel."""
+        return self._labelled(self._positions.indexed())
+
+    def _labelled(self, indexed: DataFrame) -> DataFrame:
+        numbered = indexed.withColumn("batch_id", batch_number(self._page_size))
+        return numbered.select("batch_id", *batch_bounds(self._page_size), *self._source.columns)
 
 
 def extract_query(
-    source: DataFrame | DatabaseTable, query: str, logical_date: datetime, location: str, chunk_rows: int | None = None
+    source: DataFrame | DatabaseTable,
+    query: str,
+    logical_date: datetime,
+    location: str,
+    chunk_rows: int | None = None,
+    split_key: str | None = None,
 ) -> DataFrame:
     """Run SQL in which ``{source}`` stands for the source, and store the stamped result under the run.
 
-    A database runs the query itself. ``chunk_rows`` limits the rows of one fetch from it, and of one stored file.
+    A database runs the query itself, over several connections if the result has a ``split_key``. ``chunk_rows``
+    limits the rows of one fetch from it, and of one stored file.
     """
     if isinstance(source, DatabaseTable):
-        result = source.query(query, chunk_rows)
+        result = source.query(query, chunk_rows, split_key)
     else:
         result = source.sparkSession.sql(query, source=source)
     stamped = stamp_run(result, logical_date)

@@ -21,7 +21,7 @@ _HOME_WINS = """
 
 def match_paged_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """All matches, read as pages of 80 in the order of their numbers."""
-    return extracts.read_in_pages(_matches(spark, data_dir), "match_no")
+    return extracts.PagedRead(_matches(spark, data_dir), "match_no").all_pages()
 
 
 def batch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

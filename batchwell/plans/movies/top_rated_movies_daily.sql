@@ -6,7 +6,8 @@ WITH days AS (
     HAVING count(*) >= 5
 )
 SELECT rating_date,
-       (row_number() OVER (PARTITION BY rating_date ORDER BY avg_rating DESC, num_ratings DESC, movie_id))::INT AS place,
+       (row_number() OVER (PARTITION BY rating_date ORDER BY avg_rating DESC, num_ratings DESC, movie_id))::INT
+           AS place,
        movie_id, num_ratings, avg_rating
 FROM days
 QUALIFY place <= 10

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from batchwell.functions.json_values import document, with_object
 from batchwell.functions.times import MAX_EPOCH_SECONDS, from_epoch
+from batchwell.operators import polling
 from batchwell.operators.joins import attach, join_on
-from batchwell.operators.polling import POLL_ORDER, SUCCESS_STATUSES, TIMEOUT_SECONDS, earliest_polls, with_match
+from batchwell.operators.polling import POLL_ORDER, SUCCESS_STATUSES, TIMEOUT_SECONDS
 from batchwell.operators.projection import in_range
 from batchwell.operators.time_windows import sliding_distinct
 from batchwell.scratch import materialize
@@ -35,7 +36,8 @@ def wait_reports(
 
     A sensor that never stops can hold much of the log, so its polls are aggregated and joined, never ranked.
     """
-    sensors = materialize(with_match(earliest_polls(polls, statuses), timeout_seconds))
+    decided = polling.with_outcome(polling.earliest_polls(polls, statuses), timeout_seconds)
+    sensors = materialize(decided.select("sensor_id", "first_poll", polling.matching_poll().alias("match")))
     limits = sensors.select(
         "sensor_id",
         F.col("first_poll.polled_epoch").alias("started"),

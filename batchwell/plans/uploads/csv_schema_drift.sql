@@ -19,7 +19,8 @@ WITH objects AS (
     SELECT DISTINCT dataset, object_key, unnest(f) AS column_name FROM split WHERE line_no = 1
 ), cells AS (
     SELECT h.*, f[list_position(header, column_name)] AS cell
-    FROM headings h LEFT JOIN records r ON r.dataset = h.dataset AND r.object_key = h.object_key AND len(f) = len(header)
+    FROM headings h
+    LEFT JOIN records r ON r.dataset = h.dataset AND r.object_key = h.object_key AND len(f) = len(header)
     WHERE column_name IS NOT NULL
 ), typed AS (
     SELECT dataset, column_name,

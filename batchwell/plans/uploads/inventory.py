@@ -22,10 +22,8 @@ def list_current(uploads: DataFrame) -> DataFrame:
 
     The contents are measured where they are read, and never shuffled.
     """
-    text = F.col("csv_text")
-    measured = F.struct(
-        "dataset", "landed_at", F.octet_length(text).cast("long").alias("size_bytes"), record_count(text).alias("records")
-    )
+    size, records = F.octet_length("csv_text").cast("long"), record_count(F.col("csv_text"))
+    measured = F.struct("dataset", "landed_at", size.alias("size_bytes"), records.alias("records"))
     return (
         uploads.select("object_key", "put_id", measured.alias("upload"))
         .groupBy("object_key")
@@ -37,7 +35,7 @@ def list_current(uploads: DataFrame) -> DataFrame:
 def schema_drift(uploads: DataFrame) -> DataFrame:
     """Per dataset and column: the objects that have and lack it, its type, and the objects whose type differs."""
     current = first_per_key(uploads, ["dataset", "object_key"], [F.desc("put_id")]).where(F.col("csv_text") != "")
-    types = _column_types(spread(current.select("dataset", "object_key", "csv_text")))
+    types = _column_types(spread(current.select("dataset", "put_id", "csv_text"), "put_id"))
     tallies = materialize(types.groupBy("dataset", "column_name", "type").count())
     objects = tallies.where(F.col("column_name").isNull()).select("dataset", F.col("count").alias("objects"))
     typed_objects = F.sum(F.when(F.col("type").isNotNull(), F.col("count")))
@@ -61,16 +59,18 @@ def _column_types(objects: DataFrame) -> DataFrame:
 
     Every object also gets one row without a column name, by which the objects are counted.
     """
-    is_header, value, place = F.col("line_no") == 1, F.col("value"), F.col("place")
-    lines = csv_records.split_fields(csv_records.split_lines(csv_records.with_header(objects)), F.size("header"))
-    one_more = F.array_append(F.coalesce("header", F.array()), F.lit(None).cast("string"))
-    cells = F.posexplode(F.when(is_header, one_more).when(F.isnull(REJECT_REASON), F.col("fields")))
-    value_type = F.when(value.rlike(r"\A-?\d+\z"), 0).when(value.rlike(r"\A-?\d+\.\d+\z"), 1).when(value != "", 2)
-    return (
-        lines.select("*", cells.alias("place", "value"))
-        .groupBy("dataset", "object_key", F.get("header", place).alias("column_name"), place)
-        .agg(F.max(F.when(~is_header, value_type)).alias("type"))
-        .where(~F.col("column_name").eqNullSafe(""))
-        .groupBy("dataset", "object_key", "column_name")
-        .agg(F.min_by("type", place).alias("type"))
+    headed, name, value = csv_records.with_header(objects), F.col("column_name"), F.col("value")
+    distinct_names = F.array_distinct(F.array_remove(F.coalesce("header", F.array()), ""))
+    names = F.array_append(distinct_names, F.lit(None).cast("string"))
+    headings = headed.withColumn("column_name", F.explode(names)).select(
+        "dataset", "put_id", name, (F.array_position("header", name) - 1).cast("int").alias("place")
+    )
+    value_type = F.when(value.rlike(r"\A-?\d++(?:\.\d++)?\z"), value.contains(".").cast("int")).when(value != "", 2)
+    types = (
+        csv_records.split_fields(csv_records.split_records(headed), F.size("header"))
+        .where(F.isnull(REJECT_REASON))
+        .select("put_id", F.posexplode("fields").alias("place", "value"))
+        .groupBy("put_id", "place")
+        .agg(F.max(value_type).alias("type"))
     )
+    return attach(headings, types, ["put_id", "place"])

@@ -27,7 +27,8 @@ from batchwell.sources.screened import Screened, store_screened
 def current_objects(uploads: DataFrame, dataset: str) -> DataFrame:
     """The latest content of each object of one dataset."""
     of_dataset = uploads.where(F.col("dataset") == dataset)
-    return spread(first_per_key(of_dataset, ["object_key"], [F.desc("put_id")]).select("object_key", "csv_text"))
+    latest = first_per_key(of_dataset, ["object_key"], [F.desc("put_id")])
+    return spread(latest.select("object_key", "csv_text"), "object_key")
 
 
 def match_file_schema() -> StructType:

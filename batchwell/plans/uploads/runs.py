@@ -27,7 +27,7 @@ def complete_runs(batches: DataFrame, *measures: Column) -> DataFrame:
 def missing_batches(uploads: DataFrame) -> DataFrame:
     """Per incomplete run, each stretch of batch numbers that it lacks, from first to last inclusive."""
     batch_no = F.col("batch_no").cast("long")
-    landed = uploads.select(*RUN, batch_no.alias("start"), (batch_no + 1).alias("end"), F.col("batch_count").alias("extent"))
+    landed = uploads.withColumns({"start": batch_no, "end": batch_no + 1, "extent": F.col("batch_count")})
     return uncovered_ranges(landed, RUN).select(
         *RUN, F.col("gap_start").alias("first_missing"), (F.col("gap_end") - 1).alias("last_missing")
     )

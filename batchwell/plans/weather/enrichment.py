@@ -64,7 +64,8 @@ def publish_weather(
         counted = staged.observe(tally, F.count_if(is_good).alias("published"), F.count_if(~is_good).alias("failed"))
         report = RunTable(spark, f"{folder}/report", staged.schema).replace(logical_date, counted)
         good = staged.where(is_good)
-        open_published(spark, folder).replace(logical_date, good.repartition(files) if files else good.hint("rebalance"))
+        in_files = good.repartition(files) if files else good.hint("rebalance")
+        open_published(spark, folder).replace(logical_date, in_files)
     log.info("weather lookups of %s: %s", logical_date, tally.get)
     return report
 

@@ -16,7 +16,7 @@ from batchwell.plans.weather.answers import WEATHER_COLUMNS
 from batchwell.scratch import materialize, scratch_folder
 from batchwell.sources.catalog import read_table
 from batchwell.sources.files import staged_as_json
-from batchwell.sources.formats import CSV, JSON_LINES
+from batchwell.sources.formats import CSV
 from batchwell.sources.screened import REJECT_REASON
 from batchwell.sources.services import RequestPolicy, Service
 from batchwell.sources.tables import RunTable
@@ -70,12 +70,6 @@ def json_stage_write(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(staged.groupBy("batch_id").agg(*positions.key_span("city_id")))
 
 
-def json_parts_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the flattened answers as JSON parts under the noon run, and read all parts back as one table."""
-    flat = answers.flatten_answers(_responses(spark, data_dir))
-    return RunTable(spark, scratch_folder(spark), flat.schema, file_format=JSON_LINES).replace(NOON_RUN, flat)
-
-
 def csv_run_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the city list as the noon run's CSV, and read it back."""
     cities = _cities(spark, data_dir)
@@ -84,14 +78,14 @@ def csv_run_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven weather values of every successful answer."""
-    return answers.flatten_answers(_responses(spark, data_dir))
+    return answers.flatten_answers(_bodies(spark, data_dir))
 
 
 def struct_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place and temperatures from each request merged with its answer, the answer's keys winning."""
     merged = F.col("merged")
     values = (Json(merged[key]).number().alias(key) for key in ("lat", "lon", "temp", "feels_like"))
-    records = answers.merge_with_request(_responses(spark, data_dir))
+    records = answers.merge_with_request(_bodies(spark, data_dir))
     return records.select("response_id", *values, F.size(merged).alias("key_count"))
 
 
@@ -101,8 +95,8 @@ def expand_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     def conditions(body: Column) -> Column:
         return document(body)["weather"].elements("struct<main: variant, description: variant>")
 
-    successful = _responses(spark, data_dir).where(urls.succeeded(F.col("http_status")))
-    return mapping.expand_rows(with_object(spread(successful), "parsed", F.col("body")), "parsed", conditions).select(
+    successful = _bodies(spark, data_dir).where(urls.succeeded(F.col("http_status")))
+    return mapping.expand_rows(with_object(successful, "parsed", F.col("body")), "parsed", conditions).select(
         "response_id",
         "map_index",
         "list_length",
@@ -129,12 +123,12 @@ def shift_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_weather_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly weather runs summarised per country and day."""
-    return reports.daily_by_country(_responses(spark, data_dir), _cities(spark, data_dir))
+    return reports.daily_by_country(_bodies(spark, data_dir), _cities(spark, data_dir))
 
 
 def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unbroken hourly temperature series for every place."""
-    return reports.hourly_temperatures(_responses(spark, data_dir))
+    return reports.hourly_temperatures(_bodies(spark, data_dir))
 
 
 def _cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,5 +139,10 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_responses")
 
 
+def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses, for a query that parses all of them."""
+    return spread(_responses(spark, data_dir), "response_id")
+
+
 def _service(spark: SparkSession, data_dir: str) -> Service:
     return answers.recorded_weather(_responses(spark, data_dir), NOON_RUN)

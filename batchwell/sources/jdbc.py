@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from batchwell.errors import RowCountMismatch
 from batchwell.scratch import materialize_counted
 
 
@@ -19,18 +22,13 @@ class Database:
     max_connections: int = 16
     chunk_rows: int = 10_000
 
-    def reader(self, spark: SparkSession, chunk_rows: int | None = None) -> DataFrameReader:
-        """A reader that fetches ``chunk_rows`` rows at a time instead of buffering a whole result."""
-        options = {**self.properties, "url": self.url, "fetchsize": chunk_rows or self.chunk_rows}
-        return spark.read.format("jdbc").options(**options)
-
 
 class DatabaseTable:
     """A database table, usable wherever a stored table is.
 
-    With a ``split_key`` (a numeric, date or timestamp column, best an indexed one), reads are cut into key ranges
-    and use up to ``max_connections`` connections. Key ranges take the place of ``OFFSET`` pages, each of which
-    makes the database walk all the rows before it. ``name`` and ``split_key`` are put into SQL as they are given.
+    With a ``split_key`` (a numeric column, best a unique and indexed one), reads are cut into key ranges of about
+    equal size, one per connection. Key ranges take the place of ``OFFSET`` pages, each of which makes the database
+    walk all the rows before it. ``name`` and ``split_key`` are put into SQL as they are given.
 
     JDBC has no transaction across tasks: while :meth:`replace` runs, other readers can see the table partly
     filled, and an :meth:`append` that fails may leave some of its rows.
@@ -44,27 +42,25 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """The current rows. Filters and column choices are passed on to the database."""
-        reader = self.database.reader(self.spark).option("dbtable", self.name)
-        if self.split_key is None:
-            return reader.load()
-        bounds = self.query(f"SELECT MIN({self.split_key}) AS low, MAX({self.split_key}) AS high FROM {{source}}")
-        low, high = bounds.select(*(bounds[name].cast("string") for name in bounds.columns)).first()
-        if low is None:
-            return reader.load()
-        ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.database.max_connections}
-        return reader.options(partitionColumn=self.split_key, **ranges).load()
-
-    def query(self, sql: str, chunk_rows: int | None = None) -> DataFrame:
-        """Have the database run a query, in which ``{source}`` stands for this table."""
-        return self.database.reader(self.spark, chunk_rows).option("query", sql.replace("{source}", self.name)).load()
+        return self._scan(self.name, self.split_key)
+
+    def query(self, sql: str, chunk_rows: int | None = None, split_key: str | None = None) -> DataFrame:
+        """Have the database run a query, in which ``{source}`` stands for this table.
+
+        Give a ``split_key`` among the result's columns unless the result is small enough for one connection.
+        """
+        return self._scan(f"({sql.replace('{source}', self.name)}) query_result", split_key, chunk_rows)
 
     def count(self) -> int:
         """The number of rows, counted by the database."""
         return int(self.query("SELECT COUNT(*) AS row_count FROM {source}").first()[0])
 
     def replace(self, rows: DataFrame) -> int:
-        """Empty the table, keeping its definition, and load ``rows``."""
-        return self._load(rows, "overwrite")
+        """Truncate the table and load ``rows``. Raises if a repeated task has left some of them twice."""
+        count = self._load(rows, "overwrite")
+        if (stored := self.count()) != count:
+            raise RowCountMismatch(f"{self.name} holds {stored} rows after a load of {count}; load it again")
+        return count
 
     def append(self, rows: DataFrame) -> int:
         """Insert ``rows``, bound to the table's columns by name."""
@@ -74,6 +70,24 @@ class DatabaseTable:
         """Replace the content with a query over itself."""
         return self.replace(query(self.read()))
 
+    def _scan(self, relation: str, split_key: str | None, chunk_rows: int | None = None) -> DataFrame:
+        database = self.database
+        # Without a fetch size, some databases' clients buffer a whole result in memory.
+        properties = {**database.properties, "fetchsize": str(chunk_rows or database.chunk_rows)}
+        ranges = self._key_ranges(relation, split_key) if split_key else None
+        return self.spark.read.jdbc(database.url, relation, predicates=ranges, properties=properties)
+
+    def _key_ranges(self, relation: str, key: str) -> list[str] | None:
+        """Conditions that cut at the key's quantiles. Equal strides would be uneven, since ids come in clusters."""
+        connections = self.database.max_connections
+        keys = self._scan(f"(SELECT {key} FROM {relation}) split_keys", None).toDF("key")
+        shares = [step / connections for step in range(1, connections)]
+        cuts = sorted({math.ceil(quantile) for quantile in keys.approxQuantile("key", shares, 0.1 / connections)})
+        if not cuts:
+            return None
+        inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+        return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
+
     def _load(self, rows: DataFrame, mode: str) -> int:
         # The rows are complete on shared storage before the table is touched: they may fail, or come from it.
         staged, count = materialize_counted(rows)

@@ -105,15 +105,10 @@ class ApiPages:
         answers = self.service.ask(requests, parameters, self.policy).select("_start", "_limit", "http_status", "body")
         records = decode_pages(answers, StructType([self.schema[name] for name in names]), self.json_key)
         fault = F.coalesce(F.col(REJECT_REASON), F.when(F.col("record_no") >= F.col("_limit"), "too_many_records"))
+        message = F.concat(F.format_string("the page at %d failed: ", "_start"), fault)
+        placed = records.withColumns({ROW_INDEX: F.col("_start") + F.col("record_no"), "_fault": message})
         # Storing the records keeps later actions from sending the requests again.
-        fetched, found = materialize_measured(
-            records.select(
-                (F.col("_start") + F.col("record_no")).alias(ROW_INDEX),
-                *names,
-                F.when(fault.isNotNull(), F.format_string("the page at %d failed: %s", "_start", fault)).alias("_fault"),
-            ),
-            fault=F.min("_fault"),
-        )
+        fetched, found = materialize_measured(placed.select(ROW_INDEX, *names, "_fault"), fault=F.min("_fault"))
         if found["fault"]:
             raise PageFailed(found["fault"])
         return fetched.drop("_fault")

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from batchwell.operators.polling import SUCCESS_STATUSES, TIMEOUT_SECONDS, earliest_polls, merge_earliest, wait_outcomes
+from batchwell.operators import polling
+from batchwell.operators.polling import SUCCESS_STATUSES, TIMEOUT_SECONDS
 from batchwell.streaming.tables import keep_merged
 
 
@@ -20,8 +20,14 @@ def keep_wait_outcomes(
 ) -> DataFrame:
     """Keep one outcome per sensor: ``matched``, or ``timed_out`` while it has no success within the timeout.
 
-    The table holds each sensor's first poll and first success, so a poll that arrives late can still move the
+    The table also holds each sensor's first poll and first success, so a poll that arrives late can still move the
     start, replace the match or put it out of time.
     """
-    earliest = keep_merged(polls, partial(earliest_polls, statuses=statuses), merge_earliest, location, every)
-    return wait_outcomes(earliest, timeout_seconds)
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        return polling.with_outcome(polling.earliest_polls(batch, statuses), timeout_seconds)
+
+    def merge(partials: DataFrame) -> DataFrame:
+        return polling.with_outcome(polling.merge_earliest(partials), timeout_seconds)
+
+    return polling.describe_outcomes(keep_merged(polls, summarise, merge, location, every))

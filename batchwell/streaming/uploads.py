@@ -70,8 +70,8 @@ def signal_complete_runs(uploads: DataFrame, location: str, every: timedelta | N
         landed.add(first_landings(batch), batch_id)
         touched = landed.added_by(batch_id).select(*RUN)
         # Known bounds let the scans skip the files of all other dates.
-        first, last = touched.agg(*(F.unix_micros(pick("logical_date")) for pick in (F.min, F.max))).first()
-        in_reach = F.col("logical_date").between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in (first, last)))
+        bounds = touched.agg(*(F.unix_micros(pick("logical_date")) for pick in (F.min, F.max))).first()
+        in_reach = F.col("logical_date").between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in bounds))
         due = signals_of(join_on(landed.read().where(in_reach), touched.distinct(), RUN, "semi"))
         signals.add(join_on(due, signals.read().where(in_reach), due.columns, "anti"), batch_id)
 

@@ -13,11 +13,13 @@ from tests.odd_tables import arrow_table, odd_rows, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    # Thousands of tiny jobs finish sooner without the optimizing compiler.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     settings = {
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs finish sooner without the optimizing compiler.
-        "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={folder}/derby.log",
+        "spark.driver.extraJavaOptions": f"{quick_start} -Dderby.stream.error.file={folder}/derby.log",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # Clocks in this zone jump on 10 March 2024, in the middle of the data, and lie half an hour off UTC's.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -15,6 +15,7 @@ def test_slices_keep_order_and_nulls(frame):
 
 
 def test_a_later_key_wins_even_with_null(frame):
-    rows = frame("a map<string,int>, b map<string,int>, c map<string,int>", [({"x": 1, "y": 2}, None, {"y": None, "Y": 3})])
+    schema = "a map<string,int>, b map<string,int>, c map<string,int>"
+    rows = frame(schema, [({"x": 1, "y": 2}, None, {"y": None, "Y": 3})])
     merged = rows.select(nested.merge_records(*map(F.col, "abc"))).first()[0]
     assert merged == {"x": 1, "y": None, "Y": 3}

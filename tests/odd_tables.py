@@ -1,4 +1,4 @@
-"""Small input tables full of awkward values. Everything here, the damaged JSON and CSV too, is made up for the tests."""
+"""Small input tables full of awkward values. All of it, the damaged JSON and CSV too, is made up for the tests."""
 
 import json
 import random
@@ -22,7 +22,8 @@ PLACES = [(1.5, 2.5), (1.5, 2.75), (0.0, 179.999), (0.0, -180.0), (89.999, 10.0)
 HOURS = [at(0), at(2), at(5), at(5, 0, 0, 1), at(5, 30), at(6), at(7, 37, 12), at(11), at(23, day=9)]
 
 WEATHER_BODIES = [
-    '{"coord":{"lon":1.5,"lat":2},"weather":[{"main":"Clear","description":"sky"},{"main":"Clear","description":"sky"}],'
+    '{"coord":{"lon":1.5,"lat":2},'
+    '"weather":[{"main":"Clear","description":"sky"},{"main":"Clear","description":"sky"}],'
     '"main":{"temp":290.1,"feels_like":289},"wind":{"speed":3.2}}',
     ' \n{ "main" : { "temp" : 2.8e2 , "lat" : null } ,\n"weather":[{"main":"R\\u00e9gen \\"x\\"","description":7}] }\n',
     '{"coord":{"lat":"1.5","extra":1},"weather":[],"main":{"temp":"290","feels_like":true},"wind":{"speed":[1]}}',
@@ -51,6 +52,7 @@ PAGE_BODIES = [
 ]
 
 _MATCH = "13/08/2021,Home ,Away,2,0,H,1,0,H,A Whistle,8,22,3,4,12,8,2,5,0,0,0,0"
+_DAYS = ("10/03/2024", "29/02/2024", "31/02/2024", "2021-08-13", "")
 _BROKEN_LINES = ["", " ", "a", '"open,1,b', 'a,1,stray"quote', '"a"b,1,c', 'a,1, "spaced"', ",,", ",,,", '"","",""']
 CSV_PARTS = {
     "movies": (
@@ -59,21 +61,24 @@ CSV_PARTS = {
     ),
     "ratings": (
         ["movieId,rating,timestamp"],
-        ["1,4.5,1710037800", '"2","-1","1"', "1,.5,2147483647", "1,1,0", "1,1,1710037800000", "1,NaN,5", "1,1f,5", "1,2,3.5"],
+        ["1,4.5,1710037800", '"2","-1","1"', "1,.5,2147483647"]
+        + ["1,1,0", "1,1,1710037800000", "1,NaN,5", "1,1f,5", "1,2,3.5"],
     ),
     "matches": (
         ["Date,HomeTeam"],
         [
-            *(_MATCH.replace("13/08/2021", day) for day in ("10/03/2024", "29/02/2024", "31/02/2024", "2021-08-13", "")),
+            *(_MATCH.replace("13/08/2021", day) for day in _DAYS),
             *(_MATCH, _MATCH + ",1", _MATCH.replace(",22,", ",2147483648,"), "," * 21),
         ],
     ),
     "wildfires": (
-        ["FOD_ID,COUNTY,FIRE_YEAR", '"FIRE_YEAR",REMARK,LATITUDE', "COUNTY,COUNTY,fod_id", "FOD_ID,,X", '"open,a,b', "X"],
+        ["FOD_ID,COUNTY,FIRE_YEAR", '"FIRE_YEAR",REMARK,LATITUDE']
+        + ["COUNTY,COUNTY,fod_id", "FOD_ID,,X", '"open,a,b', "X"],
         ["1,005,2005.0", "2.0,NA,2005.5", 'x,"a,b",-3', "99999999999,,1e3"],
     ),
     "cities": (
-        ["city_ascii,lat,lng,country,iso2,iso3", "iso3,lng,lat,iso2,country,city_ascii,lat", "city_ascii,lat,lng", "LAT"],
+        ["city_ascii,lat,lng,country,iso2,iso3", "iso3,lng,lat,iso2,country,city_ascii,lat"]
+        + ["city_ascii,lat,lng", "LAT"],
         ["None,1.5,-2,NaN,NA,null", "A,NaN,2.25,,,", '"A, B",3,north,c,d,e', "X,1.25,2.5,NA,c,d,9"],
     ),
 }
@@ -120,23 +125,36 @@ def odd_rows(seed=0):
         text = csv_text(dataset) if rng.random() < 0.95 else ""
         return put_id, *run, rng.randrange(-1, 3), pick([0, 1, 2, 3]), f"key {rng.randrange(90)}", moment(), text
 
+    def score():
+        return pick([None, 0, 1, 5]), pick([None, 0, 1, 2]), pick([None, "H", "H", "D", "A", "h"])
+
     def match(match_no):
         day = pick([None, datetime(2021, 6, 30), datetime(2021, 7, 1), datetime(2022, 7, 1), datetime(2024, 3, 10)])
         teams = (pick([None, "A", "A ", "B", "C", "", "É"]) for _ in range(2))
-        halves = ((pick([None, 0, 1, 5]), pick([None, 0, 1, 2]), pick([None, "H", "H", "D", "A", "h"])) for _ in range(2))
-        return match_no, day, *teams, *(value for half in halves for value in half), pick(TEXTS), *[pick([None, 3])] * 12
+        return match_no, day, *teams, *score(), *score(), pick(TEXTS), *[pick([None, 3])] * 12
 
     def fire(fod_id):
         lat, lng = pick(PLACES)
-        place = pick([(lat - rng.random() * 0.03, lng - rng.random() * 0.03), (lat, lng), (None, lng), (float("nan"), 0.0)])
+        nearby = lat - rng.random() * 0.03, lng - rng.random() * 0.03
+        place = pick([nearby, (lat, lng), (None, lng), (float("nan"), 0.0)])
         when = pick([None, 999, 2018, 2019]), pick([None, 1, 2, 3, 5, 2**31 - 1])
-        return fod_id, *when, pick([None, 1.0]), pick(TEXTS[:5]), *place, *(pick(TEXTS) for _ in range(3)), pick([None, 0.1, 1e9])
+        cause = pick([None, 1.0]), pick(TEXTS[:5])
+        return fod_id, *when, *cause, *place, *(pick(TEXTS) for _ in range(3)), pick([None, 0.1, 1e9])
 
     def poll(poll_id):
-        epoch = pick([1710047700.25] * 9 + [-700, 2147483647]) + pick([0, 0.0000004, 299.7499998, 299.75, 600, 600.000001])
+        epoch = pick([1710047700.25] * 9 + [-700, 2147483647])
+        epoch += pick([0, 0.0000004, 299.7499998, 299.75, 600, 600.000001])
         body = pick([None, "", "200 OK", '{"code":200,"description":"Fine"}', '{"code":"200","description":1}', "[1]"])
         return poll_id, rng.randrange(40), epoch, pick(STATUSES), body
 
+    def rating():
+        long_ago = at(0) - timedelta(days=20000)
+        return pick(IDS + [99]), pick([None, -1.0, 0.5, 4.0, 10.0]), pick([None, moment(), moment(), long_ago])
+
+    def snapshot_row():
+        movie_columns = pick(IDS[:4]), pick([None, "z1"]), pick([None, "T"])
+        return *movie_columns, pick([None, 3.5]), pick([None, 0, 2]), pick(HOURS + [None])
+
     def some(values):
         return pick([None, [pick(values) for _ in range(pick([0, 1, 3, 5, 6, 11]))]] + [[pick(values)] * 5])
 
@@ -145,14 +163,8 @@ def odd_rows(seed=0):
     return {
         "movies_source": [movie() for _ in range(90)] + [(None, None, None)] * 2,
         "movies_sink": [(imdb, movie_id, title) for movie_id, imdb, title in [movie() for _ in range(90)] * 2][:130],
-        "ratings": [
-            (pick(IDS + [99]), pick([None, -1.0, 0.5, 4.0, 10.0]), pick([None, moment(), moment(), at(0) - timedelta(days=20000)]))
-            for _ in range(600)
-        ],
-        "rating_history": [
-            (pick(IDS[:4]), pick([None, "z1"]), pick([None, "T"]), pick([None, 3.5]), pick([None, 0, 2]), pick(HOURS + [None]))
-            for _ in range(120)
-        ],
+        "ratings": [rating() for _ in range(600)],
+        "rating_history": [snapshot_row() for _ in range(120)],
         "match_scores": [match(match_no) for match_no in keys(380)],
         "wildfires": [fire(fod_id) for fod_id in keys(1100)],
         "api_pages": [

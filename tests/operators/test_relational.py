@@ -19,7 +19,7 @@ AS_IF_LARGE = {
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have the key 0."""
-    return spark.range(90_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    return spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
 
 
 def test_columns_are_chosen_by_their_exact_names(frame):

@@ -34,7 +34,7 @@ def test_distinct_movies_are_estimated_within_five_percent(spark, any_tables):
 
 def test_size_quantiles_stand_close_to_their_ranks(spark, any_tables):
     sql = "SELECT fire_year, fire_size FROM wildfires WHERE fire_year IS NOT NULL AND isfinite(fire_size)"
-    sizes = {year: group.to_numpy() for year, group in run_sql(sql, any_tables).to_pandas().groupby("fire_year").fire_size}
+    sizes = dict(list(run_sql(sql, any_tables).to_pandas().groupby("fire_year").fire_size))
     estimates = rows_of(fires.approx_fire_size_quantiles(spark, any_tables))
     assert {year: count for year, count, *_ in estimates} == {year: len(values) for year, values in sizes.items()}
     for year, count, *values in estimates:

@@ -48,7 +48,8 @@ def test_reading_one_page_opens_no_other_object(source, tmp_path):
 
 def test_the_consumer_lists_each_finished_run_once(source, tmp_path, monkeypatch):
     def consume():
-        return landing.consume_new_runs(dataset, "id", f"{tmp_path}/ledger").select("run_key", "consumer_pass", "last_id")
+        listed = landing.consume_new_runs(dataset, "id", f"{tmp_path}/ledger")
+        return listed.select("run_key", "consumer_pass", "last_id")
 
     dataset = landing.land_pages(source, 3, at(11), f"{tmp_path}/pages")
     first_page = source.page(0, 3)
@@ -97,7 +98,8 @@ def test_encoded_pages_decode_to_the_table(spark, any_tables):
 def test_an_upsert_keeps_bad_input_aside_and_a_rerun_changes_nothing(spark, frame, tmp_path):
     fires = StoredTable(spark, f"{tmp_path}/fires", FIRE_RECORD)
     fires.replace(frame(FIRE_RECORD.toDDL(), [(1, 1.0, 2.0, "Old", 2000, 3.0, "Play")]))
-    bodies = [(200, '[{"FOD_ID":1,"COUNTY":null,"FIRE_YEAR":2001},{"COUNTY":"X"},{"FOD_ID":2}]'), (200, "[{"), (500, "")]
+    page = '[{"FOD_ID":1,"COUNTY":null,"FIRE_YEAR":2001},{"COUNTY":"X"},{"FOD_ID":2}]'
+    bodies = [(200, page), (200, "[{"), (500, "")]
     schema = "fetch_id long, fetched_at timestamp, http_status int, body string"
     answers = frame(schema, [(number, at(5), *answer) for number, answer in enumerate(bodies)])
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchwell.operators.dedup import distinct_rows
-from batchwell.plans.matches.extracts import extract_query, read_in_pages
+from batchwell.plans.matches.extracts import PagedRead, extract_query
 from batchwell.plans.transfer import CopyReport, copy_table
 from batchwell.sources.jdbc import Database, DatabaseTable
 from tests.odd_tables import TEXTS
@@ -33,12 +33,16 @@ def test_key_ranges_cover_the_table_once(source):
 
 
 def test_a_table_is_paged_in_key_order(source):
-    pages = read_in_pages(source.read().where("id IS NOT NULL"), "id", 10)
-    assert_rows(pages.select("batch_id", "id"), [(number // 10, number**3) for number in range(len(TEXTS))])
+    paged = PagedRead(source.read().where("id IS NOT NULL"), "id", 10)
+    expected = [(number // 10, number**3) for number in range(len(TEXTS))]
+    assert_rows(paged.ranges(), [(0, 0, 10), (1, 10, 20), (2, 20, 30)])
+    assert_rows(paged.all_pages().select("batch_id", "id"), expected)
+    assert_rows(paged.page(1).select("batch_id", "id"), expected[10:20])
 
 
 def test_the_database_runs_an_extracts_query(source, tmp_path):
-    extract = extract_query(source, 'SELECT "id" FROM {source} WHERE "id" < 9', at(12), str(tmp_path), chunk_rows=2)
+    query = 'SELECT "id" AS small FROM {source} WHERE "id" < 9'
+    extract = extract_query(source, query, at(12), str(tmp_path), chunk_rows=2, split_key="small")
     assert_rows(extract, [(0, at(12)), (1, at(12)), (8, at(12))])
 
 

@@ -44,7 +44,7 @@ def upload(batch_no, landed_at, logical_date=at(5), dataset="movies"):
 
 
 @pytest.mark.parametrize(("query", "table"), STREAMS)
-def test_pieces_in_any_order_and_a_replayed_batch_give_the_batch_result(spark, deliver, tmp_path, monkeypatch, query, table):
+def test_shuffled_pieces_and_a_replay_give_the_batch_result(spark, deliver, tmp_path, monkeypatch, query, table):
     tables = odd_rows(seed=1)
     rows = random.Random(2).sample(tables[table], len(tables[table]))
     for name in SCHEMAS:

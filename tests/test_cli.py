@@ -48,5 +48,6 @@ def test_the_weather_job_takes_its_key_from_the_environment(spark, odd_tables, t
     monkeypatch.setenv("WEATHER_KEY", "made-up")
     monkeypatch.setattr(cli, "HttpService", partial(cli.HttpService, transport=transport))
     service = ["--url", "https://weather.example", "--secret", "key", "WEATHER_KEY", "--retry-limit", "1"]
-    assert cli.main(["weather", *service, "--data", odd_tables, "--output", str(tmp_path), "--date", "2024-03-10"], spark) == 0
+    run = ["--data", odd_tables, "--output", str(tmp_path), "--date", "2024-03-10"]
+    assert cli.main(["weather", *service, *run], spark) == 0
     assert open_published(spark, str(tmp_path)).read().count() == read_table(spark, odd_tables, "world_cities").count()
