@@ -19,6 +19,13 @@ DAY = timedelta(days=1)
 # The last second that a signed 32-bit database timestamp can hold.
 MAX_EPOCH_SECONDS = 2147483647
 
+# Options for Spark's JSON and CSV, which by default write times to the millisecond and in the session's zone.
+EXACT_TIME_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    "timeZone": "UTC",
+}
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 

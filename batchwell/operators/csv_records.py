@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Struct
 from batchwell.functions import csv_text
 from batchwell.functions.evaluation import once
 from batchwell.functions.numbers import parse_decimal, parse_integer
-from batchwell.sources.screened import REJECT_REASON
+from batchwell.operators.screening import REJECT_REASON
 
 Converter = Callable[[Column], Column]
 

@@ -10,10 +10,10 @@ from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from batchwell.functions.json_values import Json, with_elements
 from batchwell.functions.numbers import is_finite
+from batchwell.functions.times import EXACT_TIME_OPTIONS
 from batchwell.functions.urls import failure, succeeded
 from batchwell.operators.positions import in_row_order
-from batchwell.sources.formats import JSON_LINES
-from batchwell.sources.screened import REJECT_REASON
+from batchwell.operators.screening import REJECT_REASON
 
 
 def decode_pages(pages: DataFrame, schema: StructType, json_key: Callable[[str], str] = str) -> DataFrame:
@@ -63,4 +63,4 @@ def encode_page(schema: StructType, json_key: Callable[[str], str] = str) -> Col
         return F.when(is_finite(plain), plain) if isinstance(column.dataType, (FloatType, DoubleType)) else plain
 
     record = F.struct(*(value(column).alias(json_key(column.name)) for column in schema))
-    return F.to_json(in_row_order(record), {**JSON_LINES.options, "ignoreNullFields": "false"})
+    return F.to_json(in_row_order(record), {**EXACT_TIME_OPTIONS, "ignoreNullFields": "false"})

@@ -48,8 +48,8 @@ def land_pages(
 
 
 def read_page(dataset: RunTable, logical_date: datetime, batch_id: int) -> DataFrame:
-    """The records of one landed page. No object of another run or page is opened."""
-    return dataset.read([logical_date]).where(F.col("batch_id") == batch_id).drop("page_start")
+    """The records of one landed page. No object of another run or page is opened, or even listed."""
+    return dataset.read_part(logical_date, batch_id).drop("page_start")
 
 
 def land_sample(

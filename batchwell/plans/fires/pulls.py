@@ -12,8 +12,9 @@ from batchwell.operators.gaps import uncovered_ranges
 from batchwell.operators.json_records import decode_pages, with_page_length
 from batchwell.operators.reconcile import patch_rows
 from batchwell.operators.retries import last_attempts
+from batchwell.operators.screening import REJECT_REASON, Screened
 from batchwell.scratch import materialize_measured
-from batchwell.sources.screened import REJECT_REASON, Screened, store_screened
+from batchwell.sources.screened import store_screened
 from batchwell.sources.tables import Table
 
 # The columns of a fire that the API's clients ask for. The API spells their names in upper case.

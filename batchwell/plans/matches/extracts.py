@@ -61,4 +61,5 @@ def extract_query(
         result = source.sparkSession.sql(query, source=source)
     stamped = stamp_run(result, logical_date)
     chunked = PARQUET.with_options(maxRecordsPerFile=chunk_rows) if chunk_rows else PARQUET
-    return RunTable(result.sparkSession, location, stamped.schema, file_format=chunked).replace(logical_date, stamped)
+    extracts = RunTable(result.sparkSession, location, stamped.schema, file_format=chunked)
+    return extracts.read_write(extracts.replace(logical_date, stamped))

@@ -61,7 +61,9 @@ class ResultModel:
         """Add the three chances to matches, of which only the teams and half-time goals are looked at."""
         situations = self._situations.read()
         by_lead = situations.groupBy("lead").agg(*(F.avg(name).alias(f"lead_{name}") for name in CHANCES.values()))
-        known = attach(attach(self._with_situation(matches), situations, ["lead", "edge"]), by_lead, ["lead"])
+        # Lead and edge are clamped, so there are at most 35 situations however many matches were learnt from.
+        seen = attach(self._with_situation(matches), F.broadcast(situations), ["lead", "edge"])
+        known = attach(seen, F.broadcast(by_lead), ["lead"])
         even = F.lit(1 / len(CHANCES))
         return known.select(
             *matches.columns, *(F.coalesce(name, f"lead_{name}", even).alias(name) for name in CHANCES.values())

@@ -22,6 +22,7 @@ from batchwell.operators.joins import attach
 from batchwell.operators.projection import project, stamp_run
 from batchwell.scratch import materialize
 from batchwell.sources.catalog import SCHEMAS, read_table
+from batchwell.sources.markers import Marker
 from batchwell.sources.tables import RUN_KEY, RunTable, StoredTable, Table
 
 # Source column to working-table column.
@@ -88,14 +89,15 @@ def refresh_movies(tables: SnapshotTables) -> int:
 def replace_snapshot(tables: SnapshotTables, logical_date: datetime) -> DataFrame:
     """Run the job for one date and return the stored snapshot. A rerun leaves the snapshot there once."""
     refresh_movies(tables)
-    return _store_snapshot(tables.history, tables.movies.read(), rating_totals(tables.ratings), logical_date)
+    stored = _store_snapshot(tables.history, tables.movies.read(), rating_totals(tables.ratings), logical_date)
+    return tables.history.read_write(stored)
 
 
 def append_snapshot(tables: SnapshotTables, logical_date: datetime) -> DataFrame:
     """Add a snapshot and return its stored rows. Movies are not deduplicated, and a rerun adds the rows again."""
     refresh_movies(tables)
     rows = snapshot_rows_counting_copies(tables.movies.read(), rating_totals(tables.ratings))
-    return tables.history.append(logical_date, stamp_run(rows, logical_date))
+    return tables.history.read_write(tables.history.append(logical_date, stamp_run(rows, logical_date)))
 
 
 def catch_up(tables: SnapshotTables, first: datetime, last: datetime, step: timedelta = HOUR) -> dict[datetime, int]:
@@ -152,7 +154,7 @@ def backfill(
     return missing
 
 
-def _store_snapshot(history: RunTable, movies: DataFrame, totals: DataFrame, logical_date: datetime) -> DataFrame:
+def _store_snapshot(history: RunTable, movies: DataFrame, totals: DataFrame, logical_date: datetime) -> Marker:
     return history.replace(logical_date, stamp_run(snapshot_rows(movies, totals), logical_date))
 
 

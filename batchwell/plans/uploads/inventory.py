@@ -10,8 +10,8 @@ from batchwell.operators import csv_records
 from batchwell.operators.dedup import first_per_key
 from batchwell.operators.joins import attach
 from batchwell.operators.parallelism import spread
+from batchwell.operators.screening import REJECT_REASON
 from batchwell.scratch import materialize
-from batchwell.sources.screened import REJECT_REASON
 
 # Column types from the narrowest to the widest; a set of values has the widest type of any of them.
 _TYPES = ("integer", "decimal", "text")

@@ -19,9 +19,10 @@ from batchwell.operators import csv_records
 from batchwell.operators.csv_records import EVIDENCE
 from batchwell.operators.dedup import first_per_key
 from batchwell.operators.parallelism import spread
+from batchwell.operators.screening import Screened
 from batchwell.plans.fires.pulls import FIRE_RECORD
 from batchwell.sources.catalog import SCHEMAS
-from batchwell.sources.screened import Screened, store_screened
+from batchwell.sources.screened import store_screened
 
 
 def current_objects(uploads: DataFrame, dataset: str) -> DataFrame:

@@ -12,7 +12,7 @@ from batchwell.functions.json_values import document, with_object
 from batchwell.functions.nested import merge_records
 from batchwell.functions.times import instant
 from batchwell.functions.urls import failure, succeeded
-from batchwell.sources.screened import REJECT_REASON, refuse_rejects
+from batchwell.operators.screening import REJECT_REASON, refuse_rejects
 from batchwell.sources.services import RecordedService
 
 # The flat columns of an answer. The coordinates are those that the service reports, not those asked for.

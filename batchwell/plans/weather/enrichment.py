@@ -13,11 +13,12 @@ from batchwell.functions.urls import failure, succeeded
 from batchwell.operators.positions import assign_batches, in_row_order
 from batchwell.operators.retries import last_attempts
 from batchwell.operators.sampling import sample_n
+from batchwell.operators.screening import REJECT_REASON, Screened
 from batchwell.plans.weather.answers import request_parameters, screen_answers
 from batchwell.scratch import materialize
 from batchwell.sources.files import staged_as_json
 from batchwell.sources.formats import CSV
-from batchwell.sources.screened import REJECT_REASON, Screened, store_screened
+from batchwell.sources.screened import store_screened
 from batchwell.sources.services import RequestPolicy, Service
 from batchwell.sources.tables import RunTable
 
@@ -59,15 +60,15 @@ def publish_weather(
         *("batch_id", "city_id", "attempts", "http_status", REJECT_REASON, "city", "country", "iso3", "reading.*"),
         F.when(is_good, F.col("fetched_at")).alias("fetched_at"),
     )
+    reports, tally = RunTable(spark, f"{folder}/report", results.schema), Observation()
     with staged_as_json(results, f"{folder}/staging", logical_date) as staged:
-        tally = Observation()
-        counted = staged.observe(tally, F.count_if(is_good).alias("published"), F.count_if(~is_good).alias("failed"))
-        report = RunTable(spark, f"{folder}/report", staged.schema).replace(logical_date, counted)
         good = staged.where(is_good)
         in_files = good.repartition(files) if files else good.hint("rebalance")
         open_published(spark, folder).replace(logical_date, in_files)
+        counted = staged.observe(tally, F.count_if(is_good).alias("published"), F.count_if(~is_good).alias("failed"))
+        report = reports.replace(logical_date, counted)
     log.info("weather lookups of %s: %s", logical_date, tally.get)
-    return report
+    return reports.read_write(report)
 
 
 def publish_weather_sample(

@@ -10,6 +10,7 @@ from batchwell.functions.json_values import Json, document, with_object
 from batchwell.functions.times import run_key
 from batchwell.operators import mapping, positions
 from batchwell.operators.parallelism import spread
+from batchwell.operators.screening import REJECT_REASON
 from batchwell.plans.dates import NOON_RUN
 from batchwell.plans.weather import answers, enrichment, reports
 from batchwell.plans.weather.answers import WEATHER_COLUMNS
@@ -17,7 +18,6 @@ from batchwell.scratch import materialize, scratch_folder
 from batchwell.sources.catalog import read_table
 from batchwell.sources.files import staged_as_json
 from batchwell.sources.formats import CSV
-from batchwell.sources.screened import REJECT_REASON
 from batchwell.sources.services import RequestPolicy, Service
 from batchwell.sources.tables import RunTable
 
@@ -73,7 +73,8 @@ def json_stage_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_run_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the city list as the noon run's CSV, and read it back."""
     cities = _cities(spark, data_dir)
-    return RunTable(spark, scratch_folder(spark), cities.schema, file_format=CSV).replace(NOON_RUN, cities)
+    published = RunTable(spark, scratch_folder(spark), cities.schema, file_format=CSV)
+    return published.read_write(published.replace(NOON_RUN, cities))
 
 
 def json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

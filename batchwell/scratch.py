@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from batchwell.sources.folders import Folder
+from batchwell.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

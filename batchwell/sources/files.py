@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from batchwell.folders import Folder
 from batchwell.functions.times import run_key
 from batchwell.operators.csv_records import Converter
 from batchwell.operators.projection import select_columns
-from batchwell.sources.folders import Folder
 from batchwell.sources.formats import CSV, JSON_LINES, FileFormat
 
 # Other systems end their lines and spell their times as they like, so only the quoting is fixed.

@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from batchwell.functions.times import EXACT_TIME_OPTIONS
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -33,13 +35,8 @@ class FileFormat:
         return writer.option("quoteAll", True) if is_single_field else writer
 
 
-# By default Spark writes times to the millisecond and reads damaged records as nulls.
-_EXACT_TEXT = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
-    "timeZone": "UTC",
-    "mode": "FAILFAST",
-}
+# By default Spark would read a damaged record as nulls.
+_EXACT_TEXT = {**EXACT_TIME_OPTIONS, "mode": "FAILFAST"}
 
 PARQUET = FileFormat("parquet")
 JSON_LINES = FileFormat("json", _EXACT_TEXT)

@@ -16,9 +16,9 @@ from batchwell.functions.urls import FIRST_ERROR_STATUS
 from batchwell.operators.json_records import decode_pages
 from batchwell.operators.positions import ROW_INDEX, Positions, batch_number, check_page
 from batchwell.operators.projection import chosen_columns
+from batchwell.operators.screening import REJECT_REASON
 from batchwell.scratch import materialize_measured
 from batchwell.sources.http import HttpService
-from batchwell.sources.screened import REJECT_REASON
 from batchwell.sources.services import RequestPolicy, Service
 
 

@@ -1,33 +1,17 @@
-"""Tables that keep the records they could not use, each with its reason.
-
-A *screened* DataFrame has a ``reject_reason`` column, null for the rows that passed. Good and bad rows are written
-by one job into two subfolders, so the input is parsed once and the two halves always belong to the same load.
-"""
+"""Tables that keep the records they could not use, each with its reason."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from batchwell.errors import RejectedRecords
+from batchwell.operators.screening import VERDICT, Screened, refuse_rejects, split_by_verdict, with_verdict
 from batchwell.sources.tables import StoredTable
 
-REJECT_REASON = "reject_reason"
-VERDICT = "verdict"
-
-
-class Screened(NamedTuple):
-    """The stored outcome of a load."""
-
-    accepted: DataFrame
-    rejected: DataFrame
-
 
 def store_screened(screened: DataFrame, location: str, evidence: Sequence[str] = (), strict: bool = False) -> Screened:
-    """Replace the table at ``location`` with screened rows.
+    """Replace the table at ``location`` with screened rows, the good and the bad ones in a subfolder each.
 
     ``evidence`` names bulky columns, such as the raw text, that are kept for rejected rows only. With ``strict``,
     a single rejected row raises :class:`RejectedRecords` before anything is written.
@@ -38,26 +22,3 @@ def store_screened(screened: DataFrame, location: str, evidence: Sequence[str] =
     table = StoredTable(screened.sparkSession, location, marked.schema, split_by=[VERDICT])
     table.replace(marked)
     return split_by_verdict(table.read(), evidence)
-
-
-def with_verdict(screened: DataFrame, evidence: Sequence[str] = ()) -> DataFrame:
-    """Add the ``verdict`` by which a table is split, and blank the evidence of accepted rows."""
-    is_rejected = F.col(REJECT_REASON).isNotNull()
-    blanked = {name: F.when(is_rejected, F.col(name)) for name in evidence}
-    return screened.withColumns({**blanked, VERDICT: F.when(is_rejected, "rejected").otherwise("accepted")})
-
-
-def split_by_verdict(stored: DataFrame, evidence: Sequence[str] = ()) -> Screened:
-    """The two halves of a stored table, each of which reads only its own subfolder."""
-    return Screened(
-        accepted=stored.where(F.col(VERDICT) == "accepted").drop(VERDICT, REJECT_REASON, *evidence),
-        rejected=stored.where(F.col(VERDICT) == "rejected").drop(VERDICT),
-    )
-
-
-def refuse_rejects(screened: DataFrame) -> None:
-    """Raise :class:`RejectedRecords`, quoting one rejected row, if there is any."""
-    example = screened.where(F.col(REJECT_REASON).isNotNull()).first()
-    if example is not None:
-        known = {name: value for name, value in example.asDict().items() if value is not None}
-        raise RejectedRecords(f"strict mode refuses {known}")

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from batchwell.errors import RowCountMismatch
+from batchwell.folders import Folder
 from batchwell.functions.times import run_key
-from batchwell.sources.folders import Folder
 from batchwell.sources.formats import PARQUET, FileFormat
 from batchwell.sources.markers import Action, Marker, in_force, next_number
 
@@ -112,15 +112,18 @@ class _MarkedFolders:
         return markers
 
     def _scan(self, markers: Sequence[Marker], *outer_columns: str) -> DataFrame:
+        return self._scan_folders([self._folder(marker) for marker in markers], *outer_columns)
+
+    def _scan_folders(self, folders: list[str], *outer_columns: str) -> DataFrame:
         schema = self.schema
         if schema is not None:
             schema = StructType([*(StructField(name, StringType()) for name in outer_columns), *schema.toNullable()])
-        if not markers:
+        if not folders:
             if schema is None:
                 raise FileNotFoundError(f"{self.location} has no finished write to take a schema from")
             return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
         reader = self._format.reader(self.spark, schema).option("basePath", f"{self.location}/data")
-        rows = reader.load([self._folder(marker) for marker in markers])
+        rows = reader.load(folders)
         return rows.drop(_WRITE) if schema is None else rows.select(*(f"`{name}`" for name in schema.names))
 
 
@@ -167,7 +170,7 @@ class RunTable(_MarkedFolders):
 
     def run_keys(self) -> list[str]:
         """The finished runs, oldest first. A run that wrote no rows is finished too."""
-        return sorted({marker.label for marker in self._in_force(self._markers())})
+        return sorted({marker.label for marker in self._live(None)})
 
     def read(self, logical_dates: Iterable[datetime] | None = None) -> DataFrame:
         """The rows of the given runs, or of all, after a ``run_key`` column. Other runs are not even listed."""
@@ -175,17 +178,25 @@ class RunTable(_MarkedFolders):
 
     def read_keys(self, run_keys: Iterable[str] | None) -> DataFrame:
         """Like :meth:`read`, for runs known by their keys."""
-        wanted = None if run_keys is None else set(run_keys)
-        live = self._in_force(self._markers())
-        return self._scan([marker for marker in live if wanted is None or marker.label in wanted], RUN_KEY)
+        return self._scan(self._live(run_keys), RUN_KEY)
+
+    def read_part(self, logical_date: datetime, part: int) -> DataFrame:
+        """Like :meth:`read`, for the one subfolder of a run where the first ``split_by`` column is ``part``."""
+        writes = self._live([run_key(logical_date)])
+        folders = (Folder(self.spark, self._folder(marker)).child(f"{self.split_by[0]}={part}") for marker in writes)
+        return self._scan_folders([folder.path for folder in folders if folder.names()], RUN_KEY)
 
-    def replace(self, logical_date: datetime, rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
-        """Make ``rows``, even none, the content of one run if they number ``expected_rows``; return them as stored."""
+    def read_write(self, marker: Marker) -> DataFrame:
+        """The rows that one call of :meth:`replace` or :meth:`append` stored, whatever has been written since."""
+        return self._scan([marker], RUN_KEY).drop(RUN_KEY)
+
+    def replace(self, logical_date: datetime, rows: DataFrame, expected_rows: int | None = None) -> Marker:
+        """Make ``rows``, even none, the content of one run, provided that they number ``expected_rows``."""
         return self._store(logical_date, rows, Action.REPLACE, expected_rows)
 
-    def append(self, logical_date: datetime, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to one run and return them as stored."""
-        return self._store(logical_date, rows, Action.APPEND)
+    def append(self, logical_date: datetime, rows: DataFrame) -> Marker:
+        """Add ``rows`` to one run."""
+        return self._store(logical_date, rows, Action.APPEND, None)
 
     def delete(self, logical_date: datetime) -> None:
         """Take one run out of the table, if it is there."""
@@ -209,14 +220,16 @@ class RunTable(_MarkedFolders):
         self._announce(Action.REPLACE, write_id, keys)
         return keys
 
-    def _store(
-        self, logical_date: datetime, rows: DataFrame, action: Action, expected_rows: int | None = None
-    ) -> DataFrame:
+    def _store(self, logical_date: datetime, rows: DataFrame, action: Action, expected_rows: int | None) -> Marker:
         write_id, key = _new_write_id(), run_key(logical_date)
         count = self._write(rows.drop(RUN_KEY), self._run_folder(write_id, key))
         if expected_rows is not None and count != expected_rows:
             raise RowCountMismatch(f"run {key} wrote {count} of {expected_rows} rows and stays unpublished")
-        return self._scan(self._announce(action, write_id, [key]), RUN_KEY).drop(RUN_KEY)
+        return self._announce(action, write_id, [key])[0]
+
+    def _live(self, run_keys: Iterable[str] | None) -> list[Marker]:
+        wanted = None if run_keys is None else set(run_keys)
+        return [marker for marker in self._in_force(self._markers()) if wanted is None or marker.label in wanted]
 
     def _in_force(self, markers: list[Marker]) -> list[Marker]:
         by_run = defaultdict(list)

@@ -12,7 +12,7 @@ from batchwell.operators.aggregates import mean_and_count
 from batchwell.operators.time_windows import lookback_windows, tumbling_windows
 from batchwell.plans.movies.reports import rating_measures
 from batchwell.plans.movies.snapshots import with_totals
-from batchwell.streaming.tables import keep_merged, keep_upserted
+from batchwell.streaming.tables import StreamTable, keep_merged, keep_upserted, run_stream
 
 
 def keep_movie_windows(
@@ -33,6 +33,20 @@ def keep_movie_windows(
     return windows.withColumn("avg_rating", F.try_divide("rating_total", "num_ratings")).drop("rating_total")
 
 
+def append_closed_windows(
+    ratings: DataFrame, length: timedelta, max_lateness: timedelta, location: str, every: timedelta | None = None
+) -> DataFrame:
+    """Write the figures of each window once, when a rating from ``max_lateness`` after its end has been seen.
+
+    This is for consumers that cannot take corrections. Ratings that arrive after their window has closed are ignored.
+    """
+    watermarked = ratings.withWatermark("rated_at", interval_text(max_lateness))
+    windows = tumbling_windows(watermarked, "rated_at", length, rating_measures())
+    table = StreamTable(ratings.sparkSession, location, windows.schema)
+    run_stream(windows, location, table.add, every)
+    return table.read()
+
+
 def keep_lookback_windows(
     ratings: DataFrame,
     period: timedelta,

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchwell.functions.times import run_key_column, shift
+from batchwell.operators.screening import REJECT_REASON, VERDICT, Screened, split_by_verdict, with_verdict
 from batchwell.plans.weather.answers import screen_answers
 from batchwell.plans.weather.reports import PLACE
-from batchwell.sources.screened import REJECT_REASON, VERDICT, Screened, split_by_verdict, with_verdict
 from batchwell.sources.tables import RUN_KEY
 from batchwell.streaming.tables import StreamTable, keep_upserted, run_stream
 

@@ -44,6 +44,7 @@ def test_reading_one_page_opens_no_other_object(source, tmp_path):
         if f"{NOON}/batch_id=2" not in path.as_posix():
             path.write_text("id\nspoilt,on,purpose\n")
     assert_rows(landing.read_page(dataset, at(12), 2), [(NOON, 2, 50, "e")])
+    assert_rows(landing.read_page(dataset, at(12), 3), [])
 
 
 def test_the_consumer_lists_each_finished_run_once(source, tmp_path, monkeypatch):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchwell.errors import RowCountMismatch
-from batchwell.sources.folders import Folder
+from batchwell.folders import Folder
 from batchwell.sources.formats import CSV, JSON_LINES, PARQUET
 from batchwell.sources.tables import RunTable, StoredTable
 from tests.odd_tables import TEXTS
@@ -86,7 +86,7 @@ def test_runs_are_replaced_appended_and_deleted_one_by_one(spark, tmp_path, numb
     for logical_date in (at(1), at(2), at(3), at(4), at(4, 0, 0, 1)):
         runs.replace(logical_date, numbers(0))
     runs.replace(at(1), numbers(1))
-    assert_rows(runs.append(at(2), numbers(2)), [(2,)])
+    assert_rows(runs.read_write(runs.append(at(2), numbers(2))), [(2,)])
     runs.replace(at(3), numbers())
     for logical_date in (at(4), at(4), at(9)):
         runs.delete(logical_date)
@@ -111,9 +111,10 @@ def test_values_survive_every_format(spark, frame, tmp_path, file_format):
     rows = [(text, real, in_the_gap, in_the_gap.replace(tzinfo=None)) for text in TEXTS if text != "" for real in reals]
     rows.append((None, None, None, None))
     source = frame("text string, real double, moment timestamp, clock timestamp_ntz", rows)
-    assert_rows(RunTable(spark, tmp_path, source.schema, file_format=file_format).replace(at(1), source), rows)
+    runs = RunTable(spark, tmp_path, source.schema, file_format=file_format)
+    assert_rows(runs.read_write(runs.replace(at(1), source)), rows)
 
 
 def test_a_csv_of_one_column_keeps_its_null_rows(spark, tmp_path, numbers):
-    stored = RunTable(spark, tmp_path, "n long", file_format=CSV).replace(at(1), numbers(None, 1, None))
-    assert_rows(stored, [(None,), (1,), (None,)])
+    runs = RunTable(spark, tmp_path, "n long", file_format=CSV)
+    assert_rows(runs.read_write(runs.replace(at(1), numbers(None, 1, None))), [(None,), (1,), (None,)])

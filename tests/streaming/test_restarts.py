@@ -89,6 +89,15 @@ def test_a_watermark_closes_old_ticks_only_on_request(deliver, tmp_path):
     assert_rows(ticks, [(at(1, 5), 1), (at(8, 35), 2), (at(9, 5), 1)])
 
 
+def test_a_closed_window_is_written_once_and_never_corrected(deliver, tmp_path):
+    def run(*times):
+        stream, hour = deliver("ratings", [(1, 4.0, time) for time in times]), timedelta(hours=1)
+        return ratings.append_closed_windows(stream, hour, hour, f"{tmp_path}/job").select("window_start", "row_count")
+
+    assert_rows(run(at(1), at(1, 59), at(2), at(3, 30)), [(at(1), 2)])
+    assert_rows(run(at(1, 30), at(2, 30), at(4, 1)), [(at(1), 2), (at(2), 2)])
+
+
 def test_old_weather_delivered_again_changes_nothing(deliver, tmp_path):
     rows = odd_rows()["weather_responses"]
     before = rows_of(weather.keep_latest_weather(deliver("weather_responses", rows), f"{tmp_path}/job"))

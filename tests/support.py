@@ -69,9 +69,9 @@ def assert_matches_sql(query, spark, data_dir):
     assert _columns(actual) == _columns(expected)
     got, wanted = Counter(map(_hashable, _tuples(actual))), Counter(map(_hashable, _tuples(expected)))
     extra, missing = (sorted(rows.elements(), key=_sort_key) for rows in (got - wanted, wanted - got))
-    assert len(extra) == len(missing), f"unexpected: {extra[:3]}, missing: {missing[:3]}"
+    assert len(extra) == len(missing), f"in {data_dir}, unexpected: {extra[:3]}, missing: {missing[:3]}"
     for row, other in zip(extra, missing):
-        assert all(map(_is_close, row, other)), f"{row} != {other}"
+        assert all(map(_is_close, row, other)), f"in {data_dir}, {row} != {other}"
 
 
 def _tuples(table):

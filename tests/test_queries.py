@@ -1,5 +1,8 @@
 """Every query that has SQL returns what its SQL does: on the supplied tables, on odd rows and on no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 import pytest
 
 from batchwell.registry import all_queries, expected_sql
@@ -10,5 +13,8 @@ WITH_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, any_tables, name):
-    assert_matches_sql(QUERIES[name], spark, any_tables)
+def test_query_matches_its_sql(spark, supplied_tables, odd_tables, empty_tables, name):
+    folders = [supplied_tables, odd_tables, empty_tables]
+    # Jobs this small leave most cores idle, so the three run side by side.
+    with ThreadPoolExecutor(len(folders)) as pool:
+        list(pool.map(partial(assert_matches_sql, QUERIES[name], spark), folders))
