@@ -110,11 +110,11 @@ def _settle(
 ) -> DataFrame:
     """Compare every slice of a cube's points with every slice of its sites, many such meetings to a task."""
 
-    def send(side: DataFrame, names: Sequence[str], own: str, other: str) -> GroupedData:
+    def send(places: DataFrame, names: Sequence[str], own: str, other: str) -> GroupedData:
         slices = {count: F.ceil(F.col(count) / _ROWS_PER_SLICE) for count in (own, other)}
         meetings = (
-            join_on(side, cubes, keys)
-            .withColumn(f"slice_of_{own}", F.pmod(F.xxhash64(names[0]), slices[own]))
+            join_on(places, cubes, keys)
+            .withColumn(f"slice_of_{own}", F.pmod(F.xxhash64(*names), slices[own]))
             .withColumn(f"slice_of_{other}", F.explode(F.sequence(F.lit(0), slices[other] - 1)))
             .select(F.xxhash64(*keys, "slice_of_points", "slice_of_sites").alias("meeting"), *names, *AXES)
         )
@@ -132,10 +132,12 @@ def _settle(
 
 def _closest_rows(points: pa.Table, sites: pa.Table, reach: float) -> tuple[np.ndarray, np.ndarray]:
     """The row numbers of points, and of the closest sites of their meetings."""
-    point_at, site_at = (np.column_stack([side[axis] for axis in AXES]) for side in (points, sites))
-    points_of, sites_of = (side.select(["meeting"]).to_pandas().groupby("meeting").indices for side in (points, sites))
+    frames = [table.select(["meeting", *AXES]).to_pandas() for table in (points, sites)]
+    point_at, site_at = (frame[list(AXES)].to_numpy() for frame in frames)
+    points_of, sites_of = (frame.groupby("meeting").indices for frame in frames)
     found = [np.empty((2, 0), np.int64)]
-    for meeting, site_rows in sites_of.items():
+    for meeting in points_of.keys() & sites_of.keys():
+        site_rows = sites_of[meeting]
         # Measuring from a nearby origin keeps the digits that tell close sites apart.
         origin = site_at[site_rows[0]]
         targets = site_at[site_rows] - origin

@@ -22,13 +22,8 @@ def validity_ranges(series: DataFrame, keys: Sequence[str], time: str, values: S
     """
     in_time = Window.partitionBy(*keys).orderBy(time)
     state = F.struct(*values)
-    numbered = series.withColumns(
-        {
-            "_changed": ~state.eqNullSafe(F.lag(state).over(in_time)),
-            "_remaining": F.count("*").over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-            - F.row_number().over(in_time),
-        }
-    )
+    rows_after = F.count("*").over(Window.partitionBy(*keys)) - F.row_number().over(in_time)
+    numbered = series.withColumns({"_changed": ~state.eqNullSafe(F.lag(state).over(in_time)), "_remaining": rows_after})
     return numbered.where("_changed").select(
         *keys,
         F.col(time).alias("valid_from"),
@@ -57,3 +52,16 @@ def with_previous(series: DataFrame, keys: Sequence[str], time: str, values: Seq
     """Add ``previous_<name>`` for each of ``values``, taken from the key's preceding row."""
     in_time = Window.partitionBy(*keys).orderBy(time)
     return series.withColumns({f"previous_{name}": F.lag(name).over(in_time) for name in values})
+
+
+def calendar_of(rows: DataFrame, time: str, before: str) -> DataFrame:
+    """The distinct times of all rows, each with the nearest earlier one in column ``before``.
+
+    Times are ordered month by month, and the first of a month looks its predecessor up among the months' last.
+    """
+    moment = F.col(time)
+    times = rows.select(time).dropna().distinct().withColumn("_month", step_number(moment, timedelta(days=30)))
+    month_ends = times.groupBy("_month").agg(F.max(time).alias(time)).agg(F.collect_list(time)).scalar()
+    ordered = with_previous(times, ["_month"], time, [time]).withColumn("_month_ends", month_ends)
+    in_earlier_month = F.array_max(F.filter("_month_ends", lambda end: end < moment))
+    return ordered.select(time, F.coalesce(f"previous_{time}", in_earlier_month).alias(before))

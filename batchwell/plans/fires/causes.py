@@ -39,18 +39,23 @@ class CauseAccuracy:
     baseline: float | None
 
 
-def train_causes(fires: DataFrame, location: str) -> PipelineModel:
-    """Fit the model on labelled fires and store it at a new ``location``, for ``PipelineModel.load`` to read."""
-    causes = fires.agg(F.count_distinct(_CAUSE)).first()[0]
+def tally_examples(fires: DataFrame) -> DataFrame:
+    """The ``count`` of labelled fires per cause and combination of categories: all that training needs of them."""
+    return materialize(_with_categories(fires).groupBy(_CAUSE, *_CATEGORIES).count())
+
+
+def train_causes(examples: DataFrame, location: str) -> PipelineModel:
+    """Fit the model to :func:`tally_examples` and store it at a new ``location``, for ``PipelineModel.load``."""
+    causes = examples.agg(F.count_distinct(_CAUSE)).first()[0]
     if not 1 <= causes <= _MAX_CAUSES:
         raise ValueError(f"the model needs 1 to {_MAX_CAUSES} distinct causes, not {causes}")
     stages = [
-        StringIndexer(inputCol=_CAUSE, outputCol="label"),
+        StringIndexer(inputCol=_CAUSE, outputCol="label", stringOrderType="alphabetAsc"),
         FeatureHasher(inputCols=list(_CATEGORIES), outputCol="features", numFeatures=_HASH_BUCKETS),
         # Most buckets are empty, so heavier smoothing would drown the causes that have few fires.
-        NaiveBayes(smoothing=0.05),
+        NaiveBayes(weightCol="count", smoothing=0.05),
     ]
-    model = Pipeline(stages=stages).fit(_with_categories(fires))
+    model = Pipeline(stages=stages).fit(examples)
     model.save(location)
     return model
 
@@ -65,11 +70,11 @@ def predict_causes(model: PipelineModel, fires: DataFrame) -> DataFrame:
     )
 
 
-def measure_accuracy(training: DataFrame, predicted: DataFrame) -> CauseAccuracy:
-    """Compare predictions with the known causes, beside the baseline learnt from ``training``."""
-    commonest_first = [F.desc("count"), F.asc(_CAUSE)]
-    by_state = first_per_key(training.groupBy("state_code", _CAUSE).count(), ["state_code"], commonest_first)
-    overall = training.groupBy(_CAUSE).count().orderBy(*commonest_first).select(_CAUSE).limit(1).scalar()
+def measure_accuracy(examples: DataFrame, predicted: DataFrame) -> CauseAccuracy:
+    """Compare predictions with the known causes, beside the baseline learnt from the same examples."""
+    total, commonest_first = F.sum("count").alias("count"), [F.desc("count"), F.asc(_CAUSE)]
+    by_state = first_per_key(examples.groupBy("state_code", _CAUSE).agg(total), ["state_code"], commonest_first)
+    overall = examples.groupBy(_CAUSE).agg(total).orderBy(*commonest_first).select(_CAUSE).limit(1).scalar()
     guessed = attach(predicted, by_state.select("state_code", F.col(_CAUSE).alias("guess")), ["state_code"])
     hits = (F.avg((F.col(name) == F.col(_CAUSE)).cast("int")) for name in ("predicted_cause", "guess"))
     return CauseAccuracy(*guessed.withColumn("guess", F.coalesce("guess", overall)).agg(F.count(_CAUSE), *hits).first())
@@ -79,13 +84,13 @@ def classify_later_fires(fires: DataFrame, first_unseen_year: int, location: str
     """Train on the labelled fires before a year, predict all others, and measure the accuracy on those with a label."""
     fires = fires.select("fod_id", "fire_year", _CAUSE, "state_code", "discovery_doy", "fire_size")
     is_training = (F.col("fire_year") < first_unseen_year) & F.col(_CAUSE).isNotNull()
-    training, others = fires.where(is_training), fires.where(~is_training.eqNullSafe(True))
-    if training.isEmpty():
+    examples, others = tally_examples(fires.where(is_training)), fires.where(~is_training.eqNullSafe(True))
+    if examples.isEmpty():
         unknown = {"predicted_cause": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         predicted, report = others.withColumns(unknown), CauseAccuracy(0, None, None)
     else:
-        predicted = materialize(predict_causes(train_causes(training, location), others))
-        report = measure_accuracy(training, predicted)
+        predicted = materialize(predict_causes(train_causes(examples, location), others))
+        report = measure_accuracy(examples, predicted)
     log.info("%s", report)
     return predicted.select("fod_id", F.col(_CAUSE).alias("actual_cause"), "predicted_cause", "confidence"), report
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from batchwell.functions.times import HOUR, step_number, step_start
 from batchwell.operators.dedup import count_copies, first_per_key, newest_per_key
 from batchwell.operators.joins import attach, join_on
-from batchwell.operators.positions import ROW_INDEX, Positions
-from batchwell.operators.series import validity_ranges, with_previous
+from batchwell.operators.series import calendar_of, validity_ranges, with_previous
 from batchwell.plans.movies.snapshots import rating_totals, with_totals
 from batchwell.scratch import materialize
 
@@ -67,10 +66,7 @@ def history_health(history: DataFrame) -> DataFrame:
     Whole hours that are missing between the first date and the last appear with zeros.
     """
     changes = materialize(_changes_between_dates(history))
-    dates = Positions(materialize(changes.select("logical_date").distinct()), "logical_date").indexed()
-    before = dates.select((F.col(ROW_INDEX) + 1).alias(ROW_INDEX), F.col("logical_date").alias("date_before"))
-    calendar = attach(dates, before, [ROW_INDEX]).drop(ROW_INDEX)
-
+    calendar = calendar_of(changes, "logical_date", before="date_before")
     is_consecutive = F.col("previous_logical_date") == F.col("date_before")
     present = (
         attach(changes, calendar, ["logical_date"])

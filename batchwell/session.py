@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     # Stream state stays off the heap, and each trigger uploads only what changed.
     "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job generates more than the 100 classes kept by default, and its later passes would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

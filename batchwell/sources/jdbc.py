@@ -1,12 +1,15 @@
-"""Tables in a relational database, read in parallel and written in batches over JDBC."""
+"""Tables in a relational database, read and loaded in parallel over JDBC."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from batchwell.errors import RowCountMismatch
@@ -24,14 +27,15 @@ class Database:
 
 
 class DatabaseTable:
-    """A database table, usable wherever a stored table is.
+    """A database table, usable wherever a stored table is. ``name`` and ``split_key`` go into SQL as they are given.
 
-    With a ``split_key`` (a numeric column, best a unique and indexed one), reads are cut into key ranges of about
+    With a ``split_key`` (an integer column, best a unique and indexed one), reads are cut into key ranges of about
     equal size, one per connection. Key ranges take the place of ``OFFSET`` pages, each of which makes the database
-    walk all the rows before it. ``name`` and ``split_key`` are put into SQL as they are given.
+    walk all the rows before it.
 
-    JDBC has no transaction across tasks: while :meth:`replace` runs, other readers can see the table partly
-    filled, and an :meth:`append` that fails may leave some of its rows.
+    JDBC has no transaction across tasks, so tasks load a side table, from which one transaction then takes the
+    rows. A load that fails leaves the table as it was, and a reader never finds it empty or half filled. The login
+    must therefore be allowed to create tables.
     """
 
     def __init__(self, spark: SparkSession, database: Database, name: str, split_key: str | None = None):
@@ -53,46 +57,85 @@ class DatabaseTable:
 
     def count(self) -> int:
         """The number of rows, counted by the database."""
-        return int(self.query("SELECT COUNT(*) AS row_count FROM {source}").first()[0])
+        return self._count(self.name)
 
     def replace(self, rows: DataFrame) -> int:
-        """Truncate the table and load ``rows``. Raises if a repeated task has left some of them twice."""
-        count = self._load(rows, "overwrite")
-        if (stored := self.count()) != count:
-            raise RowCountMismatch(f"{self.name} holds {stored} rows after a load of {count}; load it again")
-        return count
+        """Make ``rows`` the whole content, bound by name. The table keeps its definition, or is created."""
+        return self._load(rows, keep_old=False)
 
     def append(self, rows: DataFrame) -> int:
-        """Insert ``rows``, bound to the table's columns by name."""
-        return self._load(rows, "append")
+        """Add ``rows``, all or none."""
+        return self._load(rows, keep_old=True)
 
     def rewrite(self, query: Callable[[DataFrame], DataFrame]) -> int:
-        """Replace the content with a query over itself."""
+        """Replace the content with a query over itself. No one else may write to the table meanwhile."""
         return self.replace(query(self.read()))
 
-    def _scan(self, relation: str, split_key: str | None, chunk_rows: int | None = None) -> DataFrame:
-        database = self.database
-        # Without a fetch size, some databases' clients buffer a whole result in memory.
-        properties = {**database.properties, "fetchsize": str(chunk_rows or database.chunk_rows)}
+    def _scan(self, relation: str, split_key: str | None = None, chunk_rows: int | None = None) -> DataFrame:
         ranges = self._key_ranges(relation, split_key) if split_key else None
-        return self.spark.read.jdbc(database.url, relation, predicates=ranges, properties=properties)
+        return self._read(relation, chunk_rows, predicates=ranges)
+
+    def _read(self, relation: str, chunk_rows: int | None = None, **splitting: object) -> DataFrame:
+        # Without a fetch size, some databases' clients buffer a whole result in memory.
+        properties = {**self.database.properties, "fetchsize": str(chunk_rows or self.database.chunk_rows)}
+        return self.spark.read.jdbc(self.database.url, relation, properties=properties, **splitting)
+
+    def _count(self, table: str) -> int:
+        return int(self._read(f"(SELECT COUNT(*) AS row_count FROM {table}) counted").first()[0])
 
     def _key_ranges(self, relation: str, key: str) -> list[str] | None:
         """Conditions that cut at the key's quantiles. Equal strides would be uneven, since ids come in clusters."""
         connections = self.database.max_connections
-        keys = self._scan(f"(SELECT {key} FROM {relation}) split_keys", None).toDF("key")
+        least, greatest = self._read(f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {relation}) bounds").first()
+        if least == greatest or connections == 1:
+            return None
+        strides = {"lowerBound": int(least), "upperBound": int(greatest), "numPartitions": connections}
+        keys = self._read(f"(SELECT {key} FROM {relation}) split_keys", column=key, **strides).toDF("key")
         shares = [step / connections for step in range(1, connections)]
         cuts = sorted({math.ceil(quantile) for quantile in keys.approxQuantile("key", shares, 0.1 / connections)})
-        if not cuts:
-            return None
         inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
         return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
 
-    def _load(self, rows: DataFrame, mode: str) -> int:
-        # The rows are complete on shared storage before the table is touched: they may fail, or come from it.
+    def _load(self, rows: DataFrame, keep_old: bool) -> int:
         staged, count = materialize_counted(rows)
-        database = self.database
-        writer = staged.write.format("jdbc").options(**database.properties).mode(mode)
-        writer.options(batchsize=database.chunk_rows, numPartitions=database.max_connections, truncate=True)
-        writer.save(url=database.url, dbtable=self.name)
+        side_table = f"batchwell_load_{uuid.uuid4().hex[:12]}"
+        self._write(staged.limit(0), self.name, "ignore")
+        self._write(staged.limit(0), side_table, "errorifexists")
+        try:
+            self._write(staged, side_table, "append")
+            # A task whose executor was lost just after its commit is run again, and inserts its rows twice.
+            if (loaded := self._count(side_table)) != count:
+                raise RowCountMismatch(f"{loaded} rows arrived instead of {count}; {self.name} is unchanged")
+            with self._transaction() as statement:
+                quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
+                spelling = {name.lower(): name for name in self._read(self.name).columns}
+                given = ", ".join(quote + name + quote for name in staged.columns)
+                target = ", ".join(quote + spelling.get(name.lower(), name) + quote for name in staged.columns)
+                if not keep_old:
+                    statement.executeUpdate(f"DELETE FROM {self.name}")
+                statement.executeUpdate(f"INSERT INTO {self.name} ({target}) SELECT {given} FROM {side_table}")
+        finally:
+            with self._transaction() as statement:
+                statement.executeUpdate(f"DROP TABLE {side_table}")
         return count
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        limits = {"batchsize": str(self.database.chunk_rows), "numPartitions": str(self.database.max_connections)}
+        rows.write.jdbc(self.database.url, table, mode, {**self.database.properties, **limits})
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        """A JDBC statement whose work is committed on leaving the block, or undone on an error."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.database.properties))
+        with closing(java.sql.DriverManager.getConnection(self.database.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            # Under a weaker level, two replacements at once would each miss the other's rows and leave both sets.
+            connection.setTransactionIsolation(java.sql.Connection.TRANSACTION_SERIALIZABLE)
+            try:
+                yield connection.createStatement()
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise

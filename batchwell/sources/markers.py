@@ -25,7 +25,10 @@ class Action(IntEnum):
 
 
 class Marker(NamedTuple):
-    """One finished write. ``label`` names the run or micro-batch that it belongs to."""
+    """One finished write.
+
+    ``label`` names the run or micro-batch that it belongs to; for a rewrite, the number of the first write it read.
+    """
 
     number: int
     action: Action
@@ -50,10 +53,12 @@ def next_number(markers: Iterable[Marker]) -> int:
 
 
 def in_force(markers: Iterable[Marker]) -> list[Marker]:
-    """The writes whose rows still count: the last one that replaced the content, and the appends since."""
+    """The writes whose rows still count: those that no later one has replaced, deleted or rewritten."""
     live: list[Marker] = []
     for marker in sorted(markers):
-        if marker.action != Action.APPEND:
+        if marker.action == Action.REWRITE:
+            live = [earlier for earlier in live if earlier.number < int(marker.label)]
+        elif marker.action != Action.APPEND:
             live = []
         if marker.action != Action.DELETE:
             live.append(marker)

@@ -7,7 +7,7 @@ table. Here every write goes to a new folder and is then announced by a marker::
     <location>/markers/<number>.<action>.<id>.<label>
 
 No file is ever overwritten, renamed or removed, so a DataFrame keeps the content it had when it was opened.
-``superseded()`` lists the folders that a retention policy may expire.
+``superseded()`` lists what a retention policy may expire.
 """
 
 from __future__ import annotations
@@ -76,13 +76,13 @@ class _MarkedFolders:
         self._marker_folder = Folder(spark, f"{self.location}/markers")
 
     def superseded(self) -> list[str]:
-        """Finished folders that no new reader will open."""
+        """The folders that no new reader will open, followed by their markers."""
         markers = self._markers()
-        expired = set(markers) - set(self._in_force(markers))
-        return [self._folder(marker) for marker in sorted(expired) if marker.action != Action.DELETE]
+        expired = sorted({marker for marker in markers if marker.action != Action.DELETE} - {*self._in_force(markers)})
+        return [*map(self._folder, expired), *(f"{self._marker_folder.path}/{marker.name}" for marker in expired)]
 
     def _markers(self) -> list[Marker]:
-        return [Marker.from_name(name) for name in self._marker_folder.names()]
+        return [Marker.from_name(name) for name in self._marker_folder.names() if name[0].isdigit()]
 
     def _in_force(self, markers: list[Marker]) -> list[Marker]:
         return in_force(markers)
@@ -156,7 +156,7 @@ class StoredTable(_MarkedFolders):
         after = query(before)
         if sorted(after.dtypes) != sorted(before.dtypes):
             raise ValueError(f"a rewrite must keep the columns {before.dtypes}, but gives {after.dtypes}")
-        return self._store(after.to(before.schema.toNullable()), Action.REWRITE, number=next_number(markers))
+        return self._store(after.to(before.schema.toNullable()), Action.REWRITE, "0", next_number(markers))
 
     def _store(self, rows: DataFrame, action: Action, label: str = _WHOLE_TABLE, number: int | None = None) -> int:
         write_id = _new_write_id()

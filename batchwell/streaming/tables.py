@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from batchwell.functions.times import interval_text
 from batchwell.operators.dedup import first_per_key
-from batchwell.sources.markers import Action, in_force
+from batchwell.sources.markers import Action, Marker, in_force, next_number
 from batchwell.sources.tables import StoredTable
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -23,7 +23,7 @@ class StreamTable(StoredTable):
     """A table that takes each micro-batch once, however often Spark replays it.
 
     With ``merge``, the stored rows are partial results, and reading combines them into one row per key. A trigger
-    thus writes only what it changed. Once ``compact_after`` writes have piled up, they are merged for good.
+    thus writes only what it changed. Once ``compact_after`` writes have piled up, the recent ones are merged for good.
     """
 
     def __init__(
@@ -38,25 +38,23 @@ class StreamTable(StoredTable):
     ):
         super().__init__(spark, location, schema, split_by=split_by)
         self._merge = merge
-        self._compact_after = compact_after
+        self._compact_after = max(2, compact_after)
 
     def read(self) -> DataFrame:
         """The current rows, merged."""
         live = in_force(self._markers())
         return self._merge(self._scan(live)) if self._merge and len(live) > 1 else self._scan(live)
 
-    def has(self, batch_id: int) -> bool:
-        """Whether a micro-batch has been added."""
-        return any(marker.label == _label(batch_id) for marker in self._markers())
-
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a micro-batch, at most one per key if the table merges, unless it was added before."""
-        if self.has(batch_id):
+        markers = self._markers()
+        if any(marker.label == _label(batch_id) for marker in markers):
             # A replayed batch still has to be computed to its end, for Spark to commit the state behind it.
             rows.write.format("noop").mode("append").save()
             return
-        if self._merge and len(in_force(self._markers())) >= self._compact_after:
-            self.rewrite(self._merge)
+        if self._merge and len(live := in_force(markers)) >= self._compact_after:
+            recent = _worth_merging(live)
+            self._store(self._merge(self._scan(recent)), Action.REWRITE, str(recent[0].number), next_number(markers))
         self._store(rows, Action.APPEND, _label(batch_id))
 
     def added_by(self, batch_id: int) -> DataFrame:
@@ -109,5 +107,17 @@ def keep_upserted(
     return table.read().drop(_BATCH)
 
 
+def _worth_merging(live: list[Marker]) -> list[Marker]:
+    """The newest writes, back to one that covers more triggers than all after it together.
+
+    That one and its elders are left alone, so a row is rewritten only logarithmically often as the table grows.
+    """
+    numbers = [0, *(marker.number for marker in live)]
+    first = len(live) - 2
+    while first > 0 and numbers[first] - numbers[first - 1] <= numbers[-1] - numbers[first]:
+        first -= 1
+    return live[first:]
+
+
 def _label(batch_id: int) -> str:
     return f"batch-{batch_id}"

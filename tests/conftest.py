@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
     # Thousands of tiny jobs finish sooner without the optimizing compiler.
     quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     settings = {
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"{quick_start} -Dderby.stream.error.file={folder}/derby.log",

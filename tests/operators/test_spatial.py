@@ -48,7 +48,9 @@ def test_no_nearer_site_is_missed(frame, monkeypatch, crowd, rows_per_slice):
     assert_rows(nearest.nearest_within(*tables, 50, crowd).drop("distance_km"), expected)
 
 
-def test_equally_distant_sites_go_by_id(frame):
+@pytest.mark.parametrize("rows_per_slice", [100_000, 1])
+def test_equally_distant_sites_go_by_id(frame, monkeypatch, rows_per_slice):
+    monkeypatch.setattr(nearest, "_ROWS_PER_SLICE", rows_per_slice)
     points = frame("id long, lat double, lng double", [(1, 10.0, 20.0), (2, 30.0, 20.0)])
     sites = frame("id long, lat double, lng double", [(8, 10, 20.25), (7, 10, 19.75), (5, 30, 20.25), (6, 30, 19.75)])
     assert_rows(nearest.nearest_within(points, sites, 50).drop("distance_km"), [(1, 7), (2, 5)])

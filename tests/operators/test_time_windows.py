@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from batchwell.operators import time_windows
 from batchwell.operators.gaps import uncovered_ranges
+from batchwell.operators.series import calendar_of
 from tests.support import assert_rows, at
 
 MINUTE = timedelta(minutes=1)
@@ -50,6 +51,12 @@ def test_the_caller_chooses_the_hours_to_leave_out(frame):
         time_windows.outside_hours(day, "t", [24])
 
 
+def test_the_time_before_is_found_across_empty_months(frame):
+    moments = [at(5) + timedelta(days=days) for days in (-30000, 0, 0.5, 1, 29, 31, 400, 401)]
+    rows = frame("t timestamp", [(moment,) for moment in [*moments, *moments, None]])
+    assert_rows(calendar_of(rows, "t", "before"), zip(moments, [None, *moments]))
+
+
 @pytest.mark.parametrize("segment_bits", [0, 3, 20])
 def test_gaps_do_not_depend_on_the_segments(frame, segment_bits):
     rng = random.Random(3)

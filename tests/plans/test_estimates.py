@@ -104,13 +104,14 @@ def test_every_fire_outside_the_training_set_gets_a_known_cause(spark, any_table
 def test_the_stored_cause_model_beats_guessing_by_state(spark, supplied_tables, tmp_path):
     labelled = read_table(spark, supplied_tables, "wildfires").dropna(subset=["stat_cause_descr"])
     training, later = labelled.where("fire_year < 2019"), labelled.where("fire_year >= 2019")
-    causes.train_causes(training, f"{tmp_path}/model")
+    examples = causes.tally_examples(training)
+    causes.train_causes(examples, f"{tmp_path}/model")
     predicted = causes.predict_causes(PipelineModel.load(f"{tmp_path}/model"), later)
 
     learnt, scored = training.toArrow().to_pandas(), predicted.toArrow().to_pandas()
     by_state = learnt.groupby("state_code").stat_cause_descr.agg(lambda causes_there: causes_there.mode()[0])
     guess = scored.state_code.map(by_state).fillna(learnt.stat_cause_descr.mode()[0])
-    reported = causes.measure_accuracy(training, predicted)
+    reported = causes.measure_accuracy(examples, predicted)
     assert reported.model == pytest.approx((scored.predicted_cause == scored.stat_cause_descr).mean())
     assert reported.baseline == pytest.approx((guess == scored.stat_cause_descr).mean())
     assert reported.model >= reported.baseline + 0.05

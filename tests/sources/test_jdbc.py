@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from batchwell.errors import RowCountMismatch
 from batchwell.operators.dedup import distinct_rows
 from batchwell.plans.matches.extracts import PagedRead, extract_query
 from batchwell.plans.transfer import CopyReport, copy_table
@@ -61,6 +62,26 @@ def test_a_table_is_not_emptied_until_its_new_rows_are_safe(source):
     assert source.count() == len(MOVIES)
 
 
+def test_a_load_that_the_database_refuses_leaves_the_old_rows_and_no_side_table(spark, frame, database):
+    old = frame("CODE string", [("old",)])
+    old.write.option("createTableColumnTypes", "CODE VARCHAR(3)").jdbc(database.url, "short_codes")
+    table = DatabaseTable(spark, database, "short_codes")
+    with pytest.raises(Exception, match="truncation"):
+        table.replace(frame("code string", [("new",), ("too long",)]))
+    assert_rows(table.read(), [("old",)])
+    assert table.query("SELECT tablename FROM sys.systables WHERE tablename LIKE 'BATCHWELL%'").isEmpty()
+    table.replace(frame("code string", [("new",), (None,)]))
+    assert_rows(table.read(), [("new",), (None,)])
+
+
+def test_rows_that_a_repeated_task_inserted_twice_never_reach_the_table(source, monkeypatch):
+    write = source._write
+    monkeypatch.setattr(source, "_write", lambda rows, table, mode: write(rows.union(rows), table, mode))
+    with pytest.raises(RowCountMismatch):
+        source.append(source.read())
+    assert source.count() == len(MOVIES)
+
+
 def test_a_database_does_not_print_its_password():
     # The login is made up for the test.
     assert "hunter2" not in repr(Database("jdbc:x://user:hunter2@db.example", {"password": "hunter2"}))

@@ -76,7 +76,7 @@ def test_superseded_folders_are_listed_but_left_in_place(table, numbers):
     (first,) = Path(table.location, "data").iterdir()
     assert table.superseded() == []
     table.replace(numbers())
-    assert table.superseded() == [str(first)]
+    assert table.superseded() == [str(first), str(min(Path(table.location, "markers").glob("0*")))]
     assert data_files(first, ".parquet")
     assert table.count() == 0
 

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from batchwell.sources.catalog import SCHEMAS, stream_table
+from batchwell.sources.tables import StoredTable
 from batchwell.streaming import queries, ratings, uploads, weather
 from batchwell.streaming.tables import StreamTable
 from tests.odd_tables import arrow_table, odd_rows
@@ -71,11 +72,13 @@ def test_compaction_keeps_the_totals_and_the_memory_of_batches(spark, frame, tmp
     def merge(partials):
         return partials.groupBy("key").agg(F.sum("n").alias("n"))
 
-    table = StreamTable(spark, tmp_path, "key int, n long", merge=merge, compact_after=2)
-    for batch_id in (0, 1, 2, 0, 3, 3):
+    table = StreamTable(spark, tmp_path, "key int, n long", merge=merge, compact_after=4)
+    for batch_id in (*range(5), 0, *range(4, 9), 8):
         table.add(frame("key int, n long", [(None, 1), (batch_id % 2, 10)]), batch_id)
-    assert_rows(table.read(), [(None, 4), (0, 20), (1, 20)])
-    assert len(table.superseded()) == 4
+    assert_rows(table.read(), [(None, 9), (0, 50), (1, 40)])
+    # Batches 0 to 3 were merged, then 4 to 6 without reading those again.
+    stored = StoredTable(spark, tmp_path).read().where("key IS NULL")
+    assert_rows(stored.select("n"), [(4,), (3,), (1,), (1,)])
 
 
 def test_a_watermark_closes_old_ticks_only_on_request(deliver, tmp_path):
