@@ -63,9 +63,9 @@ def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the movies and replace the rating snapshot of one hour, or of every hour since an earlier one."""
     tables = _snapshot_tables(spark, options)
     if options.since:
-        snapshots.catch_up(tables, options.since, options.date)
+        log.info("stored %d snapshots", len(snapshots.catch_up(tables, options.since, options.date)))
     else:
-        snapshots.replace_snapshot(tables, options.date)
+        log.info("stored a snapshot of %d rows", snapshots.replace_snapshot(tables, options.date).count())
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -17,7 +17,7 @@ from batchwell.plans.fires.pulls import FIRE_RECORD
 from batchwell.scratch import scratch_folder
 from batchwell.sources.catalog import read_table
 from batchwell.sources.paged import TablePages
-from batchwell.sources.tables import StoredTable
+from batchwell.sources.tables import RUN_KEY, StoredTable
 
 
 def fire_pages_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,8 @@ def fire_sample_land_and_consume(spark: SparkSession, data_dir: str) -> DataFram
     """Land a sample of 1,000 fires as one CSV, have the consumer list it, and return what it holds."""
     folder = scratch_folder(spark)
     dataset = landing.land_sample(_fires(spark, data_dir), "fod_id", 1000, NOON_RUN, f"{folder}/samples", seed=0)
-    landing.consume_new_runs(dataset, "fod_id", f"{folder}/ledger")
-    return dataset.read([NOON_RUN])
+    listed = landing.consume_new_runs(dataset, "fod_id", f"{folder}/ledger")
+    return dataset.read().join(listed, RUN_KEY, "semi")
 
 
 def sample_n(spark: SparkSession, data_dir: str) -> DataFrame:

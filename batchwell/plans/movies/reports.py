@@ -73,7 +73,7 @@ def identity_clusters(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
     The ids that share a value are each linked to the least of them, not to one another.
     """
-    listed = movies.where(F.col("movie_id").isNotNull())
+    listed = movies.select("movie_id", "imdb_id").where(F.col("movie_id").isNotNull()).distinct()
     least = listed.groupBy("imdb_id").agg(F.min("movie_id").alias("least"), F.max("movie_id").alias("greatest"))
     links = join_on(listed, least.where(F.col("least") < F.col("greatest")), ["imdb_id"]).select("movie_id", "least")
     labels = connected_components(links).toDF("movie_id", "cluster_id")

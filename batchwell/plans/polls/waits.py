@@ -32,24 +32,10 @@ def flag_successes(polls: DataFrame, statuses: tuple[int, int] = SUCCESS_STATUSE
 def wait_reports(
     polls: DataFrame, statuses: tuple[int, int] = SUCCESS_STATUSES, timeout_seconds: float = TIMEOUT_SECONDS
 ) -> DataFrame:
-    """Per sensor: whether it succeeded in time, how many polls that took, and the time and content of the answer.
-
-    A sensor that never stops can hold much of the log, so its polls are aggregated and joined, never ranked.
-    """
+    """Per sensor: whether it succeeded in time, how many polls that took, and the time and content of the answer."""
     decided = polling.with_outcome(polling.earliest_polls(polls, statuses), timeout_seconds)
     sensors = materialize(decided.select("sensor_id", "first_poll", polling.matching_poll().alias("match")))
-    limits = sensors.select(
-        "sensor_id",
-        F.col("first_poll.polled_epoch").alias("started"),
-        F.when(F.col("match").isNotNull(), F.struct(*(f"match.{name}" for name in POLL_ORDER))).alias("ended"),
-    )
-    in_time = F.col("polled_epoch") - F.col("started") <= timeout_seconds
-    counts = (
-        join_on(polls, limits, ["sensor_id"])
-        .where(F.coalesce(F.struct(*POLL_ORDER) <= F.col("ended"), in_time))
-        .groupBy("sensor_id")
-        .agg(F.count_distinct("poll_id").alias("polls"))
-    )
+    counts = _polls_while_waiting(polls, sensors, timeout_seconds)
     answer = document("answer")
     return with_object(attach(sensors, counts, ["sensor_id"]), "answer", F.col("match.body")).select(
         "sensor_id",
@@ -72,3 +58,28 @@ def success_rates(
     ticks = sliding_distinct(distinct, second, "sensor_id", period, periods, polls=F.lit(1), successes=is_success)
     rate = F.col("successes") / F.col("polls")
     return ticks.select("tick", "polls", F.col("entities").alias("sensors"), "successes", rate.alias("success_rate"))
+
+
+def _polls_while_waiting(polls: DataFrame, sensors: DataFrame, timeout_seconds: float) -> DataFrame:
+    """Per sensor, the number of distinct ``polls`` up to its match, or up to its timeout if it has none.
+
+    A sensor that never stops can hold much of the log, so the join is salted with a stretch of time that is longer
+    than any wait. A wait can only touch the stretch in which it starts and the next.
+    """
+
+    def stretch_of(epoch: Column) -> Column:
+        return F.floor(epoch / (timeout_seconds + 1))
+
+    epoch, started = F.col("polled_epoch"), F.col("first_poll.polled_epoch")
+    waits = sensors.select(
+        "sensor_id",
+        F.explode(F.array(stretch_of(started), F.try_add(stretch_of(started), F.lit(1)))).alias("stretch"),
+        started.alias("started"),
+        F.when(F.col("match").isNotNull(), F.struct(*(f"match.{name}" for name in POLL_ORDER))).alias("ended"),
+    )
+    return (
+        join_on(polls.withColumn("stretch", stretch_of(epoch)), waits, ["sensor_id", "stretch"])
+        .where(F.coalesce(F.struct(*POLL_ORDER) <= F.col("ended"), epoch - F.col("started") <= timeout_seconds))
+        .groupBy("sensor_id")
+        .agg(F.count_distinct("poll_id").alias("polls"))
+    )

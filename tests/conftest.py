@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"{quick_start} -Dderby.stream.error.file={folder}/derby.log",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # Clocks in this zone jump on 10 March 2024, in the middle of the data, and lie half an hour off UTC's.
         "spark.sql.session.timeZone": "America/St_Johns",

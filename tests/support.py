@@ -1,6 +1,7 @@
 """Helpers for stating expected rows and comparing results with them."""
 
 import math
+import re
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from batchwell.registry import expected_sql
 from batchwell.sources.catalog import SCHEMAS
 
+# Plan steps that no query may need: comparing all pairs, and calling Python a row at a time.
+_UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
+
 
 def at(hour, minute=0, second=0, microsecond=0, day=10):
     """A moment in March 2024, UTC."""
@@ -51,7 +55,7 @@ def data_files(folder, suffix):
 def final_plan(frame):
     """Run a DataFrame and return the physical plan that adaptive execution settled on."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return _plan_of(frame)
 
 
 def run_sql(sql, data_dir):
@@ -64,8 +68,10 @@ def run_sql(sql, data_dir):
 
 
 def assert_matches_sql(query, spark, data_dir):
-    """A query gives the columns, types and rows of its SQL. Only floating-point sums may differ, in the last digits."""
-    actual, expected = query(spark, str(data_dir)).toArrow(), run_sql(expected_sql(query), data_dir)
+    """A query gives the columns, types and rows of its SQL, floats to ten digits, by a plan that scales."""
+    result = query(spark, str(data_dir))
+    actual, expected = result.toArrow(), run_sql(expected_sql(query), data_dir)
+    assert not _UNSCALABLE.findall(_plan_of(result))
     assert _columns(actual) == _columns(expected)
     got, wanted = Counter(map(_hashable, _tuples(actual))), Counter(map(_hashable, _tuples(expected)))
     extra, missing = (sorted(rows.elements(), key=_sort_key) for rows in (got - wanted, wanted - got))
@@ -74,6 +80,10 @@ def assert_matches_sql(query, spark, data_dir):
         assert all(map(_is_close, row, other)), f"in {data_dir}, {row} != {other}"
 
 
+def _plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _tuples(table):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
