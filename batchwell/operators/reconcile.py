@@ -58,20 +58,19 @@ def plan_merge(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> Dat
     )
 
 
-def patch_rows(target: DataFrame, patches: DataFrame, key: str) -> DataFrame:
-    """The target after an upsert of partial records, with a ``merge_action`` of ``insert``, ``update`` or ``keep``.
+def changed_rows(target: DataFrame, patches: DataFrame, key: str) -> DataFrame:
+    """The rows that partial records add to the target or alter, with a ``merge_action`` of ``insert`` or ``update``.
 
     Both sides have one row per non-null ``key``. A patch overwrites a column, even with null, where its struct
     ``has_key`` is true for that column.
     """
     values = [name for name in target.columns if name != key]
-    old, patch = F.col("_old"), F.col("_patch")
-    new = [F.when(patch["has_key"][name], patch[name]).otherwise(old[name]).alias(name) for name in values]
-    action = F.when(old.isNull(), "insert").when(old == F.struct(*new), "keep").otherwise("update")
+    old = F.col("_old")
+    new = [F.when(F.col("has_key")[name], F.col(name)).otherwise(old[name]).alias(name) for name in values]
     return (
-        target.select(key, F.struct(*values).alias("_old"))
-        .join(patches.select(key, F.struct(*values, "has_key").alias("_patch")), key, "full")
-        .select(key, *new, action.alias("merge_action"))
+        patches.join(target.select(key, F.struct(*values).alias("_old")), key, "left")
+        .where(~old.eqNullSafe(F.struct(*new)))
+        .select(key, *new, F.when(old.isNull(), "insert").otherwise("update").alias("merge_action"))
     )
 
 

@@ -10,10 +10,10 @@ from batchwell.functions.urls import succeeded
 from batchwell.operators.dedup import first_per_key
 from batchwell.operators.gaps import uncovered_ranges
 from batchwell.operators.json_records import decode_pages, with_page_length
-from batchwell.operators.reconcile import patch_rows
+from batchwell.operators.reconcile import changed_rows
 from batchwell.operators.retries import last_attempts
 from batchwell.operators.screening import REJECT_REASON, Screened
-from batchwell.scratch import materialize_measured
+from batchwell.scratch import materialize_counted
 from batchwell.sources.screened import store_screened
 from batchwell.sources.tables import Table
 
@@ -69,10 +69,9 @@ def upsert_pages(answers: DataFrame, fires: Table, records_location: str) -> Dat
     reason = F.coalesce(F.col(REJECT_REASON), F.when(F.col("fod_id").isNull(), "missing_id"))
     records = store_screened(decoded.withColumn(REJECT_REASON, reason), records_location, ["http_status", "body"])
     newest_first = [F.desc("fetched_at"), F.desc("fetch_id"), F.desc("record_no")]
-    merged, counted = materialize_measured(
-        patch_rows(fires.read(), first_per_key(records.accepted, ["fod_id"], newest_first), "fod_id"),
-        changes=F.count_if(F.col("merge_action") != "keep"),
-    )
-    if counted["changes"]:
-        fires.replace(merged.drop("merge_action"))
-    return merged
+    stored, newest = fires.read(), first_per_key(records.accepted, ["fod_id"], newest_first)
+    changes, count = materialize_counted(changed_rows(stored, newest, "fod_id"))
+    if count:
+        fires.replace(stored.join(changes, "fod_id", "anti").unionByName(changes.drop("merge_action")))
+    actions = changes.select("fod_id", "merge_action")
+    return fires.read().join(actions, "fod_id", "left").fillna({"merge_action": "keep"})

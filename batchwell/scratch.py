@@ -40,7 +40,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size of the data.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    # Dictionaries take a third of the writing time, too much for files that are read once or twice.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
