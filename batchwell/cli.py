@@ -6,22 +6,27 @@ import argparse
 import logging
 import os
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from batchwell.errors import JobError
+from batchwell.functions.times import HOUR
 from batchwell.plans.fires.landing import land_pages
 from batchwell.plans.movies import snapshots
+from batchwell.plans.transfer import copy_table
 from batchwell.plans.uploads import loads
 from batchwell.plans.weather.enrichment import publish_weather
 from batchwell.registry import all_queries
 from batchwell.session import build_session
-from batchwell.sources.catalog import read_table
+from batchwell.sources.catalog import read_table, stream_table
 from batchwell.sources.files import read_objects
 from batchwell.sources.http import Credentials, HttpService
+from batchwell.sources.jdbc import Database, DatabaseTable
 from batchwell.sources.paged import TablePages
 from batchwell.sources.services import RequestPolicy
+from batchwell.streaming import polls, ratings, uploads, weather
 
 log = logging.getLogger("batchwell")
 
@@ -32,6 +37,18 @@ _LOADS = {
     "wildfires": loads.load_fires,
 }
 
+# Each streaming job with the input table that it follows.
+_STREAMS = {
+    "rating-windows": (partial(ratings.keep_movie_windows, length=HOUR), "ratings"),
+    "rating-totals": (ratings.keep_movie_totals, "ratings"),
+    "wait-outcomes": (polls.keep_wait_outcomes, "status_polls"),
+    "latest-weather": (weather.keep_latest_weather, "weather_responses"),
+    "weather-ingest": (weather.ingest_weather, "weather_responses"),
+    "consumed-objects": (uploads.keep_consumed_objects, "landed_files"),
+    "run-signals": (uploads.signal_complete_runs, "landed_files"),
+    "consumer-runs": (uploads.coalesce_updates, "landed_files"),
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit status is 1 if a job refused to publish its output."""
@@ -96,6 +113,20 @@ def _weather(spark: SparkSession, options: argparse.Namespace) -> None:
     publish_weather(read_table(spark, options.data, "world_cities"), service, options.date, options.output, policy)
 
 
+def _copy(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy a table from one database to another, and count both sides."""
+    source = DatabaseTable(spark, Database(os.environ[options.source[0]]), options.source[1], options.split_key).read()
+    target = DatabaseTable(spark, Database(os.environ[options.target[0]]), options.target[1])
+    copy_table(source, dict(options.column or zip(source.columns, source.columns)), target, options.append)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a table up to date with the new files of an input table, once or continuously."""
+    job, table = _STREAMS[options.job]
+    every = None if options.every is None else timedelta(seconds=options.every)
+    job(stream_table(spark, options.data, table), location=options.output, every=every)
+
+
 def _snapshot_tables(spark: SparkSession, options: argparse.Namespace) -> snapshots.SnapshotTables:
     return snapshots.SnapshotTables.at(spark, options.data, f"{options.output}/movies", f"{options.output}/history")
 
@@ -131,9 +162,22 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--page-size", type=int, default=5000)
     land.add_argument("--columns", nargs="+", help="columns to land; by default all")
 
-    weather = command("weather", _weather)
-    weather.add_argument("--url", required=True)
-    weather.add_argument(
+    copy = commands.add_parser("copy", help=_copy.__doc__, description=_copy.__doc__)
+    copy.set_defaults(run=_copy)
+    for side in ("--source", "--target"):
+        where = {"metavar": ("VARIABLE", "TABLE"), "help": "environment variable that holds a JDBC URL, and a table"}
+        copy.add_argument(side, nargs=2, required=True, **where)
+    copy.add_argument("--split-key", help="integer column by which to read in parallel")
+    copy.add_argument("--column", nargs=2, action="append", metavar=("FROM", "TO"), help="by default all, unrenamed")
+    copy.add_argument("--append", action="store_true", help="keep the target's rows")
+
+    stream = command("stream", _stream, dated=False)
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--every", type=float, metavar="SECONDS", help="keep running, looking for files this often")
+
+    lookup = command("weather", _weather)
+    lookup.add_argument("--url", required=True)
+    lookup.add_argument(
         "--secret",
         nargs=2,
         action="append",
@@ -142,5 +186,5 @@ def _parser() -> argparse.ArgumentParser:
         help="send an environment variable, such as an API key, as a query parameter",
     )
     for name, default in vars(RequestPolicy()).items():
-        weather.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default)
+        lookup.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default)
     return parser

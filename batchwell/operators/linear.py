@@ -9,7 +9,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,8 @@ from batchwell.operators.joins import attach, join_on
 from batchwell.operators.parallelism import pack_groups
 from batchwell.scratch import materialize, materialize_measured
 
-ENTRIES_PER_TASK = 1_000_000
+# A few hundred megabytes in Arrow, if the unknowns have short names.
+ENTRIES_PER_TASK = 4_000_000
 _MAX_ITERATIONS = 10_000
 
 
@@ -33,7 +35,7 @@ def solve_symmetric(
     divided by its diagonal, is off by more than ``tolerance``.
     """
     entries = materialize(entries.select("unknown", "term", "coefficient", "constant"))
-    blocks = connected_components(entries.select("unknown", "term"), entries_per_task).toDF("unknown", "block")
+    blocks = connected_components(entries.select("unknown", "term")).toDF("unknown", "block")
     labelled = attach(entries, blocks, ["unknown"]).withColumn("block", F.coalesce("block", "unknown"))
     sizes, measured = materialize_measured(
         labelled.groupBy("block").count(), largest=F.max("count"), total=F.sum("count")
@@ -48,25 +50,25 @@ def solve_symmetric(
 
 
 def _solve_in_tasks(entries: DataFrame, count: int, tolerance: float, entries_per_task: int) -> DataFrame:
-    def solve(blocks: pd.DataFrame) -> pd.DataFrame:
+    def solve(blocks: pa.Table) -> pa.Table:
         return _solve_in_memory(blocks, tolerance)
 
     schema = entries.select("unknown", F.lit(None).cast("double").alias("value")).schema
-    return pack_groups(entries, ["block"], count, entries_per_task).applyInPandas(solve, schema)
+    return pack_groups(entries, ["block"], count, math.ceil(entries_per_task / 4)).applyInArrow(solve, schema)
 
 
-def _solve_in_memory(entries: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    equations = entries[entries["unknown"] == entries["term"]]
-    unknowns = pd.Index(equations["unknown"])
-    rows, terms = unknowns.get_indexer(entries["unknown"]), unknowns.get_indexer(entries["term"])
-    coefficients, diagonal = entries["coefficient"].to_numpy(float), equations["coefficient"].to_numpy(float)
+def _solve_in_memory(entries: pa.Table, tolerance: float) -> pa.Table:
+    equations = entries.filter(pc.equal(entries["unknown"], entries["term"]))
+    unknowns = equations["unknown"]
+    rows, terms = (pc.index_in(entries[name], unknowns).to_numpy() for name in ("unknown", "term"))
+    coefficients, diagonal = entries["coefficient"].to_numpy(), equations["coefficient"].to_numpy()
 
     value, direction = np.zeros(len(unknowns)), np.zeros(len(unknowns))
-    residual, previous_norm = equations["constant"].to_numpy(float), math.inf
+    residual, previous_norm = equations["constant"].to_numpy(), math.inf
     for _ in range(_MAX_ITERATIONS):
         scaled = residual / diagonal
         if np.abs(scaled).max() <= tolerance:
-            return pd.DataFrame({"unknown": unknowns, "value": value})
+            return pa.table({"unknown": unknowns, "value": value})
         norm = np.sum(residual * scaled)
         direction = scaled + norm / previous_norm * direction
         image = np.bincount(rows, coefficients * direction[terms])

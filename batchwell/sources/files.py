@@ -6,8 +6,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from batchwell.folders import Folder
@@ -79,13 +80,12 @@ def list_objects(spark: SparkSession, folder: str, pattern: str = "*") -> DataFr
 
 def read_objects(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """Like :func:`list_objects`, with each file's content as ``csv_text``."""
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
-    return files.select(
-        F.substr(F.col("path"), F.lit(len(Folder(spark, folder).qualified_path) + 2)).alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
+    return _as_objects(spark, spark.read, folder, pattern)
+
+
+def stream_objects(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Like :func:`read_objects`, as a stream of new files. New content under a known name goes unnoticed."""
+    return _as_objects(spark, spark.readStream, folder, pattern)
 
 
 @contextmanager
@@ -101,6 +101,19 @@ def staged_as_json(rows: DataFrame, folder: str, logical_date: datetime) -> Iter
         yield JSON_LINES.reader(spark, rows.schema).load(f"{stage}/parts").select(*rows.columns)
 
 
+def _as_objects(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, pattern: str
+) -> DataFrame:
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = reader.load(folder, format="binaryFile", schema=schema, recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.select(
+        F.substr(F.col("path"), F.lit(len(Folder(spark, folder).qualified_path) + 2)).alias("object_key"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("content").cast("string").alias("csv_text"),
+    )
+
+
 def _replace_in_texts(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
     def replaced(name: str) -> Column:
         return F.regexp_replace(F.col(f"`{name}`"), pattern, replacement)

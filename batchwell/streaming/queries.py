@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from batchwell.functions.times import HOUR
+from batchwell.plans.movies.snapshots import with_totals
 from batchwell.scratch import scratch_folder
 from batchwell.sources.catalog import read_table, stream_table
 from batchwell.streaming import polls, ratings, uploads, weather
@@ -25,8 +26,9 @@ def lookback_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed movie's mean rating and count, kept current from a stream."""
-    movies = read_table(spark, data_dir, "movies_source").withColumnRenamed("id", "movie_id")
-    return ratings.keep_movie_totals(stream_table(spark, data_dir, "ratings"), movies, scratch_folder(spark))
+    totals = ratings.keep_movie_totals(stream_table(spark, data_dir, "ratings"), scratch_folder(spark))
+    listed = read_table(spark, data_dir, "movies_source").select("id").dropna().distinct().toDF("movie_id")
+    return with_totals(listed, totals)
 
 
 def first_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from batchwell.functions.times import interval_text
 from batchwell.operators.aggregates import mean_and_count
 from batchwell.operators.time_windows import lookback_windows, tumbling_windows
 from batchwell.plans.movies.reports import rating_measures
-from batchwell.plans.movies.snapshots import with_totals
 from batchwell.streaming.tables import StreamTable, keep_merged, keep_upserted, run_stream
 
 
@@ -66,10 +65,8 @@ def keep_lookback_windows(
     return keep_upserted(ticks, ["tick"], location, every)
 
 
-def keep_movie_totals(
-    ratings: DataFrame, movies: DataFrame, location: str, every: timedelta | None = None
-) -> DataFrame:
-    """Keep each movie's count, mean and latest rating time, and return them for every movie in ``movies``.
+def keep_movie_totals(ratings: DataFrame, location: str, every: timedelta | None = None) -> DataFrame:
+    """Keep each rated movie's count, mean and latest rating time, without reading earlier ratings again.
 
     Totals are kept for unknown movies too, so that they are right as soon as such a movie is listed.
     """
@@ -78,5 +75,4 @@ def keep_movie_totals(
         .groupBy("movie_id")
         .agg(*mean_and_count("rating", "avg_rating", "num_ratings"), F.max("rated_at").alias("last_rated_at"))
     )
-    listed = movies.select("movie_id").where(F.col("movie_id").isNotNull()).distinct()
-    return with_totals(listed, keep_upserted(totals, ["movie_id"], location, every))
+    return keep_upserted(totals, ["movie_id"], location, every)

@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from batchwell.plans.uploads.store import as_uploads
 from batchwell.sources.catalog import SCHEMAS, stream_table
+from batchwell.sources.files import stream_objects
 from batchwell.sources.tables import StoredTable
 from batchwell.streaming import queries, ratings, uploads, weather
 from batchwell.streaming.tables import StreamTable
@@ -118,6 +120,21 @@ def test_a_run_is_signalled_once_and_not_before_its_last_batch(spark, deliver, t
     assert StreamTable(spark, f"{tmp_path}/job/signals").count() == 1
 
 
+def test_files_in_a_folder_are_consumed_once_as_they_land(spark, tmp_path):
+    def land_and_consume(key, text):
+        path = tmp_path / "store" / key
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+        stream = as_uploads(stream_objects(spark, f"{tmp_path}/store"), batches_per_run=1)
+        return uploads.feed_summary(uploads.keep_consumed_objects(stream, f"{tmp_path}/job"))
+
+    land_and_consume("movies/north/20240310T020000/batch_0.csv", "header\none\ntwo\n")
+    summary = land_and_consume("movies/north/20240310T050000/batch_0.csv", "header\nthree")
+    assert_rows(summary, [("movies", "north", 2, 2, 3, at(2), at(6))])
+    with pytest.raises(StreamingQueryException, match="unexpected key: notes.txt"):
+        land_and_consume("notes.txt", "notes")
+
+
 def test_updates_that_arrive_during_a_run_merge_into_the_next(deliver, tmp_path):
     seen = []
 

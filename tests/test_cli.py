@@ -5,7 +5,9 @@ from batchwell.plans.movies.snapshots import open_history
 from batchwell.plans.weather.enrichment import open_published
 from batchwell.registry import all_queries
 from batchwell.sources.catalog import read_table
-from tests.support import data_files
+from batchwell.sources.jdbc import Database, DatabaseTable
+from batchwell.sources.tables import StoredTable
+from tests.support import assert_rows, data_files
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -40,6 +42,23 @@ def test_a_table_is_landed_in_pages(spark, odd_tables, tmp_path):
     assert len(data_files(tmp_path, ".csv")) == 3
 
 
+def test_a_stream_goes_on_where_it_stopped(spark, odd_tables, tmp_path):
+    for _ in range(2):
+        assert cli.main(["stream", "consumed-objects", "--data", odd_tables, "--output", str(tmp_path)], spark) == 0
+    assert_rows(StoredTable(spark, tmp_path).read().groupBy().sum("uploads"), [(400,)])
+
+
+def test_a_table_is_copied_between_databases(spark, frame, tmp_path, monkeypatch):
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    source, target = (DatabaseTable(spark, Database(url), name) for name in ("films", "movies"))
+    source.replace(frame("ID long", [(1,), (2,), (2,)]))
+    target.replace(frame("MOVIE_ID long", [(9,)]))
+    monkeypatch.setenv("DATABASE_URL", url)
+    sides = ["--source", "DATABASE_URL", "films", "--target", "DATABASE_URL", "movies"]
+    assert cli.main(["copy", *sides, "--split-key", "ID", "--column", "ID", "movie_id"], spark) == 0
+    assert_rows(target.read(), [(1,), (2,), (2,)])
+
+
 def test_the_weather_job_takes_its_key_from_the_environment(spark, odd_tables, tmp_path, monkeypatch):
     def transport(request, timeout):
         return (200 if request.full_url.endswith("key=made-up") else 401), "{}"
