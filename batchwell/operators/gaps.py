@@ -43,10 +43,8 @@ def uncovered_ranges(ranges: DataFrame, keys: Sequence[str], segment_bits: int =
             F.max("extent").over(Window.partitionBy(*keys)).alias("extent"),
         )
     )
-    candidates = (
-        starts.select(*keys, "_segment", "start", _reach_before([*keys, "_segment"], "start").alias("_reach"))
-        .where(F.col("_reach").isNull() | (F.col("_reach") < F.col("start")))
-    )
+    reached = starts.select(*keys, "_segment", "start", _reach_before([*keys, "_segment"], "start").alias("_reach"))
+    candidates = reached.where(F.col("_reach").isNull() | (F.col("_reach") < F.col("start")))
     return (
         attach(candidates, segments, [*keys, "_segment"], nulls_match=True)
         .select(

@@ -46,6 +46,7 @@ class Positions:
         self._key = F.unix_micros(order_key) if self._keys.dtypes[0][1] == "timestamp" else F.col(order_key)
         self._key_type = rows.select(self._key).dtypes[0][1]
         self._rows_per_task = rows_per_task
+        self._batch_aligned: dict[int, _Ranges] = {}
 
     @cached_property
     def count(self) -> int:
@@ -63,11 +64,13 @@ class Positions:
         than shuffling them a second time by batch.
         """
         check_batch_size(size)
-        stride = size * max(1, math.ceil(self.count / len(self._ranges.starts) / size))
-        position = F.col(ROW_INDEX)
-        openers = self._number(self._keys, self._ranges).where((position > 0) & (position % stride == 0))
-        found = sorted(openers.select(position, self._key.cast("string")).collect())
-        return self._number(self._rows, _Ranges([key for _, key in found], [0, *(start for start, _ in found)]))
+        if size not in self._batch_aligned:
+            stride = size * max(1, math.ceil(self.count / len(self._ranges.starts) / size))
+            position = F.col(ROW_INDEX)
+            openers = self._number(self._keys, self._ranges).where((position > 0) & (position % stride == 0))
+            found = dict(sorted(openers.select(position, self._key.cast("string")).collect()))
+            self._batch_aligned[size] = _Ranges(list(found.values()), [0, *found])
+        return self._number(self._rows, self._batch_aligned[size])
 
     def between(self, start: int, limit: int) -> DataFrame:
         """Up to ``limit`` rows from position ``start``, with their key ranges pushed down to the scan."""

@@ -57,6 +57,7 @@ def sliding_distinct(
     Rows are not copied into each of their windows. An entity's visit in one period counts towards the following
     ticks only until its next visit takes over, which makes the distinct count a sum like the others.
     """
+
     def added(*names: str) -> list[Column]:
         return [F.sum(name).alias(name) for name in names]
 

@@ -56,10 +56,8 @@ def publish_weather(
     spark, is_good = cities.sparkSession, F.col(REJECT_REASON).isNull()
     places = cities.select("city_id", F.col("city_ascii").alias("city"), "country", "iso3", "lat", "lng")
     answers = service.ask(assign_batches(places, "city_id", batch_size), request_parameters(), policy)
-    results = screen_answers(answers).select(
-        *("batch_id", "city_id", "attempts", "http_status", REJECT_REASON, "city", "country", "iso3", "reading.*"),
-        F.when(is_good, F.col("fetched_at")).alias("fetched_at"),
-    )
+    kept = ["batch_id", "city_id", "attempts", "http_status", REJECT_REASON, "city", "country", "iso3", "reading.*"]
+    results = screen_answers(answers).select(*kept, F.when(is_good, F.col("fetched_at")).alias("fetched_at"))
     reports, tally = RunTable(spark, f"{folder}/report", results.schema), Observation()
     with staged_as_json(results, f"{folder}/staging", logical_date) as staged:
         good = staged.where(is_good)

@@ -19,14 +19,9 @@ def keep_consumed_objects(uploads: DataFrame, location: str, every: timedelta |
     """Read each upload once, and keep per feed and object its uploads, their dates and the latest's record count."""
 
     def summarise(batch: DataFrame) -> DataFrame:
-        single = batch.select(
-            *("dataset", "feed", "object_key", "put_id"),
-            F.lit(1).alias("uploads"),
-            record_count(F.col("csv_text")).alias("records"),
-            F.col("logical_date").alias("first_date"),
-            F.col("logical_date").alias("last_date"),
-        )
-        return merge(single)
+        records, date = record_count(F.col("csv_text")), F.col("logical_date")
+        as_partial = {"uploads": F.lit(1), "records": records, "first_date": date, "last_date": date}
+        return merge(batch.withColumns(as_partial))
 
     def merge(partials: DataFrame) -> DataFrame:
         return partials.groupBy("dataset", "feed", "object_key").agg(

@@ -31,20 +31,15 @@ def keep_latest_weather(responses: DataFrame, location: str, every: timedelta |
 
 def ingest_weather(responses: DataFrame, location: str, every: timedelta | None = None) -> Screened:
     """Write every answer once: flattened under its run, or with its status, body and reason to the quarantine."""
-    flat = screen_answers(responses).select(
-        *("response_id", "logical_date", "fetched_at", "reading.*", "http_status", "body", REJECT_REASON),
-        *(F.col(name).alias(f"requested_{name}") for name in PLACE),
-        # The quarantine is small and read as a whole, so it is not split by run.
-        F.when(F.col(REJECT_REASON).isNull(), run_key_column(F.col("logical_date"))).otherwise("any").alias(RUN_KEY),
-    )
-    marked = with_verdict(flat, evidence=["body"])
-    table = StreamTable(responses.sparkSession, location, marked.schema, split_by=[VERDICT, RUN_KEY])
+    spark = responses.sparkSession
+    table = StreamTable(spark, location, _as_stored(responses).schema, split_by=[VERDICT, RUN_KEY])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Few files per run, while a run that outweighs the others is still spread over several tasks.
-        table.add(batch.hint("rebalance", RUN_KEY), batch_id)
+        # Ranges give each run few files, while a run that outweighs the others is split between tasks by id.
+        in_ranges = batch.repartitionByRange(spark.sparkContext.defaultParallelism, "logical_date", "response_id")
+        table.add(_as_stored(in_ranges), batch_id)
 
-    run_stream(marked, location, write, every)
+    run_stream(responses, location, write, every)
     return split_by_verdict(table.read(), evidence=["body"])
 
 
@@ -63,3 +58,11 @@ def ingest_summary(ingested: Screened, late_after: timedelta = timedelta(hours=2
             F.avg("temp").alias("avg_temp"),
         )
     )
+
+
+def _as_stored(responses: DataFrame) -> DataFrame:
+    # The quarantine is read as a whole, so it is not split by run.
+    run = F.when(F.isnull(REJECT_REASON), run_key_column(F.col("logical_date"))).otherwise("any")
+    place = [F.col(name).alias(f"requested_{name}") for name in PLACE]
+    kept = ["response_id", "logical_date", *place, "fetched_at", "reading.*", "http_status", "body", REJECT_REASON]
+    return with_verdict(screen_answers(responses).select(*kept, run.alias(RUN_KEY)), evidence=["body"])
