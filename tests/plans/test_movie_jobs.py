@@ -97,4 +97,5 @@ def test_a_merge_changes_the_target_once(spark, frame, tmp_path):
     assert_rows(actions, [(1, "update"), (2, "keep"), (3, "update"), (4, "delete"), (None, "insert")])
     assert_rows(target.read(), [(1, "a"), (2, None), (3, "c"), (None, "n")])
     assert set(rows_of(merge_into(source, target, ["key"]).select("merge_action"))) == {("keep",)}
-    assert len(target.superseded()) == 1
+    # One folder holds the initial content and one the first merge; the second wrote nothing.
+    assert len(list((tmp_path / "data").iterdir())) == 2
