@@ -17,6 +17,7 @@ class Folder:
         self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made_here = False
 
     @property
     def qualified_path(self) -> str:
@@ -51,9 +52,17 @@ class Folder:
         try:
             yield made.path
         finally:
-            self._store.delete(made._path, True)
+            made.discard()
+
+    def discard(self) -> None:
+        """Remove this folder, provided that this very object created it."""
+        if not self._made_here:
+            raise PermissionError(f"{self.path} was not created by this run")
+        self._store.delete(self._path, True)
+        self._store.cancelDeleteOnExit(self._path)
 
     def _make_new(self) -> None:
         if self._store.exists(self._path):
             raise FileExistsError(self.path)
         self._store.mkdirs(self._path)
+        self._made_here = True

@@ -1,48 +1,43 @@
 """Connected components by repeated contraction.
 
-In each pass every node takes the name of its neighbour with the least random priority, and nodes of one name merge
-(Łącki, Mirrokni and Włodarczyk, 2018). A constant share of the nodes disappears each time, so even a long chain
-needs only logarithmically many passes. A pass is one aggregate and two joins, none of which gathers the neighbours
-of a hub. The remainder is finished in memory once a count has shown it to be small.
+In each pass the nodes draw random priorities. Every task finds the components among the edges that it holds and
+offers each node the member of least priority. A node takes the name of its best offer, and nodes of one name merge
+(after Łącki, Mirrokni and Włodarczyk, 2018). A constant share of the nodes disappears each time, so even a long chain
+needs only logarithmically many passes, and no step gathers the neighbours of a hub.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchwell.operators.joins import attach
-from batchwell.scratch import materialize, materialize_counted
+from batchwell.scratch import materialize, materialize_counted, release
 
-EDGES_PER_TASK = 500_000
+EDGES_AT_ONCE = 500_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """Give every linked ``node`` the least node that it is connected to, as ``component``.
 
-    ``edges`` has two columns of one type. Direction, repeats, loops and edges with a null end are ignored.
+    ``edges`` has two columns of one type. Direction, repeats, loops and edges with a null end are ignored. A task
+    works through its edges ``edges_at_once`` at a time, which bounds its memory.
     """
-    remaining, count = materialize_counted(_simplify(edges))
-    renamings = []
-    while count > edges_per_task:
-        renaming = materialize(_least_neighbours(remaining, seed=len(renamings)))
-        renamings.append(renaming)
-        renamed = attach(attach(remaining, renaming.toDF("a", "new_a"), ["a"]), renaming.toDF("b", "new_b"), ["b"])
-        remaining, count = materialize_counted(_simplify(renamed.select("new_a", "new_b")))
-
-    labels = remaining.coalesce(1).mapInPandas(_label_in_memory, remaining.toDF("node", "component").schema)
-    if not renamings:
-        return materialize(labels)
+    renamings = list(_contractions(edges, edges_at_once))
+    labels = renamings.pop()
     for renaming in reversed(renamings):
-        # A merged node without a label has no edges left: it is a whole component.
-        labelled = attach(renaming, labels.toDF("merged", "component"), ["merged"])
-        labels = materialize(labelled.select("node", F.coalesce("component", "merged").alias("component")))
-    least = labels.groupBy("component").agg(F.min("node").alias("least"))
-    return attach(labels, least, ["component"]).select("node", F.col("least").alias("component"))
+        # A merged node that the next pass did not see had no edges left: it is a whole component.
+        later = labels
+        labelled = attach(renaming, later.toDF("merged", "last"), ["merged"])
+        labels = materialize(labelled.select("node", F.coalesce("last", "merged").alias("merged")))
+        release(renaming, later)
+    least = labels.groupBy("merged").agg(F.min("node").alias("component"))
+    return attach(labels, least, ["merged"]).select("node", "component")
 
 
 def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -55,23 +50,53 @@ def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def _contractions(edges: DataFrame, edges_at_once: int) -> Iterator[DataFrame]:
+    """For each pass until no edge is left, the stored table of what every ``node`` is ``merged`` into."""
+    remaining, spent, seed = _simplify(edges), [], 0
+    while True:
+        offers = materialize(_offers(remaining, seed, edges_at_once))
+        best = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
+        renaming = materialize(offers.groupBy("node").agg(best.alias("merged")))
+        renamed = attach(attach(offers, renaming, ["node"]), renaming.toDF("offer", "merged_offer"), ["offer"])
+        remaining, count = materialize_counted(_simplify(renamed.select("merged", "merged_offer")))
+        release(offers, *spent)
+        yield renaming
+        if not count:
+            release(remaining)
+            return
+        spent, seed = [remaining], seed + 1
+
+
 def _simplify(edges: DataFrame) -> DataFrame:
     proper = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Per ``node``, the one of least priority among itself and its neighbours, as ``merged``."""
-    a, b = F.col("a"), F.col("b")
-    winner = F.when(F.xxhash64(F.lit(seed), a) <= F.xxhash64(F.lit(seed), b), a).otherwise(b)
-    offers = edges.select(F.explode(F.array(a, b)).alias("node"), winner.alias("merged"))
-    return offers.groupBy("node").agg(F.min_by("merged", F.xxhash64(F.lit(seed), "merged")).alias("merged"))
-
-
-def _label_in_memory(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    frames = list(chunks)
-    if not frames:
-        return
-    edges = pd.concat(frames)
-    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]), sort=True)
-    yield pd.DataFrame({"node": nodes, "component": nodes[least_connected(len(nodes), *np.split(codes, 2))]})
+def _offers(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
+    drawn = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in "ab"))
+    return drawn.mapInArrow(partial(_contract_partition, edges_at_once), edges.toDF("node", "offer").schema)
+
+
+def _contract_partition(edges_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, count = [], 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, edges_at_once):
+            held.append(batch.slice(start, edges_at_once))
+            count += held[-1].num_rows
+            if count >= edges_at_once:
+                yield _stars(pa.Table.from_batches(held))
+                held, count = [], 0
+    if held:
+        yield _stars(pa.Table.from_batches(held))
+
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    """Edges that connect the same nodes, from each to the member of its component that has the least priority."""
+    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+    codes = ends.indices.to_numpy()
+    priorities = np.empty(len(ends.dictionary), np.int64)
+    priorities[codes] = np.concatenate([edges["a_priority"].to_numpy(), edges["b_priority"].to_numpy()])
+    order = np.argsort(priorities)
+    nodes = ends.dictionary.take(order)
+    roots = least_connected(len(nodes), *np.split(np.argsort(order)[codes], 2))
+    return pa.record_batch({"node": nodes, "offer": nodes.take(roots)})

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
+from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,8 @@ from batchwell.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FOLDER_OF: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -22,15 +27,17 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="batchwell-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder that lasts until the application ends."""
-    folder = Folder(spark, shared_folder(spark)).child(f"batchwell-{uuid.uuid4().hex}")
-    folder.make_until_exit()
-    return folder.path
+    return _new_folder(spark).path
+
+
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """Make a new, empty folder that lasts until the ``with`` block ends."""
+    return Folder(spark, shared_folder(spark)).temporary_child()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,10 +46,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, pins down results that a second evaluation could change, and gives the optimizer the
     true size of the data.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    folder = _new_folder(rows.sparkSession)
+    path = f"{folder.path}/rows"
     # Dictionaries take a third of the writing time, too much for files that are read once or twice.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _FOLDER_OF[stored] = folder
+    return stored
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -56,3 +66,20 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, also returning the number of rows."""
     stored, measured = materialize_measured(rows, count=F.count("*"))
     return stored, measured["count"]
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the files behind results of :func:`materialize` that nothing will read again."""
+    for rows in stored:
+        _FOLDER_OF.pop(rows).discard()
+
+
+def _new_folder(spark: SparkSession) -> Folder:
+    folder = Folder(spark, shared_folder(spark)).child(f"batchwell-{uuid.uuid4().hex}")
+    folder.make_until_exit()
+    return folder
+
+
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='batchwell-')}"
