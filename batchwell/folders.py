@@ -4,65 +4,123 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from datetime import UTC, datetime
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# The paths that this run has created. Nothing else is ever removed.
+_MADE: set[str] = set()
+
 
 class Folder:
-    """A folder, which need not exist yet."""
+    """A folder, or a file in one, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._made_here = False
 
     @property
     def qualified_path(self) -> str:
         """The absolute path with its scheme, as Spark reports it for the files inside."""
         return self._store.makeQualified(self._path).toString().rstrip("/")
 
+    @property
+    def made_by_this_run(self) -> bool:
+        """Whether this run created it, and so may remove it."""
+        return self.path in _MADE
+
     def child(self, name: str) -> Folder:
         """The entry of that name in this folder."""
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether anything is stored under this path."""
+        return self._store.exists(self._path)
+
     def names(self) -> list[str]:
         """The names of the entries; none if the folder does not exist."""
-        if not self._store.exists(self._path):
+        if not self.exists():
             return []
-        entries = self._store.listStatus(self._path)
-        return [entries[index].getPath().getName() for index in range(len(entries))]
+        # Joined in the JVM, the names cross to Python in one call instead of three for each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._store.listStatus(self._path))
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("/\n/")
+        return [path.rpartition("/")[2] for path in joined.split("/\n/") if path]
+
+    def size_bytes(self) -> int:
+        """The size of all files under this path."""
+        return self._store.getContentSummary(self._path).getLength()
+
+    def changed_at(self) -> datetime:
+        """When anything under this path was last written."""
+        status = self._store.getFileStatus(self._path)
+        inside = [self.child(name).changed_at() for name in self.names()] if status.isDirectory() else []
+        return max(inside, default=datetime.fromtimestamp(status.getModificationTime() / 1000, UTC))
 
     def touch(self, name: str) -> None:
         """Create an empty file. It appears at once or not at all, on object stores too."""
         self._store.create(self._path.suffix(f"/{name}"), False).close()
+        _MADE.add(f"{self.path}/{name}")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which gets its name only once it is whole."""
+        unfinished = self._path.suffix(f"/_{uuid.uuid4().hex}")
+        with closing(self._store.create(unfinished, False)) as stream:
+            stream.write(text.encode())
+        if not self._store.rename(unfinished, self._path.suffix(f"/{name}")):
+            raise FileExistsError(f"{self.path}/{name}")
+
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file; ``None`` if there is none of that name."""
+        path = self._path.suffix(f"/{name}")
+        if not self._store.exists(path):
+            return None
+        with closing(self._store.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def reserve(self) -> Folder:
+        """Note that this run is about to create this folder, which must be new."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        _MADE.add(self.path)
+        return self
+
+    def own_child(self, name: str) -> None:
+        """Note that an entry of a folder that this run created may be removed by itself."""
+        if self.made_by_this_run:
+            _MADE.add(f"{self.path}/{name}")
 
     def make_until_exit(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
-        self._make_new()
+        self._store.mkdirs(self.reserve()._path)
         self._store.deleteOnExit(self._path)
 
     @contextmanager
     def temporary_child(self) -> Iterator[str]:
         """Create a subfolder under a new name, and remove that subfolder afterwards."""
-        made = self.child(uuid.uuid4().hex)
-        made._make_new()
+        made = self.child(uuid.uuid4().hex).reserve()
+        self._store.mkdirs(made._path)
         try:
             yield made.path
         finally:
             made.discard()
 
     def discard(self) -> None:
-        """Remove this folder, provided that this very object created it."""
-        if not self._made_here:
+        """Remove this path, provided that this run created it."""
+        if not self.made_by_this_run:
             raise PermissionError(f"{self.path} was not created by this run")
         self._store.delete(self._path, True)
         self._store.cancelDeleteOnExit(self._path)
+        _MADE.discard(self.path)
 
-    def _make_new(self) -> None:
-        if self._store.exists(self._path):
-            raise FileExistsError(self.path)
-        self._store.mkdirs(self._path)
-        self._made_here = True
+    def _java(self, name: str):
+        return getattr(self._spark._jvm, name)
+
+
+def arrow_location(qualified_path: str) -> tuple[FileSystem, str]:
+    """The store and path by which Python code in a task reaches a location: a shared disk, HDFS, S3 or GCS."""
+    return FileSystem.from_uri(quote(qualified_path.replace("s3a://", "s3://", 1), safe="/:@"))

@@ -28,8 +28,7 @@ def merge_earliest(partials: DataFrame) -> DataFrame:
 
 def with_outcome(earliest: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS) -> DataFrame:
     """Add the ``outcome``: ``matched`` if the first success came in time, and otherwise ``timed_out``."""
-    waited = F.col("first_success.polled_epoch") - F.col("first_poll.polled_epoch")
-    return earliest.withColumn("outcome", F.when(waited <= timeout_seconds, "matched").otherwise("timed_out"))
+    return earliest.withColumn("outcome", F.expr(_outcome_sql(timeout_seconds)))
 
 
 def matching_poll() -> Column:
@@ -37,14 +36,14 @@ def matching_poll() -> Column:
     return F.when(F.col("outcome") == "matched", F.col("first_success"))
 
 
-def describe_outcomes(decided: DataFrame) -> DataFrame:
-    """Flatten :func:`with_outcome` into the first poll's id, the outcome, and the match's id, status and payload."""
-    match = matching_poll()
-    return decided.select(
-        "sensor_id",
-        F.col("first_poll.poll_id").alias("first_poll_id"),
-        "outcome",
-        match["poll_id"].alias("match_poll_id"),
-        match["http_status"].alias("http_status"),
-        match["body"].alias("payload"),
-    )
+def outcome_columns(timeout_seconds: float = TIMEOUT_SECONDS) -> list[str]:
+    """SQL over :func:`earliest_polls` for the first poll's id, the outcome, and the match's id, status and payload."""
+    outcome = _outcome_sql(timeout_seconds)
+    of_match = {"match_poll_id": "poll_id", "http_status": "http_status", "payload": "body"}
+    matched = [f"if({outcome} = 'matched', first_success.{field}, NULL) AS {name}" for name, field in of_match.items()]
+    return ["sensor_id", "first_poll.poll_id AS first_poll_id", f"{outcome} AS outcome", *matched]
+
+
+def _outcome_sql(timeout_seconds: float) -> str:
+    waited = "first_success.polled_epoch - first_poll.polled_epoch"
+    return f"if({waited} <= double('{float(timeout_seconds)}'), 'matched', 'timed_out')"

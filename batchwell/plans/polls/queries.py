@@ -20,7 +20,7 @@ def poll_until_success(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_match_within(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each sensor matched or timed out, with the raw payload of its match."""
-    return polling.describe_outcomes(polling.with_outcome(polling.earliest_polls(_polls(spark, data_dir))))
+    return polling.earliest_polls(_polls(spark, data_dir)).selectExpr(*polling.outcome_columns())
 
 
 def filter_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,10 @@ from collections.abc import Iterable
 from enum import IntEnum
 from typing import NamedTuple
 
+from batchwell.folders import Folder
+
+_SNAPSHOT = "live"
+
 
 class Action(IntEnum):
     """What a write does to the rows before it.
@@ -47,6 +51,44 @@ class Marker(NamedTuple):
         return f"{self.number:010d}.{self.action.name.lower()}.{self.write_id}.{self.label}"
 
 
+class MarkerLog:
+    """The markers of one table.
+
+    A stream writes one per trigger for ever. So now and then it starts a new generation: a folder that begins with
+    a list of the markers still in force and takes all later ones. Only the newest generation has to be read.
+    """
+
+    def __init__(self, table: Folder):
+        self._first, self._later = table.child("markers"), table.child("generations")
+
+    def current(self) -> list[Marker]:
+        """All markers that bear on the table's content."""
+        folder, carried = self._newest()
+        return [Marker.from_name(name) for name in (*carried, *folder.names()) if name[0].isdigit()]
+
+    def history(self) -> dict[Marker, str]:
+        """Every marker of every generation, with the path of its file."""
+        folders = [self._first, *map(self._later.child, self._later.names())]
+        names = ((folder.path, name) for folder in folders for name in folder.names() if name[0].isdigit())
+        return {Marker.from_name(name): f"{path}/{name}" for path, name in names}
+
+    def add(self, markers: Iterable[Marker]) -> None:
+        """Announce finished writes."""
+        folder, _ = self._newest()
+        for marker in markers:
+            folder.touch(marker.name)
+
+    def start_generation(self, live: list[Marker]) -> None:
+        """Carry the markers in force over to a new generation. Only a table's sole writer may do this."""
+        self._later.child(f"{next_number(live):010d}").write_text(_SNAPSHOT, "\n".join(m.name for m in live))
+
+    def _newest(self) -> tuple[Folder, list[str]]:
+        for folder in map(self._later.child, sorted(self._later.names(), reverse=True)):
+            if (carried := folder.read_text(_SNAPSHOT)) is not None:
+                return folder, carried.splitlines()
+        return self._first, []
+
+
 def next_number(markers: Iterable[Marker]) -> int:
     """The number that places a write after all of these."""
     return max((marker.number for marker in markers), default=0) + 1

@@ -6,30 +6,33 @@ table. Here every write goes to a new folder and is then announced by a marker::
     <location>/data/write=<id>/[run_key=<run>/][<column>=<value>/]part-*
     <location>/markers/<number>.<action>.<id>.<label>
 
-No file is ever overwritten, renamed or removed, so a DataFrame keeps the content it had when it was opened.
-``superseded()`` lists what a retention policy may expire.
+No data file is ever overwritten or renamed, so a DataFrame keeps the content it had when it was opened, until that
+content expires. ``superseded()`` and ``abandoned()`` list what a retention policy may remove.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from batchwell.errors import RowCountMismatch
 from batchwell.folders import Folder
-from batchwell.functions.times import run_key
+from batchwell.functions.times import as_utc, run_key
 from batchwell.sources.formats import PARQUET, FileFormat
-from batchwell.sources.markers import Action, Marker, in_force, next_number
+from batchwell.sources.markers import Action, Marker, MarkerLog, in_force, next_number
+from batchwell.sources.merge_rules import MergeRule
 
 RUN_KEY = "run_key"
 _WRITE = "write"
+_WRITE_NAME = re.compile(f"{_WRITE}=w[0-9a-f]{{32}}")
 _WHOLE_TABLE = "table"
 
 
@@ -52,6 +55,13 @@ class Table(Protocol):
         """Replace the content with a query over itself and return the new number of rows."""
 
 
+class Expiry(NamedTuple):
+    """The bytes that an expiry has freed, and the paths it has ``left`` for the table's owner to remove in order."""
+
+    freed_bytes: int
+    left: list[str]
+
+
 class _MarkedFolders:
     """Writing, announcing and scanning the folders of one location.
 
@@ -73,16 +83,40 @@ class _MarkedFolders:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._format = file_format
         self.split_by = tuple(split_by)
-        self._marker_folder = Folder(spark, f"{self.location}/markers")
-
-    def superseded(self) -> list[str]:
-        """The folders that no new reader will open, followed by their markers."""
-        markers = self._markers()
-        expired = sorted({marker for marker in markers if marker.action != Action.DELETE} - {*self._in_force(markers)})
-        return [*map(self._folder, expired), *(f"{self._marker_folder.path}/{marker.name}" for marker in expired)]
-
-    def _markers(self) -> list[Marker]:
-        return [Marker.from_name(name) for name in self._marker_folder.names() if name[0].isdigit()]
+        self._root = Folder(spark, self.location)
+        self._log = MarkerLog(self._root)
+
+    def superseded(self, before: datetime | None = None) -> list[str]:
+        """The folders that no reader has opened since ``before``, by default now, followed by their markers."""
+        files = self._log.history()
+        if before is not None:
+            files = {m: path for m, path in files.items() if Folder(self.spark, path).changed_at() < as_utc(before)}
+        expired = sorted({marker for marker in files if marker.action != Action.DELETE} - {*self._in_force([*files])})
+        return [*map(self._folder, expired), *map(files.get, expired)]
+
+    def abandoned(self, before: datetime) -> list[str]:
+        """The folders of failed writes: those that were never announced, and have not changed since ``before``."""
+        data, announced = self._root.child("data"), {f"{_WRITE}={marker.write_id}" for marker in self._log.history()}
+        unannounced = (name for name in sorted(data.names()) if _WRITE_NAME.fullmatch(name) and name not in announced)
+        return [folder.path for folder in map(data.child, unannounced) if folder.changed_at() < as_utc(before)]
+
+    def expire(self, replaced_before: datetime | None, abandoned_before: datetime) -> Expiry:
+        """Free what is :meth:`superseded` or :meth:`abandoned`, as far as this run wrote it.
+
+        The library never removes what an earlier run or anyone else has written; such paths are only returned.
+        """
+        freed, left = 0, []
+        for path in (*self.abandoned(abandoned_before), *self.superseded(replaced_before)):
+            entry = Folder(self.spark, path)
+            if not entry.exists():
+                continue
+            # A marker may be all that hides an older one, so it goes only once everything before it has.
+            if entry.made_by_this_run and (not left or path.startswith(f"{self.location}/data/")):
+                freed += entry.size_bytes()
+                entry.discard()
+            else:
+                left.append(path)
+        return Expiry(freed, left)
 
     def _in_force(self, markers: list[Marker]) -> list[Marker]:
         return in_force(markers)
@@ -95,8 +129,8 @@ class _MarkedFolders:
 
     def _write(self, rows: DataFrame, folder: str, *outer_columns: str) -> int:
         if self.schema is not None:
-            typed = (F.col(f"`{column.name}`").cast(column.dataType) for column in self.schema.toNullable())
-            rows = rows.select(*outer_columns, *typed)
+            rows = rows.select(*outer_columns, *map(_bound_to, self.schema.toNullable()))
+        Folder(self.spark, folder).reserve()
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         self._format.writer(counted, [*outer_columns, *self.split_by]).save(folder)
@@ -105,10 +139,9 @@ class _MarkedFolders:
     def _announce(
         self, action: Action, write_id: str, labels: Iterable[str], number: int | None = None
     ) -> list[Marker]:
-        number = number or next_number(self._markers())
+        number = number or next_number(self._log.current())
         markers = [Marker(number, action, write_id, label) for label in labels]
-        for marker in markers:
-            self._marker_folder.touch(marker.name)
+        self._log.add(markers)
         return markers
 
     def _scan(self, markers: Sequence[Marker], *outer_columns: str) -> DataFrame:
@@ -131,8 +164,10 @@ class StoredTable(_MarkedFolders):
     """A table that is replaced or extended as a whole."""
 
     def read(self) -> DataFrame:
-        """The current rows. Later writes do not change what the returned DataFrame holds."""
-        return self._scan(in_force(self._markers()))
+        """The current rows, merged if a stream has stored them in parts. Later writes do not change the result."""
+        live, rule = in_force(self._log.current()), MergeRule.stored_in(self._root)
+        rows = self._scan(live)
+        return rows if rule is None else rule.show(rule.merge(rows) if len(live) > 1 else rows)
 
     def count(self) -> int:
         """The current number of rows."""
@@ -140,29 +175,35 @@ class StoredTable(_MarkedFolders):
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole content and return their number."""
-        return self._store(rows, Action.REPLACE)
+        return self._store_whole(rows, Action.REPLACE)
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` and return their number."""
-        return self._store(rows, Action.APPEND)
+        return self._store_whole(rows, Action.APPEND)
 
     def rewrite(self, query: Callable[[DataFrame], DataFrame]) -> int:
         """Replace the content with a query over itself and return the new number of rows.
 
         The result takes its place straight after the writes that it read, so those that finish meanwhile stay.
         """
-        markers = self._markers()
+        markers = self._log.current()
         before = self._scan(in_force(markers))
         after = query(before)
         if sorted(after.dtypes) != sorted(before.dtypes):
             raise ValueError(f"a rewrite must keep the columns {before.dtypes}, but gives {after.dtypes}")
-        return self._store(after.to(before.schema.toNullable()), Action.REWRITE, "0", next_number(markers))
+        return self._store_whole(after.to(before.schema.toNullable()), Action.REWRITE, "0", next_number(markers))
 
-    def _store(self, rows: DataFrame, action: Action, label: str = _WHOLE_TABLE, number: int | None = None) -> int:
+    def _store_whole(
+        self, rows: DataFrame, action: Action, label: str = _WHOLE_TABLE, number: int | None = None
+    ) -> int:
+        if MergeRule.stored_in(self._root):
+            raise ValueError(f"{self.location} holds the partial results of a stream, which alone may write to it")
+        return self._store(rows, action, label, number)[1]
+
+    def _store(self, rows: DataFrame, action: Action, label: str, number: int | None) -> tuple[Marker, int]:
         write_id = _new_write_id()
         count = self._write(rows, self._write_folder(write_id))
-        self._announce(action, write_id, [label], number)
-        return count
+        return self._announce(action, write_id, [label], number)[0], count
 
 
 class RunTable(_MarkedFolders):
@@ -180,10 +221,13 @@ class RunTable(_MarkedFolders):
         """Like :meth:`read`, for runs known by their keys."""
         return self._scan(self._live(run_keys), RUN_KEY)
 
+    def folders_of(self, logical_date: datetime) -> list[str]:
+        """The folders that hold a run's files."""
+        return [self._folder(marker) for marker in self._live([run_key(logical_date)])]
+
     def read_part(self, logical_date: datetime, part: int) -> DataFrame:
         """Like :meth:`read`, for the one subfolder of a run where the first ``split_by`` column is ``part``."""
-        writes = self._live([run_key(logical_date)])
-        folders = (Folder(self.spark, self._folder(marker)).child(f"{self.split_by[0]}={part}") for marker in writes)
+        folders = (Folder(self.spark, f"{run}/{self.split_by[0]}={part}") for run in self.folders_of(logical_date))
         return self._scan_folders([folder.path for folder in folders if folder.names()], RUN_KEY)
 
     def read_write(self, marker: Marker) -> DataFrame:
@@ -217,6 +261,8 @@ class RunTable(_MarkedFolders):
         for key in without_rows:
             folder.touch(f"{prefix}{key}/_SUCCESS")
         keys = sorted(with_rows | without_rows)
+        for key in keys:
+            folder.own_child(f"{prefix}{key}")
         self._announce(Action.REPLACE, write_id, keys)
         return keys
 
@@ -229,7 +275,7 @@ class RunTable(_MarkedFolders):
 
     def _live(self, run_keys: Iterable[str] | None) -> list[Marker]:
         wanted = None if run_keys is None else set(run_keys)
-        return [marker for marker in self._in_force(self._markers()) if wanted is None or marker.label in wanted]
+        return [marker for marker in self._in_force(self._log.current()) if wanted is None or marker.label in wanted]
 
     def _in_force(self, markers: list[Marker]) -> list[Marker]:
         by_run = defaultdict(list)
@@ -244,6 +290,17 @@ class RunTable(_MarkedFolders):
         return f"{self._write_folder(write_id)}/{RUN_KEY}={key}"
 
 
+def open_table(spark: SparkSession, location: str) -> StoredTable | RunTable:
+    """The table at a location, as the kind that wrote it."""
+    by_run = any(re.match(r"\d+T\d+", marker.label) for marker in MarkerLog(Folder(spark, location)).current())
+    return RunTable(spark, location) if by_run else StoredTable(spark, location)
+
+
+def _bound_to(column: StructField) -> Column:
+    typed = F.col(f"`{column.name}`").cast(column.dataType)
+    return typed.alias(column.name, metadata=column.metadata) if column.metadata else typed
+
+
 def _new_write_id() -> str:
     # The letter keeps Spark from taking an id such as 12e4 for a number when it reads folder names.
     return f"w{uuid.uuid4().hex}"

@@ -6,4 +6,5 @@ has arrived and returns its table; started again, it goes on where it stopped. G
 Late rows always count. Where the keys are those of a dimension, such as movies or places, the running result lives
 in Spark's state store and changed rows are upserted. Where keys keep coming with time, such as windows, sensors or
 objects, a state store could never forget them, so each micro-batch adds a partial result to the table instead.
+Either way, ``StoredTable(spark, location).read()`` gives anyone one finished row per key, also while the job runs.
 """

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from batchwell.operators import polling
 from batchwell.operators.polling import SUCCESS_STATUSES, TIMEOUT_SECONDS
+from batchwell.sources.merge_rules import MergeRule
 from batchwell.streaming.tables import keep_merged
 
 
@@ -20,14 +21,9 @@ def keep_wait_outcomes(
 ) -> DataFrame:
     """Keep one outcome per sensor: ``matched``, or ``timed_out`` while it has no success within the timeout.
 
-    The table also holds each sensor's first poll and first success, so a poll that arrives late can still move the
+    What is stored is each sensor's first poll and first success, so a poll that arrives late can still move the
     start, replace the match or put it out of time.
     """
-
-    def summarise(batch: DataFrame) -> DataFrame:
-        return polling.with_outcome(polling.earliest_polls(batch, statuses), timeout_seconds)
-
-    def merge(partials: DataFrame) -> DataFrame:
-        return polling.with_outcome(polling.merge_earliest(partials), timeout_seconds)
-
-    return polling.describe_outcomes(keep_merged(polls, summarise, merge, location, every))
+    earliest = {name: f"min({name})" for name in ("first_poll", "first_success")}
+    rule = MergeRule(["sensor_id"], earliest, polling.outcome_columns(timeout_seconds))
+    return keep_merged(polls, lambda batch: polling.earliest_polls(batch, statuses), rule, location, every)

@@ -10,12 +10,13 @@ from batchwell.functions.times import HOUR
 from batchwell.plans.movies.snapshots import with_totals
 from batchwell.scratch import scratch_folder
 from batchwell.sources.catalog import read_table, stream_table
-from batchwell.streaming import polls, ratings, uploads, weather
+from batchwell.streaming import changes, polls, ratings, uploads, weather
 
 
 def tumbling_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rating counts and means per movie, kept up to date from a stream."""
-    return ratings.keep_movie_windows(stream_table(spark, data_dir, "ratings"), HOUR, scratch_folder(spark))
+    windows = ratings.keep_movie_windows(stream_table(spark, data_dir, "ratings"), HOUR, scratch_folder(spark))
+    return windows.drop("window_date")
 
 
 def lookback_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +57,10 @@ def incremental_file_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_completion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One signal for each run whose batches have all landed, from a stream of uploads."""
-    return uploads.signal_complete_runs(stream_table(spark, data_dir, "landed_files"), scratch_folder(spark))
+    signals = uploads.signal_complete_runs(stream_table(spark, data_dir, "landed_files"), scratch_folder(spark))
+    return signals.drop("signalled_in")
+
+
+def rewritten_object_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that each upload adds to its key or withdraws from it, from a stream of uploads."""
+    return changes.keep_object_changes(stream_table(spark, data_dir, "landed_files"), scratch_folder(spark))

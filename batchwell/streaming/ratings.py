@@ -7,29 +7,32 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchwell.functions.times import interval_text
+from batchwell.functions.times import interval_text, utc_date
 from batchwell.operators.aggregates import mean_and_count
 from batchwell.operators.time_windows import lookback_windows, tumbling_windows
 from batchwell.plans.movies.reports import rating_measures
+from batchwell.sources.merge_rules import MergeRule
 from batchwell.streaming.tables import StreamTable, keep_merged, keep_upserted, run_stream
 
 
 def keep_movie_windows(
     ratings: DataFrame, length: timedelta, location: str, every: timedelta | None = None
 ) -> DataFrame:
-    """Keep each movie's count and mean per window of ``length``. A late rating corrects its window, however old."""
-    keys = ["window_start", "window_end", "movie_id"]
+    """Keep each movie's count and mean per window of ``length``. A late rating corrects its window, however old.
+
+    The table is split by the UTC ``window_date``, so a reader that filters on it opens only those days.
+    """
+    keys = ["window_date", "window_start", "window_end", "movie_id"]
     sums = {"row_count": F.count("*"), "num_ratings": F.count("rating"), "rating_total": F.sum("rating")}
 
     def summarise(batch: DataFrame) -> DataFrame:
         measures = [measure.alias(name) for name, measure in sums.items()]
-        return tumbling_windows(batch.where(F.col("movie_id").isNotNull()), "rated_at", length, measures, ["movie_id"])
-
-    def merge(partials: DataFrame) -> DataFrame:
-        return partials.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
+        windows = tumbling_windows(batch.where(F.isnotnull("movie_id")), "rated_at", length, measures, ["movie_id"])
+        return windows.withColumn("window_date", utc_date(F.col("window_start")))
 
-    windows = keep_merged(ratings, summarise, merge, location, every)
-    return windows.withColumn("avg_rating", F.try_divide("rating_total", "num_ratings")).drop("rating_total")
+    shown = [*keys, "row_count", "num_ratings", "try_divide(rating_total, num_ratings) AS avg_rating"]
+    rule = MergeRule(keys, {name: f"sum({name})" for name in sums}, shown)
+    return keep_merged(ratings, summarise, rule, location, every, split_by=["window_date"])
 
 
 def append_closed_windows(

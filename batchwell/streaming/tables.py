@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from batchwell.functions.times import interval_text
-from batchwell.operators.dedup import first_per_key
 from batchwell.sources.markers import Action, Marker, in_force, next_number
+from batchwell.sources.merge_rules import MergeRule
 from batchwell.sources.tables import StoredTable
 
-Transform = Callable[[DataFrame], DataFrame]
-
 _BATCH = "_micro_batch"
+_LABEL_PREFIX = "batch-"
+_BATCHES_PER_GENERATION = 100
 
 
 class StreamTable(StoredTable):
-    """A table that takes each micro-batch once, however often Spark replays it.
+    """A table that takes each micro-batch once, however often Spark replays it. Only one stream may write to it.
 
-    With ``merge``, the stored rows are partial results, and reading combines them into one row per key. A trigger
-    thus writes only what it changed. Once ``compact_after`` writes have piled up, the recent ones are merged for good.
+    With ``merge``, the stored rows are partial results, which any ``StoredTable`` at this location reads as one row
+    per key. A trigger thus writes only what it changed. Once ``compact_after`` writes have piled up, the recent ones
+    are merged for good.
     """
 
     def __init__(
@@ -32,34 +33,39 @@ class StreamTable(StoredTable):
         location: str,
         schema: StructType | str | None = None,
         *,
-        merge: Transform | None = None,
+        merge: MergeRule | None = None,
         compact_after: int = 32,
         split_by: Sequence[str] = (),
     ):
         super().__init__(spark, location, schema, split_by=split_by)
-        self._merge = merge
+        self._rule = merge
         self._compact_after = max(2, compact_after)
-
-    def read(self) -> DataFrame:
-        """The current rows, merged."""
-        live = in_force(self._markers())
-        return self._merge(self._scan(live)) if self._merge and len(live) > 1 else self._scan(live)
+        if merge:
+            merge.store_in(self._root)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a micro-batch, at most one per key if the table merges, unless it was added before."""
-        markers = self._markers()
-        if any(marker.label == _label(batch_id) for marker in markers):
+        markers = self._log.current()
+        if any(marker.action == Action.APPEND and _batch_of(marker) >= batch_id for marker in markers):
             # A replayed batch still has to be computed to its end, for Spark to commit the state behind it.
             rows.write.format("noop").mode("append").save()
             return
-        if self._merge and len(live := in_force(markers)) >= self._compact_after:
+        if self._rule and len(live := in_force(markers)) >= self._compact_after:
             recent = _worth_merging(live)
-            self._store(self._merge(self._scan(recent)), Action.REWRITE, str(recent[0].number), next_number(markers))
-        self._store(rows, Action.APPEND, _label(batch_id))
+            merged = self._by_folder(self._rule.merge(self._scan(recent)))
+            markers.append(self._store(merged, Action.REWRITE, str(recent[0].number), next_number(markers))[0])
+        label = f"{_LABEL_PREFIX}{batch_id}"
+        markers.append(self._store(self._by_folder(rows), Action.APPEND, label, next_number(markers))[0])
+        if (batch_id + 1) % _BATCHES_PER_GENERATION == 0:
+            self._log.start_generation(in_force(markers))
 
     def added_by(self, batch_id: int) -> DataFrame:
-        """The rows that one micro-batch added."""
-        return self._scan([marker for marker in self._markers() if marker.label == _label(batch_id)])
+        """The rows that the latest micro-batch added, as they were stored."""
+        return self._scan([marker for marker in self._log.current() if marker.label == f"{_LABEL_PREFIX}{batch_id}"])
+
+    def _by_folder(self, rows: DataFrame) -> DataFrame:
+        """Few files for each subfolder, while one that outweighs the others is still split between tasks."""
+        return rows.hint("rebalance", *self.split_by) if self.split_by else rows
 
 
 def run_stream(
@@ -68,22 +74,37 @@ def run_stream(
     handle_batch: Callable[[DataFrame, int], None],
     every: timedelta | None = None,
     output_mode: str = "append",
+    until_idle: bool = False,
 ) -> None:
-    """Handle what has arrived and return, or, with ``every``, look for more at that interval until stopped."""
+    """Handle what has arrived and return, or, with ``every``, look for more at that interval until stopped.
+
+    With ``until_idle``, what arrives meanwhile is handled too, and the call returns once nothing is waiting.
+    """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{location}/checkpoint")
-    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=interval_text(every))
+    if every is not None:
+        writer = writer.trigger(processingTime=interval_text(every))
+    elif not until_idle:
+        writer = writer.trigger(availableNow=True)
     query = writer.foreachBatch(handle_batch).start()
     try:
-        query.awaitTermination()
+        if until_idle:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
     finally:
         query.stop()
 
 
 def keep_merged(
-    stream: DataFrame, summarise: Transform, merge: Transform, location: str, every: timedelta | None = None
+    stream: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    rule: MergeRule,
+    location: str,
+    every: timedelta | None = None,
+    split_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Store ``summarise`` of every micro-batch, and return the ``merge`` of all summaries so far."""
-    table = StreamTable(stream.sparkSession, location, summarise(stream).schema, merge=merge)
+    """Store ``summarise`` of every micro-batch, and return all summaries so far as the ``rule`` merges them."""
+    table = StreamTable(stream.sparkSession, location, summarise(stream).schema, merge=rule, split_by=split_by)
     run_stream(stream, location, lambda batch, batch_id: table.add(summarise(batch), batch_id), every)
     return table.read()
 
@@ -96,15 +117,14 @@ def keep_upserted(
     def numbered(changes: DataFrame, batch_id: int) -> DataFrame:
         return changes.withColumn(_BATCH, F.lit(batch_id).cast("long"))
 
-    def newest(versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, keys, [F.desc(_BATCH)])
-
     def upsert(changes: DataFrame, batch_id: int) -> None:
         table.add(numbered(changes, batch_id), batch_id)
 
-    table = StreamTable(aggregated.sparkSession, location, numbered(aggregated, 0).schema, merge=newest)
+    schema = numbered(aggregated, 0).schema
+    newest = {name: f"max_by({name}, {_BATCH})" for name in schema.names if name not in keys}
+    table = StreamTable(aggregated.sparkSession, location, schema, merge=MergeRule(keys, newest, aggregated.columns))
     run_stream(aggregated, location, upsert, every, output_mode="update")
-    return table.read().drop(_BATCH)
+    return table.read()
 
 
 def _worth_merging(live: list[Marker]) -> list[Marker]:
@@ -119,5 +139,5 @@ def _worth_merging(live: list[Marker]) -> list[Marker]:
     return live[first:]
 
 
-def _label(batch_id: int) -> str:
-    return f"batch-{batch_id}"
+def _batch_of(marker: Marker) -> int:
+    return int(marker.label.removeprefix(_LABEL_PREFIX)) if marker.label.startswith(_LABEL_PREFIX) else -1

@@ -12,8 +12,22 @@ from batchwell.functions.csv_text import record_count
 from batchwell.functions.times import HOUR, shift
 from batchwell.operators.joins import join_on
 from batchwell.plans.uploads.runs import RUN, complete_runs, is_planned
+from batchwell.sources.merge_rules import MergeRule
 from batchwell.streaming.tables import StreamTable, keep_merged, run_stream
 
+_CONSUMED_OBJECTS = MergeRule(
+    keys=["dataset", "feed", "object_key"],
+    columns={
+        "put_id": "max(put_id)",
+        "uploads": "sum(uploads)",
+        "records": "max_by(records, put_id)",
+        "first_date": "min(first_date)",
+        "last_date": "max(last_date)",
+    },
+)
+_FIRST_LANDINGS = MergeRule([*RUN, "batch_no"], {"landed_at": "min(landed_at)"})
+_SIGNALS = MergeRule(RUN, {name: f"min({name})" for name in ("started_at", "completed_at", "signalled_in")})
+
 
 def keep_consumed_objects(uploads: DataFrame, location: str, every: timedelta | None = None) -> DataFrame:
     """Read each upload once, and keep per feed and object its uploads, their dates and the latest's record count."""
@@ -21,18 +35,9 @@ def keep_consumed_objects(uploads: DataFrame, location: str, every: timedelta |
     def summarise(batch: DataFrame) -> DataFrame:
         records, date = record_count(F.col("csv_text")), F.col("logical_date")
         as_partial = {"uploads": F.lit(1), "records": records, "first_date": date, "last_date": date}
-        return merge(batch.withColumns(as_partial))
-
-    def merge(partials: DataFrame) -> DataFrame:
-        return partials.groupBy("dataset", "feed", "object_key").agg(
-            F.max("put_id").alias("put_id"),
-            F.sum("uploads").alias("uploads"),
-            F.max_by("records", "put_id").alias("records"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-        )
+        return _CONSUMED_OBJECTS.merge(batch.withColumns(as_partial))
 
-    return keep_merged(uploads, summarise, merge, location, every)
+    return keep_merged(uploads, summarise, _CONSUMED_OBJECTS, location, every)
 
 
 def feed_summary(consumed: DataFrame) -> DataFrame:
@@ -48,19 +53,17 @@ def feed_summary(consumed: DataFrame) -> DataFrame:
 def signal_complete_runs(uploads: DataFrame, location: str, every: timedelta | None = None) -> DataFrame:
     """Store one signal for each run once all of its batches have landed, and return the signals.
 
-    A batch counts from its first upload. A signal is touched again only if an upload arrives that landed earlier
-    than the one it was based on.
+    A batch counts from its first upload. If an upload arrives that landed earlier than the one a signal was based on,
+    the signal's times are corrected. Its ``signalled_in``, the number of the micro-batch that completed the run,
+    never changes, so a reader that remembers the last number it saw reacts to each run once.
     """
 
     def first_landings(rows: DataFrame) -> DataFrame:
-        return rows.where(is_planned()).groupBy(*RUN, "batch_no").agg(F.min("landed_at").alias("landed_at"))
+        return _FIRST_LANDINGS.merge(rows.where(is_planned()))
 
     def signals_of(batches: DataFrame) -> DataFrame:
         return complete_runs(batches, F.min("landed_at").alias("started_at"), F.max("landed_at").alias("completed_at"))
 
-    def earliest(versions: DataFrame) -> DataFrame:
-        return versions.groupBy(*RUN).agg(*(F.min(name).alias(name) for name in ("started_at", "completed_at")))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         landed.add(first_landings(batch), batch_id)
         touched = landed.added_by(batch_id).select(*RUN)
@@ -68,11 +71,12 @@ def signal_complete_runs(uploads: DataFrame, location: str, every: timedelta | N
         bounds = touched.agg(*(F.unix_micros(pick("logical_date")) for pick in (F.min, F.max))).first()
         in_reach = F.col("logical_date").between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in bounds))
         due = signals_of(join_on(landed.read().where(in_reach), touched.distinct(), RUN, "semi"))
-        signals.add(join_on(due, signals.read().where(in_reach), due.columns, "anti"), batch_id)
+        news = join_on(due, signals.read().where(in_reach), due.columns, "anti")
+        signals.add(news.withColumn("signalled_in", F.lit(batch_id)), batch_id)
 
     spark, shape = uploads.sparkSession, first_landings(uploads)
-    landed = StreamTable(spark, f"{location}/landed", shape.schema, merge=first_landings)
-    signals = StreamTable(spark, f"{location}/signals", signals_of(shape).schema, merge=earliest)
+    landed = StreamTable(spark, f"{location}/landed", shape.schema, merge=_FIRST_LANDINGS)
+    signals = StreamTable(spark, location, signals_of(shape).schema.add("signalled_in", "long"), merge=_SIGNALS)
     run_stream(uploads.select(*RUN, "batch_no", "landed_at"), location, handle, every)
     return signals.read()
 
@@ -86,8 +90,8 @@ def coalesce_updates(
     """Start a consumer run on every update, and return the log of runs: one row per run and updated dataset.
 
     One run is active at a time. The updates that arrive meanwhile all go to the next, which covers their combined
-    interval. ``consumer`` gets the rows of its run, and gets them again if it or the job fails. With ``every`` of
-    zero, a run starts as soon as the one before has ended and there is an update.
+    interval. ``consumer`` gets the rows of its run, and gets them again if it or the job fails. Without ``every``,
+    each run starts as soon as the one before has ended, and the call returns once no update is waiting.
     """
 
     def describe_run(updates: DataFrame, number: int) -> DataFrame:
@@ -104,7 +108,8 @@ def coalesce_updates(
             consumer(runs.added_by(batch_id))
 
     runs = StreamTable(uploads.sparkSession, location, describe_run(uploads, 0).schema)
-    run_stream(uploads.select("dataset", "logical_date", "landed_at"), location, handle, every)
+    described = uploads.select("dataset", "logical_date", "landed_at")
+    run_stream(described, location, handle, every, until_idle=every is None)
     return runs.read()
 
 

@@ -31,15 +31,8 @@ def keep_latest_weather(responses: DataFrame, location: str, every: timedelta |
 
 def ingest_weather(responses: DataFrame, location: str, every: timedelta | None = None) -> Screened:
     """Write every answer once: flattened under its run, or with its status, body and reason to the quarantine."""
-    spark = responses.sparkSession
-    table = StreamTable(spark, location, _as_stored(responses).schema, split_by=[VERDICT, RUN_KEY])
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Ranges give each run few files, while a run that outweighs the others is split between tasks by id.
-        in_ranges = batch.repartitionByRange(spark.sparkContext.defaultParallelism, "logical_date", "response_id")
-        table.add(_as_stored(in_ranges), batch_id)
-
-    run_stream(responses, location, write, every)
+    table = StreamTable(responses.sparkSession, location, _as_stored(responses).schema, split_by=[VERDICT, RUN_KEY])
+    run_stream(responses, location, lambda batch, batch_id: table.add(_as_stored(batch), batch_id), every)
     return split_by_verdict(table.read(), evidence=["body"])
 
 

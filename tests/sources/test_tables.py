@@ -1,8 +1,11 @@
+import time
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from batchwell import folders
 from batchwell.errors import RowCountMismatch
 from batchwell.folders import Folder
 from batchwell.sources.formats import CSV, JSON_LINES, PARQUET
@@ -81,6 +84,43 @@ def test_superseded_folders_are_listed_but_left_in_place(table, numbers):
     assert table.count() == 0
 
 
+def cutoff():
+    """A moment clear of the writes before and after it, however coarse the file system's clock."""
+    time.sleep(0.05)
+    moment = datetime.now(UTC)
+    time.sleep(0.05)
+    return moment
+
+
+def test_expiry_frees_what_was_replaced_or_had_failed_before_the_cutoff(table, numbers, monkeypatch):
+    def write_without_announcing():
+        with monkeypatch.context() as patched:
+            patched.setattr(Folder, "touch", lambda folder, name: None)
+            table.replace(numbers(2))
+
+    data = Path(table.location, "data")
+    write_without_announcing()
+    old = set(data.iterdir())
+    (data / "write=foreign").mkdir()
+    table.replace(numbers(3))
+    moment, opened = cutoff(), table.read()
+    table.replace(numbers(4))
+    write_without_announcing()
+    kept = set(data.iterdir()) - old
+
+    freed, left = table.expire(moment, moment)
+    assert len(old) == 2 and set(data.iterdir()) == kept and freed > 0 and left == []
+    assert_rows(opened.union(table.read()), [(3,), (4,)])
+    assert table.expire(moment, moment) == (0, [])
+
+
+def test_what_an_earlier_run_wrote_is_only_reported(table, numbers, monkeypatch):
+    monkeypatch.setattr(folders, "_MADE", set())
+    table.replace(numbers(2))
+    assert table.expire(None, cutoff()) == (0, table.superseded())
+    assert all(Path(path).exists() for path in table.superseded())
+
+
 def test_runs_are_replaced_appended_and_deleted_one_by_one(spark, tmp_path, numbers):
     runs = RunTable(spark, tmp_path, "n long")
     for logical_date in (at(1), at(2), at(3), at(4), at(4, 0, 0, 1)):

@@ -1,9 +1,11 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from batchwell import scratch
+from batchwell.folders import Folder
 from tests.support import assert_rows, rows_of
 
 
@@ -20,3 +22,17 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert scratch.shared_folder(named) == "hdfs:///shared"
+
+
+def test_a_single_machine_gets_a_folder_without_a_change_to_its_context():
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None), conf={})
+    assert Path(scratch.shared_folder(session).removeprefix("file:")).is_dir()
+
+
+def test_released_results_are_gone_and_nothing_else_can_be_removed(spark, tmp_path):
+    stored = scratch.materialize(spark.range(5))
+    path = Path(stored.inputFiles()[0].removeprefix("file:"))
+    scratch.release(stored)
+    assert not path.parent.exists()
+    with pytest.raises(PermissionError):
+        Folder(spark, tmp_path).discard()
