@@ -1,4 +1,4 @@
-"""From whole CSV objects, one per row in ``csv_text``, to typed records.
+"""From CSV objects or splits of them, one per row in ``csv_text``, to typed records.
 
 The other columns of the input, such as the object's key, are carried to every record. Binding returns screened
 rows (see ``sources.screened``) that also hold ``line_no`` and the raw ``record_text``.
@@ -22,12 +22,16 @@ Converter = Callable[[Column], Column]
 
 # What a rejected record needs to be found and repaired, and an accepted one does not.
 EVIDENCE = ("line_no", "record_text")
+# For a split of an object: how many of its lines come before those that follow the split's copy of the header.
+LINES_BEFORE = "lines_before"
 
 
 def split_lines(objects: DataFrame) -> DataFrame:
-    """One row per line, as ``record_text``, with its ``line_no`` from 1."""
+    """One row per line, as ``record_text``, with its ``line_no`` in the object from 1. A copy of the header has 0."""
     lines = objects.select("*", F.posexplode(csv_text.lines(F.col("csv_text"))).alias("line_no", "record_text"))
-    return lines.drop("csv_text").withColumn("line_no", F.col("line_no") + 1)
+    place, before = F.col("line_no"), F.col(LINES_BEFORE) if LINES_BEFORE in objects.columns else F.lit(0)
+    line_no = F.when(before == 0, place + 1).when(place > 0, before + place).otherwise(0)
+    return lines.withColumn("line_no", line_no).drop("csv_text", LINES_BEFORE)
 
 
 def split_records(objects: DataFrame) -> DataFrame:
@@ -94,16 +98,17 @@ def bind_by_name(objects: DataFrame, headings: Mapping[str, str], required: bool
 def infer_types(records: DataFrame, columns: Sequence[str]) -> dict[str, DataType]:
     """Choose a type for each text column from all of its values.
 
-    A column is numeric if most of its values are numbers, so that a few bad ones do not turn it into text. Digits
-    with a leading zero are a code, and keep a column of whole numbers as text.
+    A column is numeric only if every non-empty value is a number, so no text is ever lost. Digits with a leading
+    zero, or too many for 64 bits, are a code, and keep their column as text.
     """
 
     def tally(text: Column) -> Column:
-        kinds = text, parse_decimal(text), parse_integer(text), F.when(text.rlike(r"\A0\d+\z"), 1)
+        is_code = text.rlike(r"\A0\d+\z") | text.rlike(r"\A[+-]?\d+\z") & parse_integer(text).isNull()
+        kinds = F.nullif(text, F.lit("")), parse_decimal(text), parse_integer(text), F.when(is_code, 1)
         return F.array(*map(F.count, kinds))
 
     def choose(values: int, numbers: int, integers: int, codes: int) -> DataType:
-        if 2 * numbers <= values or (codes and integers == numbers):
+        if not values or numbers < values or codes:
             return StringType()
         return LongType() if integers == numbers else DoubleType()
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchwell.operators.joins import attach, join_on
+from batchwell.operators.joins import join_on
+from batchwell.scratch import materialize
 
 IGNORE_CASE_AND_ACCENTS = "UNICODE_CI_AI"
 
@@ -28,9 +29,29 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank") if order else rows.distinct()
 
 
-def dedup_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None) -> DataFrame:
-    """Like :func:`first_per_key`, with the number of rows that had the key as ``copies``."""
-    return attach(first_per_key(rows, keys, order), count_copies(rows.select(*keys)), keys, nulls_match=True)
+def dedup_by_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = (), descending: bool = False
+) -> DataFrame:
+    """One row per key, with the number of rows that had the key as ``copies``, from a single aggregate.
+
+    The row that stays is the first by the values in ``order``, then by the other columns, with nulls last.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    nulls_last, first_by = (F.isnotnull, F.max_by) if descending else (F.isnull, F.min_by)
+    rank = F.struct(*(part for value in (*order, *others) for part in (nulls_last(value), value)))
+    merged = rows.groupBy(*keys).agg(first_by(F.struct(*others), rank).alias("_first"), F.count("*").alias("copies"))
+    return merged.select(*keys, "_first.*", "copies").select(*rows.columns, "copies")
+
+
+def drop_superseded(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Of each key, the row with the greatest ``version``, which must be unique in the table.
+
+    The older versions are found from the keys alone and stored, so that Spark knows how few they are before it plans
+    the join. Bulky columns are then neither sorted nor, unless the older versions are very many, shuffled.
+    """
+    newest = rows.groupBy(*keys).agg(F.max(version).alias(version))
+    older = materialize(rows.select(version).join(newest, version, "anti"))
+    return rows.join(older, version, "anti").select(*rows.columns)
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:

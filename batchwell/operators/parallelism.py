@@ -8,23 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-_WORTH_A_TASK_BYTES = 100_000
-_ENOUGH_BYTES_PER_CORE = 16 << 20
-
-
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a small input out to all cores by a unique key; leave a large one, which has splits enough, as it is.
-
-    Spark sizes tasks by compressed bytes, so a few megabytes that hold minutes of JSON or CSV would go to one.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
-    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    return rows.repartition(tasks, key) if tasks > 1 and size < cores * _ENOUGH_BYTES_PER_CORE else rows
-
 
 def pack_groups(rows: DataFrame, keys: Sequence[str], total_rows: int, rows_per_task: int) -> GroupedData:
     """Pack groups that are known to be small into bins of about ``rows_per_task``, with one task to a bin.

@@ -140,7 +140,7 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One target row per pair of ids, the one with the first title, and how many rows the pair had."""
     movies = read_table(spark, data_dir, "movies_sink").select(*MOVIE_KEY, "title")
-    return dedup.dedup_by_key(movies, MOVIE_KEY, [F.asc_nulls_last("title")])
+    return dedup.dedup_by_key(movies, MOVIE_KEY, ["title"])
 
 
 def distinct_ignoring_case_accents(spark: SparkSession, data_dir: str) -> DataFrame:

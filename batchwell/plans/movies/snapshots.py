@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from batchwell.functions.times import HOUR, instant, run_key, run_key_column, schedule
 from batchwell.operators.aggregates import mean_and_count
 from batchwell.operators.dedup import count_copies, distinct_rows, first_per_key
-from batchwell.operators.joins import attach
 from batchwell.operators.projection import project, stamp_run
 from batchwell.scratch import materialize
 from batchwell.sources.catalog import SCHEMAS, read_table
@@ -66,8 +65,11 @@ def rating_totals(ratings: DataFrame) -> DataFrame:
 
 
 def with_totals(movies: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add :func:`rating_totals` to rows with a ``movie_id``; an unrated movie has a count of 0 and no mean."""
-    return attach(movies, totals, ["movie_id"]).withColumn("num_ratings", F.coalesce("num_ratings", F.lit(0)))
+    """Add :func:`rating_totals` to rows with a ``movie_id``; an unrated movie has a count of 0 and no mean.
+
+    Both sides have been reduced to about a row per movie, so a plain join will do, which reuses the totals' shuffle.
+    """
+    return movies.join(totals, "movie_id", "left").withColumn("num_ratings", F.coalesce("num_ratings", F.lit(0)))
 
 
 def snapshot_rows(movies: DataFrame, totals: DataFrame) -> DataFrame:

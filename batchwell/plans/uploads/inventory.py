@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from batchwell.functions.csv_text import record_count
 from batchwell.operators import csv_records
-from batchwell.operators.dedup import first_per_key
+from batchwell.operators.dedup import drop_superseded
 from batchwell.operators.joins import attach
-from batchwell.operators.parallelism import spread
 from batchwell.operators.screening import REJECT_REASON
 from batchwell.scratch import materialize
 
@@ -34,8 +33,8 @@ def list_current(uploads: DataFrame) -> DataFrame:
 
 def schema_drift(uploads: DataFrame) -> DataFrame:
     """Per dataset and column: the objects that have and lack it, its type, and the objects whose type differs."""
-    current = first_per_key(uploads, ["dataset", "object_key"], [F.desc("put_id")]).where(F.col("csv_text") != "")
-    types = _column_types(spread(current.select("dataset", "put_id", "csv_text"), "put_id"))
+    current = drop_superseded(uploads, ["dataset", "object_key"], "put_id").where(F.col("csv_text") != "")
+    types = _column_types(current.select("dataset", "put_id", "csv_text"))
     tallies = materialize(types.groupBy("dataset", "column_name", "type").count())
     objects = tallies.where(F.col("column_name").isNull()).select("dataset", F.col("count").alias("objects"))
     typed_objects = F.sum(F.when(F.col("type").isNotNull(), F.col("count")))

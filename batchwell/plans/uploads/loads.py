@@ -1,24 +1,23 @@
 """Loading CSV objects into typed tables, with the bad records set aside.
 
 Each load takes rows of ``object_key`` and ``csv_text``: from an upload log by :func:`current_objects`, or from a
-folder by ``sources.files.read_objects``. It replaces the table at ``location``, so a rerun leaves the same table.
+folder by ``sources.objects.read_splits``. It replaces the table at ``location``, so a rerun leaves the same table.
 With ``strict``, one bad record fails the load before anything is written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
 from batchwell.functions.numbers import parse_integer
 from batchwell.functions.times import MAX_EPOCH_SECONDS, parse_day_first
 from batchwell.operators import csv_records
 from batchwell.operators.csv_records import EVIDENCE
-from batchwell.operators.dedup import first_per_key
-from batchwell.operators.parallelism import spread
+from batchwell.operators.dedup import drop_superseded
 from batchwell.operators.screening import Screened
 from batchwell.plans.fires.pulls import FIRE_RECORD
 from batchwell.sources.catalog import SCHEMAS
@@ -28,8 +27,7 @@ from batchwell.sources.screened import store_screened
 def current_objects(uploads: DataFrame, dataset: str) -> DataFrame:
     """The latest content of each object of one dataset."""
     of_dataset = uploads.where(F.col("dataset") == dataset)
-    latest = first_per_key(of_dataset, ["object_key"], [F.desc("put_id")])
-    return spread(latest.select("object_key", "csv_text"), "object_key")
+    return drop_superseded(of_dataset, ["object_key"], "put_id").select("object_key", "csv_text")
 
 
 def match_file_schema() -> StructType:
@@ -70,14 +68,22 @@ def load_fires(objects: DataFrame, location: str, strict: bool = False) -> Scree
     return store_screened(records, location, EVIDENCE, strict)
 
 
-def load_inferred(objects: DataFrame, columns: Sequence[str], location: str, strict: bool = False) -> Screened:
+def load_inferred(
+    objects: DataFrame,
+    columns: Sequence[str],
+    location: str,
+    strict: bool = False,
+    fixed_types: Mapping[str, DataType] | None = None,
+) -> Screened:
     """Load named columns from files without a declared schema; a file that lacks any of them is rejected whole.
 
     The table holds the fields as text, and the accepted rows are returned in the types inferred from all of them.
+    ``fixed_types`` overrules some of those; such a column is read from its text, and is null where that does not fit.
     """
     texts = csv_records.bind_by_name(objects, {name: name for name in columns}, required=True)
     accepted, rejected = store_screened(texts, location, EVIDENCE, strict)
-    return Screened(csv_records.convert_columns(accepted, csv_records.infer_types(accepted, columns)), rejected)
+    types = csv_records.infer_types(accepted, columns) | dict(fixed_types or {})
+    return Screened(csv_records.convert_columns(accepted, types), rejected)
 
 
 def parse_epoch_seconds(text: Column) -> Column:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from batchwell.functions import csv_text, times
-from batchwell.functions.numbers import parse_decimal
 from batchwell.operators.csv_records import split_records
 from batchwell.plans.uploads import inventory, loads, runs
 from batchwell.scratch import scratch_folder
@@ -35,12 +35,11 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read six named columns from the city files, which declare no types."""
+    """Read six named columns from the city files, which declare no types, as coordinates and unchanged text."""
     columns = ["city_ascii", "lat", "lng", "country", "iso2", "iso3"]
-    cities = loads.load_inferred(_objects(spark, data_dir, "cities"), columns, scratch_folder(spark)).accepted
-    # Coordinates that are all whole, or all missing, are inferred as something else than the lookups expect.
-    unexpected = [name for name in ("lat", "lng") if dict(cities.dtypes)[name] != "double"]
-    return cities.withColumns({name: parse_decimal(F.col(name).cast("string")) for name in unexpected})
+    types = {name: DoubleType() if name in ("lat", "lng") else StringType() for name in columns}
+    objects = _objects(spark, data_dir, "cities")
+    return loads.load_inferred(objects, columns, scratch_folder(spark), fixed_types=types).accepted
 
 
 def parse_day_first(spark: SparkSession, data_dir: str) -> DataFrame:

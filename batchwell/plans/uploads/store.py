@@ -1,31 +1,79 @@
-"""A folder of landed CSV files as a log of uploads, for producers that keep no such log themselves."""
+"""A log of uploads, through which producers of CSV objects feed the streaming consumers.
+
+A file stream over the producer's own folder would miss empty files and new content under a known name. The log
+gives every upload a row and a rising id instead, so a consumer sees each rewrite of a key.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_OBJECT_KEY = r"\A([^/]+)/([^/]+)/(\d{8}T\d{6})/batch_(\d+)\.csv\z"
+from batchwell.folders import Folder
+from batchwell.functions.times import run_key
+from batchwell.operators.positions import ROW_INDEX, Positions
+from batchwell.scratch import materialize, release
+from batchwell.sources.catalog import read_table, stream_table
+from batchwell.sources.objects import list_objects, with_content
+from batchwell.sources.tables import RunTable
+
+_TABLE = "landed_files"
+_OBJECT_KEY = r"\A([^/]+)/([^/]+)/(\d{8}T\d{6}(?:_\d{6})?)/batch_(\d+)\.csv\z"
 
 
-def as_uploads(objects: DataFrame, batches_per_run: int) -> DataFrame:
-    """Turn ``files.read_objects`` or ``files.stream_objects`` into rows that every upload job can take.
+class UploadLog:
+    """The table ``landed_files`` in a folder of input tables. One producer at a time may add to it.
 
-    Keys must read ``<dataset>/<feed>/<run key>/batch_<number>.csv``. Any other key fails the job rather than being
-    passed over in silence.
+    An object is logged once for each time it was written, so recording again, also after a stop, adds nothing twice.
     """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._data_dir = spark, data_dir
+        self._folder = Folder(spark, f"{data_dir}/{_TABLE}.parquet")
+        if not self._folder.exists():
+            self._folder.touch("_CREATED")
+
+    def stream(self) -> DataFrame:
+        """The uploads as a stream."""
+        return stream_table(self._spark, self._data_dir, _TABLE)
+
+    def record_run(self, pages: RunTable, logical_date: datetime, dataset: str, feed: str) -> int:
+        """Log the pages that a run has landed, under keys that a rerun uses again. Returns how many were new."""
+        (folder,) = pages.folders_of(logical_date)
+        objects = list_objects(self._spark, folder, "*.csv").withColumnRenamed("object_key", "file")
+        batch_no = F.regexp_extract("file", r"\Abatch_id=(\d+)/", 1)
+        key = F.concat(F.lit(f"{dataset}/{feed}/{run_key(logical_date)}/batch_"), batch_no, F.lit(".csv"))
+        return self._record(objects.withColumn("object_key", key), folder, objects.count())
+
+    def record_folder(self, folder: str, batches_per_run: int) -> int:
+        """Log the CSV files that another producer has added to a folder or rewritten. Returns how many those were.
+
+        Keys must read ``<dataset>/<feed>/<run key>/batch_<number>.csv``. Any other key fails the job rather than
+        being passed over in silence.
+        """
+        objects = list_objects(self._spark, folder, "*.csv")
+        return self._record(objects.withColumn("file", F.col("object_key")), folder, batches_per_run)
+
+    def _record(self, objects: DataFrame, folder: str, batch_count: int) -> int:
+        logged = read_table(self._spark, self._data_dir, _TABLE)
+        new = materialize(_with_run(objects.join(logged, ["object_key", "landed_at"], "anti")))
+        positions = Positions(new, "object_key")
+        if positions.count:
+            last_id = logged.agg(F.max("put_id")).first()[0] or 0
+            ids = {"put_id": F.col(ROW_INDEX) + last_id + 1, "batch_count": F.lit(batch_count)}
+            uploads = with_content(positions.indexed().withColumns(ids), folder, key="file")
+            uploads.select(*logged.columns).write.mode("append").parquet(self._folder.path)
+        release(new)
+        return positions.count
+
+
+def _with_run(objects: DataFrame) -> DataFrame:
     key = F.col("object_key")
     checked = F.when(key.rlike(_OBJECT_KEY), key).otherwise(F.raise_error(F.concat(F.lit("unexpected key: "), key)))
     dataset, feed, run, batch_no = (F.regexp_extract(checked, _OBJECT_KEY, group) for group in range(1, 5))
-    return objects.select(
-        # A folder holds one content per key, so the ids need only differ.
-        F.xxhash64(key).alias("put_id"),
-        dataset.alias("dataset"),
-        feed.alias("feed"),
-        F.to_timestamp(F.concat(run, F.lit("Z")), "yyyyMMdd'T'HHmmssX").alias("logical_date"),
-        batch_no.cast("int").alias("batch_no"),
-        F.lit(batches_per_run).alias("batch_count"),
-        key,
-        "landed_at",
-        "csv_text",
+    logical_date = F.to_timestamp(F.concat(run, F.lit("Z")), "yyyyMMdd'T'HHmmss[_SSSSSS]X")
+    return objects.withColumns(
+        {"dataset": dataset, "feed": feed, "logical_date": logical_date, "batch_no": batch_no.cast("int")}
     )

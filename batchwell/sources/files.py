@@ -1,4 +1,4 @@
-"""Plain files exchanged with other systems: CSV drops, bulk-load files, staged JSON and folder listings."""
+"""Plain files exchanged with other systems: CSV drops, bulk-load files and staged JSON."""
 
 from __future__ import annotations
 
@@ -6,9 +6,8 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from batchwell.folders import Folder
@@ -64,30 +63,12 @@ def read_inferred_csv(spark: SparkSession, path: str, columns: Sequence[str] | N
     """Read well-formed CSV files that share one header, inferring the types. Texts such as ``NA`` stay text.
 
     Large files are split between tasks. For many small files whose headers differ, or whose bad records must be
-    kept, use :func:`read_objects` with ``operators.csv_records``.
+    kept, use ``sources.objects.read_splits`` with ``operators.csv_records``.
     """
     rows = _FOREIGN_CSV.with_options(inferSchema=True, enforceSchema=False).reader(spark).load(path)
     return select_columns(rows, columns)
 
 
-def list_objects(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``object_key``, ``size_bytes`` and ``landed_at`` of the files under a folder, without opening them.
-
-    Keys are relative to the folder. As in every Spark scan, files of no bytes and hidden files are passed over.
-    """
-    return read_objects(spark, folder, pattern).drop("csv_text")
-
-
-def read_objects(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Like :func:`list_objects`, with each file's content as ``csv_text``."""
-    return _as_objects(spark, spark.read, folder, pattern)
-
-
-def stream_objects(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Like :func:`read_objects`, as a stream of new files. New content under a known name goes unnoticed."""
-    return _as_objects(spark, spark.readStream, folder, pattern)
-
-
 @contextmanager
 def staged_as_json(rows: DataFrame, folder: str, logical_date: datetime) -> Iterator[DataFrame]:
     """Write one JSON Lines file per ``batch_id`` under the run, and lend a scan of these files.
@@ -101,19 +82,6 @@ def staged_as_json(rows: DataFrame, folder: str, logical_date: datetime) -> Iter
         yield JSON_LINES.reader(spark, rows.schema).load(f"{stage}/parts").select(*rows.columns)
 
 
-def _as_objects(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, pattern: str
-) -> DataFrame:
-    schema = "path string, modificationTime timestamp, length long, content binary"
-    files = reader.load(folder, format="binaryFile", schema=schema, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(
-        F.substr(F.col("path"), F.lit(len(Folder(spark, folder).qualified_path) + 2)).alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
-
-
 def _replace_in_texts(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
     def replaced(name: str) -> Column:
         return F.regexp_replace(F.col(f"`{name}`"), pattern, replacement)

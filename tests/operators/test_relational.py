@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchwell.operators import aggregates, dedup, joins, projection, reconcile
+from batchwell.operators.running import with_extreme_beyond
 from tests.support import assert_rows, final_plan
 
 # Stand-ins for the sizes at which a cluster stops broadcasting and starts splitting.
@@ -62,7 +63,28 @@ def test_first_per_key_discards_rows_before_the_shuffle(skewed):
 def test_the_caller_chooses_which_duplicate_survives(frame):
     rows = frame("key int, title string", [(1, "b"), (1, None), (1, "a"), (None, None), (None, None)])
     assert_rows(dedup.dedup_by_key(rows, ["key"]), [(1, "a", 3), (None, None, 2)])
-    assert_rows(dedup.dedup_by_key(rows, ["key"], [F.desc("title")]), [(1, "b", 3), (None, None, 2)])
+    assert_rows(dedup.dedup_by_key(rows, ["key"], ["title"], descending=True), [(1, "b", 3), (None, None, 2)])
+    assert_rows(dedup.dedup_by_key(rows.select("key"), ["key"]), [(1, 3), (None, 2)])
+
+
+def test_deduplicating_takes_one_scan_and_one_shuffle(skewed, configured):
+    with configured(AS_IF_LARGE):
+        plan = final_plan(dedup.dedup_by_key(skewed, ["key"]))
+    assert (plan.count("Range"), plan.count("Exchange")) == (1, 1)
+
+
+def test_the_newest_versions_are_chosen_without_shuffling_their_content(frame):
+    rows = frame("key string, version long, content string", [("a", 1, "old"), ("a", 3, "new"), ("b", 2, "only")])
+    newest = dedup.drop_superseded(rows, ["key"], "version")
+    assert_rows(newest, [("a", 3, "new"), ("b", 2, "only")])
+    assert "hashpartitioning" not in final_plan(newest)
+
+
+def test_running_extremes_reach_across_distant_ids(frame):
+    rows = frame("key int, id long, n int", [(1, -(2**40), 4), (1, 5, 2), (1, 6, 9), (1, 2**50, 3), (None, 7, 1)])
+    later = with_extreme_beyond(rows, "key", "id", "least", F.min, "n", later=True)
+    both = with_extreme_beyond(later, "key", "id", "most", F.max, "n").select("n", "least", "most")
+    assert_rows(both, [(4, 2, None), (2, 3, 4), (9, 3, 4), (3, None, 9), (1, None, None)])
 
 
 def test_case_and_accents_are_ignored_but_spaces_are_not(frame):

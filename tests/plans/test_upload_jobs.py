@@ -1,12 +1,13 @@
 """Loading CSV objects. The damaged records are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from batchwell.errors import RejectedRecords
-from batchwell.plans.uploads import loads, runs
+from batchwell.plans.uploads import loads, runs, versions
 from batchwell.sources.catalog import SCHEMAS
 from batchwell.sources.tables import StoredTable
-from tests.support import assert_rows, at
+from tests.support import assert_rows, at, data_files
 
 
 @pytest.fixture
@@ -42,11 +43,13 @@ def test_a_strict_load_of_good_records_succeeds(objects, tmp_path):
     assert_rows(loaded.accepted, [("a", "NA", 1, " NULL ")])
 
 
-def test_types_are_inferred_from_most_values_and_codes_stay_text(objects, tmp_path):
-    files = objects(a="n,x,code,name\n1,1.5,005,NA\n2,2,10,7", b="name,code,x,n\nNaN,3,north,", c="n,x\n1,2\n3,4", d="")
-    accepted, rejected = loads.load_inferred(files, ["n", "x", "code", "name"], str(tmp_path))
-    assert [data_type for _, data_type in accepted.dtypes[1:]] == ["bigint", "double", "string", "string"]
-    assert_rows(accepted, [("a", 1, 1.5, "005", "NA"), ("a", 2, 2.0, "10", "7"), ("b", None, None, "3", "NaN")])
+def test_a_column_is_numeric_only_if_no_value_would_be_lost(objects, tmp_path):
+    first, second = f"n,x,code,iso2,id\n1,1.5,005,12,{2**64}\n2,2,10,13,1", "id,iso2,code,x,n\n,NA,3,,"
+    files = objects(a=first, b=second, c="n,x\n1,2\n3,4", d="")
+    accepted, rejected = loads.load_inferred(files, ["n", "x", "code", "iso2", "id"], str(tmp_path))
+    assert [data_type for _, data_type in accepted.dtypes[1:]] == ["bigint", "double", "string", "string", "string"]
+    expected = [("a", 1, 1.5, "005", "12", str(2**64)), ("a", 2, 2.0, "10", "13", "1")]
+    assert_rows(accepted, [*expected, ("b", None, None, "3", "NA", None)])
     assert_rows(rejected.select("object_key", "reject_reason"), [("c", "missing_columns"), ("d", "missing_columns")])
 
 
@@ -57,3 +60,18 @@ def test_withheld_runs_are_stored_with_their_missing_batches(spark, frame, tmp_p
     assert_rows(released.select("feed", "record_text"), [("whole", "record")])
     withheld = StoredTable(spark, tmp_path).read().select("feed", "first_missing", "last_missing")
     assert_rows(withheld, [("short", 0, 0), ("short", 2, 2**31 - 2)])
+
+
+def test_expired_versions_leave_the_disk_and_a_second_expiry_does_nothing(spark, frame, tmp_path):
+    puts = [(1, "a", at(1), "first"), (2, "a", at(11), "second"), (3, "a", at(12), ""), (4, "b", at(2), "old")]
+    rows = [(put_id, "d", "f", landed, 0, 1, key, landed, text) for put_id, key, landed, text in puts]
+    store = versions.open_versions(spark, str(tmp_path))
+    versions.import_versions(frame(SCHEMAS["landed_files"], rows), store)
+    untouched = store.folders_of(at(2))
+    assert versions.expire_versions(store, at(12)).freed_bytes > 0
+    assert versions.expire_versions(store, at(12)) == (0, [])
+    states = versions.version_states(store, at(12)).select("put_id", "state", "stored_bytes")
+    assert_rows(states, [(1, "expired", None), (2, "retained", 6), (3, "current", 0), (4, "current", 3)])
+    files = (pq.ParquetFile(path).read() for path in data_files(tmp_path, ".parquet"))
+    assert {text for file in files for text in file["csv_text"].to_pylist()} == {None, "second", "", "old"}
+    assert store.folders_of(at(2)) == untouched

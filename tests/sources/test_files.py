@@ -1,23 +1,27 @@
 """Files from and for other systems. The damaged files are made up for the tests."""
 
+import random
+
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
-from batchwell.plans.uploads.loads import load_movies, parse_epoch_seconds
+from batchwell.plans.uploads.loads import parse_epoch_seconds
 from batchwell.sources import files
 from tests.odd_tables import TEXTS
-from tests.support import assert_rows, at, data_files
+from tests.support import assert_rows, at, data_files, random_text
+
 
-awkward_text = st.none() | st.text('\t\n\r"\\N #,\0\ufeffé', max_size=5) | st.text()
+@pytest.mark.parametrize("seed", range(3))
+def test_tab_separated_files_give_back_every_value(spark, frame, tmp_path, seed):
+    chance = random.Random(seed)
 
+    def awkward_text():
+        marks = "".join(chance.choices('\t\n\r"\\N #,\0\ufeffé', k=chance.randint(0, 5)))
+        return chance.choice([None, marks, marks, random_text(chance)])
 
-@settings(max_examples=8, deadline=None, database=None)
-@given(rows=st.lists(st.tuples(awkward_text, st.none() | st.integers(-9, 9), awkward_text), min_size=40))
-def test_tab_separated_files_give_back_every_value(spark, frame, tmp_path_factory, rows):
+    rows = [(awkward_text(), chance.choice([None, -9, 0]), awkward_text()) for _ in range(500)]
     rows = [("\ufefffirst", None, ""), *rows, (None, None, None)]
-    source, folder = frame("a string, n long, b string", rows), f"{tmp_path_factory.mktemp('tsv')}/export"
+    source, folder = frame("a string, n long, b string", rows), f"{tmp_path}/export"
     files.export_tab_separated(source, folder)
     assert_rows(files.load_tab_separated(spark, folder, source.schema), rows)
 
@@ -46,16 +50,6 @@ def test_an_inferred_read_keeps_na_as_text(spark, tmp_path):
     assert_rows(files.read_inferred_csv(spark, str(tmp_path), ["iso2", "lat"]), [("NA", -22.5), (None, 3.0)])
 
 
-def test_a_folder_can_be_listed_and_loaded(spark, tmp_path):
-    store = tmp_path / "the store"
-    (store / "run 1").mkdir(parents=True)
-    (store / "run 1" / "a.csv").write_bytes("h\nz1,1,é\nbroken\n".encode())
-    (store / "notes.txt").write_text("notes")
-    assert_rows(files.list_objects(spark, str(store)).drop("landed_at"), [("run 1/a.csv", 17), ("notes.txt", 5)])
-    loaded = load_movies(files.read_objects(spark, str(store), "*.csv"), f"{tmp_path}/movies")
-    assert_rows(loaded.accepted.drop("landed_at"), [("run 1/a.csv", 17, "z1", 1, "é")])
-
-
 def test_staging_writes_one_file_per_batch_and_removes_only_its_own(frame, tmp_path):
     foreign = tmp_path / "20240310T120000" / "foreign.json"
     foreign.parent.mkdir()

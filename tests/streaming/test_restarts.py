@@ -6,16 +6,18 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from batchwell.plans.uploads.store import as_uploads
+from batchwell.folders import Folder
+from batchwell.plans.movies.snapshots import with_totals
+from batchwell.plans.uploads.store import UploadLog
+from batchwell.registry import expected_sql
 from batchwell.sources.catalog import SCHEMAS, stream_table
-from batchwell.sources.files import stream_objects
+from batchwell.sources.merge_rules import MergeRule
 from batchwell.sources.tables import StoredTable
 from batchwell.streaming import queries, ratings, uploads, weather
 from batchwell.streaming.tables import StreamTable
 from tests.odd_tables import arrow_table, odd_rows
-from tests.support import assert_matches_sql, assert_rows, at, rows_of
+from tests.support import assert_matches_sql, assert_rows, assert_same_rows, at, rows_of, run_sql
 
 STREAMS = [
     (queries.tumbling_window_stream, "ratings"),
@@ -26,7 +28,9 @@ STREAMS = [
     (queries.weather_ingest_stream, "weather_responses"),
     (queries.incremental_file_consumer, "landed_files"),
     (queries.run_completion_stream, "landed_files"),
+    (queries.rewritten_object_changes, "landed_files"),
 ]
+TOTALS = MergeRule(["key"], {"n": "sum(n)"})
 
 
 @pytest.fixture
@@ -69,20 +73,55 @@ def test_shuffled_pieces_and_a_replay_give_the_batch_result(spark, deliver, tmp_
     deliver(table, rows[2::3])
     assert_matches_sql(query, spark, tmp_path)
 
+    stored, expected = StoredTable(spark, f"{tmp_path}/job").read(), run_sql(expected_sql(query), tmp_path)
+    if query is queries.incremental_file_consumer:
+        stored = uploads.feed_summary(stored)
+    if query is queries.rating_totals_stream:
+        stored = with_totals(spark.createDataFrame(expected.select(["movie_id"])), stored)
+    if query is queries.weather_ingest_stream:
+        assert stored.count() == len(rows)
+    else:
+        assert_same_rows(stored.select(*expected.column_names).toArrow(), expected)
 
-def test_compaction_keeps_the_totals_and_the_memory_of_batches(spark, frame, tmp_path):
-    def merge(partials):
-        return partials.groupBy("key").agg(F.sum("n").alias("n"))
 
-    table = StreamTable(spark, tmp_path, "key int, n long", merge=merge, compact_after=4)
+def test_compaction_keeps_the_totals_and_the_memory_of_batches(spark, frame, tmp_path):
+    table = StreamTable(spark, tmp_path, "key int, n long", merge=TOTALS, compact_after=4)
     for batch_id in (*range(5), 0, *range(4, 9), 8):
         table.add(frame("key int, n long", [(None, 1), (batch_id % 2, 10)]), batch_id)
     assert_rows(table.read(), [(None, 9), (0, 50), (1, 40)])
     # Batches 0 to 3 were merged, then 4 to 6 without reading those again.
-    stored = StoredTable(spark, tmp_path).read().where("key IS NULL")
+    stored = spark.read.parquet(*table.read().inputFiles()).where("key IS NULL")
     assert_rows(stored.select("n"), [(4,), (3,), (1,), (1,)])
 
 
+def test_only_its_own_stream_may_write_to_a_merging_table(spark, frame, tmp_path):
+    StreamTable(spark, tmp_path, "key int, n long", merge=TOTALS)
+    with pytest.raises(ValueError, match="partial results"):
+        StoredTable(spark, tmp_path).append(frame("key int, n long", [(1, 1)]))
+    with pytest.raises(ValueError, match="another job"):
+        StreamTable(spark, tmp_path, "key int, n long", merge=MergeRule(["key"], {"n": "max(n)"}))
+
+
+def test_totals_survive_new_generations_of_markers_and_expiry(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr("batchwell.streaming.tables._BATCHES_PER_GENERATION", 3)
+    table = StreamTable(spark, tmp_path, "key int, n long", merge=TOTALS, compact_after=2)
+    for batch_id in (0, 1, 2, 2, 3, 4, 5, 5, 6):
+        table.add(frame("key int, n long", [(1, 1)]), batch_id)
+    assert table.expire(None, at(0)).freed_bytes > 0
+    assert_rows(StoredTable(spark, tmp_path).read(), [(1, 7)])
+
+
+def test_a_late_trigger_lists_no_more_markers_than_an_early_one(spark, tmp_path, monkeypatch):
+    table, listed, names = StreamTable(spark, tmp_path, "key int, n long", merge=TOTALS), [], Folder.names
+    # Without any rows, hundreds of triggers take seconds.
+    for owner, method in ((StreamTable, "_write"), (StreamTable, "_scan"), (MergeRule, "merge")):
+        monkeypatch.setattr(owner, method, lambda *arguments: None)
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(found := names(folder)) or found)
+    for batch_id in range(350):
+        table.add(None, batch_id)
+    assert max(map(len, listed)) <= 110
+
+
 def test_a_watermark_closes_old_ticks_only_on_request(deliver, tmp_path):
     def run(*times):
         stream = deliver("ratings", [(1, 4.0, time) for time in times])
@@ -112,27 +151,31 @@ def test_old_weather_delivered_again_changes_nothing(deliver, tmp_path):
 def test_a_run_is_signalled_once_and_not_before_its_last_batch(spark, deliver, tmp_path):
     def run(*rows):
         signals = uploads.signal_complete_runs(deliver("landed_files", rows), f"{tmp_path}/job")
-        return signals.select("started_at", "completed_at")
+        return signals.select("started_at", "completed_at", "signalled_in")
 
     assert_rows(run(upload(0, at(6)), upload(0, at(7)), upload(2, at(7))), [])
-    assert_rows(run(upload(1, at(8))), [(at(6), at(8))])
-    assert_rows(run(upload(1, at(9))), [(at(6), at(8))])
-    assert StreamTable(spark, f"{tmp_path}/job/signals").count() == 1
+    assert_rows(run(upload(1, at(8))), [(at(6), at(8), 1)])
+    assert_rows(run(upload(1, at(9))), [(at(6), at(8), 1)])
+    assert_rows(run(upload(1, at(7))), [(at(6), at(7), 1)])
+    assert StoredTable(spark, f"{tmp_path}/job").count() == 1
 
 
-def test_files_in_a_folder_are_consumed_once_as_they_land(spark, tmp_path):
+def test_files_in_a_folder_are_consumed_as_they_land_and_again_when_rewritten(spark, tmp_path):
     def land_and_consume(key, text):
         path = tmp_path / "store" / key
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(text)
-        stream = as_uploads(stream_objects(spark, f"{tmp_path}/store"), batches_per_run=1)
-        return uploads.feed_summary(uploads.keep_consumed_objects(stream, f"{tmp_path}/job"))
+        log = UploadLog(spark, str(tmp_path))
+        assert log.record_folder(f"{tmp_path}/store", batches_per_run=1) == 1
+        return uploads.feed_summary(uploads.keep_consumed_objects(log.stream(), f"{tmp_path}/job"))
 
     land_and_consume("movies/north/20240310T020000/batch_0.csv", "header\none\ntwo\n")
     summary = land_and_consume("movies/north/20240310T050000/batch_0.csv", "header\nthree")
     assert_rows(summary, [("movies", "north", 2, 2, 3, at(2), at(6))])
-    with pytest.raises(StreamingQueryException, match="unexpected key: notes.txt"):
-        land_and_consume("notes.txt", "notes")
+    summary = land_and_consume("movies/north/20240310T020000/batch_0.csv", "")
+    assert_rows(summary, [("movies", "north", 3, 2, 1, at(2), at(6))])
+    with pytest.raises(Exception, match="unexpected key: notes.csv"):
+        land_and_consume("notes.csv", "notes")
 
 
 def test_updates_that_arrive_during_a_run_merge_into_the_next(deliver, tmp_path):

@@ -22,6 +22,12 @@ def at(hour, minute=0, second=0, microsecond=0, day=10):
     return datetime(2024, 3, day, hour, minute, second, microsecond, tzinfo=UTC)
 
 
+def random_text(chance):
+    """Up to a dozen characters from all over Unicode, control characters among them."""
+    blocks = chance.choices([range(0x80), range(0x80, 0xD800), range(0xE000, 0x110000)], k=chance.randint(0, 12))
+    return "".join(chr(chance.choice(block)) for block in blocks)
+
+
 def rows_of(frame):
     """The rows of a DataFrame as tuples, with timestamps in UTC."""
     return _tuples(frame.toArrow())
@@ -58,6 +64,11 @@ def final_plan(frame):
     return _plan_of(frame)
 
 
+def assert_scales(frame):
+    """The DataFrame's plan neither compares all pairs of rows nor calls Python a row at a time."""
+    assert not _UNSCALABLE.findall(_plan_of(frame))
+
+
 def run_sql(sql, data_dir):
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:
@@ -71,13 +82,18 @@ def assert_matches_sql(query, spark, data_dir):
     """A query gives the columns, types and rows of its SQL, floats to ten digits, by a plan that scales."""
     result = query(spark, str(data_dir))
     actual, expected = result.toArrow(), run_sql(expected_sql(query), data_dir)
-    assert not _UNSCALABLE.findall(_plan_of(result))
+    assert_scales(result)
+    assert_same_rows(actual, expected, f"in {data_dir}, ")
+
+
+def assert_same_rows(actual, expected, where=""):
+    """Two Arrow tables have the same columns, types and rows, floats to ten digits."""
     assert _columns(actual) == _columns(expected)
     got, wanted = Counter(map(_hashable, _tuples(actual))), Counter(map(_hashable, _tuples(expected)))
     extra, missing = (sorted(rows.elements(), key=_sort_key) for rows in (got - wanted, wanted - got))
-    assert len(extra) == len(missing), f"in {data_dir}, unexpected: {extra[:3]}, missing: {missing[:3]}"
+    assert len(extra) == len(missing), f"{where}unexpected: {extra[:3]}, missing: {missing[:3]}"
     for row, other in zip(extra, missing):
-        assert all(map(_is_close, row, other)), f"in {data_dir}, {row} != {other}"
+        assert all(map(_is_close, row, other)), f"{where}{row} != {other}"
 
 
 def _plan_of(frame):
