@@ -2,7 +2,7 @@
 
 ``from_json`` turns any value into text when asked for a string, and both it and ``parse_json`` ignore whatever
 follows the first value. Here a document counts only if the whole text is valid, and a value of the wrong type is
-null without affecting its neighbours.
+null without affecting its neighbours. Of a repeated key, the last value counts.
 """
 
 from __future__ import annotations
@@ -15,6 +15,17 @@ from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
 from batchwell.functions.evaluation import once
 
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+# Standard JSON only, but without the parser's default limits on the length of a string or a number.
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+# No shorter text can reach any limit of the VARIANT parser; the least is that on the digits of a number.
+_SURELY_WITHIN_LIMITS = 1000
+
 
 @dataclass(frozen=True, eq=False)
 class Json:
@@ -39,7 +50,7 @@ class Json:
 
     def number(self, data_type: DataType | str = "double") -> Column:
         """The value if it is a number that fits ``data_type``."""
-        return self._spelling().try_cast(data_type)
+        return self.spelling().try_cast(data_type)
 
     def typed(self, data_type: DataType) -> Column:
         """The value if it is of the JSON type that stands for ``data_type``."""
@@ -48,7 +59,7 @@ class Json:
         if isinstance(data_type, NumericType):
             return self.number(data_type)
         if isinstance(data_type, BooleanType):
-            return F.when(self._spelling().isin("true", "false"), self._as("boolean"))
+            return F.when(self.spelling().isin("true", "false"), self._as("boolean"))
         return self._as(data_type.simpleString())
 
     def elements(self, element_type: str = "variant") -> Column:
@@ -59,7 +70,8 @@ class Json:
         """The value as ``map<string,variant>`` if it is an object."""
         return self._as("map<string,variant>")
 
-    def _spelling(self) -> Column:
+    def spelling(self) -> Column:
+        """The value as JSON text, unless it is null."""
         return F.nullif(F.to_json(self._as("variant")), F.lit("null"))
 
     def _as(self, data_type: str) -> Column:
@@ -77,11 +89,16 @@ def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add column ``name`` for :func:`document` to read; it is null unless all of ``text`` is one JSON value.
 
     The text is parsed as the first element of an array whose second element is the text's own hash. Anything
-    after the first value either breaks that array or takes the place of the hash.
+    after the first value either breaks that array or takes the place of the hash. Valid JSON that is too large for
+    a VARIANT, of 128 MiB with strings of 20 million characters, fails the job rather than passing for malformed.
+
+    Spark takes the rule for repeated keys from the session and nowhere else, so it is set there.
     """
-    seal = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    sealed = F.try_variant_get(F.col("_pair"), "$[1]", "long") == seal
+    rows.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
+    is_too_large = (F.octet_length(text) > _SURELY_WITHIN_LIMITS) & _whole_value_as_text(text).isNotNull()
+    refusal = F.raise_error(F.format_string("valid JSON of %d bytes exceeds a VARIANT's limits", F.octet_length(text)))
+    pair = F.coalesce(F.try_parse_json(_sealed(text)), F.when(is_too_large, refusal))
+    sealed = F.try_variant_get(F.col("_pair"), "$[1]", "long") == F.xxhash64(text)
     return rows.withColumn("_pair", once(pair)).withColumn(name, F.when(sealed, F.col("_pair"))).drop("_pair")
 
 
@@ -93,9 +110,7 @@ def with_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
 
 def with_elements(rows: DataFrame, name: str, text: Column, element_type: str = "variant") -> DataFrame:
     """Add the array that ``text`` holds, directly or inside a JSON string; null if it holds none."""
-    encoded_twice = opens_with(text, '"')
-    outer = with_document(rows, name, F.when(encoded_twice, text))
-    plain = outer.withColumn("_text", once(F.when(encoded_twice, document(name).text()).otherwise(text)))
+    plain = rows.withColumn("_text", once(F.when(opens_with(text, '"'), _whole_value_as_text(text)).otherwise(text)))
     parsed = with_document(plain, name, F.col("_text")).drop("_text")
     return parsed.withColumn(name, once(document(name).elements(element_type)))
 
@@ -103,3 +118,13 @@ def with_elements(rows: DataFrame, name: str, text: Column, element_type: str =
 def document(parsed: Column | str) -> Json:
     """The document in a column made by :func:`with_document` or :func:`with_object`."""
     return Json(F.col(parsed) if isinstance(parsed, str) else parsed)[0]
+
+
+def _sealed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+
+
+def _whole_value_as_text(text: Column) -> Column:
+    """What a JSON string of any length holds, or the spelling of another value; null unless all of it is valid."""
+    pair = F.from_json(_sealed(text), "array<string>", _STRICT_AND_UNLIMITED)
+    return F.when(F.get(pair, 1) == F.xxhash64(text).cast("string"), F.get(pair, 0))

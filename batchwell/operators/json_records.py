@@ -15,33 +15,43 @@ from batchwell.functions.urls import failure, succeeded
 from batchwell.operators.positions import in_row_order
 from batchwell.operators.screening import REJECT_REASON
 
+RECORD = "_record"
 
-def decode_pages(pages: DataFrame, schema: StructType, json_key: Callable[[str], str] = str) -> DataFrame:
+
+def split_pages(pages: DataFrame, record_type: str) -> DataFrame:
     """Turn rows with an ``http_status`` and a ``body`` into screened rows, one per record or unusable page.
 
     A body is usable if it is an array of objects, or a JSON string that holds one. A record gets its ``record_no``
-    from 0, the columns of ``schema`` (null where a key is missing or wrongly typed), and a struct ``has_key`` that
-    tells missing keys from null values. ``body`` is kept only for rejected pages.
+    from 0, and stands in column ``RECORD`` as a struct or map of variants. ``body`` is kept only for rejected pages.
     """
-    keys = {column.name: json_key(column.name) for column in schema}
-    record_type = "struct<" + ", ".join(f"`{key}`: variant" for key in keys.values()) + ">"
     status, records = F.col("http_status"), F.col("_records")
     reason = F.coalesce(
         failure(status),
         F.when(records.isNull(), "not_a_json_array").when(F.exists(records, F.isnull), "element_not_an_object"),
     )
     is_usable = F.col(REJECT_REASON).isNull()
-    each_record = F.posexplode_outer(F.when(is_usable, records)).alias("record_no", "_record")
-    values = {name: Json(F.col("_record")[key]) for name, key in keys.items()}
+    each_record = F.posexplode_outer(F.when(is_usable, records)).alias("record_no", RECORD)
     return (
         with_elements(pages, "_records", F.when(succeeded(status), F.col("body")), record_type)
         .withColumn(REJECT_REASON, reason)
         .withColumn("body", F.when(~is_usable, F.col("body")))
         .select(*pages.columns, REJECT_REASON, each_record)
         .where(F.col("record_no").isNotNull() | ~is_usable)
+    )
+
+
+def decode_pages(pages: DataFrame, schema: StructType, json_key: Callable[[str], str] = str) -> DataFrame:
+    """Like :func:`split_pages`, with each record in the columns of ``schema``.
+
+    These are null where a key is missing or wrongly typed. The struct ``has_key`` tells missing keys from null values.
+    """
+    keys = {column.name: json_key(column.name) for column in schema}
+    values = {name: Json(F.col(RECORD)[key]) for name, key in keys.items()}
+    return (
+        split_pages(pages, "struct<" + ", ".join(f"`{key}`: variant" for key in keys.values()) + ">")
         .withColumns({column.name: values[column.name].typed(column.dataType) for column in schema})
         .withColumn("has_key", F.struct(*(value.exists().alias(name) for name, value in values.items())))
-        .drop("_record")
+        .drop(RECORD)
     )
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from batchwell.functions.numbers import ceiling_quotient, is_finite
 from batchwell.operators import aggregates, json_records, mapping, positions, projection, sampling, sketches
-from batchwell.operators.parallelism import spread
+from batchwell.operators.json_inference import as_cells
 from batchwell.plans.dates import NOON_RUN
 from batchwell.plans.fires import causes, geography, landing, pulls
 from batchwell.plans.fires.pulls import FIRE_RECORD
+from batchwell.plans.inferred import land_inferred
 from batchwell.scratch import scratch_folder
 from batchwell.sources.catalog import read_table
 from batchwell.sources.paged import TablePages
@@ -112,18 +113,24 @@ def json_records_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_records_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all logged API pages; failed and unusable pages are set aside."""
-    records = pulls.store_records(_bodies(spark, data_dir), scratch_folder(spark))
+    records = pulls.store_records(_logged_pages(spark, data_dir), scratch_folder(spark))
     return records.accepted.select("fetch_id", "record_no", "row_index", *FIRE_RECORD.names)
 
 
+def api_inferred_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the answers of endpoints that declare no schema as one typed table, and return it cell by cell."""
+    answers = read_table(spark, data_dir, "api_answers").select("answer_id", "http_status", "body")
+    return as_cells(land_inferred(answers, scratch_folder(spark)).accepted, ["answer_id", "record_no"])
+
+
 def page_fetch_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each page request fared within three attempts, and how many records it returned."""
-    return pulls.request_outcomes(_bodies(spark, data_dir), retry_limit=3)
+    return pulls.request_outcomes(_logged_pages(spark, data_dir), retry_limit=3)
 
 
 def page_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row ranges that each pull still has to fetch."""
-    return pulls.missing_ranges(_bodies(spark, data_dir))
+    return pulls.missing_ranges(_logged_pages(spark, data_dir))
 
 
 def arithmetic_cast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +149,7 @@ def fire_pages_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark)
     fires = StoredTable(spark, f"{folder}/fires", FIRE_RECORD)
     fires.replace(_fires(spark, data_dir))
-    return pulls.upsert_pages(_bodies(spark, data_dir), fires, f"{folder}/records")
+    return pulls.upsert_pages(_logged_pages(spark, data_dir), fires, f"{folder}/records")
 
 
 def fire_year_cause_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,9 +195,8 @@ def _fires(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "wildfires")
 
 
-def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged pages, for a query that parses all of them."""
-    return spread(read_table(spark, data_dir, "api_pages"), "fetch_id")
+def _logged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "api_pages")
 
 
 def _fire_pages(spark: SparkSession, data_dir: str) -> TablePages:

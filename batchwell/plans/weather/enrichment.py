@@ -50,23 +50,22 @@ def publish_weather(
     """Look up every city, publish the good answers as the run's CSV, and return the run's stored report.
 
     The report has one row per city, with its answer, ``attempts``, ``http_status`` and any ``reject_reason``. The
-    answers are staged by batch before anything reads them, so each city is asked for once. The CSV is split into
-    ``files`` parts, by default as many as its size calls for. A rerun replaces both the CSV and the report.
+    requests go out batch by batch, and the answers are staged before anything reads them, so each city is asked for
+    once. The CSV is split into ``files`` parts, by default like the report. A rerun replaces both of them.
     """
     spark, is_good = cities.sparkSession, F.col(REJECT_REASON).isNull()
     places = cities.select("city_id", F.col("city_ascii").alias("city"), "country", "iso3", "lat", "lng")
-    answers = service.ask(assign_batches(places, "city_id", batch_size), request_parameters(), policy)
+    answers = service.ask(assign_batches(places, "city_id", batch_size), request_parameters(), policy, "batch_id")
     kept = ["batch_id", "city_id", "attempts", "http_status", REJECT_REASON, "city", "country", "iso3", "reading.*"]
     results = screen_answers(answers).select(*kept, F.when(is_good, F.col("fetched_at")).alias("fetched_at"))
     reports, tally = RunTable(spark, f"{folder}/report", results.schema), Observation()
     with staged_as_json(results, f"{folder}/staging", logical_date) as staged:
-        good = staged.where(is_good)
-        in_files = good.repartition(files) if files else good.hint("rebalance")
-        open_published(spark, folder).replace(logical_date, in_files)
         counted = staged.observe(tally, F.count_if(is_good).alias("published"), F.count_if(~is_good).alias("failed"))
-        report = reports.replace(logical_date, counted)
+        report = reports.read_write(reports.replace(logical_date, counted))
+    good = report.where(is_good)
+    open_published(spark, folder).replace(logical_date, good.repartition(files) if files else good)
     log.info("weather lookups of %s: %s", logical_date, tally.get)
-    return reports.read_write(report)
+    return report
 
 
 def publish_weather_sample(
@@ -102,7 +101,7 @@ def look_up_in_batches(
     """
     batch_ok = F.bool_and(succeeded(F.col("http_status"))).over(Window.partitionBy("batch_id"))
     return (
-        service.ask(batched, parameters, policy)
+        service.ask(batched, parameters, policy, "batch_id")
         .withColumn("batch_ok", batch_ok)
         .select(*carry, "http_status", "batch_ok", F.when(F.col("batch_ok"), F.col("body")).alias("body"))
     )

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs.
 
-Jobs never change the session they are given, and their results do not depend on its time zone.
+Results depend neither on these settings nor on the time zone. Jobs change just one thing in a session that they
+are given: those that parse JSON let an object repeat a key (see ``functions.json_values``).
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this encoding has statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A JSON object that repeats a key keeps the last value instead of counting as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Stream state stays off the heap, and each trigger uploads only what changed.
     "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

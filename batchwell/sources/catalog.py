@@ -25,6 +25,7 @@ SCHEMAS = {
         "fetch_id bigint, pull_id bigint, logical_date timestamp, total_count bigint, page_start bigint, "
         "page_limit int, fetched_at timestamp, http_status int, body string"
     ),
+    "api_answers": "answer_id bigint, endpoint_id bigint, page_start bigint, http_status int, body string",
     "landed_files": (
         "put_id bigint, dataset string, feed string, logical_date timestamp, batch_no int, batch_count int, "
         "object_key string, landed_at timestamp, csv_text string"

@@ -14,9 +14,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 from urllib.error import HTTPError
-from urllib.parse import quote_plus, urlencode
+from urllib.parse import quote, quote_plus, urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
@@ -57,10 +59,12 @@ class Credentials:
         return base64.b64encode(":".join(self.login).encode()).decode() if self.login else None
 
     def redact(self, text: str) -> str:
-        """Blank out the secrets, which error pages tend to echo."""
+        """Blank out the secrets, which services tend to echo: as they are, in a URL or in JSON."""
         secrets = [*self.parameters.values(), *((self.token, self.login[1]) if self.login else ())]
         for secret in filter(None, secrets):
-            text = text.replace(secret, "***").replace(quote_plus(secret), "***")
+            in_json = json.dumps(secret)[1:-1]
+            for spelling in (secret, quote_plus(secret), quote(secret), in_json, in_json.replace("/", "\\/")):
+                text = text.replace(spelling, "***")
         return text
 
 
@@ -81,7 +85,9 @@ class HttpService:
         if not self.url.startswith(("http://", "https://")):
             raise ValueError("url must start with http:// or https://")
 
-    def ask(self, rows: DataFrame, parameters: Mapping[str, Column], policy: RequestPolicy) -> DataFrame:
+    def ask(
+        self, rows: DataFrame, parameters: Mapping[str, Column], policy: RequestPolicy, batch: str | None = None
+    ) -> DataFrame:
         """Send one request per row, within the policy's cluster-wide limit, and add the answers."""
         answer_schema = StructType.fromDDL(ANSWER_SCHEMA)
         arrow_schema = to_arrow_schema(answer_schema)
@@ -89,14 +95,20 @@ class HttpService:
         def fetch(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with ThreadPoolExecutor(policy.requests_per_task) as pool:
                 for chunk in chunks:
-                    calls = pool.map(lambda asked: self.call(asked, policy), chunk["_parameters"].to_pylist())
-                    answers = pa.RecordBatch.from_pylist(list(calls), arrow_schema)
+                    numbers, calls = chunk[batch].to_pylist() if batch else [None] * len(chunk), []
+                    for _, requests in groupby(zip(numbers, chunk["_parameters"].to_pylist()), itemgetter(0)):
+                        calls += pool.map(lambda request: self.call(request[1], policy), requests)
+                    answers = pa.RecordBatch.from_pylist(calls, arrow_schema)
                     carried = chunk.drop_columns("_parameters")
                     yield pa.record_batch(carried.columns + answers.columns, carried.schema.names + arrow_schema.names)
 
         asked = F.struct(*(value.alias(name) for name, value in parameters.items()))
-        requests = rows.withColumn("_parameters", asked).repartition(policy.tasks_at_once)
-        return requests.mapInArrow(fetch, StructType([*rows.schema, *answer_schema]))
+        tasks, asking = policy.tasks_at_once, rows.withColumn("_parameters", asked)
+        if batch:
+            dealt = asking.repartitionById(tasks, F.pmod(batch, F.lit(tasks)).cast("int")).sortWithinPartitions(batch)
+        else:
+            dealt = asking.repartition(tasks)
+        return dealt.mapInArrow(fetch, StructType([*rows.schema, *answer_schema]))
 
     def call(self, parameters: Mapping[str, Any], policy: RequestPolicy) -> dict[str, Any]:
         """Send one request until it succeeds or its attempts are used up, and describe the last attempt."""
@@ -108,9 +120,9 @@ class HttpService:
             except (OSError, HTTPException):
                 status, body = None, None
                 continue
+            body = self.credentials.redact(body)
             if status < FIRST_ERROR_STATUS:
                 break
-            body = self.credentials.redact(body)
         return {"attempts": attempt, "http_status": status, "body": body, "fetched_at": datetime.now(UTC)}
 
     def _request(self, parameters: Mapping[str, Any]) -> Request:

@@ -60,8 +60,8 @@ class ApiPages:
     """A JSON API that answers ``start``, ``limit`` and optionally ``columns`` with an array of records.
 
     ``row_count`` is the endpoint that tells the number of rows, or else the number of rows to read. ``json_key``
-    turns a column's name into the API's spelling. A page that fails, cannot be decoded or holds more than was asked
-    for raises :class:`PageFailed`.
+    turns a column's name into the API's spelling. A page that fails, cannot be decoded, or holds more or fewer
+    records than the count promises raises :class:`PageFailed`.
     """
 
     spark: SparkSession
@@ -76,9 +76,15 @@ class ApiPages:
         return self._announced
 
     def page(self, start: int, limit: int, columns: Sequence[str] | None = None) -> DataFrame:
-        """One page."""
+        """One page, which ends with the announced rows at the latest."""
         check_page(start, limit)
-        return self._fetch(start, start + limit, max(limit, 1), columns)
+        return self._fetch(start, max(start, min(start + limit, self.count())), max(limit, 1), columns)
+
+    def sample(self, limit: int, seed: int | None = None) -> DataFrame:
+        """``limit`` rows that the API draws itself, or all if it announces fewer. Any seed counts, 0 too."""
+        check_page(0, limit)
+        size = min(limit, self.count())
+        return self._records(ask_for_sample(self.spark, self.service, size, seed, self.policy), self.schema.names, size)
 
     def all_pages(self, page_size: int, columns: Sequence[str] | None = None) -> DataFrame:
         """One request per page, sent from the executors."""
@@ -87,28 +93,55 @@ class ApiPages:
 
     @cached_property
     def _announced(self) -> int:
-        if isinstance(self.row_count, int):
-            return self.row_count
-        answer = self.row_count.call({}, self.policy)
-        if answer["http_status"] is None or answer["http_status"] >= FIRST_ERROR_STATUS:
-            raise PageFailed(f"the row count could not be fetched: status {answer['http_status']}")
-        return int(answer["body"])
+        return self.row_count if isinstance(self.row_count, int) else ask_for_count(self.row_count, self.policy)
 
     def _fetch(self, start: int, end: int, page_size: int, columns: Sequence[str] | None) -> DataFrame:
         names = chosen_columns(self.schema.names, columns)
-        parameters = {"start": F.col("_start"), "limit": F.col("_limit")}
-        if columns:
-            parameters["columns"] = F.lit([self.json_key(name) for name in names])
-        requests = self.spark.range(start, end, page_size).select(
-            F.col("id").alias("_start"), F.least(F.lit(page_size), end - F.col("id")).alias("_limit")
-        )
-        answers = self.service.ask(requests, parameters, self.policy).select("_start", "_limit", "http_status", "body")
+        keys = [self.json_key(name) for name in names] if columns else None
+        answers = ask_for_pages(self.spark, self.service, range(start, end, page_size), self.policy, keys)
+        return self._records(answers, names, end - start)
+
+    def _records(self, answers: DataFrame, names: Sequence[str], expected: int) -> DataFrame:
+        answers = answers.toDF("_start", "_limit", "http_status", "body")
         records = decode_pages(answers, StructType([self.schema[name] for name in names]), self.json_key)
         fault = F.coalesce(F.col(REJECT_REASON), F.when(F.col("record_no") >= F.col("_limit"), "too_many_records"))
         message = F.concat(F.format_string("the page at %d failed: ", "_start"), fault)
         placed = records.withColumns({ROW_INDEX: F.col("_start") + F.col("record_no"), "_fault": message})
         # Storing the records keeps later actions from sending the requests again.
-        fetched, found = materialize_measured(placed.select(ROW_INDEX, *names, "_fault"), fault=F.min("_fault"))
+        kept = placed.select(ROW_INDEX, *names, "_fault")
+        fetched, found = materialize_measured(kept, fault=F.min("_fault"), records=F.count("*"))
         if found["fault"]:
             raise PageFailed(found["fault"])
+        # No page is too long, so the total is right only if every page is full.
+        if found["records"] != expected:
+            raise PageFailed(f"a page came short: {found['records']} of {expected} records arrived")
         return fetched.drop("_fault")
+
+
+def ask_for_count(endpoint: HttpService, policy: RequestPolicy) -> int:
+    """The number of rows that an endpoint announces."""
+    answer = endpoint.call({}, policy)
+    if answer["http_status"] is None or answer["http_status"] >= FIRST_ERROR_STATUS:
+        raise PageFailed(f"the row count could not be fetched: status {answer['http_status']}")
+    return int(answer["body"])
+
+
+def ask_for_pages(
+    spark: SparkSession, service: Service, starts: range, policy: RequestPolicy, keys: Sequence[str] | None = None
+) -> DataFrame:
+    """``page_start``, ``page_limit``, ``http_status`` and ``body`` for the pages from each start to the next."""
+    limit = F.least(F.lit(starts.step), starts.stop - F.col("id"))
+    requests = spark.range(starts.start, starts.stop, starts.step).select("id", limit).toDF("page_start", "page_limit")
+    parameters = {"start": F.col("page_start"), "limit": F.col("page_limit")}
+    if keys:
+        parameters["columns"] = F.lit(list(keys))
+    return service.ask(requests, parameters, policy).select(*requests.columns, "http_status", "body")
+
+
+def ask_for_sample(
+    spark: SparkSession, service: Service, limit: int, seed: int | None, policy: RequestPolicy
+) -> DataFrame:
+    """Like :func:`ask_for_pages`, for the one request that makes an API draw ``limit`` rows."""
+    request = spark.range(1).select("id", F.lit(limit).cast("long")).toDF("page_start", "page_limit")
+    parameters = {"limit": F.col("page_limit")} | ({} if seed is None else {"seed": F.lit(seed)})
+    return service.ask(request, parameters, policy).select(*request.columns, "http_status", "body")

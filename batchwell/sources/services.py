@@ -38,10 +38,13 @@ class RequestPolicy:
 class Service(Protocol):
     """Something to look rows up in: a live endpoint or a log of its answers."""
 
-    def ask(self, rows: DataFrame, parameters: Mapping[str, Column], policy: RequestPolicy) -> DataFrame:
+    def ask(
+        self, rows: DataFrame, parameters: Mapping[str, Column], policy: RequestPolicy, batch: str | None = None
+    ) -> DataFrame:
         """Add ``attempts`` and the last attempt's ``http_status``, ``body`` and ``fetched_at`` to every row.
 
-        A failed request keeps its row; the status is null if no answer came.
+        A failed request keeps its row; the status is null if no answer came. ``batch`` names a column of batch
+        numbers: each batch then goes to one task, which finishes it before it opens the next.
         """
 
 
@@ -56,7 +59,9 @@ class RecordedService:
     log: DataFrame
     order: str
 
-    def ask(self, rows: DataFrame, parameters: Mapping[str, Column], policy: RequestPolicy) -> DataFrame:
+    def ask(
+        self, rows: DataFrame, parameters: Mapping[str, Column], policy: RequestPolicy, batch: str | None = None
+    ) -> DataFrame:
         """Join every row to the answer that ends its request."""
         keys = {name: f"_asked_{name}" for name in parameters}
         answers = last_attempts(self.log, list(keys), self.order, policy.retry_limit).select(

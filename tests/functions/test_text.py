@@ -2,17 +2,17 @@
 
 import csv
 import json
+import random
 from itertools import product
 from urllib.parse import quote_plus
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from batchwell.functions import csv_text, numbers, urls
 from batchwell.functions.json_values import document, with_document, with_elements
-from tests.support import assert_rows
+from tests.support import assert_rows, random_text
 
 
 def all_texts(symbols, longest):
@@ -58,6 +58,25 @@ def test_arrays_may_be_encoded_once_or_twice_but_not_three_times(frame):
     assert_rows(parsed.select("text", F.array_size("elements")), zip(texts, [2, 2, None, None]))
 
 
+def test_the_last_of_a_repeated_key_wins_in_a_session_with_default_settings(spark):
+    plain = spark.newSession()
+    assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    parsed = with_document(plain.range(1), "parsed", F.lit('{"cod": 1, "main": {"a": 2, "a": 3}, "cod": 4}'))
+    assert_rows(parsed.select(document("parsed")["cod"].number(), document("parsed")["main"]["a"].number()), [(4, 3)])
+
+
+def test_a_page_of_25_megabytes_may_be_encoded_twice_and_what_is_too_large_fails_loudly(frame):
+    def lengths(*texts):
+        rows = frame("text string", [(text,) for text in texts])
+        return with_elements(rows, "elements", F.col("text")).select(F.array_size("elements"))
+
+    page = json.dumps(json.dumps([{"id": number, "name": "x" * 480} for number in range(50_000)]))
+    assert len(page) > 25_000_000
+    assert_rows(lengths(page, page[:-9]), [(50_000,), (None,)])
+    with pytest.raises(Exception, match="exceeds a VARIANT's limits"):
+        lengths(json.dumps(["x" * 21_000_000])).collect()
+
+
 def test_a_line_has_fields_exactly_when_it_is_a_way_of_writing_them(frame):
     def fields_of(line):
         fields = next(csv.reader([line])) or [""]
@@ -97,10 +116,9 @@ def test_ceiling_division_is_exact_for_all_64_bit_integers(frame):
     assert_rows(rows.select(numbers.ceiling_quotient(F.col("n"), 80)), [(-(-value // 80),) for value in values])
 
 
-@settings(max_examples=5, deadline=None, database=None)
-@given(texts=st.lists(st.text(), min_size=20))
-def test_form_encoding_equals_pythons(frame, texts):
-    texts = [*texts, "".join(map(chr, range(128))), "%7E"]
+def test_form_encoding_equals_pythons(frame):
+    chance = random.Random(1)
+    texts = [*(random_text(chance) for _ in range(500)), "".join(map(chr, range(128))), "%7E"]
     encoded = frame("text string", [(text,) for text in texts]).select("text", urls.form_encode(F.col("text")))
     assert_rows(encoded, [(text, quote_plus(text)) for text in texts])
 

@@ -185,4 +185,5 @@ def odd_rows(seed=0):
         ],
         "status_polls": polls + polls[:30],
         "task_lists": [(list_id, at(5), some(elements), some([None, "", "ok"])) for list_id in keys(60)],
+        "api_answers": [(answer_id, 1, 0, pick(STATUSES), pick(PAGE_BODIES)) for answer_id in keys(80)],
     }
