@@ -22,6 +22,7 @@ from batchwell.functions.numbers import quotient
 ROW_INDEX = "row_index"
 
 _MAX_RANGES = 50_000
+_SLICES_PER_RANGE = 8
 _SAMPLES_PER_RANGE = 200
 _MAX_SAMPLES = 1_000_000
 
@@ -46,7 +47,6 @@ class Positions:
         self._key = F.unix_micros(order_key) if self._keys.dtypes[0][1] == "timestamp" else F.col(order_key)
         self._key_type = rows.select(self._key).dtypes[0][1]
         self._rows_per_task = rows_per_task
-        self._batch_aligned: dict[int, _Ranges] = {}
 
     @cached_property
     def count(self) -> int:
@@ -60,17 +60,18 @@ class Positions:
     def in_whole_batches(self, size: int) -> DataFrame:
         """Like :meth:`indexed`, with the rows of every batch of ``size`` in one partition.
 
-        The ranges are first moved to batch boundaries by numbering the keys alone. For wide rows that is cheaper
-        than shuffling them a second time by batch.
+        Each task takes a run of whole batches. The keys are counted in slices much finer than that, and the slice in
+        which two runs meet goes to both tasks, each of which keeps its own part. So the rows are sorted only once.
         """
         check_batch_size(size)
-        if size not in self._batch_aligned:
-            stride = size * max(1, math.ceil(self.count / len(self._ranges.starts) / size))
-            position = F.col(ROW_INDEX)
-            openers = self._number(self._keys, self._ranges).where((position > 0) & (position % stride == 0))
-            found = dict(sorted(openers.select(position, self._key.cast("string")).collect()))
-            self._batch_aligned[size] = _Ranges(list(found.values()), [0, *found])
-        return self._number(self._rows, self._batch_aligned[size])
+        cuts, starts = self._slices
+        stride = size * max(1, math.ceil(self.count / self._task_count / size))
+        firsts = [starts[bisect_right(starts, position) - 1] for position in range(0, max(1, self.count), stride)]
+        bounds = _array_literal([*starts, self.count], "bigint")
+        start, end = F.get(bounds, "_range"), F.get(bounds, F.col("_range") + 1)
+        tasks = F.sequence(quotient(start, stride), quotient(end - 1, stride)).cast("array<int>")
+        numbered = self._number_from(self._with_range(self._rows, cuts).withColumn("_range", F.explode(tasks)), firsts)
+        return numbered.where(quotient(F.col(ROW_INDEX), stride) == F.col("_range")).drop("_range")
 
     def between(self, start: int, limit: int) -> DataFrame:
         """Up to ``limit`` rows from position ``start``, with their key ranges pushed down to the scan."""
@@ -84,12 +85,22 @@ class Positions:
             rows = rows.where(self._key.isNull() | (self._key < self._as_keys(cuts)[last]))
         return self._number(rows, self._ranges).where(F.col(ROW_INDEX).between(start, start + limit - 1))
 
+    @property
+    def _task_count(self) -> int:
+        cores = self._rows.sparkSession.sparkContext.defaultParallelism
+        return min(_MAX_RANGES, max(cores, math.ceil(self.count / self._rows_per_task)))
+
     @cached_property
     def _ranges(self) -> _Ranges:
+        return self._cut_into(self._task_count)
+
+    @cached_property
+    def _slices(self) -> _Ranges:
+        return self._cut_into(self._task_count * _SLICES_PER_RANGE)
+
+    def _cut_into(self, wanted: int) -> _Ranges:
         """Ranges cut at the quantiles of a sample, which affects their balance but not the positions."""
-        cores = self._rows.sparkSession.sparkContext.defaultParallelism
-        wanted = min(_MAX_RANGES, max(cores, math.ceil(self.count / self._rows_per_task)))
-        fraction = min(1.0, min(wanted * _SAMPLES_PER_RANGE, _MAX_SAMPLES) / max(self.count, 1))
+        fraction = min(1.0, min(self._task_count * _SAMPLES_PER_RANGE, _MAX_SAMPLES) / max(self.count, 1))
         drawn = self._keys.dropna().sample(fraction, seed=0).select(self._key, self._key.cast("string"))
         sample = [text for _, text in sorted(drawn.collect())]
         stride = max(1, math.ceil(len(sample) / wanted))
@@ -111,14 +122,12 @@ class Positions:
         return rows
 
     def _number(self, rows: DataFrame, ranges: _Ranges) -> DataFrame:
-        range_start = F.get(_array_literal(ranges.starts, "bigint"), "_range")
+        return self._number_from(self._with_range(rows, ranges.cuts), ranges.starts).drop("_range")
+
+    def _number_from(self, ranged: DataFrame, starts: list[int]) -> DataFrame:
+        range_start = F.get(_array_literal(starts, "bigint"), "_range")
         within_range = F.row_number().over(Window.partitionBy("_range").orderBy(self._key))
-        return (
-            self._with_range(rows, ranges.cuts)
-            .repartitionById(len(ranges.starts), "_range")
-            .withColumn(ROW_INDEX, range_start + within_range - 1)
-            .drop("_range")
-        )
+        return ranged.repartitionById(len(starts), "_range").withColumn(ROW_INDEX, range_start + within_range - 1)
 
 
 def check_page(start: int, limit: int) -> None:

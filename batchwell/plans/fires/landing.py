@@ -13,12 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from batchwell.operators.aggregates import sum_or_zero
 from batchwell.operators.positions import ROW_INDEX, batch_number, key_span
 from batchwell.operators.sampling import sample_n
-from batchwell.scratch import materialize
 from batchwell.sources.formats import CSV
-from batchwell.sources.paged import PagedSource
+from batchwell.sources.paged import ApiPages, PagedSource
 from batchwell.sources.tables import RUN_KEY, RunTable
 
 _PAGE_KEY = ("batch_id", "page_start")
@@ -61,6 +59,14 @@ def land_sample(
     return dataset
 
 
+def land_api_sample(api: ApiPages, size: int, logical_date: datetime, folder: str, seed: int | None = None) -> RunTable:
+    """Have an API draw ``size`` rows, and write them as the run's single page."""
+    dataset = open_pages(api.spark, folder, api.schema)
+    page = api.sample(size, seed).withColumns(dict.fromkeys(_PAGE_KEY, F.lit(0)))
+    dataset.replace(logical_date, page.repartition(1).sortWithinPartitions(*_PAGE_KEY, ROW_INDEX))
+    return dataset
+
+
 def describe_objects(dataset: RunTable, key: str, run_keys: Sequence[str] | None = None) -> DataFrame:
     """One row per non-empty landed object: its run, page and path, its ``row_count`` and its bounds of ``key``."""
     return (
@@ -97,8 +103,14 @@ def land_and_count_years(
     known years and the number of pages landed.
     """
     landed = land_pages(source, page_size, logical_date, folder, columns).read([logical_date])
-    per_page = materialize(landed.groupBy("batch_id", "fire_year").agg(F.count("fire_year").alias("fires")))
-    fires = sum_or_zero("fires").alias("fires")
-    years = per_page.where(F.col("fire_year").isNotNull()).groupBy("fire_year").agg(fires, F.count("*").alias("pages"))
-    total = per_page.agg(fires, F.count_distinct("batch_id").alias("pages"))
-    return years.unionByName(total, allowMissingColumns=True).select(F.isnull("fire_year").alias("is_total"), "*")
+    per_page = landed.groupBy("batch_id", "fire_year").agg(F.count("fire_year").alias("fires"))
+    # A rollup of no rows would have no total either.
+    nothing = landed.sparkSession.range(0, 1, 1, 1).toDF("fires")
+    is_total = (F.grouping("fire_year") == 1).alias("is_total")
+    return (
+        per_page.unionByName(nothing, allowMissingColumns=True)
+        .rollup("fire_year")
+        .agg(is_total, F.sum("fires").alias("fires"), F.count_distinct("batch_id").alias("pages"))
+        .where(F.col("is_total") | F.isnotnull("fire_year"))
+        .select("is_total", "fire_year", "fires", "pages")
+    )

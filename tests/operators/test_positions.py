@@ -46,6 +46,13 @@ def test_whole_batches_stay_in_one_partition(table):
     assert sorted(batch for batch, _ in homes) == list(range(15))
 
 
+@pytest.mark.parametrize("size", [1, 7, 999, 5000])
+def test_whole_batches_hold_every_row_once_after_a_single_sort(table, size):
+    placed = Positions(table, "id", rows_per_task=30).in_whole_batches(size).select("row_index", "id")
+    assert_rows(placed, enumerate(KEYS))
+    assert final_plan(placed).count("Sort ") == 1
+
+
 @pytest.mark.parametrize(("start", "limit"), [(0, 1), (0, 0), (125, 125), (590, 30), (990, 50), (1000, 5), (5000, 5)])
 def test_a_page_holds_exactly_its_positions(table, start, limit):
     page = Positions(table, "id").between(start, limit)
