@@ -1,7 +1,8 @@
-"""Solving a sparse, symmetric, positive definite system by conjugate gradients.
+"""Solving a sparse, symmetric, positive definite system by conjugate gradients, as joins and aggregates.
 
-The system falls apart into one block per connected component. Blocks that are known to fit in a task are solved
-there, many at once, which spares a shuffle per iteration. Larger blocks are iterated as joins and aggregates.
+Each connected component is cut into blocks of bounded size. Every iteration first solves all blocks by themselves,
+many to a task, and then corrects for the entries between them (block Jacobi preconditioning). The fewer entries lie
+between blocks, the fewer iterations it takes.
 """
 
 from __future__ import annotations
@@ -11,14 +12,15 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchwell.errors import NotConverged
+from batchwell.functions.numbers import ceiling_quotient
 from batchwell.operators.components import connected_components
-from batchwell.operators.joins import attach, join_on
+from batchwell.operators.joins import attach
 from batchwell.operators.parallelism import pack_groups
-from batchwell.scratch import materialize, materialize_measured
+from batchwell.scratch import materialize, materialize_counted, materialize_measured, release
 
 # A few hundred megabytes in Arrow, if the unknowns have short names.
 ENTRIES_PER_TASK = 4_000_000
@@ -32,28 +34,64 @@ def solve_symmetric(
 
     ``entries`` has one row per non-zero ``coefficient``, which multiplies ``term`` in the equation of ``unknown``.
     The diagonal rows also hold that equation's right-hand side as ``constant``. Iteration ends when no equation,
-    divided by its diagonal, is off by more than ``tolerance``.
+    divided by its diagonal, is off by more than ``tolerance``. It is the variant of Chronopoulos and Gear (1989),
+    whose sums can all be taken while an iteration is written.
     """
-    entries = materialize(entries.select("unknown", "term", "coefficient", "constant"))
-    blocks = connected_components(entries.select("unknown", "term")).toDF("unknown", "block")
-    labelled = attach(entries, blocks, ["unknown"]).withColumn("block", F.coalesce("block", "unknown"))
-    sizes, measured = materialize_measured(
-        labelled.groupBy("block").count(), largest=F.max("count"), total=F.sum("count")
-    )
-    if (measured["largest"] or 0) <= entries_per_task:
-        return _solve_in_tasks(labelled, measured["total"] or 0, tolerance, entries_per_task)
-
-    too_large = sizes.where(F.col("count") > entries_per_task)
-    small, large = (join_on(labelled, too_large, ["block"], how) for how in ("anti", "semi"))
-    in_tasks = _solve_in_tasks(small, measured["total"], tolerance, entries_per_task)
-    return in_tasks.union(_solve_by_joins(materialize(large), tolerance))
-
-
-def _solve_in_tasks(entries: DataFrame, count: int, tolerance: float, entries_per_task: int) -> DataFrame:
+    given, count = materialize_counted(entries.select("unknown", "term", "coefficient", "constant"))
+    entries = materialize(_with_blocks(given, entries_per_task))
+    is_diagonal, residual, guess = F.col("unknown") == F.col("term"), F.col("constant"), F.col("guess")
+    within_blocks = entries.where(F.col("within") & ~is_diagonal)
+    state = entries.where(is_diagonal).withColumns(dict.fromkeys(["value", "direction", "direction_image"], F.lit(0.0)))
+    spent, previous_norm, step = given, math.inf, 1.0
+    for _ in range(_MAX_ITERATIONS):
+        blocks = within_blocks.unionByName(state.select(*entries.columns))
+        guesses = materialize(_solve_blocks(blocks, count, tolerance / 10, entries_per_task))
+        factors = attach(entries, guesses.toDF("term", "guess"), ["term"])
+        images = factors.groupBy("unknown").agg(F.sum(F.col("coefficient") * guess).alias("image"))
+        tried, sums = materialize_measured(
+            state.join(guesses, "unknown").join(images, "unknown"),
+            norm=F.sum(residual * guess),
+            curvature=F.sum(F.col("image") * guess),
+        )
+        momentum = (sums["norm"] or 0) / previous_norm
+        step = sums["norm"] / (sums["curvature"] - momentum * sums["norm"] / step) if sums["norm"] else 0.0
+        stepped = tried.withColumns(_advanced(momentum, step)).drop("guess", "image")
+        state, reached = materialize_measured(stepped, error=F.max(F.abs(residual / F.col("coefficient"))))
+        release(spent, guesses, tried)
+        if (reached["error"] or 0) <= tolerance:
+            release(entries)
+            return state.select("unknown", "value")
+        spent, previous_norm = state, sums["norm"]
+    raise NotConverged(f"no solution within {tolerance} after {_MAX_ITERATIONS} iterations")
+
+
+def _with_blocks(entries: DataFrame, entries_per_task: int) -> DataFrame:
+    """Add the ``block`` of each entry's equation, and whether its term lies ``within`` the same block."""
+    components = connected_components(entries.select("unknown", "term")).toDF("unknown", "component")
+    labelled = attach(entries, components, ["unknown"]).withColumn("component", F.coalesce("component", "unknown"))
+    sizes = labelled.groupBy("component").agg(ceiling_quotient(F.count("*"), entries_per_task).alias("parts"))
+    own, other = (F.pmod(F.xxhash64(name), F.col("parts")) for name in ("unknown", "term"))
+    placed = {"block": F.xxhash64("component", own), "within": own == other}
+    return attach(labelled, sizes, ["component"]).withColumns(placed).drop("component", "parts")
+
+
+def _advanced(momentum: float, step: float) -> dict[str, Column]:
+    """The state after one step. ``constant`` holds what is left of each right-hand side."""
+    direction = F.col("guess") + momentum * F.col("direction")
+    direction_image = F.col("image") + momentum * F.col("direction_image")
+    return {
+        "direction": direction,
+        "direction_image": direction_image,
+        "value": F.col("value") + step * direction,
+        "constant": F.col("constant") - step * direction_image,
+    }
+
+
+def _solve_blocks(entries: DataFrame, count: int, tolerance: float, entries_per_task: int) -> DataFrame:
     def solve(blocks: pa.Table) -> pa.Table:
         return _solve_in_memory(blocks, tolerance)
 
-    schema = entries.select("unknown", F.lit(None).cast("double").alias("value")).schema
+    schema = entries.select("unknown", F.lit(None).cast("double").alias("guess")).schema
     return pack_groups(entries, ["block"], count, math.ceil(entries_per_task / 4)).applyInArrow(solve, schema)
 
 
@@ -68,46 +106,10 @@ def _solve_in_memory(entries: pa.Table, tolerance: float) -> pa.Table:
     for _ in range(_MAX_ITERATIONS):
         scaled = residual / diagonal
         if np.abs(scaled).max() <= tolerance:
-            return pa.table({"unknown": unknowns, "value": value})
+            return pa.table({"unknown": unknowns, "guess": value})
         norm = np.sum(residual * scaled)
         direction = scaled + norm / previous_norm * direction
         image = np.bincount(rows, coefficients * direction[terms])
         step = norm / np.sum(direction * image)
         value, residual, previous_norm = value + step * direction, residual - step * image, norm
     raise NotConverged(f"no solution within {tolerance} after {_MAX_ITERATIONS} iterations")
-
-
-def _solve_by_joins(entries: DataFrame, tolerance: float) -> DataFrame:
-    """The variant of Chronopoulos and Gear (1989), whose sums can all be taken while an iteration is written."""
-    zero, residual = F.lit(0.0), F.col("residual")
-    scaled = residual / F.col("diagonal")
-    state = (
-        entries.where(F.col("unknown") == F.col("term"))
-        .select("unknown", F.col("coefficient").alias("diagonal"), F.col("constant").cast("double").alias("residual"))
-        .withColumns({"value": zero, "direction": zero, "direction_image": zero})
-    )
-    previous_norm, step = math.inf, 1.0
-    for _ in range(_MAX_ITERATIONS):
-        factors = attach(entries, state.select(F.col("unknown").alias("term"), scaled.alias("factor")), ["term"])
-        images = factors.groupBy("unknown").agg(F.sum(F.col("coefficient") * F.col("factor")).alias("image"))
-        state, sums = materialize_measured(
-            state.join(images, "unknown"),
-            norm=F.sum(residual * scaled),
-            curvature=F.sum(F.col("image") * scaled),
-            error=F.max(F.abs(scaled)),
-        )
-        if sums["error"] <= tolerance:
-            return state.select("unknown", "value")
-        momentum = sums["norm"] / previous_norm
-        step, previous_norm = sums["norm"] / (sums["curvature"] - momentum * sums["norm"] / step), sums["norm"]
-        direction = scaled + momentum * F.col("direction")
-        direction_image = F.col("image") + momentum * F.col("direction_image")
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "direction_image": direction_image,
-                "value": F.col("value") + step * direction,
-                "residual": residual - step * direction_image,
-            }
-        ).drop("image")
-    raise NotConverged(f"no solution within {tolerance} after {_MAX_ITERATIONS} iterations")

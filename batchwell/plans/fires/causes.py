@@ -1,7 +1,7 @@
 """A model that predicts the cause of a fire from its state, season and size.
 
-It is naive Bayes over hashed categories: training is one aggregate over the fires, and the model's size depends on
-the number of causes alone.
+It is naive Bayes over categories, kept as a table: training is one aggregate over the fires, and predicting is a join
+of the distinct combinations of categories with that table. So any number of causes will do.
 """
 
 from __future__ import annotations
@@ -9,24 +9,20 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchwell.operators.dedup import first_per_key
-from batchwell.operators.joins import attach
-from batchwell.scratch import materialize
+from batchwell.operators.joins import attach, join_on
+from batchwell.scratch import materialize, release
+from batchwell.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
 _CAUSE = "stat_cause_descr"
 _CATEGORIES = ("state_code", "season", "size_class")
-_HASH_BUCKETS = 2**12
-# Every task gets a copy of the model, which has a row of buckets for each cause.
-_MAX_CAUSES = 1000
+# The share of a cause's fires that are taken to behave like fires in general, so that nothing unseen rules it out.
+_SMOOTHING = 0.05
 _DAYS_PER_SEASON = 10
 
 
@@ -39,42 +35,59 @@ class CauseAccuracy:
     baseline: float | None
 
 
-def tally_examples(fires: DataFrame) -> DataFrame:
+def tally_fires(fires: DataFrame) -> DataFrame:
     """The ``count`` of labelled fires per cause and combination of categories: all that training needs of them."""
     return materialize(_with_categories(fires).groupBy(_CAUSE, *_CATEGORIES).count())
 
 
-def train_causes(examples: DataFrame, location: str) -> PipelineModel:
-    """Fit the model to :func:`tally_examples` and store it at a new ``location``, for ``PipelineModel.load``."""
-    causes = examples.agg(F.count_distinct(_CAUSE)).first()[0]
-    if not 1 <= causes <= _MAX_CAUSES:
-        raise ValueError(f"the model needs 1 to {_MAX_CAUSES} distinct causes, not {causes}")
-    stages = [
-        StringIndexer(inputCol=_CAUSE, outputCol="label", stringOrderType="alphabetAsc"),
-        FeatureHasher(inputCols=list(_CATEGORIES), outputCol="features", numFeatures=_HASH_BUCKETS),
-        # Most buckets are empty, so heavier smoothing would drown the causes that have few fires.
-        NaiveBayes(weightCol="count", smoothing=0.05),
-    ]
-    model = Pipeline(stages=stages).fit(examples)
-    model.save(location)
-    return model
-
-
-def predict_causes(model: PipelineModel, fires: DataFrame) -> DataFrame:
+def train_causes(tallies: DataFrame, location: str) -> DataFrame:
+    """Fit the model to :func:`tally_fires`, store it at ``location`` and return it; ``StoredTable`` reads it again.
+
+    It has a row for each ``cause`` and ``sign``, a category's value, that occurred together: the cause's ``prior``,
+    and the ``lift`` that the sign gives it over a cause that never showed the sign.
+    """
+    fires = F.sum("count")
+    priors = tallies.groupBy(_CAUSE).agg(fires.alias("count"))
+    priors = priors.select(_CAUSE, (F.col("count") / tallies.agg(fires).scalar()).alias("prior"))
+    signs = tallies.select(_CAUSE, "count", F.posexplode(_signs()).alias("category", "sign")).dropna(subset="sign")
+    together = materialize(signs.groupBy(_CAUSE, "category", "sign").agg(fires.alias("count")))
+    counted = together
+    for name, keys in {"of_cause": [_CAUSE, "category"], "with_sign": ["sign"], "known": ["category"]}.items():
+        counted = attach(counted, together.groupBy(*keys).agg(fires.alias(name)), keys)
+    ratio = (F.col("count") / F.col("of_cause")) / (F.col("with_sign") / F.col("known"))
+    lifts = counted.select(_CAUSE, "sign", (1 + (1 / _SMOOTHING - 1) * ratio).alias("lift"))
+    # Every fire shows the empty sign, which keeps the commonest cause in the running where nothing else speaks for it.
+    fallback = priors.orderBy(F.desc("prior"), _CAUSE).limit(1).select(_CAUSE, F.lit(""), F.lit(1.0))
+    model = attach(lifts.union(fallback), priors, [_CAUSE]).withColumnRenamed(_CAUSE, "cause")
+    table = StoredTable(tallies.sparkSession, location, model.schema)
+    table.replace(model)
+    release(together)
+    return table.read()
+
+
+def predict_causes(model: DataFrame, fires: DataFrame) -> DataFrame:
     """Add ``predicted_cause`` and its probability as ``confidence``. Missing inputs just carry no evidence."""
-    scored = model.transform(_with_categories(fires).withColumnRenamed(_CAUSE, "_known"))
-    return scored.withColumnRenamed("_known", _CAUSE).select(
-        *fires.columns,
-        F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int")).alias("predicted_cause"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    signed = _with_categories(fires).withColumn("_signs", _signs())
+    shown = signed.select("_signs").distinct().withColumn("sign", F.explode(F.array_append("_signs", "")))
+    weight = F.col("prior") * F.col("lift")
+    # The causes that share no sign with a fire weigh just their priors, which add up to what the others leave of 1.
+    total = F.sum(weight) + F.greatest(1 - F.sum("prior"), F.lit(0))
+    predictions = (
+        join_on(shown, model, ["sign"])
+        .groupBy("_signs", "cause", "prior")
+        .agg(F.product("lift").alias("lift"))
+        .groupBy("_signs")
+        .agg(F.min(F.struct(-weight, "cause"))["cause"], F.max(weight) / total)
+        .toDF("_signs", "predicted_cause", "confidence")
     )
+    return attach(signed, predictions, ["_signs"]).select(*fires.columns, "predicted_cause", "confidence")
 
 
-def measure_accuracy(examples: DataFrame, predicted: DataFrame) -> CauseAccuracy:
-    """Compare predictions with the known causes, beside the baseline learnt from the same examples."""
+def measure_accuracy(tallies: DataFrame, predicted: DataFrame) -> CauseAccuracy:
+    """Compare predictions with the known causes, beside the baseline learnt from the same tallies."""
     total, commonest_first = F.sum("count").alias("count"), [F.desc("count"), F.asc(_CAUSE)]
-    by_state = first_per_key(examples.groupBy("state_code", _CAUSE).agg(total), ["state_code"], commonest_first)
-    overall = examples.groupBy(_CAUSE).agg(total).orderBy(*commonest_first).select(_CAUSE).limit(1).scalar()
+    by_state = first_per_key(tallies.groupBy("state_code", _CAUSE).agg(total), ["state_code"], commonest_first)
+    overall = tallies.groupBy(_CAUSE).agg(total).orderBy(*commonest_first).select(_CAUSE).limit(1).scalar()
     guessed = attach(predicted, by_state.select("state_code", F.col(_CAUSE).alias("guess")), ["state_code"])
     hits = (F.avg((F.col(name) == F.col(_CAUSE)).cast("int")) for name in ("predicted_cause", "guess"))
     return CauseAccuracy(*guessed.withColumn("guess", F.coalesce("guess", overall)).agg(F.count(_CAUSE), *hits).first())
@@ -84,17 +97,22 @@ def classify_later_fires(fires: DataFrame, first_unseen_year: int, location: str
     """Train on the labelled fires before a year, predict all others, and measure the accuracy on those with a label."""
     fires = fires.select("fod_id", "fire_year", _CAUSE, "state_code", "discovery_doy", "fire_size")
     is_training = (F.col("fire_year") < first_unseen_year) & F.col(_CAUSE).isNotNull()
-    examples, others = tally_examples(fires.where(is_training)), fires.where(~is_training.eqNullSafe(True))
-    if examples.isEmpty():
+    tallies, others = tally_fires(fires.where(is_training)), fires.where(~is_training.eqNullSafe(True))
+    if tallies.isEmpty():
         unknown = {"predicted_cause": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         predicted, report = others.withColumns(unknown), CauseAccuracy(0, None, None)
     else:
-        predicted = materialize(predict_causes(train_causes(examples, location), others))
-        report = measure_accuracy(examples, predicted)
+        predicted = materialize(predict_causes(train_causes(tallies, location), others))
+        report = measure_accuracy(tallies, predicted)
     log.info("%s", report)
     return predicted.select("fod_id", F.col(_CAUSE).alias("actual_cause"), "predicted_cause", "confidence"), report
 
 
+def _signs() -> Column:
+    """A text for each category's value; null where the value is missing."""
+    return F.array(*(F.concat(F.lit(f"{name}="), name) for name in _CATEGORIES))
+
+
 def _with_categories(fires: DataFrame) -> DataFrame:
     return fires.withColumns(
         {

@@ -1,22 +1,24 @@
 """Connected components and linear systems, both where they fit in a task and where they do not."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from batchwell.operators.components import connected_components
 from batchwell.operators.linear import solve_symmetric
+from batchwell.scratch import shared_folder
 from tests.support import assert_rows, groups_of, rows_of
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 50, 10_000])
-def test_chains_hubs_and_pairs_are_labelled_with_their_least_node(frame, edges_per_task):
+@pytest.mark.parametrize("edges_at_once", [1, 50, 10_000])
+def test_chains_hubs_and_pairs_are_labelled_with_their_least_node(frame, edges_at_once):
     chain = random.Random(4).sample(range(2**60, 2**60 + 1000), 200)
     edges = [*zip(chain, chain[1:]), *((-1, spoke) for spoke in range(100)), (500, 501), (501, 500), (502, 503)]
     rows = frame("a long, b long", [*edges, (7000, 7000), (500, None), (None, 502)])
     expected = [(node, min(group)) for node, group in groups_of(edges).items()]
-    assert_rows(connected_components(rows, edges_per_task), expected)
+    assert_rows(connected_components(rows, edges_at_once), expected)
 
 
 def test_nodes_may_be_text(frame):
@@ -25,7 +27,7 @@ def test_nodes_may_be_text(frame):
 
 
 @pytest.mark.parametrize("entries_per_task", [10, 1000])
-def test_solutions_equal_those_of_a_dense_solver(frame, entries_per_task):
+def test_solutions_equal_those_of_a_dense_solver(spark, frame, entries_per_task):
     matrix = 2 * np.eye(9)
     for a, b, weight in [(0, 1, 3), (1, 2, 40), (2, 3, 1), (3, 4, 7), (4, 5, 2), (0, 2, 5), (6, 7, 9)]:
         matrix[[a, b], [a, b]] += weight
@@ -33,5 +35,8 @@ def test_solutions_equal_those_of_a_dense_solver(frame, entries_per_task):
     constants = np.linspace(-3, 5, 9)
     entries = [(a, b, matrix[a, b], constants[a] if a == b else None) for a, b in np.argwhere(matrix).tolist()]
     rows = frame("unknown long, term long, coefficient double, constant double", entries)
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
     solution = sorted(rows_of(solve_symmetric(rows, entries_per_task=entries_per_task)))
     assert [value for _, value in solution] == pytest.approx(np.linalg.solve(matrix, constants), abs=1e-11)
+    assert len(set(scratch.iterdir()) - before) <= 2

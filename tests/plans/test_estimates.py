@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from batchwell.operators.sketches import heavy_hitters
 from batchwell.plans.fires import causes, geography
@@ -12,6 +11,7 @@ from batchwell.plans.matches import forecast
 from batchwell.plans.matches import queries as matches
 from batchwell.plans.movies import queries as movies
 from batchwell.sources.catalog import read_table
+from batchwell.sources.tables import StoredTable
 from tests.support import assert_rows, rows_of, run_sql
 
 
@@ -104,19 +104,30 @@ def test_every_fire_outside_the_training_set_gets_a_known_cause(spark, any_table
 def test_the_stored_cause_model_beats_guessing_by_state(spark, supplied_tables, tmp_path):
     labelled = read_table(spark, supplied_tables, "wildfires").dropna(subset=["stat_cause_descr"])
     training, later = labelled.where("fire_year < 2019"), labelled.where("fire_year >= 2019")
-    examples = causes.tally_examples(training)
-    causes.train_causes(examples, f"{tmp_path}/model")
-    predicted = causes.predict_causes(PipelineModel.load(f"{tmp_path}/model"), later)
+    tallies = causes.tally_fires(training)
+    causes.train_causes(tallies, f"{tmp_path}/model")
+    predicted = causes.predict_causes(StoredTable(spark, f"{tmp_path}/model").read(), later)
 
     learnt, scored = training.toArrow().to_pandas(), predicted.toArrow().to_pandas()
     by_state = learnt.groupby("state_code").stat_cause_descr.agg(lambda causes_there: causes_there.mode()[0])
     guess = scored.state_code.map(by_state).fillna(learnt.stat_cause_descr.mode()[0])
-    reported = causes.measure_accuracy(examples, predicted)
+    reported = causes.measure_accuracy(tallies, predicted)
     assert reported.model == pytest.approx((scored.predicted_cause == scored.stat_cause_descr).mean())
     assert reported.baseline == pytest.approx((guess == scored.stat_cause_descr).mean())
     assert reported.model >= reported.baseline + 0.05
 
 
+def test_any_number_of_causes_can_be_learnt(frame, tmp_path):
+    ddl = "fod_id long, fire_year int, stat_cause_descr string, state_code string, discovery_doy int, fire_size double"
+    known = [(number, 2000, f"cause {number}", f"state {number}", None, None) for number in [*range(1500), 7]]
+    later = [(-1, 2020, None, "state 1234", 5, 1.0), (-2, 2020, None, "elsewhere", None, None)]
+    predicted, _ = causes.classify_later_fires(frame(ddl, known + later), 2019, str(tmp_path))
+    assert sorted(rows_of(predicted.drop("actual_cause"))) == [
+        (-2, "cause 7", pytest.approx(2 / 1501)),
+        (-1, "cause 1234", pytest.approx(0.95, abs=0.001)),
+    ]
+
+
 def test_every_later_match_gets_three_positive_chances(spark, any_tables):
     sql = "SELECT match_no, ftr FROM match_scores WHERE match_date >= '2022-07-01' AND hthg + htag IS NOT NULL"
     scored = matches.match_result_model(spark, any_tables)
