@@ -8,25 +8,31 @@ import os
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
+from urllib.parse import urlencode
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from batchwell.errors import JobError
 from batchwell.functions.times import HOUR
-from batchwell.plans.fires.landing import land_pages
+from batchwell.plans.fires.landing import land_api_sample, land_pages
+from batchwell.plans.inferred import land_inferred
 from batchwell.plans.movies import snapshots
 from batchwell.plans.transfer import copy_table
-from batchwell.plans.uploads import loads
+from batchwell.plans.uploads import loads, versions
+from batchwell.plans.uploads.store import UploadLog
 from batchwell.plans.weather.enrichment import publish_weather
 from batchwell.registry import all_queries
+from batchwell.scratch import materialize
 from batchwell.session import build_session
 from batchwell.sources.catalog import read_table, stream_table
-from batchwell.sources.files import read_objects
 from batchwell.sources.http import Credentials, HttpService
 from batchwell.sources.jdbc import Database, DatabaseTable
-from batchwell.sources.paged import TablePages
+from batchwell.sources.objects import read_splits
+from batchwell.sources.paged import ApiPages, TablePages, ask_for_count, ask_for_pages, ask_for_sample
 from batchwell.sources.services import RequestPolicy
-from batchwell.streaming import polls, ratings, uploads, weather
+from batchwell.sources.tables import open_table
+from batchwell.streaming import changes, polls, ratings, uploads, weather
 
 log = logging.getLogger("batchwell")
 
@@ -45,6 +51,7 @@ _STREAMS = {
     "latest-weather": (weather.keep_latest_weather, "weather_responses"),
     "weather-ingest": (weather.ingest_weather, "weather_responses"),
     "consumed-objects": (uploads.keep_consumed_objects, "landed_files"),
+    "object-changes": (changes.keep_object_changes, "landed_files"),
     "run-signals": (uploads.signal_complete_runs, "landed_files"),
     "consumer-runs": (uploads.coalesce_updates, "landed_files"),
 }
@@ -93,8 +100,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder of CSV files into a typed table, setting bad records aside."""
-    objects = read_objects(spark, options.data, "*.csv").select("object_key", "csv_text")
-    loaded = _LOADS[options.dataset](objects, options.output, options.strict)
+    loaded = _LOADS[options.dataset](read_splits(spark, options.data, "*.csv"), options.output, options.strict)
     log.info("accepted %d records and rejected %d", loaded.accepted.count(), loaded.rejected.count())
 
 
@@ -105,21 +111,60 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     log.info("landed %d rows", source.count())
 
 
+def _land_api(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Land all pages of a JSON API, or a sample that it draws, as CSV objects under a run."""
+    service, policy = _service(options, options.url), _policy(options)
+    api = ApiPages(spark, service, StructType.fromDDL(options.schema), _announced_rows(options), policy)
+    if options.sample is None:
+        pages = land_pages(api, options.page_size, options.date, options.output, options.columns)
+    else:
+        pages = land_api_sample(api, options.sample, options.date, options.output, options.seed)
+    log.info("landed %d rows", api.count())
+    if options.log:
+        folder, dataset, feed = options.log
+        UploadLog(spark, folder).record_run(pages, options.date, dataset, feed)
+
+
+def _infer_api(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Land all pages of a JSON API, or a sample that it draws, as one table whose columns and types are inferred."""
+    service, policy, announced = _service(options, options.url), _policy(options), _announced_rows(options)
+    if options.sample is None:
+        answers = ask_for_pages(spark, service, range(0, announced, options.page_size), policy)
+    else:
+        answers = ask_for_sample(spark, service, options.sample, options.seed, policy)
+    accepted, rejected = land_inferred(materialize(answers.drop("page_limit")), options.output)
+    log.info("landed %d of %d records and set %d answers aside", accepted.count(), announced, rejected.count())
+
+
+def _record(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the new and rewritten CSV files of a folder to an upload log, for the streams to consume."""
+    log.info("logged %d uploads", UploadLog(spark, options.output).record_folder(options.data, options.batches))
+
+
 def _weather(spark: SparkSession, options: argparse.Namespace) -> None:
     """Look up the weather of all cities at a live endpoint and publish the run."""
-    secrets = {parameter: os.environ[variable] for parameter, variable in options.secret}
-    service = HttpService(options.url, credentials=Credentials(parameters=secrets))
-    policy = RequestPolicy(options.retry_limit, options.retry_delay, options.tasks_at_once, options.requests_per_task)
-    publish_weather(read_table(spark, options.data, "world_cities"), service, options.date, options.output, policy)
+    cities = read_table(spark, options.data, "world_cities")
+    publish_weather(cities, _service(options, options.url), options.date, options.output, _policy(options))
 
 
 def _copy(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy a table from one database to another, and count both sides."""
-    source = DatabaseTable(spark, Database(os.environ[options.source[0]]), options.source[1], options.split_key).read()
+    """Copy a table, or the result of a query over it, from one database to another, and count both sides."""
+    table = DatabaseTable(spark, Database(os.environ[options.source[0]]), options.source[1], options.split_key)
+    source = table.query(options.query, split_key=options.split_key) if options.query else table.read()
     target = DatabaseTable(spark, Database(os.environ[options.target[0]]), options.target[1])
     copy_table(source, dict(options.column or zip(source.columns, source.columns)), target, options.append)
 
 
+def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the paths that refreshes, deletes and failed writes left in a table, in a safe order for removal."""
+    if options.versions:
+        expiry = versions.expire_versions(versions.open_versions(spark, options.table), options.before)
+    else:
+        expiry = open_table(spark, options.table).expire(options.before, options.before)
+    for path in expiry.left:
+        print(path)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring a table up to date with the new files of an input table, once or continuously."""
     job, table = _STREAMS[options.job]
@@ -127,6 +172,22 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job(stream_table(spark, options.data, table), location=options.output, every=every)
 
 
+def _service(options: argparse.Namespace, url: str) -> HttpService:
+    secrets = {parameter: os.environ[variable] for parameter, variable in options.secret}
+    fixed = ("&" if "?" in url else "?") + urlencode(dict(options.argument)) if options.argument else ""
+    return HttpService(url + fixed, credentials=Credentials(parameters=secrets))
+
+
+def _policy(options: argparse.Namespace) -> RequestPolicy:
+    return RequestPolicy(options.retry_limit, options.retry_delay, options.tasks_at_once, options.requests_per_task)
+
+
+def _announced_rows(options: argparse.Namespace) -> int:
+    if options.count_url:
+        return ask_for_count(_service(options, options.count_url), _policy(options))
+    return options.rows if options.sample is None else options.sample
+
+
 def _snapshot_tables(spark: SparkSession, options: argparse.Namespace) -> snapshots.SnapshotTables:
     return snapshots.SnapshotTables.at(spark, options.data, f"{options.output}/movies", f"{options.output}/history")
 
@@ -140,7 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     def command(name, run, data="folder of input tables", dated=True, writes=True):
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
-        subparser.add_argument("--data", required=True, help=data)
+        if data:
+            subparser.add_argument("--data", required=True, help=data)
         subparser.add_argument("--output", required=writes, help="folder to write to")
         if dated:
             subparser.add_argument("--date", required=True, type=datetime.fromisoformat, help="logical date, in UTC")
@@ -162,11 +224,27 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--page-size", type=int, default=5000)
     land.add_argument("--columns", nargs="+", help="columns to land; by default all")
 
+    land_api = _with_api_options(command("land-api", _land_api, data=None))
+    land_api.add_argument("--schema", required=True, help="the records' keys and types, such as 'id long, name string'")
+    land_api.add_argument("--columns", nargs="+", help="columns to ask each page for; by default all")
+    land_api.add_argument("--log", nargs=3, metavar=("FOLDER", "DATASET", "FEED"), help="upload log for the pages")
+    _with_api_options(command("infer-api", _infer_api, data=None, dated=False))
+
+    record = command("record", _record, data="folder of <dataset>/<feed>/<run key>/batch_<number>.csv", dated=False)
+    record.add_argument("--batches", type=int, default=1, help="batches that make a run complete")
+
+    expire = commands.add_parser("expire", help=_expire.__doc__, description=_expire.__doc__)
+    expire.set_defaults(run=_expire)
+    expire.add_argument("table", help="location of the table")
+    expire.add_argument("--before", required=True, type=datetime.fromisoformat, help="cutoff, in UTC")
+    expire.add_argument("--versions", action="store_true", help="first empty the replaced versions of an object store")
+
     copy = commands.add_parser("copy", help=_copy.__doc__, description=_copy.__doc__)
     copy.set_defaults(run=_copy)
     for side in ("--source", "--target"):
         where = {"metavar": ("VARIABLE", "TABLE"), "help": "environment variable that holds a JDBC URL, and a table"}
         copy.add_argument(side, nargs=2, required=True, **where)
+    copy.add_argument("--query", help="SQL for the source database to run, with {source} for its table")
     copy.add_argument("--split-key", help="integer column by which to read in parallel")
     copy.add_argument("--column", nargs=2, action="append", metavar=("FROM", "TO"), help="by default all, unrenamed")
     copy.add_argument("--append", action="store_true", help="keep the target's rows")
@@ -175,16 +253,26 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", type=float, metavar="SECONDS", help="keep running, looking for files this often")
 
-    lookup = command("weather", _weather)
-    lookup.add_argument("--url", required=True)
-    lookup.add_argument(
-        "--secret",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("PARAMETER", "VARIABLE"),
-        help="send an environment variable, such as an API key, as a query parameter",
-    )
+    _with_service_options(command("weather", _weather))
+    return parser
+
+
+def _with_service_options(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    parser.add_argument("--url", required=True, help="address of the endpoint")
+    pairs = {"nargs": 2, "action": "append", "default": []}
+    parser.add_argument("--argument", metavar=("PARAMETER", "VALUE"), help="send this with every request", **pairs)
+    secret = "send an environment variable, such as an API key, as a query parameter"
+    parser.add_argument("--secret", metavar=("PARAMETER", "VARIABLE"), help=secret, **pairs)
     for name, default in vars(RequestPolicy()).items():
-        lookup.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default)
+        parser.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default)
     return parser
+
+
+def _with_api_options(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    extent = parser.add_mutually_exclusive_group(required=True)
+    extent.add_argument("--count-url", help="endpoint that tells the number of rows")
+    extent.add_argument("--rows", type=int, help="number of rows to read")
+    extent.add_argument("--sample", type=int, metavar="LIMIT", help="have the API draw this many rows")
+    parser.add_argument("--seed", type=int, help="seed for the sample")
+    parser.add_argument("--page-size", type=int, default=5000)
+    return _with_service_options(parser)

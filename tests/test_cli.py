@@ -1,6 +1,10 @@
+import json
 from functools import partial
+from urllib.parse import parse_qsl, urlsplit
 
-from batchwell import cli
+import pytest
+
+from batchwell import cli, folders
 from batchwell.plans.movies.snapshots import open_history
 from batchwell.plans.weather.enrichment import open_published
 from batchwell.registry import all_queries
@@ -9,6 +13,8 @@ from batchwell.sources.jdbc import Database, DatabaseTable
 from batchwell.sources.tables import StoredTable
 from tests.support import assert_rows, data_files
 
+SCHEMA = ["--schema", "id long, name string"]
+
 
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert cli.main(["list"]) == 0
@@ -57,6 +63,8 @@ def test_a_table_is_copied_between_databases(spark, frame, tmp_path, monkeypatch
     sides = ["--source", "DATABASE_URL", "films", "--target", "DATABASE_URL", "movies"]
     assert cli.main(["copy", *sides, "--split-key", "ID", "--column", "ID", "movie_id"], spark) == 0
     assert_rows(target.read(), [(1,), (2,), (2,)])
+    assert cli.main(["copy", *sides, "--query", "SELECT DISTINCT ID * 10 AS MOVIE_ID FROM {source}"], spark) == 0
+    assert_rows(target.read(), [(10,), (20,)])
 
 
 def test_the_weather_job_takes_its_key_from_the_environment(spark, odd_tables, tmp_path, monkeypatch):
@@ -70,3 +78,55 @@ def test_the_weather_job_takes_its_key_from_the_environment(spark, odd_tables, t
     run = ["--data", odd_tables, "--output", str(tmp_path), "--date", "2024-03-10"]
     assert cli.main(["weather", *service, *run], spark) == 0
     assert open_published(spark, str(tmp_path)).read().count() == read_table(spark, odd_tables, "world_cities").count()
+
+
+@pytest.fixture
+def serve(monkeypatch):
+    """Put a function in the place of a JSON API of some names, and return the options that address it."""
+    service = cli.HttpService
+
+    def install(*names):
+        def transport(request, timeout):
+            address = urlsplit(request.full_url)
+            asked = dict(parse_qsl(address.query))
+            if address.path == "/count":
+                return 200, str(len(names))
+            records = [{"id": number, "name": name + asked["mark"]} for number, name in enumerate(names)]
+            return 200, json.dumps(records[int(asked.get("start") or asked["seed"]) :][: int(asked["limit"])])
+
+        monkeypatch.setattr(cli, "HttpService", partial(service, transport=transport))
+        return ["--url", "https://api.example/rows", "--argument", "mark", "!", "--page-size", "2"]
+
+    return install
+
+
+def test_landed_pages_reach_the_consumer_and_a_rerun_is_noticed_and_expired(spark, serve, tmp_path):
+    pages, changes = f"{tmp_path}/pages", f"{tmp_path}/changes"
+    run = ["--count-url", "https://api.example/count", "--output", pages, "--date", "2024-03-10"]
+    for names in ("abc", "abd"):
+        assert cli.main(["land-api", *serve(*names), *run, *SCHEMA, "--log", str(tmp_path), "x", "y"], spark) == 0
+        assert cli.main(["stream", "object-changes", "--data", str(tmp_path), "--output", changes], spark) == 0
+    assert_rows(
+        StoredTable(spark, changes).read().select("put_id", "previous_put_id", "record_text", "copies_after"),
+        [(1, None, "0,a!", 1), (1, None, "1,b!", 1), (2, None, "2,c!", 1), (4, 2, "2,c!", 0), (4, 2, "2,d!", 1)],
+    )
+    assert len(data_files(pages, ".csv")) == 4
+    assert cli.main(["expire", pages, "--before", "9999-01-01"], spark) == 0
+    assert [path.read_text() for path in data_files(pages, ".csv")] == ["id,name\n0,a!\n1,b!\n", "id,name\n2,d!\n"]
+
+
+def test_the_api_draws_a_sample_and_older_runs_are_listed_for_removal(spark, serve, tmp_path, monkeypatch, capsys):
+    run = [*serve(*"abcd"), *SCHEMA, "--output", str(tmp_path), "--date", "2024-03-10", "--sample", "1"]
+    assert cli.main(["land-api", *run, "--seed", "0"], spark) == 0
+    (first,) = data_files(tmp_path, ".csv")
+    assert cli.main(["land-api", *run, "--seed", "3"], spark) == 0
+    monkeypatch.setattr(folders, "_MADE", set())
+    assert cli.main(["expire", str(tmp_path), "--before", "9999-01-01"], spark) == 0
+    assert capsys.readouterr().out.splitlines()[0] == str(first.parents[2])
+    assert {path.read_text() for path in data_files(tmp_path, ".csv")} == {"id,name\n0,a!\n", "id,name\n3,d!\n"}
+
+
+def test_an_api_is_landed_without_a_schema(spark, serve, tmp_path):
+    for extent, ids in ((["--rows", "3"], [0, 1, 2]), (["--sample", "1", "--seed", "2"], [2])):
+        assert cli.main(["infer-api", *serve(*"abcd"), *extent, "--output", str(tmp_path)], spark) == 0
+        assert_rows(StoredTable(spark, tmp_path).read().select("id", "name"), [(n, "abc"[n] + "!") for n in ids])
