@@ -4,14 +4,30 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from batchwell.registry import all_queries, expected_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_scales
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
 
 
+@pytest.fixture(autouse=True)
+def checked_writes(monkeypatch):
+    """Hold the plans that store something on the way to the same standard as the final one."""
+
+    def checked(write):
+        def check_and_write(writer, *arguments, **options):
+            assert_scales(writer._df)
+            return write(writer, *arguments, **options)
+
+        return check_and_write
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, checked(getattr(DataFrameWriter, method)))
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(spark, supplied_tables, odd_tables, empty_tables, name):
     folders = [supplied_tables, odd_tables, empty_tables]
