@@ -1,8 +1,9 @@
 """Finding credentials in texts, so that they can be blanked before a model memorises them.
 
 Three kinds are known by their shape: a value that is assigned to a name like ``password`` (``assign``), a cloud
-access key (``access``) and a long run of hex digits (``hex``). Beyond those, every value in a credential context is
-priced by how many guesses it would take. Placeholders and plain words are cheap; a dear one is a ``credential``.
+access key (``access``) and a long run of hex digits (``hex``). Every value in a credential context, which
+also takes in command lines, headers and URLs, is then priced by how many guesses it would take. Placeholders and
+plain words are cheap. A dear value is marked as a ``credential`` as well, whether or not it has one of the shapes.
 """
 
 from __future__ import annotations
@@ -104,16 +105,14 @@ def _scan(text: str, model: GuessModel, min_guesses_log10: float) -> list[tuple]
         for match in shape.finditer(text)
         if len(match[1]) >= _SHORTEST_VALUE
     ]
-    spans += [("credential", *span) for span in set(_context_values(text)) - {span[1:] for span in spans}]
-    secrets = []
-    for kind, start, end in sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2])):
-        if kind in ("access", "hex"):
-            secrets.append((kind, start, end, None, None))
-            continue
+    values = {*_context_values(text), *((start, end) for kind, start, end in spans if kind == "assign")}
+    prices = {}
+    for start, end in values:
         cost, segments = model.cheapest(text[start:end])
-        if kind == "assign" or cost >= min_guesses_log10:
-            secrets.append((kind, start, end, cost, [segment.pattern for segment in segments]))
-    return secrets
+        prices[start, end] = cost, [segment.pattern for segment in segments]
+    spans += [("credential", *span) for span, (cost, _) in prices.items() if cost >= min_guesses_log10]
+    spans.sort(key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
+    return [(kind, start, end, *prices.get((start, end), (None, None))) for kind, start, end in spans]
 
 
 def _context_values(text: str) -> Iterator[tuple[int, int]]:

@@ -66,6 +66,14 @@ def test_values_in_a_credential_context_count_if_they_are_hard_to_guess(document
     assert_rows(scan_secrets(documents([])), [])
 
 
+def test_an_assigned_placeholder_is_reported_but_is_no_credential(documents):
+    scanned = scan_secrets(documents([(1, "password=changeme1999"), (2, "password=x8Kq2vLp7Z")]))
+    assert_rows(
+        scanned.select("doc_id", "secrets.kind", F.col("secrets")[0]["patterns"]),
+        [(1, ["assign"], ["word", "date"]), (2, ["assign", "credential"], ["brute_force"])],
+    )
+
+
 @pytest.mark.parametrize(
     ("value", "patterns"),
     [
