@@ -30,7 +30,7 @@ from batchwell.scratch import materialize, materialize_counted
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
-VARIANTS_PER_TASK = 2_000_000
+VARIANTS_PER_SHARD = 2_000_000
 
 _BITS = 64
 _HASH_SEED = 42
@@ -76,26 +76,32 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def close_fingerprints(
-    fingerprints: DataFrame, count: int, max_distance: int = MAX_DISTANCE, variants_per_task: int = VARIANTS_PER_TASK
+    fingerprints: DataFrame, count: int, max_distance: int = MAX_DISTANCE, shard_variants: int = VARIANTS_PER_SHARD
 ) -> DataFrame:
     """Links ``a``, ``b`` within ``max_distance`` bits, which connect every such pair of ``count`` distinct values.
 
     Those that meet at a variant are linked to the one nearest to it, not to each other, so links grow in proportion
-    to the fingerprints even inside a dense cloud of near copies.
+    to the fingerprints even inside a dense cloud of near copies. A task holds one shard of variants at a time.
     """
     if not 0 <= max_distance <= 6:
         raise ValueError("ball hashing is practical for distances from 0 to 6 bits")
     radius, odd = divmod(max_distance, 2)
     ball = sum(math.comb(_BITS, flips) for flips in range(radius + 1))
     shell = odd * math.comb(_BITS, radius + 1) / 2 ** (radius + 1)
-    cores = fingerprints.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(count * (ball + shell) / variants_per_task))
-    parcels = (
+    shards = max(1, math.ceil(count * (ball + shell) / shard_variants))
+    tasks = min(shards, int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def collide(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _collide(max_distance, parcels)
+
+    pairs = (
         fingerprints.toDF("origin")
         .repartition(tasks, "origin")
-        .mapInArrow(partial(_emit, max_distance, tasks, variants_per_task), "shard int, origins binary, moves binary")
+        .mapInArrow(partial(_emit, max_distance, shards, shard_variants), "shard int, origins binary, moves binary")
+        .repartitionById(tasks, "shard")
+        .groupBy("shard")
+        .applyInArrow(collide, "a long, b long")
     )
-    pairs = parcels.repartitionById(tasks, "shard").mapInArrow(partial(_collide, max_distance), "a long, b long")
     return pairs.distinct().where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
 
 

@@ -60,6 +60,6 @@ def test_no_link_is_lost_at_the_edge_of_the_radius_or_in_a_dense_cloud(frame, ma
     values |= {flipped(centres[2], chance.randint(1, 5)) for _ in range(400)}
     close = {frozenset(map(signed, (a, b))) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= max_distance}
     table = frame("bits long", [(signed(value),) for value in values])
-    links = rows_of(close_fingerprints(table, len(values), max_distance, variants_per_task=100_000))
+    links = rows_of(close_fingerprints(table, len(values), max_distance, shard_variants=40_000))
     assert set(map(frozenset, links)) <= close
     assert groups_of(links) == groups_of(close)
