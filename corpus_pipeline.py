@@ -1,13 +1,22 @@
-"""From raw documents to packed training sequences: each stage works on all that the one before it kept."""
+"""From raw documents to packed training sequences: each stage works on all that the one before it kept.
+
+Usage: ``spark-submit corpus_pipeline.py DATA OUTPUT``, where ``DATA`` holds ``documents`` and ``benchmark``.
+"""
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from batchwell.llm import packing, stages
 from batchwell.llm.digest_index import DigestIndex
 from batchwell.llm.queries import default_tokenizer, read_corpus_table
 from batchwell.scratch import materialize, release, scratch_folder
+from batchwell.session import build_session
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,10 +54,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder, storing what each returns as Parquet for the next."""
-    docs = source = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the ``documents`` table of a folder, and return where each piece was packed."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_sequences(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Like :func:`run`, carrying the token ids along, and write one row per training sequence to a new folder."""
+    pieces = packing.cut_into_pieces(_apply(STAGES[:-1], spark, data_dir), default_tokenizer())
+    packing.assemble_sequences(packing.pack_pieces(pieces)).write.parquet(output)
+
+
+def _apply(steps: list[tuple[str, Stage]], spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stage's result is stored as Parquet for the next to read, and freed once that one's is stored."""
+    docs = source = read_corpus_table(spark, data_dir, "documents")
+    for _, stage in steps:
+        earlier, docs = docs, materialize(stage(spark, docs, data_dir))
         if earlier is not source:
             release(earlier)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data", help="folder of input tables")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args()
+    write_sequences(build_session("batchwell corpus"), options.data, options.output)
