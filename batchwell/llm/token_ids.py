@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from batchwell.llm.texts import Words, bounded_slices, byte_mask, encode_words, running_total, text_slices, utf8_bytes
+from batchwell.llm.texts import Words, bounded_slices, byte_mask, encode_words, text_slices, utf8_bytes
 
 _IDS_TYPE = pa.list_(pa.uint32())
 _MEMO_BYTES = 32 << 20

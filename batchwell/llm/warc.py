@@ -18,13 +18,12 @@ from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from batchwell.folders import Folder
+from batchwell.folders import Folder, arrow_location
 from batchwell.functions.times import instant
 from batchwell.llm.texts import or_empty
 from batchwell.operators.joins import join_on
@@ -102,11 +101,6 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     return dealt.mapInArrow(partial(_read_partition, schema), from_arrow_schema(schema))
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """The store and path for a location as Hadoop spells it."""
-    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
-
-
 def _write_partition(prefix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     slices = (batch.slice(at, _RECORDS_AT_ONCE) for batch in batches for at in range(0, len(batch), _RECORDS_AT_ONCE))
     captures = chain.from_iterable(part.to_pylist() for part in slices)
@@ -115,7 +109,7 @@ def _write_partition(prefix: str, batches: Iterator[pa.RecordBatch]) -> Iterator
         return
     task = TaskContext.get()
     archive = f"{prefix}-{task.partitionId():06}.warc.gz"
-    store, path = _locate(archive)
+    store, path = arrow_location(archive)
     store.create_dir(path.rpartition("/")[0])
     unfinished = f"{path}.{task.taskAttemptId()}.open"
     with store.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
@@ -189,7 +183,7 @@ def _captures_in(archive: str) -> Iterator[dict]:
 
 def _members(archive: str) -> Iterator[tuple[int, int, bytes]]:
     """The offset, stored size and content of each gzip member of a file."""
-    store, path = _locate(archive)
+    store, path = arrow_location(archive)
     with store.open_input_stream(path, compression=None, buffer_size=1 << 20) as stream:
         offset, unread = 0, b""
         while unread := unread or stream.read(_READ_BYTES):

@@ -34,8 +34,17 @@ def test_each_stage_drops_just_its_own_case_and_keeps_the_columns(spark, corpus,
         assert_rows(docs, rows)
 
 
-def test_the_whole_run_packs_the_clean_documents(spark, corpus):
-    assert_rows(corpus_pipeline.run(spark, corpus).where("piece = 0").select("doc_id"), [(1,), (2,), (3,)])
+def test_the_whole_run_packs_the_clean_documents(spark, corpus, tmp_path):
+    pieces = corpus_pipeline.run(spark, corpus)
+    assert_rows(pieces.where("piece = 0").select("doc_id"), [(1,), (2,), (3,)])
+    corpus_pipeline.write_sequences(spark, corpus, f"{tmp_path}/sequences")
+    lengths = pieces.groupBy("sequence_id").sum("length").drop("sequence_id")
+    assert_rows(spark.read.parquet(f"{tmp_path}/sequences").selectExpr("size(ids)"), rows_of(lengths))
+
+
+def test_a_corpus_without_labels_is_not_emptied(spark, frame, corpus):
+    docs = frame(DOCUMENTS, [(None, 1, "é", None), (None, 2, "42", None)])
+    assert_rows(corpus_pipeline.identify_languages(spark, docs, corpus).select("doc_id"), [(1,)])
 
 
 @pytest.mark.parametrize(
