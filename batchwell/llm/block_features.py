@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from typing import NamedTuple
@@ -24,7 +25,7 @@ _PART_NAMES = {
 _PART_OF = {word + end: part for part, words in _PART_NAMES.items() for word in words.split() for end in ("", "s")}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NOTICE_WORDS = ("©", "cookie", "rights reserved", "subscribe", "advertisement", "sponsored", "privacy", "comments")
+_NOTICE_WORDS = ("cookie", "rights reserved", "subscribe", "advertisement", "sponsored", "privacy", "comments")
 _NOTICE_CHARACTERS = 300
 # Elements that shape running text rather than the page.
 _TEXT_LEVEL = frozenset(
@@ -51,15 +52,19 @@ def block_features(page: Page) -> list[list[str]]:
         if ancestries[block.element].parts <= {"content"}:
             prose[ancestries[block.element].container] += len(block.text) - block.linked
     total, marked = max(1, prose.total()), any(ancestries[container].parts for container in +prose)
-    densest = _with_descendants(page, {container for container, _ in prose.most_common(1)})
+    core, has_article = _core(prose), any("article" in ancestries[container].tags for container in +prose)
     headed = {ancestries[element].container for element in page.elements if element.tag == "h1"} & prose.keys()
-    headed = _with_descendants(page, headed)
+    in_core, in_headed = _with_descendants(page, {core}), _with_descendants(page, set(headed))
+    # Beside a lone headline there is no text; then the article must lie elsewhere.
+    headed_prose = any(_is_prose(block) and ancestries[block.element].container in in_headed for block in page.blocks)
+    setting = f"{'none' if not headed else 'prose' if headed_prose else 'alone'}:{marked}"
 
     features, headline_passed = [], False
-    for block in page.blocks:
+    for block, container_links in zip(page.blocks, _container_links(page, ancestries)):
         tags, parts, nearest, container = ancestries[block.element]
         furniture = not parts <= {"content"}
         headline_passed |= "h1" in tags
+        gathering = "furniture" if furniture else f"{container in in_core}:{container in in_headed}:{setting}"
         features.append(
             [
                 f"leaf:{block.element.tag if block.element.tag in _STRUCTURAL else 'other'}",
@@ -67,24 +72,50 @@ def block_features(page: Page) -> list[list[str]]:
                 *[f"part:{part}" for part in parts],
                 f"nearest:{nearest}",
                 f"furniture:{furniture}",
-                f"headline:{'h1' in tags}:{'content' in parts}",
+                f"inline_furniture:{not _parts_named('', block.lead) <= {'content'}}",
+                f"headline:{'h1' in tags}:{'content' in parts}:{'h1' in tags and container_links > 1}",
                 f"headline_passed:{headline_passed}",
                 f"content_marked:{marked}:{'content' in parts}:{furniture}",
-                f"gathering:{container in densest}:{container in headed}:{bool(headed)}:{furniture}",
+                f"beside_article:{has_article and 'article' not in tags}:{'h1' in tags or 'h2' in tags}",
+                f"gathering:{gathering}",
                 f"prose_share:{4 * prose[container] // total}",
+                f"container_links:{container_links}",
                 *_text_features(block),
             ]
         )
     return features
 
 
+def _core(prose: Counter[Element]) -> Element | None:
+    """The container around which the text gathers. That of the containers directly inside it counts two thirds."""
+    pull = prose.copy()
+    for container, size in prose.items():
+        pull[container.parent] += 2 * size // 3
+    return max(pull, key=pull.get, default=None)
+
+
+def _is_prose(block: Block) -> bool:
+    return block.element.tag != "h1" and 2 * block.linked < len(block.text)
+
+
+def _container_links(page: Page, ancestries: dict[Element, _Ancestry]) -> list[int]:
+    """For each block, the thirds of its container's text that are links, rounded up."""
+    containers = [ancestries[block.element].container for block in page.blocks]
+    linked, sizes = Counter(), Counter()
+    for block, container in zip(page.blocks, containers):
+        linked[container] += block.linked
+        sizes[container] += len(block.text)
+    return [math.ceil(3 * linked[container] / sizes[container]) for container in containers]
+
+
 def _text_features(block: Block) -> list[str]:
     text = block.text
     lowered = text.lower() if len(text) <= _NOTICE_CHARACTERS else ""
     return [
         f"length:{min(len(text).bit_length(), 10)}",
-        f"links:{-(-3 * block.linked // len(text))}",
+        f"links:{math.ceil(3 * block.linked / len(text))}",
         f"ends_sentence:{text[-1] in '.!?。'}",
+        f"copyright:{'©' in lowered}",
         f"notice_words:{any([word in lowered for word in _NOTICE_WORDS])}",
     ]
 
@@ -95,13 +126,12 @@ def _ancestries(page: Page) -> dict[Element, _Ancestry]:
     found = {root: _Ancestry(frozenset(), frozenset(), "", root)}
     for element in elements:
         tags, parts, nearest, container = found[element.parent]
-        own = _parts_named(element)
-        if element in wrappers:
-            own &= {"content"}
+        named = _parts_named(element.tag, element.attributes)
+        own = named & {"content"} if element in wrappers else named - {"content"} or named
         found[element] = _Ancestry(
-            tags | {element.tag} if element.tag in _STRUCTURAL and element not in wrappers else tags,
+            tags | {element.tag} if element.tag in _STRUCTURAL and (own or element not in wrappers) else tags,
             parts | own,
-            min(own - {"content"} or own or {nearest}),
+            min(own, default=nearest),
             container if element.tag in _TEXT_LEVEL else element,
         )
     return found
@@ -120,17 +150,16 @@ def _wrappers(page: Page) -> set[Element]:
     return {element for element in above_headline if 2 * sizes[element] > sizes[None]}
 
 
-def _parts_named(element: Element) -> set[str]:
-    if element.tag in ("html", "body"):
+def _parts_named(tag: str, attributes: dict[str, str]) -> set[str]:
+    if tag in ("html", "body"):
         return set()
-    parts = {_PART_OF.get(element.tag)}
-    if attributes := element.attributes:
+    parts = {_PART_OF.get(tag)}
+    if attributes:
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
         parts.update(_PART_OF.get(word.lower()) for word in _NAME_WORD.findall(names))
         if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", "")):
             parts.add("hidden")
-    parts.discard(None)
-    return parts - {"content"} or parts
+    return parts - {None}
 
 
 def _with_descendants(page: Page, elements: set[Element]) -> set[Element]:

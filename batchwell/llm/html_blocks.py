@@ -52,11 +52,15 @@ class Element:
 
 
 class Block(NamedTuple):
-    """Decoded text with single spaces, how many of its characters are links, and the element that holds it."""
+    """Decoded text with single spaces, how many of its characters are links, and the element that holds it.
+
+    ``lead`` has the attributes of the inline elements with which the text begins.
+    """
 
     text: str
     linked: int
     element: Element
+    lead: dict[str, str]
 
 
 class Page:
@@ -68,7 +72,7 @@ class Page:
         self.blocks: list[Block] = []
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._linked, self._in_link = 0, False
+        self._lead, self._linked, self._in_link = "", 0, False
         for text, _, closing, tag, attributes, sign in map(re.Match.groups, _TOKEN.finditer(html)):
             if text or sign:
                 self._add_text(text or sign)
@@ -80,11 +84,14 @@ class Page:
         if "&" in text:
             # Python refuses to read a number of thousands of digits, and eight already lie beyond Unicode.
             text = unescape(_LONG_NUMBER.sub(r"&#\1", text))
-        self._parts.append(text)
+        if self._parts or not text.isspace():
+            self._parts.append(text)
         if self._in_link:
             self._linked += len(text.strip())
 
     def _add_tag(self, tag: str, closing: bool, attributes: str) -> None:
+        if attributes and tag in _INLINE and not self._parts:
+            self._lead += attributes
         if tag == "br":
             self._parts.append(" ")
         elif tag == "a":
@@ -99,8 +106,7 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         while self._current.tag == "p" or self._current.tag in _ENDS_SIBLING.get(tag, ()):
             self._close(self._current.tag)
-        named = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        self._current = Element(tag, named, self._current)
+        self._current = Element(tag, _by_name(attributes), self._current)
         self.elements.append(self._current)
         self._open[tag] += 1
 
@@ -112,7 +118,10 @@ class Page:
             self._in_link = False
 
     def _end_block(self) -> None:
-        if self._parts:
-            if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(text, min(self._linked, len(text)), self._current))
-            self._parts, self._linked = [], 0
+        if self._parts and (text := " ".join("".join(self._parts).split())):
+            self.blocks.append(Block(text, min(self._linked, len(text)), self._current, _by_name(self._lead)))
+        self._parts, self._lead, self._linked = [], "", 0
+
+
+def _by_name(attributes: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
