@@ -17,7 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwell.llm.texts import NON_ASCII, Words, or_empty, running_total, split_words, text_slices, utf8_bytes
+from batchwell.llm.texts import (
+    NON_ASCII,
+    TEXT_BYTES_AT_ONCE,
+    Words,
+    keep_batches_small,
+    running_total,
+    split_words,
+    text_slices,
+    texts_by,
+    utf8_bytes,
+)
 from batchwell.scratch import materialize, release
 
 UNDETERMINED = "und"
@@ -29,7 +39,7 @@ _LONGEST_GRAM = 5
 _BUCKET_BITS = 18
 _MODEL_CELLS = 1 << 23
 _BACKGROUND_SHARE = 0.001
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_LANGUAGES_AT_ONCE = 16
 _TOLERANCE = 1e-3
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _RESULT_TYPE = "lang string, score double, shares array<struct<lang: string, share: double>>"
@@ -50,7 +60,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     N-grams share hashed buckets. The more languages there are, the fewer buckets each gets, so that the model never
     has more than eight million numbers.
     """
-    labelled = docs.select(F.col("lang").cast("string"), or_empty("text")).toDF("lang", "text").dropna()
+    labelled = texts_by(docs, "lang", "string").dropna()
     partials = labelled.mapInArrow(_count_partition, "lang string, bucket int, grams long, docs long")
     counts = materialize(partials.groupBy("lang", "bucket").agg(*(F.sum(n).alias(n) for n in ("grams", "docs"))))
     sizes = sorted(counts.groupBy("lang").agg(F.sum("docs")).collect())
@@ -77,12 +87,14 @@ def identify(text: Column, model: LanguageModel, penalty: float = PENALTY) -> Co
     of words. Ties go to the language that sorts first. A text that is null or has no letter is ``und`` with score 0
     and no shares, and so is every text if the model has learned no language.
     """
-    shared = SparkSession.active().sparkContext.broadcast(vars(model))
+    spark = SparkSession.active()
+    keep_batches_small(spark)
+    shared = spark.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf(_RESULT_TYPE)
     def languages_of(texts: pa.Array) -> pa.Array:
         learned = LanguageModel(**shared.value)
-        parts = text_slices(texts, 4 * _TEXT_BYTES_AT_ONCE // max(8, len(learned.languages)))
+        parts = text_slices(texts, 4 * TEXT_BYTES_AT_ONCE // max(8, len(learned.languages)))
         return pa.concat_arrays([_identify(texts[part], learned, penalty) for part in parts])
 
     return languages_of(text.cast("string"))
@@ -163,20 +175,36 @@ def _grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The n-grams of each batch by language and bucket. A language's first row also counts its documents."""
+    """A partition's n-grams by language and bucket. The tally that was used longest ago makes room for a new one."""
+    tallies: dict[str, _Tally] = {}
     for batch in batches:
-        for lang in pc.unique(batch["lang"]):
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            grams, docs = np.zeros(1 << _BUCKET_BITS), 0
-            for part in text_slices(texts, _TEXT_BYTES_AT_ONCE):
-                words = _lettered_words(texts[part])
-                docs += np.count_nonzero(np.diff(words.bounds))
-                uses = np.bincount(words.codes, minlength=len(words.vocabulary))
-                for word, bucket in _grams(words.vocabulary):
-                    grams += np.bincount(bucket, uses[word], len(grams))
-            seen = np.flatnonzero(grams).astype(np.int32)
-            counts = {"grams": grams[seen].astype(np.int64), "docs": np.where(np.arange(len(seen)) == 0, docs, 0)}
-            yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, **counts})
+        for lang in pc.unique(batch["lang"]).to_pylist():
+            tallies[lang] = tallies.pop(lang, None) or _Tally(lang)
+            tallies[lang].add(batch["text"].filter(pc.equal(batch["lang"], lang)))
+            if len(tallies) > _LANGUAGES_AT_ONCE:
+                yield tallies.pop(next(iter(tallies))).rows()
+    yield from (tally.rows() for tally in tallies.values())
+
+
+class _Tally:
+    """The documents and n-grams of one language."""
+
+    def __init__(self, lang: str):
+        self._lang, self._docs, self._grams = lang, 0, np.zeros(1 << _BUCKET_BITS)
+
+    def add(self, texts: pa.Array) -> None:
+        for part in text_slices(texts, TEXT_BYTES_AT_ONCE):
+            words = _lettered_words(texts[part])
+            self._docs += np.count_nonzero(np.diff(words.bounds))
+            uses = np.bincount(words.codes, minlength=len(words.vocabulary))
+            for word, bucket in _grams(words.vocabulary):
+                self._grams += np.bincount(bucket, uses[word], len(self._grams))
+
+    def rows(self) -> pa.RecordBatch:
+        """A row for each bucket that was hit. The first also counts the documents."""
+        seen = np.flatnonzero(self._grams).astype(np.int32)
+        counts = {"grams": self._grams[seen].astype(np.int64), "docs": (np.arange(len(seen)) == 0) * self._docs}
+        return pa.record_batch({"lang": pa.repeat(self._lang, len(seen)), "bucket": seen, **counts})
 
 
 def _word_likelihoods(vocabulary: pa.Array, model: LanguageModel) -> np.ndarray:

@@ -10,13 +10,13 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwell.llm.block_features import block_features
 from batchwell.llm.crf import ChainModel, fit_chains
 from batchwell.llm.html_blocks import Page
-from batchwell.llm.texts import or_empty
+from batchwell.llm.texts import keep_batches_small, or_empty
 
 LABEL_ATTRIBUTE = "data-main"
 TRAINING_CHAINS = 1000
@@ -45,6 +45,7 @@ def main_text(html: Column, model: ChainModel) -> Column:
     The whole page is read, however long or broken. A page that is null, empty or has no article gives the empty text.
     Each row is handled by itself and nothing is shuffled.
     """
+    keep_batches_small(SparkSession.active())
 
     @F.arrow_udf("string")
     def articles(pages: pa.Array) -> pa.Array:

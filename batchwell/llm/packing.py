@@ -11,21 +11,20 @@ import math
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchwell.llm.texts import or_empty, places_within, running_total, text_slices
+from batchwell.llm.texts import TEXT_BYTES_AT_ONCE, places_within, running_total, text_slices, texts_by
 from batchwell.llm.token_ids import TokenEncoder
 from batchwell.scratch import materialize_measured
 
 SEQUENCE_TOKENS = 2048
 PIECES_PER_SHARD = 50_000
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -40,9 +39,7 @@ def cut_into_pieces(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    # A broadcast lives as long as a Python worker does, and with it the words that the encoder has learned.
-    encoder = docs.sparkSession.sparkContext.broadcast(TokenEncoder(tokenizer_path))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text"))
+    encoder, texts = TokenEncoder(tokenizer_path), texts_by(docs, "doc_id", "long")
     schema = f"{_PIECE_SCHEMA}, ids array<int>" if with_ids else _PIECE_SCHEMA
     return texts.mapInArrow(partial(_cut_partition, encoder, capacity, end_id, with_ids), schema)
 
@@ -142,28 +139,32 @@ class _Pool:
 
 
 def _cut_partition(
-    encoder: Broadcast, capacity: int, end_id: int, with_ids: bool, batches: Iterator[pa.RecordBatch]
+    encoder: TokenEncoder, capacity: int, end_id: int, with_ids: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
-            ids, text_bounds = encoder.value.encode(batch["text"][part])
-            ids = np.insert(ids, text_bounds[1:], end_id)
-            full_pieces, rest = np.divmod(np.diff(text_bounds), capacity)
-            doc = np.repeat(np.arange(len(rest)), full_pieces + 1)
-            piece = places_within(full_pieces + 1)
-            first_length = rest[doc] + 1
-            lengths = np.where(piece == 0, first_length, capacity)
-            bounds = running_total(lengths)
-            columns = {
-                "doc_id": batch["doc_id"][part].take(doc),
-                "piece": piece.astype(np.int32),
-                "start": first_length + piece * capacity - lengths,
-                "length": lengths,
-                "ids_crc32": pa.array([zlib.crc32(ids[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64()),
-            }
-            if with_ids:
-                columns["ids"] = pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))
-            yield pa.record_batch(columns)
+        for part in text_slices(batch["text"], TEXT_BYTES_AT_ONCE):
+            pieces = _pieces(batch[part], encoder, capacity, end_id)
+            yield pieces if with_ids else pieces.drop_columns("ids")
+
+
+def _pieces(docs: pa.RecordBatch, encoder: TokenEncoder, capacity: int, end_id: int) -> pa.RecordBatch:
+    ids, text_bounds = encoder.encode(docs["text"])
+    ids = np.insert(ids, text_bounds[1:], end_id)
+    full_pieces, rest = np.divmod(np.diff(text_bounds), capacity)
+    doc, piece = np.repeat(np.arange(len(docs)), full_pieces + 1), places_within(full_pieces + 1)
+    first_length = rest[doc] + 1
+    lengths = np.where(piece == 0, first_length, capacity)
+    bounds = running_total(lengths)
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"].take(doc),
+            "piece": piece.astype(np.int32),
+            "start": first_length + piece * capacity - lengths,
+            "length": lengths,
+            "ids_crc32": pa.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(bounds)], pa.int64()),
+            "ids": pa.ListArray.from_arrays(bounds.astype(np.int32), ids.view(np.int32)),
+        }
+    )
 
 
 def _pack_shard(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +176,7 @@ def _pack_shard(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     lengths, sequence_ids = shard["length"].to_pylist(), shard["sequence_id"].to_pylist()
     offsets = [0] * len(lengths)
     for items in best_two_fit(lengths, capacity):
-        for previous, item in zip(items, items[1:]):
+        for previous, item in pairwise(items):
             sequence_ids[item], offsets[item] = sequence_ids[previous], offsets[previous] + lengths[previous]
     for name, values in (("sequence_id", sequence_ids), ("offset", offsets)):
         shard = shard.set_column(shard.schema.get_field_index(name), name, pa.array(values, pa.int64()))

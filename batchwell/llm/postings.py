@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import starmap
 from string import ascii_lowercase, digits
 
 import numpy as np
@@ -22,18 +23,18 @@ from pyspark.sql import functions as F
 
 from batchwell.llm.texts import (
     NON_ASCII,
+    TEXT_BYTES_AT_ONCE,
     Words,
     bounded_slices,
     lower_ascii,
-    or_empty,
     places_within,
     running_total,
     split_words,
     text_slices,
+    texts_by,
 )
 from batchwell.scratch import materialize, materialize_measured, release
 
-SEGMENT_BYTES = 8 << 20
 PHRASE_WORDS_PER_PASS = 2_000_000
 
 _ALPHABET = (ascii_lowercase + digits).encode() + NON_ASCII
@@ -60,13 +61,12 @@ class PostingsIndex:
         self._rows = spark.read.schema(_INDEX_SCHEMA).parquet(location)
 
     @classmethod
-    def build(cls, docs: DataFrame, location: str, segment_bytes: int = SEGMENT_BYTES) -> PostingsIndex:
+    def build(cls, docs: DataFrame, location: str, segment_bytes: int = TEXT_BYTES_AT_ONCE) -> PostingsIndex:
         """Index every word of ``doc_id`` and ``text`` at a new location.
 
         Each row is a document, also if its id is null or repeated. A null text has no words.
         """
-        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text"))
-        postings = texts.mapInArrow(partial(_invert_partition, segment_bytes), _INDEX_SCHEMA)
+        postings = texts_by(docs, "doc_id", "long").mapInArrow(partial(_invert_partition, segment_bytes), _INDEX_SCHEMA)
         postings.write.options(**_COMPACT).parquet(location)
         return cls(docs.sparkSession, location)
 
@@ -118,23 +118,26 @@ class PostingsIndex:
 
 def _invert_partition(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     segments = (batch[part] for batch in batches for part in text_slices(batch["text"], segment_bytes))
-    for segment, docs in enumerate(segments, TaskContext.get().partitionId() << 32):
-        vocabulary, codes, doc_bounds = split_words(docs["text"], _ALPHABET)
-        order = pc.sort_indices(vocabulary).to_numpy()
-        ranks = np.argsort(order)[codes]
-        positions = np.sort(_keys(ranks, np.arange(len(ranks)))) & (1 << _POSITION_BITS) - 1
-        sizes = np.concatenate([[len(doc_bounds)], np.bincount(ranks, minlength=len(order))])
-        doc_ids = pa.ListArray.from_arrays([0, docs.num_rows], docs["doc_id"])
-        yield pa.record_batch(
-            {
-                "segment": np.full(len(sizes), segment),
-                "term": pa.concat_arrays([pa.array([_DOCUMENTS]), vocabulary.take(order)]),
-                "positions": pa.ListArray.from_arrays(
-                    running_total(sizes).astype(np.int32), np.concatenate([doc_bounds, positions]).astype(np.int32)
-                ),
-                "doc_ids": pa.concat_arrays([doc_ids, pa.nulls(len(order), doc_ids.type)]),
-            }
-        )
+    return starmap(_invert, enumerate(segments, TaskContext.get().partitionId() << 32))
+
+
+def _invert(segment: int, docs: pa.RecordBatch) -> pa.RecordBatch:
+    vocabulary, codes, doc_bounds = split_words(docs["text"], _ALPHABET)
+    order = pc.sort_indices(vocabulary).to_numpy()
+    ranks = np.argsort(order)[codes]
+    positions = np.sort(_keys(ranks, np.arange(len(ranks)))) & (1 << _POSITION_BITS) - 1
+    sizes = np.concatenate([[len(doc_bounds)], np.bincount(ranks, minlength=len(order))])
+    doc_ids = pa.ListArray.from_arrays([0, docs.num_rows], docs["doc_id"])
+    return pa.record_batch(
+        {
+            "segment": np.full(len(sizes), segment),
+            "term": pa.concat_arrays([pa.array([_DOCUMENTS]), vocabulary.take(order)]),
+            "positions": pa.ListArray.from_arrays(
+                running_total(sizes).astype(np.int32), np.concatenate([doc_bounds, positions], dtype=np.int32)
+            ),
+            "doc_ids": pa.concat_arrays([doc_ids, pa.nulls(len(order), doc_ids.type)]),
+        }
+    )
 
 
 def _keys(terms: np.ndarray, positions: np.ndarray) -> np.ndarray:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from batchwell.llm.guess_cost import COMMON_WORDS, GuessModel
+from batchwell.llm.texts import keep_batches_small
 
 SHAPED_KINDS = ("assign", "access", "hex")
 KINDS = (*SHAPED_KINDS, "credential")
@@ -73,6 +74,7 @@ def scan_secrets(
     have their ``guesses_log10`` and the ``patterns`` of their cheapest segmentation, given the attacker's ``words``.
     A null or empty text has an empty list, and repeated rows each get theirs.
     """
+    keep_batches_small(docs.sparkSession)
     model = GuessModel(words)
 
     @F.arrow_udf(from_arrow_type(_SECRETS_TYPE))

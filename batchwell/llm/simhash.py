@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from batchwell.llm.texts import or_empty, running_total
+from batchwell.llm.texts import running_total, texts_by
 from batchwell.operators.components import connected_components
 from batchwell.operators.joins import attach
 from batchwell.scratch import materialize, materialize_counted
@@ -48,8 +48,8 @@ def near_duplicate_groups(
     included, has the fingerprint zero and links like any other. Repeated rows are all returned. A null id joins its
     group but never names it, unless the group has no other.
     """
-    bits = fingerprint(or_empty("text"), shingle_words)
-    rows = materialize(docs.select("doc_id", bits.alias("node")))
+    bits = fingerprint(F.col("text"), shingle_words)
+    rows = materialize(texts_by(docs, "doc_id", "long").select("doc_id", bits.alias("node")))
     distinct, count = materialize_counted(rows.groupBy("node").agg(F.min("doc_id").alias("least_id")))
     components = connected_components(close_fingerprints(distinct.select("node"), count, max_distance))
     linked = materialize(attach(components, distinct, ["node"]))

@@ -9,10 +9,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NON_ASCII = bytes(range(0x80, 0x100))
+# The text that a task works on at a time. Its arrays take some twenty times as much.
+TEXT_BYTES_AT_ONCE = 5 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -28,6 +32,21 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, have texts cross to Python 4 MB at a time instead of 64.
+
+    Both sides hold several copies of a batch outside the heap, where an executor has little room.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
+def texts_by(docs: DataFrame, key: str, key_type: str) -> DataFrame:
+    """Just ``key`` and a ``text`` that is never null, ready to be handed to Python."""
+    keep_batches_small(docs.sparkSession)
+    return docs.select(F.col(key).cast(key_type).alias(key), or_empty("text").alias("text"))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and leave every other character as it is."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

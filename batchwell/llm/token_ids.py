@@ -1,26 +1,24 @@
-"""Token ids of whole batches of texts, with each distinct word sent through the tokenizer only once.
+"""Token ids of whole batches of texts, with each distinct word of a batch sent through the tokenizer only once.
 
 A byte-level BPE tokenizer never merges the end of a word with the white space or punctuation after it. Texts can
-therefore be cut there, and the ids of the parts put end to end are exactly the ids of the whole.
+therefore be cut and joined there at will, and the ids of the parts put end to end are exactly the ids of the whole.
 """
 
 from __future__ import annotations
 
 import json
-from functools import cached_property
-from pathlib import Path
+import os
+from itertools import chain, pairwise
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from batchwell.llm.texts import Words, bounded_slices, byte_mask, encode_words, text_slices, utf8_bytes
+from batchwell.llm.texts import bounded_slices, byte_mask, encode_words, running_total, utf8_bytes
 
-_IDS_TYPE = pa.list_(pa.uint32())
-_MEMO_BYTES = 32 << 20
-_BYTES_PER_CALL = 16 << 10
+_WORDS_PER_STRING = 200
+_BYTES_PER_CALL = 32 << 10
 _SPACES = b" \n"
 _MARKS = b'.,;:!?"#$%&*)'
 
@@ -29,62 +27,58 @@ class TokenEncoder:
     """The byte-level BPE tokenizer of a ``tokenizers`` file, which only the submitting machine needs to have."""
 
     def __init__(self, path: str):
-        self._definition = Path(path).read_text(encoding="utf-8")
-        self._memo = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], _IDS_TYPE)})
-        if not _can_cut_at_words(json.loads(self._definition)):
+        self._tokenizer = Tokenizer.from_file(path)
+        definition = json.loads(self._tokenizer.to_str())
+        if not _can_cut_at_words(definition):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+        # The vocabulary spells each byte as one character.
+        sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, with no special ones added, and the bounds of each. Null has no ids."""
-        words = _cut_after_words(texts)
+        data, bounds = utf8_bytes(texts)
+        is_cut = _safe_cuts(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = encode_words(data, cuts, np.searchsorted(cuts, bounds))
         ids = self._ids_of(words.vocabulary).take(words.codes)
         return ids.values.to_numpy().astype("<u4", copy=False), ids.offsets.to_numpy()[words.bounds].astype(np.int64)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. Those used longest ago are forgotten when the memo is full."""
-        wanted_at = pc.index_in(self._memo["word"], words)
-        recalled = wanted_at.drop_null().to_numpy()
-        new = np.setdiff1d(np.arange(len(words)), recalled, assume_unique=True)
-        found = pa.concat_arrays([self._memo["ids"].filter(wanted_at.is_valid()), *self._tokenize(words.take(new))])
-        ids = found.take(np.argsort(np.concatenate([recalled, new])))
-
-        unused = self._memo.filter(wanted_at.is_null())
-        memo = {"word": pa.concat_arrays([words, unused["word"]]), "ids": pa.concat_arrays([ids, unused["ids"]])}
-        sizes = pc.binary_length(memo["word"]).to_numpy() + 4 * pc.list_value_length(memo["ids"]).to_numpy() + 8
-        self._memo = pa.record_batch(memo)[next(bounded_slices(sizes, _MEMO_BYTES), slice(0))]
-        return ids
-
-    def _tokenize(self, words: pa.Array) -> list[pa.Array]:
-        calls = (words[part].to_pylist() for part in text_slices(words, _BYTES_PER_CALL))
-        encoded = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in calls)
-        return [pa.array([encoding.ids for encoding in encodings], _IDS_TYPE) for encodings in encoded]
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition)
+        """The ids of each word. The words are tokenised in long strings, and told apart by the sizes of the tokens."""
+        # A task has one core, and a thread for every core of the machine would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        data, bounds = utf8_bytes(words)
+        breaks = bounds[~_safe_cuts(data)[bounds] | (np.arange(len(bounds)) % _WORDS_PER_STRING == 0)]
+        strings = [data[start:stop].decode() for start, stop in pairwise(breaks.tolist())]
+        calls = (strings[part] for part in bounded_slices(np.diff(breaks), _BYTES_PER_CALL))
+        encodings = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in calls)
+        ids = np.fromiter(chain.from_iterable(one.ids for one in chain.from_iterable(encodings)), np.uint32)
+        firsts = np.searchsorted(running_total(self._token_bytes[ids]), bounds)
+        return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
 
 
 def _can_cut_at_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens") or []
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     return (
-        splitter.get("type") == "ByteLevel"
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(definition.get(step) for step in ("normalizer", "truncation", "padding"))
-        and not any(token["rstrip"] or set(token["content"].encode()) & set(_SPACES + _MARKS) for token in added)
+        and not any(model.get(affix) for affix in ("continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and not any(set(token["content"].encode()) & set(_SPACES + _MARKS) for token in added)
     )
 
 
-def _cut_after_words(texts: pa.Array) -> Words:
-    """Cut before white space that follows something visible, and before a mark that follows a letter."""
-    data, bounds = utf8_bytes(texts)
+def _safe_cuts(data: bytes) -> np.ndarray:
+    """Whether white space follows something visible at each place between two bytes, or a mark follows a letter."""
     ends_visible = byte_mask(data, bytes(range(0x21, 0x7F))).copy()
     # These bytes lead the characters U+00C0 to U+07FF, none of which is white space.
     ends_visible[1:] |= byte_mask(data, bytes(range(0xC3, 0xE0)))[:-1]
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = ends_visible[:-1] & byte_mask(data, _SPACES)[1:]
-    cut[1:-1] |= byte_mask(data, ascii_letters.encode())[:-1] & byte_mask(data, _MARKS)[1:]
-    cut[bounds] = True
-    cuts = np.flatnonzero(cut)
-    return encode_words(data, cuts, np.searchsorted(cuts, bounds))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ends_visible[:-1] & byte_mask(data, _SPACES)[1:]
+    is_cut[1:-1] |= byte_mask(data, ascii_letters.encode())[:-1] & byte_mask(data, _MARKS)[1:]
+    return is_cut

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from batchwell.folders import Folder, arrow_location
 from batchwell.functions.times import instant
-from batchwell.llm.texts import or_empty
+from batchwell.llm.texts import keep_batches_small, or_empty
 from batchwell.operators.joins import join_on
 from batchwell.scratch import materialize, release
 
@@ -65,6 +65,7 @@ def write_archives(
     payload, and a null or empty URL is written as ``about:blank``. A null id counts as the least. A repeated row
     is written as often as it occurs, and no rows give no archives.
     """
+    keep_batches_small(pages.sparkSession)
     html = or_empty("html").cast("binary")
     own_time = [F.col("fetched_at")] if ("fetched_at", "timestamp") in pages.dtypes else []
     captures = pages.select(

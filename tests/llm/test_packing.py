@@ -44,13 +44,11 @@ def test_the_supplied_documents_fill_almost_the_fewest_sequences(spark, supplied
     assert len(lengths) <= sum(lengths) / 2048 + 2
 
 
-@pytest.mark.parametrize("memo_bytes", [200, 1 << 20])
-def test_cutting_texts_at_words_never_changes_their_ids(ids_of, monkeypatch, memo_bytes):
-    monkeypatch.setattr(token_ids, "_MEMO_BYTES", memo_bytes)
+def test_cutting_texts_at_words_never_changes_their_ids(ids_of):
     chance = random.Random(1)
     parts = [*" \n\t\r\x0b\x1c\x85\xa0 　.,!'\"#)<|×é字😀7aZ", "  ", "\n\n", "'s", "'ll", "the", "<|endoftext|>"]
     encoder = token_ids.TokenEncoder(queries.default_tokenizer())
-    for _ in range(10):
+    for _ in range(30):
         texts = [None, "", *("".join(chance.choices(parts, k=chance.randint(1, 30))) for _ in range(200))]
         ids, bounds = encoder.encode(pa.array(texts))
         assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == list(map(ids_of, texts))
