@@ -31,6 +31,8 @@ from batchwell.sources.markers import Action, Marker, MarkerLog, in_force, next_
 from batchwell.sources.merge_rules import MergeRule
 
 RUN_KEY = "run_key"
+BATCH_LABEL = "batch-"
+SCHEMA_FILE = "schema.ddl"
 _WRITE = "write"
 _WRITE_NAME = re.compile(f"{_WRITE}=w[0-9a-f]{{32}}")
 _WHOLE_TABLE = "table"
@@ -80,10 +82,11 @@ class _MarkedFolders:
     ):
         self.spark = spark
         self.location = str(location).rstrip("/")
+        self._root = Folder(spark, self.location)
+        schema = self._root.read_text(SCHEMA_FILE) if schema is None else schema
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._format = file_format
         self.split_by = tuple(split_by)
-        self._root = Folder(spark, self.location)
         self._log = MarkerLog(self._root)
 
     def superseded(self, before: datetime | None = None) -> list[str]:
@@ -292,8 +295,10 @@ class RunTable(_MarkedFolders):
 
 def open_table(spark: SparkSession, location: str) -> StoredTable | RunTable:
     """The table at a location, as the kind that wrote it."""
-    by_run = any(re.match(r"\d+T\d+", marker.label) for marker in MarkerLog(Folder(spark, location)).current())
-    return RunTable(spark, location) if by_run else StoredTable(spark, location)
+    markers = MarkerLog(Folder(spark, location)).current()
+    labels = (marker.label for marker in markers if marker.action != Action.REWRITE)
+    as_a_whole = all(label == _WHOLE_TABLE or label.startswith(BATCH_LABEL) for label in labels)
+    return StoredTable(spark, location) if as_a_whole else RunTable(spark, location)
 
 
 def _bound_to(column: StructField) -> Column:

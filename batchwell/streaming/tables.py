@@ -12,10 +12,9 @@ from pyspark.sql.types import StructType
 from batchwell.functions.times import interval_text
 from batchwell.sources.markers import Action, Marker, in_force, next_number
 from batchwell.sources.merge_rules import MergeRule
-from batchwell.sources.tables import StoredTable
+from batchwell.sources.tables import BATCH_LABEL, SCHEMA_FILE, StoredTable
 
 _BATCH = "_micro_batch"
-_LABEL_PREFIX = "batch-"
 _BATCHES_PER_GENERATION = 100
 
 
@@ -42,6 +41,9 @@ class StreamTable(StoredTable):
         self._compact_after = max(2, compact_after)
         if merge:
             merge.store_in(self._root)
+        # A reader may come before the first row does, when no file could tell it the columns.
+        if self.schema is not None and not self._root.child(SCHEMA_FILE).exists():
+            self._root.write_text(SCHEMA_FILE, self.schema.toNullable().toDDL())
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a micro-batch, at most one per key if the table merges, unless it was added before."""
@@ -54,14 +56,14 @@ class StreamTable(StoredTable):
             recent = _worth_merging(live)
             merged = self._by_folder(self._rule.merge(self._scan(recent)))
             markers.append(self._store(merged, Action.REWRITE, str(recent[0].number), next_number(markers))[0])
-        label = f"{_LABEL_PREFIX}{batch_id}"
+        label = f"{BATCH_LABEL}{batch_id}"
         markers.append(self._store(self._by_folder(rows), Action.APPEND, label, next_number(markers))[0])
         if (batch_id + 1) % _BATCHES_PER_GENERATION == 0:
             self._log.start_generation(in_force(markers))
 
     def added_by(self, batch_id: int) -> DataFrame:
         """The rows that the latest micro-batch added, as they were stored."""
-        return self._scan([marker for marker in self._log.current() if marker.label == f"{_LABEL_PREFIX}{batch_id}"])
+        return self._scan([marker for marker in self._log.current() if marker.label == f"{BATCH_LABEL}{batch_id}"])
 
     def _by_folder(self, rows: DataFrame) -> DataFrame:
         """Few files for each subfolder, while one that outweighs the others is still split between tasks."""
@@ -140,4 +142,4 @@ def _worth_merging(live: list[Marker]) -> list[Marker]:
 
 
 def _batch_of(marker: Marker) -> int:
-    return int(marker.label.removeprefix(_LABEL_PREFIX)) if marker.label.startswith(_LABEL_PREFIX) else -1
+    return int(marker.label.removeprefix(BATCH_LABEL)) if marker.label.startswith(BATCH_LABEL) else -1

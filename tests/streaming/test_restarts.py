@@ -96,6 +96,7 @@ def test_compaction_keeps_the_totals_and_the_memory_of_batches(spark, frame, tmp
 
 def test_only_its_own_stream_may_write_to_a_merging_table(spark, frame, tmp_path):
     StreamTable(spark, tmp_path, "key int, n long", merge=TOTALS)
+    assert_rows(StoredTable(spark, tmp_path).read().select("key", "n"), [])
     with pytest.raises(ValueError, match="partial results"):
         StoredTable(spark, tmp_path).append(frame("key int, n long", [(1, 1)]))
     with pytest.raises(ValueError, match="another job"):
