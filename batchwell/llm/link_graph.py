@@ -2,23 +2,28 @@
 
 Good sites seldom link to spam, so trust flows from trusted seeds along links (Gyöngyi, Garcia-Molina and Pedersen,
 2004). Sites that link to spam tend to be spam, so distrust flows from blocked seeds against links (Krishnan and Raj,
-2006). Both spread in the same passes. A pass is a join and a sum, and neither gathers the links of a hub in one task.
+2006). Both spread in the same passes. The links are partitioned and sorted once, those of a hub in several parts, so
+that a pass moves only scores.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchwell.functions.numbers import ceiling_quotient
 from batchwell.llm.texts import lower_ascii, or_empty
 from batchwell.operators.joins import join_on
 from batchwell.scratch import materialize, materialize_measured, release
 
 DAMPING = 0.85
 TOLERANCE = 1e-3
+LINKS_PER_PART = 100_000
 
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]++)"""
 _WALKER = ["host", "trusted"]
+_PART = [*_WALKER, "part"]
 
 
 def host_links(pages: DataFrame) -> DataFrame:
@@ -39,27 +44,39 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be at least 0 and below 1, and the tolerance above 0")
     steps = materialize(_steps(links))
+    hubs = materialize(steps.where(F.col("part") > 0).groupBy(*_WALKER).agg(F.max("part").alias("last_part")))
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = steps.repartition(tasks, *_PART).sortWithinPartitions(*_PART).persist(StorageLevel.DISK_ONLY)
+
     flows = {"trust": F.col("trusted"), "distrust": ~F.col("trusted")}
     under_way = {name: F.sum(F.when(kind, F.col("arriving"))) for name, kind in flows.items()}
     start = seeds.select(*_WALKER).dropna().distinct().withColumns({"arrived": F.lit(1.0), "arriving": F.lit(1.0)})
     state, moving = materialize_measured(start, **under_way)
     enough = {name: tolerance * (units or 0) for name, units in moving.items()}
     while any((moving[name] or 0) > enough[name] for name in flows):
-        amount = damping * F.col("arriving") * F.col("share")
-        passed_on = join_on(steps, state.where(F.col("arriving") > 0), _WALKER)
-        passed_on = passed_on.select("neighbour", "trusted", amount, amount).toDF(*state.columns)
-        by_host = passed_on.union(state.withColumn("arriving", F.lit(0.0))).groupBy(*_WALKER)
-        totals = by_host.sum("arrived", "arriving").toDF(*state.columns)
-        spent, (state, moving) = state, materialize_measured(totals, **under_way)
+        spent, (state, moving) = state, materialize_measured(_after_pass(state, placed, hubs, damping), **under_way)
         release(spent)
-    release(steps)
+    placed.unpersist()
+    release(steps, hubs)
     kept = (1 - damping) * F.col("arrived")
     return state.groupBy("host").agg(*(F.sum(F.when(kind, kept).otherwise(0)).alias(n) for n, kind in flows.items()))
 
 
 def _steps(links: DataFrame) -> DataFrame:
-    """Each link once forwards for trust and once backwards for distrust, with its ``share`` of what leaves a host."""
+    """Each link once forwards for trust and once backwards for distrust, with its ``share`` and ``part`` of a host."""
     distinct = links.select("source", "target").where(F.col("source") != F.col("target")).distinct()
     forwards = distinct.select("source", F.lit(True), "target")
     steps = forwards.union(distinct.select("target", F.lit(False), "source")).toDF(*_WALKER, "neighbour")
-    return join_on(steps, steps.groupBy(*_WALKER).agg((1 / F.count("*")).alias("share")), _WALKER)
+    part = F.pmod(F.xxhash64("neighbour"), ceiling_quotient(F.col("count"), LINKS_PER_PART))
+    counted = join_on(steps, steps.groupBy(*_WALKER).count(), _WALKER)
+    return counted.withColumns({"share": 1 / F.col("count"), "part": part}).drop("count")
+
+
+def _after_pass(state: DataFrame, steps: DataFrame, hubs: DataFrame, damping: float) -> DataFrame:
+    """What has ``arrived`` at each host so far and what is ``arriving`` now, once the last arrivals have moved on."""
+    parts = F.explode(F.sequence(F.lit(0), F.coalesce("last_part", F.lit(0))))
+    senders = state.where(F.col("arriving") > 0).join(hubs, _WALKER, "left").withColumn("part", parts)
+    amount = damping * F.col("arriving") * F.col("share")
+    passed_on = steps.join(senders, _PART).select("neighbour", "trusted", amount, amount).toDF(*state.columns)
+    by_host = passed_on.union(state.withColumn("arriving", F.lit(0.0))).groupBy(*_WALKER)
+    return by_host.sum("arrived", "arriving").toDF(*state.columns)

@@ -4,10 +4,10 @@ import re
 import numpy as np
 import pytest
 
-from batchwell.llm import queries
+from batchwell.llm import link_graph, queries
 from batchwell.llm.link_graph import propagate
 from batchwell.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, final_plan, rows_of
 
 PAGES = "page_id long, url string, html string"
 
@@ -59,7 +59,8 @@ def test_a_host_is_judged_by_whom_it_links_to_and_who_links_to_it(frame):
     assert_rows(judged.select("host", "verdict"), [(host, BLOCK if host in blocked else ALLOW) for host in links])
 
 
-def test_scores_solve_the_page_rank_equations(frame):
+def test_scores_solve_the_page_rank_equations_with_hubs_cut_into_parts(frame, monkeypatch):
+    monkeypatch.setattr(link_graph, "LINKS_PER_PART", 4)
     chance, count, damping = random.Random(1), 30, 0.4
     links = [(chance.randrange(count), chance.choice([0, chance.randrange(count)])) for _ in range(90)]
     seeds = {True: [1, 2], False: [0]}
@@ -71,3 +72,17 @@ def test_scores_solve_the_page_rank_equations(frame):
         walk = matrix / matrix.sum(axis=0).clip(min=1)
         exact = np.linalg.solve(np.eye(count) - damping * walk, (1 - damping) * np.isin(np.arange(count), start))
         assert [scores.get(host, (0, 0))[column] for host in range(count)] == pytest.approx(exact, abs=2e-4)
+
+
+def test_a_pass_does_not_shuffle_the_links(frame, configured, monkeypatch):
+    plans, after_pass = [], link_graph._after_pass
+
+    def recorded(*arguments):
+        plans.append(final_plan(after_pass(*arguments)))
+        return after_pass(*arguments)
+
+    monkeypatch.setattr(link_graph, "_after_pass", recorded)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        propagate(frame("source int, target int", [(1, 2)]), frame("host int, trusted boolean", [(1, True)]))
+    above_the_links, scan, _ = plans[0].partition("SortMergeJoin")[2].partition("InMemoryTableScan")
+    assert scan and "Exchange" not in above_the_links
