@@ -97,7 +97,7 @@ def identify(text: Column, model: LanguageModel, penalty: float = PENALTY) -> Co
         parts = text_slices(texts, 4 * TEXT_BYTES_AT_ONCE // max(8, len(learned.languages)))
         return pa.concat_arrays([_identify(texts[part], learned, penalty) for part in parts])
 
-    return languages_of(text.cast("string"))
+    return languages_of(F.make_valid_utf8(text.cast("string")))
 
 
 def is_accepted(identified: Column, min_score: float = MIN_SCORE) -> Column:

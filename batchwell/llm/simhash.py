@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 from batchwell.llm.texts import running_total, texts_by
 from batchwell.operators.components import connected_components
 from batchwell.operators.joins import attach
-from batchwell.scratch import materialize, materialize_counted
+from batchwell.scratch import materialize, materialize_counted, release
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -56,6 +56,7 @@ def near_duplicate_groups(
     names = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = attach(distinct, attach(linked, names, ["component"]).select("node", "component_id"), ["node"])
     groups = materialize(named.select("node", F.coalesce("component_id", "least_id").alias("component_id")))
+    release(distinct, linked)
     in_hex = F.lower(F.lpad(F.hex("node"), _BITS // 4, "0"))
     return attach(rows, groups, ["node"]).select("doc_id", in_hex.alias("fingerprint"), "component_id")
 

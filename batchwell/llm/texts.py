@@ -42,9 +42,9 @@ def keep_batches_small(spark: SparkSession) -> None:
 
 
 def texts_by(docs: DataFrame, key: str, key_type: str) -> DataFrame:
-    """Just ``key`` and a ``text`` that is never null, ready to be handed to Python."""
+    """Just ``key`` and a ``text`` for Python: never null, and with U+FFFD for any bytes that are no UTF-8."""
     keep_batches_small(docs.sparkSession)
-    return docs.select(F.col(key).cast(key_type).alias(key), or_empty("text").alias("text"))
+    return docs.select(F.col(key).cast(key_type).alias(key), F.make_valid_utf8(or_empty("text")).alias("text"))
 
 
 def lower_ascii(text: Column) -> Column:

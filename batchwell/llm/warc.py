@@ -1,7 +1,8 @@
 """Writing and reading web archives (WARC 1.1), with repeated payloads stored once.
 
 Every record is a gzip member of its own, so an index can point straight at it. Each task streams one archive, under
-a temporary name until it is whole. A repeated task writes the same name again, so no record is stored twice.
+a temporary name until it is whole. A repeated task writes the same name again, so no record is stored twice; all
+that a lost executor can leave behind is a file that ends in ``.open``.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ def write_archives(
     own_time = [F.col("fetched_at")] if ("fetched_at", "timestamp") in pages.dtypes else []
     captures = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
-        or_empty("url").alias("url"),
+        or_empty("url").cast("binary").alias("url"),
         F.unix_micros(F.coalesce(*own_time, instant(crawled_at))).alias("micros"),
         F.sha1(html).alias("digest"),
         F.octet_length(html).alias("size"),
