@@ -27,6 +27,7 @@ class UploadLog:
     """The table ``landed_files`` in a folder of input tables. One producer at a time may add to it.
 
     An object is logged once for each time it was written, so recording again, also after a stop, adds nothing twice.
+    Writes are told apart by the store's modification times, so two within one tick of its clock count as one.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from batchwell.operators.csv_records import split_records
 from batchwell.operators.joins import join_on
 from batchwell.operators.running import with_extreme_beyond
-from batchwell.scratch import materialize_measured, release
+from batchwell.scratch import materialize, release
 from batchwell.sources.merge_rules import MergeRule
 from batchwell.streaming.tables import StreamTable, run_stream
 
+_DIRECTORY_SCHEMA = "put_id bigint, object_key string, micro_batch bigint"
+_FIRST_ARRIVAL = MergeRule(["put_id", "object_key"], {"micro_batch": "min(micro_batch)"})
 _CHANGES_SCHEMA = (
     "put_id bigint, object_key string, previous_put_id bigint, micro_batch bigint, "
     "changes array<struct<record_text: string, copies_before: bigint, copies_after: bigint>>"
@@ -35,17 +37,19 @@ def keep_object_changes(uploads: DataFrame, location: str, every: timedelta | No
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         versions.add(batch, batch_id)
-        pairs, needed = materialize_measured(
-            _pairs_affected(versions.read(), versions.added_by(batch_id)),
-            oldest=F.min(F.coalesce("previous_put_id", "put_id")),
-        )
-        # A known bound lets the scan skip the files of all older uploads.
-        in_reach = versions.read().where(F.col("put_id") >= F.lit(needed["oldest"]).cast("long"))
+        new = versions.added_by(batch_id)
+        directory.add(new.withColumn("micro_batch", F.lit(batch_id)), batch_id)
+        known = directory.read()
+        pairs = materialize(_pairs_affected(known, new))
+        # Only the micro-batches that hold one of the contents to be compared are opened.
+        needed = known.join(_sides(pairs).select(F.col("side").alias("put_id")), "put_id", "semi")
+        in_reach = versions.added_by(*(row[0] for row in needed.select("micro_batch").distinct().collect()))
         changes.add(_compare(pairs, in_reach).withColumn("micro_batch", F.lit(batch_id)), batch_id)
         release(pairs)
 
     spark, contents = uploads.sparkSession, uploads.select("put_id", "object_key", "csv_text")
     versions = StreamTable(spark, f"{location}/versions", contents.schema)
+    directory = StreamTable(spark, f"{location}/directory", _DIRECTORY_SCHEMA, merge=_FIRST_ARRIVAL)
     changes = StreamTable(spark, location, _CHANGES_SCHEMA, merge=_NEWEST_COMPARISON)
     run_stream(contents, location, handle, every)
     return changes.read()
@@ -55,14 +59,17 @@ def _pairs_affected(known: DataFrame, new: DataFrame) -> DataFrame:
     """Each upload with its ``previous_put_id``, if either of the two is new. No content is read for this."""
     ids = join_on(known.select("put_id", "object_key"), new.select("object_key").distinct(), ["object_key"], "semi")
     pairs = with_extreme_beyond(ids, "object_key", "put_id", "previous_put_id", F.max, "put_id")
-    sides = pairs.withColumn("side", F.explode(F.array("put_id", "previous_put_id")))
-    return sides.join(new.select(F.col("put_id").alias("side")), "side", "semi").drop("side").distinct()
+    return _sides(pairs).join(new.select(F.col("put_id").alias("side")), "side", "semi").drop("side").distinct()
+
+
+def _sides(pairs: DataFrame) -> DataFrame:
+    """Each pair twice, with the id of either upload as ``side``."""
+    return pairs.withColumn("side", F.explode(F.array("put_id", "previous_put_id")))
 
 
 def _compare(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """Add each pair's list of ``changes``, which is no longer than its two objects together."""
-    sides = pairs.select("put_id", F.explode(F.array("put_id", "previous_put_id")).alias("side"))
-    records = split_records(sides.join(contents.select(F.col("put_id").alias("side"), "csv_text"), "side"))
+    records = split_records(_sides(pairs).join(contents.select(F.col("put_id").alias("side"), "csv_text"), "side"))
     is_new = F.col("side") == F.col("put_id")
     differing = (
         records.groupBy("put_id", "record_text")

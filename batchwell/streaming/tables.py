@@ -61,9 +61,10 @@ class StreamTable(StoredTable):
         if (batch_id + 1) % _BATCHES_PER_GENERATION == 0:
             self._log.start_generation(in_force(markers))
 
-    def added_by(self, batch_id: int) -> DataFrame:
-        """The rows that the latest micro-batch added, as they were stored."""
-        return self._scan([marker for marker in self._log.current() if marker.label == f"{BATCH_LABEL}{batch_id}"])
+    def added_by(self, *batch_ids: int) -> DataFrame:
+        """The rows that some micro-batches added, as they were stored. A table that merges knows only the latest."""
+        labels = {f"{BATCH_LABEL}{batch_id}" for batch_id in batch_ids}
+        return self._scan([marker for marker in self._log.current() if marker.label in labels])
 
     def _by_folder(self, rows: DataFrame) -> DataFrame:
         """Few files for each subfolder, while one that outweighs the others is still split between tasks."""
