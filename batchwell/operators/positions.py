@@ -62,6 +62,7 @@ class Positions:
 
         Each task takes a run of whole batches. The keys are counted in slices much finer than that, and the slice in
         which two runs meet goes to both tasks, each of which keeps its own part. So the rows are sorted only once.
+        If a key repeats just there, the two tasks might not agree on the order, and the job fails.
         """
         check_batch_size(size)
         cuts, starts = self._slices
@@ -71,7 +72,11 @@ class Positions:
         start, end = F.get(bounds, "_range"), F.get(bounds, F.col("_range") + 1)
         tasks = F.sequence(quotient(start, stride), quotient(end - 1, stride)).cast("array<int>")
         numbered = self._number_from(self._with_range(self._rows, cuts).withColumn("_range", F.explode(tasks)), firsts)
-        return numbered.where(quotient(F.col(ROW_INDEX), stride) == F.col("_range")).drop("_range")
+        previous = F.lag(F.struct(self._key)).over(Window.partitionBy("_range").orderBy(self._key))
+        is_disputed = (F.col(ROW_INDEX) % stride == 0) & (previous == F.struct(self._key))
+        is_own = quotient(F.col(ROW_INDEX), stride) == F.col("_range")
+        checked = F.when(is_disputed, F.raise_error("the order key is not unique")).otherwise(is_own)
+        return numbered.withColumn("_own", checked).where("_own").drop("_range", "_own")
 
     def between(self, start: int, limit: int) -> DataFrame:
         """Up to ``limit`` rows from position ``start``, with their key ranges pushed down to the scan."""

@@ -53,6 +53,11 @@ def test_whole_batches_hold_every_row_once_after_a_single_sort(table, size):
     assert final_plan(placed).count("Sort ") == 1
 
 
+def test_a_repeated_key_fails_the_job_rather_than_losing_a_row(spark):
+    with pytest.raises(Exception, match="not unique"):
+        Positions(spark.range(100).withColumn("key", F.lit(1)), "key", rows_per_task=10).in_whole_batches(5).collect()
+
+
 @pytest.mark.parametrize(("start", "limit"), [(0, 1), (0, 0), (125, 125), (590, 30), (990, 50), (1000, 5), (5000, 5)])
 def test_a_page_holds_exactly_its_positions(table, start, limit):
     page = Positions(table, "id").between(start, limit)
