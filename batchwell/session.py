@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs.
 
-Results depend neither on these settings nor on the time zone. Jobs change just one thing in a session that they
-are given: those that parse JSON let an object repeat a key (see ``functions.json_values``).
+Results depend neither on these settings nor on the time zone. Jobs leave the session they are given as it is,
+unless a docstring says otherwise, as that of ``functions.json_values.with_document`` does.
 """
 
 from __future__ import annotations
