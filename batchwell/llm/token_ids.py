@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 from itertools import chain, pairwise
+from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
@@ -27,8 +28,9 @@ class TokenEncoder:
     """The byte-level BPE tokenizer of a ``tokenizers`` file, which only the submitting machine needs to have."""
 
     def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        definition = json.loads(self._tokenizer.to_str())
+        self._definition = Path(path).read_text(encoding="utf-8")
+        self._tokenizer: Tokenizer | None = None
+        definition = json.loads(self._definition)
         if not _can_cut_at_words(definition):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         # The vocabulary spells each byte as one character.
@@ -48,8 +50,10 @@ class TokenEncoder:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of each word. The words are tokenised in long strings, and told apart by the sizes of the tokens."""
-        # A task has one core, and a thread for every core of the machine would only cost memory.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        if self._tokenizer is None:
+            # A task has one core, and a thread for every core of the machine would only cost memory.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            self._tokenizer = Tokenizer.from_str(self._definition)
         data, bounds = utf8_bytes(words)
         breaks = bounds[~_safe_cuts(data)[bounds] | (np.arange(len(bounds)) % _WORDS_PER_STRING == 0)]
         strings = [data[start:stop].decode() for start, stop in pairwise(breaks.tolist())]
