@@ -74,7 +74,11 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     """Slices of whole texts, of about ``limit`` bytes each."""
-    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
+    for part in bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit):
+        # Arrow and NumPy allocate from separate pools, and neither can use what the other kept of the last slice.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        yield part
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
