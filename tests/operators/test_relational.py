@@ -5,16 +5,7 @@ from pyspark.sql import functions as F
 
 from batchwell.operators import aggregates, dedup, joins, projection, reconcile
 from batchwell.operators.running import with_extreme_beyond
-from tests.support import assert_rows, final_plan
-
-# Stand-ins for the sizes at which a cluster stops broadcasting and starts splitting.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
+from tests.support import AS_IF_LARGE, assert_rows, final_plan
 
 
 @pytest.fixture

@@ -2,7 +2,9 @@
 
 import math
 import re
+import threading
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -16,6 +18,15 @@ from batchwell.sources.catalog import SCHEMAS
 # Plan steps that no query may need: comparing all pairs, and calling Python a row at a time.
 _UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
+# Stand-ins for the sizes at which a cluster stops broadcasting and starts splitting.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
 
 def at(hour, minute=0, second=0, microsecond=0, day=10):
     """A moment in March 2024, UTC."""
@@ -53,6 +64,24 @@ def failing(frame):
     return frame.where(F.when(F.rand() < 2, F.raise_error("stopped on purpose")).isNull())
 
 
+@contextmanager
+def losing_shuffle_output(spark, every_seconds):
+    """Keep making Spark forget all shuffle files, as it does those of a lost executor, so that stages run again."""
+    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def forget():
+        while not done.wait(every_seconds):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=forget)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+
+
 def data_files(folder, suffix):
     """The data files under a folder, in path order."""
     return sorted(Path(folder).rglob(f"part-*{suffix}"))
