@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from batchwell.llm import queries
 from batchwell.llm.digest_index import DigestIndex
 from batchwell.llm.simhash import near_duplicate_groups
-from tests.operators.test_relational import AS_IF_LARGE
-from tests.support import assert_rows, final_plan, rows_of
-from tests.test_resilience import losing_shuffle_output
+from tests.support import AS_IF_LARGE, assert_rows, final_plan, losing_shuffle_output, rows_of
 
 
 @pytest.mark.parametrize("query", [queries.archived_captures, queries.exact_duplicates, queries.near_duplicates])
