@@ -2,7 +2,8 @@
 
 Each language is a distribution over the byte n-grams of its words, counted over all labelled documents. A document
 draws each word from one of its languages. Expectation-maximisation estimates their shares, and a further language
-is admitted only if it raises the likelihood by more than a penalty (after Lui, Lau and Baldwin, 2014).
+is admitted only if it raises the likelihood by more than a penalty (after Lui, Lau and Baldwin, 2014). Likelihoods
+only compare the learned languages with each other, so the model also notes which scripts they are written in.
 """
 
 from __future__ import annotations
@@ -41,17 +42,27 @@ _MODEL_CELLS = 1 << 23
 _BACKGROUND_SHARE = 0.001
 _LANGUAGES_AT_ONCE = 16
 _TOLERANCE = 1e-3
+# The first byte of a character in UTF-8 stands for its script. Latin takes several, and marks and symbols have none.
+_SCRIPTS, _NO_SCRIPT, _LATIN = 256, 0, 1
+_SCRIPT_OF_BYTE = np.arange(_SCRIPTS, dtype=np.uint8)
+_SCRIPT_OF_BYTE[:0xCC] = _LATIN
+_SCRIPT_OF_BYTE[[0x20, *range(0x80, 0xC3), 0xCC, 0xCD, 0xE2, *range(0xEE, 0x100)]] = _NO_SCRIPT
+_MIN_SCRIPT_SHARE = 0.001
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _RESULT_TYPE = "lang string, score double, shares array<struct<lang: string, share: double>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, the log probability of a document being in it, and that of each bucket of n-grams."""
+    """For each language, the log probability of a document being in it, and that of each bucket of n-grams.
+
+    ``foreign_scripts`` marks the scripts in which no language writes even a thousandth of its letters.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
     log_grams: np.ndarray
+    foreign_scripts: np.ndarray
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
@@ -66,26 +77,28 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     sizes = sorted(counts.groupBy("lang").agg(F.sum("docs")).collect())
     languages, docs_in = [row[0] for row in sizes], np.array([row[1] for row in sizes], float)
     buckets = min(1 << _BUCKET_BITS, max(1, _MODEL_CELLS >> len(languages).bit_length()))
-    folded = counts.groupBy("lang", (F.col("bucket") % buckets).alias("bucket")).agg(F.sum("grams").alias("grams"))
-    cells = folded.toArrow()
+    folded = F.when(F.col("bucket") >= 0, F.col("bucket") % buckets).otherwise(F.col("bucket"))
+    cells = counts.groupBy("lang", folded.alias("bucket")).agg(F.sum("grams").alias("grams")).toArrow()
     release(counts)
 
-    grams = np.zeros((len(languages), buckets), np.float32)
+    table = np.zeros((len(languages), _SCRIPTS + buckets), np.float32)
     rows = pc.index_in(cells["lang"], pa.array(languages, pa.string())).to_numpy()
-    grams[rows, cells["bucket"].to_numpy()] = cells["grams"].to_numpy()
+    table[rows, _SCRIPTS + cells["bucket"].to_numpy()] = cells["grams"].to_numpy()
+    letters, grams = np.hsplit(table, [_SCRIPTS])
     # Smoothing towards one common background keeps an unseen n-gram from favouring the language with the least text.
     background = (grams.sum(axis=0) + 1) / (grams.sum() + buckets)
     smoothed = (1 - _BACKGROUND_SHARE) * grams / grams.sum(axis=1, keepdims=True) + _BACKGROUND_SHARE * background
-    return LanguageModel(languages, np.log(docs_in / docs_in.sum()), np.log(smoothed))
+    return LanguageModel(languages, np.log(docs_in / docs_in.sum()), np.log(smoothed), _foreign_scripts(letters))
 
 
 def identify(text: Column, model: LanguageModel, penalty: float = PENALTY) -> Column:
     """A struct of the text's main ``lang``, a ``score`` from 0 to 1, and the ``shares`` of all of its languages.
 
     The score is the main language's share of the words, lowered by the chance that a language outside the chosen set
-    is the right one. Each further language must raise the log likelihood by ``penalty`` times the log of the number
-    of words. Ties go to the language that sorts first. A text that is null or has no letter is ``und`` with score 0
-    and no shares, and so is every text if the model has learned no language.
+    is the right one, and by the share of the letters that are in a script of no learned language. Each further
+    language must raise the log likelihood by ``penalty`` times the log of the number of words. Ties go to the language
+    that sorts first. A text that is null or has no letter is ``und`` with score 0 and no shares, and so is every text
+    if the model has learned no language.
     """
     spark = SparkSession.active()
     keep_batches_small(spark)
@@ -174,6 +187,26 @@ def _grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield word[skip:][within], hashes[within] >> 32 - _BUCKET_BITS
 
 
+def _scripts(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The script that each byte of the words stands for, and the bounds of each word."""
+    data, bounds = utf8_bytes(vocabulary)
+    return _SCRIPT_OF_BYTE[np.frombuffer(data, np.uint8)], bounds
+
+
+def _foreign_scripts(letters: np.ndarray) -> np.ndarray:
+    """From each language's count of letters by script, the scripts that none of them is written in."""
+    is_script = np.arange(_SCRIPTS) != _NO_SCRIPT
+    used = letters > _MIN_SCRIPT_SHARE * letters[:, is_script].sum(axis=1, keepdims=True)
+    return is_script & ~used.any(axis=0)
+
+
+def _letter_counts(vocabulary: pa.Array, model: LanguageModel) -> np.ndarray:
+    """Two rows: how many letters of each word are in a foreign script, and how many are in any script."""
+    scripts, bounds = _scripts(vocabulary)
+    marked = np.stack([model.foreign_scripts[scripts], scripts != _NO_SCRIPT])
+    return np.add.reduceat(marked, bounds[:-1], axis=1, dtype=np.int32)
+
+
 def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A partition's n-grams by language and bucket. The tally that was used longest ago makes room for a new one."""
     tallies: dict[str, _Tally] = {}
@@ -187,24 +220,28 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 class _Tally:
-    """The documents and n-grams of one language."""
+    """The documents, letters by script and n-grams of one language."""
 
     def __init__(self, lang: str):
-        self._lang, self._docs, self._grams = lang, 0, np.zeros(1 << _BUCKET_BITS)
+        self._lang, self._docs = lang, 0
+        self._letters, self._grams = np.zeros(_SCRIPTS), np.zeros(1 << _BUCKET_BITS)
 
     def add(self, texts: pa.Array) -> None:
         for part in text_slices(texts, TEXT_BYTES_AT_ONCE):
             words = _lettered_words(texts[part])
             self._docs += np.count_nonzero(np.diff(words.bounds))
             uses = np.bincount(words.codes, minlength=len(words.vocabulary))
+            scripts, bounds = _scripts(words.vocabulary)
+            self._letters += np.bincount(scripts, np.repeat(uses, np.diff(bounds)), _SCRIPTS)
             for word, bucket in _grams(words.vocabulary):
                 self._grams += np.bincount(bucket, uses[word], len(self._grams))
 
     def rows(self) -> pa.RecordBatch:
-        """A row for each bucket that was hit. The first also counts the documents."""
-        seen = np.flatnonzero(self._grams).astype(np.int32)
-        counts = {"grams": self._grams[seen].astype(np.int64), "docs": (np.arange(len(seen)) == 0) * self._docs}
-        return pa.record_batch({"lang": pa.repeat(self._lang, len(seen)), "bucket": seen, **counts})
+        """A row for each bucket that was hit; scripts take those below zero. The first also counts the documents."""
+        tallied = np.concatenate([self._letters, self._grams])
+        seen = np.flatnonzero(tallied).astype(np.int32)
+        counts = {"grams": tallied[seen].astype(np.int64), "docs": (np.arange(len(seen)) == 0) * self._docs}
+        return pa.record_batch({"lang": pa.repeat(self._lang, len(seen)), "bucket": seen - _SCRIPTS, **counts})
 
 
 def _word_likelihoods(vocabulary: pa.Array, model: LanguageModel) -> np.ndarray:
@@ -224,11 +261,15 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Struc
     main, scores, shares = np.full(len(texts), count), np.zeros(len(texts)), np.zeros((len(texts), count))
     worded = np.flatnonzero(np.diff(words.bounds))
     if count and len(worded):
-        likelihoods = _word_likelihoods(words.vocabulary, model).take(words.codes, axis=1)
+        foreign, letters = counts = _letter_counts(words.vocabulary, model)
+        # A word in a foreign script speaks for no language, whatever buckets its n-grams happen to hit.
+        likelihoods = np.where(2 * foreign > letters, 1, _word_likelihoods(words.vocabulary, model))
+        likelihoods = likelihoods.take(words.codes, axis=1)
+        foreign, letters = np.add.reduceat(counts.take(words.codes, axis=1), words.bounds[worded], axis=1)
         evidence = np.add.reduceat(np.log(likelihoods), words.bounds[worded], axis=1) + model.log_priors[:, None]
         chosen = select_languages(likelihoods, np.diff(words.bounds)[worded], evidence.argmax(axis=0), penalty)
         odds = np.exp(evidence - evidence.max(axis=0))
-        confidence = (odds * (chosen > 0)).sum(axis=0) / odds.sum(axis=0)
+        confidence = (odds * (chosen > 0)).sum(axis=0) / odds.sum(axis=0) * (1 - foreign / letters.clip(min=1))
         main[worded], scores[worded], shares[worded] = chosen.argmax(axis=0), chosen.max(axis=0) * confidence, chosen.T
     names = pa.array([*model.languages, UNDETERMINED])
     entries = pa.StructArray.from_arrays([names.take(np.nonzero(shares)[1]), shares[shares > 0]], ["lang", "share"])

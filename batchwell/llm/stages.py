@@ -19,8 +19,9 @@ from batchwell.scratch import materialize
 def keep_known_languages(docs: DataFrame, min_score: float = languages.MIN_SCORE) -> DataFrame:
     """Learn languages from the rows that have a ``lang``, and drop the texts in which none of them prevails.
 
-    Texts that are null or have no letter go too. A document's own label plays no part in its verdict. If no
-    row has a label there is nothing to judge by, and only the texts without a letter go.
+    Texts that are null, have no letter or are written in a script of no learned language go too. A document's own
+    label plays no part in its verdict. If no row has a label there is nothing to judge by, and only the texts without
+    a letter go.
     """
     model, text = languages.fit_languages(docs), F.col("text")
     known = languages.is_accepted(languages.identify(text, model), min_score) if model.languages else text.rlike(r"\pL")

@@ -52,6 +52,16 @@ def test_mixtures_get_their_shares_and_a_stray_word_does_not_count(documents, mo
         assert (lang, score) == (max(wanted, key=wanted.get), pytest.approx(max(wanted.values()), abs=0.01))
 
 
+def test_letters_of_a_script_that_no_language_uses_lower_the_score(documents, frame):
+    # One Greek word among thousands does not make Greek a script of this language.
+    rows = [("ka", prose("ka", 3000) + " και"), ("ру", prose("ру", 200))]
+    model = fit_languages(frame("lang string, text string", rows))
+    texts = ["河水在夜里上涨。", "και το νερό", "النهر", "kamu" * 6 + " 河水在夜里上涨了", "«kamu»… kamu😀 kamué", "да"]
+    found = identified(documents(enumerate(texts)), model)
+    assert_rows(found.select("doc_id", F.round("score", 2)), enumerate([0.0, 0.0, 0.0, 0.75, 1.0, 1.0]))
+    assert_rows(found.where(~F.col("lang").isin(model.languages)), [])
+
+
 def test_odd_rows(documents, model):
     assert model.languages == sorted(SYLLABLES)
     rows = [(1, None), (2, ""), (3, "12 … 😀 ×"), (4, "ÖRSCH!"), (4, "ÖRSCH!"), (None, "да"), (5, "kamu " * 900_000)]

@@ -47,6 +47,12 @@ def test_a_corpus_without_labels_is_not_emptied(spark, frame, corpus):
     assert_rows(corpus_pipeline.identify_languages(spark, docs, corpus).select("doc_id"), [(1,)])
 
 
+def test_a_script_stays_only_if_a_learned_language_is_written_in_it(spark, frame, corpus):
+    rows = [(1, prose(1, 50), "xx"), (2, prose(2, 50), None), (3, "река и луг", "ru"), (4, "луг и река", None)]
+    docs = frame(DOCUMENTS, [(None, *row) for row in [*rows, (5, "河水在夜里上涨", None)]])
+    assert_rows(corpus_pipeline.identify_languages(spark, docs, corpus).select("doc_id"), [(1,), (2,), (3,), (4,)])
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
