@@ -24,6 +24,13 @@ _PART_NAMES = {
 }
 _PART_OF = {word + end: part for part, words in _PART_NAMES.items() for word in words.split() for end in ("", "s")}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Words that are run together with the name of a part, as in ``topnav`` and ``cookiebar``.
+_QUALIFIER = re.compile(
+    "^(?:top|bottom|left|right|site|page|main|sub|global|user|reader)"
+    "|(?:bar|box|area|wrap|wrapper|container|list|block|unit|section|panel|body)$"
+)
+# Classes like ``has-comments`` and ``category-ads`` give a state or a topic, and do not say what an element is.
+_STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_A-Z]\S*+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NOTICE_WORDS = ("cookie", "rights reserved", "subscribe", "advertisement", "sponsored", "privacy", "comments")
 _NOTICE_CHARACTERS = 300
@@ -62,7 +69,9 @@ def block_features(page: Page) -> list[list[str]]:
     features, headline_passed = [], False
     for block, container_links in zip(page.blocks, _container_links(page, ancestries)):
         tags, parts, nearest, container = ancestries[block.element]
-        furniture = not parts <= {"content"}
+        # Within a heading, an inline element called "header" is just its anchor.
+        inline_furniture = not _parts_named("", block.wrapping) <= {"content", "header"}
+        furniture = inline_furniture or not parts <= {"content"}
         headline_passed |= "h1" in tags
         gathering = "furniture" if furniture else f"{container in in_core}:{container in in_headed}:{setting}"
         features.append(
@@ -72,7 +81,7 @@ def block_features(page: Page) -> list[list[str]]:
                 *[f"part:{part}" for part in parts],
                 f"nearest:{nearest}",
                 f"furniture:{furniture}",
-                f"inline_furniture:{not _parts_named('', block.lead) <= {'content'}}",
+                f"inline_furniture:{inline_furniture}",
                 f"headline:{'h1' in tags}:{'content' in parts}:{'h1' in tags and container_links > 1}",
                 f"headline_passed:{headline_passed}",
                 f"content_marked:{marked}:{'content' in parts}:{furniture}",
@@ -122,11 +131,12 @@ def _text_features(block: Block) -> list[str]:
 
 def _ancestries(page: Page) -> dict[Element, _Ancestry]:
     root, *elements = page.elements
-    wrappers = _wrappers(page)
+    names = {element: _parts_named(element.tag, element.attributes) for element in page.elements}
+    wrappers = _wrappers(page, names)
     found = {root: _Ancestry(frozenset(), frozenset(), "", root)}
     for element in elements:
         tags, parts, nearest, container = found[element.parent]
-        named = _parts_named(element.tag, element.attributes)
+        named = names[element]
         own = named & {"content"} if element in wrappers else named - {"content"} or named
         found[element] = _Ancestry(
             tags | {element.tag} if element.tag in _STRUCTURAL and (own or element not in wrappers) else tags,
@@ -137,17 +147,27 @@ def _ancestries(page: Page) -> dict[Element, _Ancestry]:
     return found
 
 
-def _wrappers(page: Page) -> set[Element]:
-    """The elements around the headline and most of the text. A class like ``has-sidebar`` does not describe these."""
+def _wrappers(page: Page, names: dict[Element, set[str]]) -> set[Element]:
+    """The elements around the headline and most of the text. A class like ``sidebar-left`` does not describe these.
+
+    Long comments and sidebars must not outweigh a short article, so most of the text outside such parts is enough,
+    except for a header, whose headline may be just the name of the site.
+    """
     sizes: Counter[Element | None] = Counter()
     for block in page.blocks:
         sizes[block.element] += len(block.text)
-    above_headline = set()
+    plain, above_headline = sizes.copy(), set()
     for element in reversed(page.elements):
         sizes[element.parent] += sizes[element]
         if element.tag in ("h1", "main") or element in above_headline:
             above_headline.add(element.parent)
-    return {element for element in above_headline if 2 * sizes[element] > sizes[None]}
+        if element in above_headline or names[element] <= {"content"}:
+            plain[element.parent] += plain[element]
+    return {
+        element
+        for element in above_headline - {None}
+        if 2 * sizes[element] > sizes[None] or 2 * plain[element] > plain[None] and "header" not in names[element]
+    }
 
 
 def _parts_named(tag: str, attributes: dict[str, str]) -> set[str]:
@@ -156,7 +176,8 @@ def _parts_named(tag: str, attributes: dict[str, str]) -> set[str]:
     parts = {_PART_OF.get(tag)}
     if attributes:
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        parts.update(_PART_OF.get(word.lower()) for word in _NAME_WORD.findall(names))
+        words = map(str.lower, _NAME_WORD.findall(_STATE_CLASS.sub("", names)))
+        parts.update(_PART_OF.get(word) or _PART_OF.get(_QUALIFIER.sub("", word)) for word in words)
         if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", "")):
             parts.add("hidden")
     return parts - {None}

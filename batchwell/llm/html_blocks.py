@@ -16,7 +16,7 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
     "small source span strike strong sub sup time tt u var wbr".split()
 )
-_EMPTY = frozenset("area base col embed head hr input link meta param track".split())
+_EMPTY = frozenset("area base col embed head hr img input link meta param source track wbr".split())
 _UNSEEN = "script|style|title|textarea|noscript|template|iframe|svg"
 _ENDS_SIBLING = {
     "li": ("li",),
@@ -54,13 +54,13 @@ class Element:
 class Block(NamedTuple):
     """Decoded text with single spaces, how many of its characters are links, and the element that holds it.
 
-    ``lead`` has the attributes of the inline elements with which the text begins.
+    ``wrapping`` has the attributes of the inline elements that enclose all of the text.
     """
 
     text: str
     linked: int
     element: Element
-    lead: dict[str, str]
+    wrapping: dict[str, str]
 
 
 class Page:
@@ -72,7 +72,8 @@ class Page:
         self.blocks: list[Block] = []
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._lead, self._linked, self._in_link = "", 0, False
+        self._around: dict[str, str] = {}
+        self._wrapping, self._linked, self._in_link = (), 0, False
         for text, _, closing, tag, attributes, sign in map(re.Match.groups, _TOKEN.finditer(html)):
             if text or sign:
                 self._add_text(text or sign)
@@ -84,14 +85,18 @@ class Page:
         if "&" in text:
             # Python refuses to read a number of thousands of digits, and eight already lie beyond Unicode.
             text = unescape(_LONG_NUMBER.sub(r"&#\1", text))
-        if self._parts or not text.isspace():
+        if visible := not text.isspace():
+            self._wrapping = tuple(self._around.values())
+        if self._parts or visible:
             self._parts.append(text)
         if self._in_link:
             self._linked += len(text.strip())
 
     def _add_tag(self, tag: str, closing: bool, attributes: str) -> None:
-        if attributes and tag in _INLINE and not self._parts:
-            self._lead += attributes
+        if closing:
+            self._around.pop(tag, None)
+        elif attributes and tag in _INLINE and tag not in _EMPTY and not self._parts:
+            self._around.setdefault(tag, attributes)
         if tag == "br":
             self._parts.append(" ")
         elif tag == "a":
@@ -119,8 +124,9 @@ class Page:
 
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            self.blocks.append(Block(text, min(self._linked, len(text)), self._current, _by_name(self._lead)))
-        self._parts, self._lead, self._linked = [], "", 0
+            wrapping = _by_name("".join(self._wrapping))
+            self.blocks.append(Block(text, min(self._linked, len(text)), self._current, wrapping))
+        self._parts, self._around, self._wrapping, self._linked = [], {}, (), 0
 
 
 def _by_name(attributes: str) -> dict[str, str]:

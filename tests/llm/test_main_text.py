@@ -6,6 +6,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from batchwell.llm.block_features import block_features
 from batchwell.llm.crf import ChainModel, fit_chains
 from batchwell.llm.html_blocks import Page
 from batchwell.llm.main_text import fit_block_model, main_text
@@ -77,6 +78,22 @@ def test_html_falls_into_blocks(html, blocks):
     assert [(block.element.tag, block.text) for block in Page(html).blocks] == blocks
 
 
+@pytest.mark.parametrize(
+    ("html", "furniture"),
+    [
+        ('<div class="has-comments no-ads">a</div><div class="comments">b</div>', ["b"]),
+        ('<div id="topnav">a</div><div id="maincontent">b<div class="adbox">c</div></div>', ["a", "c"]),
+        ('<div class="widget"><h1>a</h1>b</div><aside>longer than the article</aside>', ["longer than the article"]),
+        ('<div class="header"><h1>Site</h1></div>a<aside>longer</aside>', ["Site", "longer"]),
+        ('<p><ins class="ad">a <b>b</b></ins> <p><i class="meta">c</i> d<p><img class="ad">e', ["a b"]),
+    ],
+)
+def test_names_mark_just_the_blocks_that_they_describe(html, furniture):
+    page = Page(html)
+    marked = [block.text for block, names in zip(page.blocks, block_features(page)) if "furniture:True" in names]
+    assert marked == furniture
+
+
 def test_viterbi_finds_the_best_of_all_labellings():
     chance = random.Random(1)
     for _ in range(100):
