@@ -32,7 +32,7 @@ class DigestIndex:
     """The index at a location. One job at a time may add to it.
 
     The number of buckets is fixed when the index is first written, by default at the session's number of shuffle
-    partitions. Allow a bucket for every few million texts that the index will come to hold.
+    partitions. Allow a bucket for every few million texts, and :meth:`compact_into` more once the index outgrows them.
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
@@ -85,6 +85,16 @@ class DigestIndex:
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
 
+    def compact_into(self, location: str, buckets: int | None = None) -> DigestIndex:
+        """Copy the index to a new location as one sorted file per bucket, where each delivery had added one.
+
+        This index stays as it is. Running again, also after a stop halfway, copies only what is still missing.
+        """
+        compacted = DigestIndex(self._spark, location, buckets or self.buckets)
+        with compacted.as_table() as table:
+            compacted.unseen(self.entries(), table).write.insertInto(table)
+        return compacted
+
     def unseen(self, candidates: DataFrame, table: str) -> DataFrame:
         """The rows, one per ``digest``, that the index lacks. ``table`` is its name from :meth:`as_table`."""
         return self._by_bucket(candidates).join(self._spark.table(table), "digest", "anti")

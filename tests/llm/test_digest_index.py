@@ -8,7 +8,7 @@ import pytest
 from batchwell.llm import queries
 from batchwell.llm.digest_index import DigestIndex
 from batchwell.registry import expected_sql
-from tests.support import assert_rows, data_files, final_plan
+from tests.support import assert_rows, data_files, final_plan, rows_of
 
 
 def sha(text):
@@ -49,6 +49,18 @@ def test_deliveries_build_on_the_stored_index_and_can_be_repeated(spark, documen
         DigestIndex(spark, location, buckets=4)
 
 
+def test_compaction_leaves_a_file_per_bucket_and_the_same_verdicts(spark, documents, tmp_path):
+    index = DigestIndex(spark, f"{tmp_path}/grown", buckets=2)
+    for first in (0, 30):
+        index.add(documents((number, f"text {number}") for number in range(first, first + 30)))
+    for _ in range(2):
+        compacted = index.compact_into(f"{tmp_path}/compacted", buckets=3)
+    assert [len(data_files(tmp_path / name, ".parquet")) for name in ("grown", "compacted")] == [4, 3]
+    assert_rows(compacted.entries(), rows_of(index.entries()))
+    verdicts = compacted.add(documents([(100, "text 7"), (101, "text 47"), (102, "new")]))
+    assert_rows(verdicts.select("doc_id", "keep_id"), [(100, 7), (101, 47), (102, 102)])
+
+
 def test_the_index_is_merged_bucket_by_bucket_without_a_shuffle(spark, documents, frame, tmp_path):
     index = DigestIndex(spark, str(tmp_path), buckets=3)
     index.add(documents([(1, "known")]))
