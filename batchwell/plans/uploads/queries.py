@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, StringType
 
 from batchwell.functions import csv_text, times
 from batchwell.operators.csv_records import split_records
-from batchwell.plans.uploads import inventory, loads, runs
+from batchwell.plans.uploads import backlogs, inventory, loads, runs
 from batchwell.scratch import scratch_folder
 from batchwell.sources.catalog import read_table
 
@@ -69,6 +69,11 @@ def withheld_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.missing_batches(_uploads(spark, data_dir))
 
 
+def consumer_backlogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each period in which a feed's consumer was busy, with the uploads that had to wait for its end."""
+    return backlogs.busy_periods(read_table(spark, data_dir, "consumer_runs"), _uploads(spark, data_dir))
+
+
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landed_files")
 

@@ -30,6 +30,7 @@ SCHEMAS = {
         "put_id bigint, dataset string, feed string, logical_date timestamp, batch_no int, batch_count int, "
         "object_key string, landed_at timestamp, csv_text string"
     ),
+    "consumer_runs": "run_id bigint, dataset string, feed string, started_at timestamp, ended_at timestamp",
     "world_cities": (
         "city_id bigint, city string, city_ascii string, lat double, lng double, "
         "country string, iso2 string, iso3 string, population bigint"

@@ -125,6 +125,11 @@ def odd_rows(seed=0):
         text = csv_text(dataset) if rng.random() < 0.95 else ""
         return put_id, *run, rng.randrange(-1, 3), pick([0, 1, 2, 3]), f"key {rng.randrange(90)}", moment(), text
 
+    def consumer_run(run_id):
+        start = moment()
+        end = start + timedelta(seconds=pick([-5, 0, 1, 119, 120, 180, 300, 7200])) if rng.random() < 0.97 else None
+        return run_id, pick(list(CSV_PARTS)), pick(["a", "a ", "A"]), start, end
+
     def score():
         return pick([None, 0, 1, 5]), pick([None, 0, 1, 2]), pick([None, "H", "H", "D", "A", "h"])
 
@@ -186,4 +191,5 @@ def odd_rows(seed=0):
         "status_polls": polls + polls[:30],
         "task_lists": [(list_id, at(5), some(elements), some([None, "", "ok"])) for list_id in keys(60)],
         "api_answers": [(answer_id, 1, 0, pick(STATUSES), pick(PAGE_BODIES)) for answer_id in keys(80)],
+        "consumer_runs": [consumer_run(run_id) for run_id in keys(300)],
     }

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from batchwell.errors import RejectedRecords
-from batchwell.plans.uploads import loads, runs, versions
+from batchwell.plans.uploads import backlogs, loads, runs, versions
 from batchwell.sources.catalog import SCHEMAS
 from batchwell.sources.tables import StoredTable
 from tests.support import assert_rows, at, data_files
@@ -75,3 +75,20 @@ def test_expired_versions_leave_the_disk_and_a_second_expiry_does_nothing(spark,
     files = (pq.ParquetFile(path).read() for path in data_files(tmp_path, ".parquet"))
     assert {text for file in files for text in file["csv_text"].to_pylist()} == {None, "second", "", "old"}
     assert store.folders_of(at(2)) == untouched
+
+
+def test_only_uploads_strictly_inside_a_busy_period_wait(frame):
+    chained = [(at(5), at(5, 10)), (at(5), at(5, 10)), (at(5, 1), at(5, 2)), (at(5, 10), at(5, 20))]
+    spans = [*chained, (at(6), at(6)), (at(6), at(5)), (at(7), at(7, 1)), (at(8), None), (at(9), at(10))]
+    log = frame(SCHEMAS["consumer_runs"], [(number, "movies", "a", *span) for number, span in enumerate(spans)])
+    landings = [(at(5), at(0)), (at(5, 5), at(4)), (at(5, 10), at(2)), (at(5, 20), at(5)), (at(6), at(5))]
+    rows = [("movies", "a", *landing) for landing in [*landings, (at(11), at(5))]] + [("movies", "A", at(5, 5), at(1))]
+    uploads = frame("dataset string, feed string, landed_at timestamp, logical_date timestamp", rows)
+    assert_rows(
+        backlogs.busy_periods(log, uploads).drop("dataset", "feed"),
+        [
+            (at(5), at(5, 20), 4, 2, at(2), at(5), 900.0),
+            (at(7), at(7, 1), 1, 0, None, None, None),
+            (at(8), None, 2, 1, at(5), at(6), None),
+        ],
+    )
