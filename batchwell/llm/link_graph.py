@@ -38,7 +38,8 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
 
     ``seeds`` has ``host`` and whether it is ``trusted`` or blocked. Each seed brings one unit, so scores do not shrink
     as the graph grows. A host keeps ``1 - damping`` of what arrives and shares the rest evenly among its neighbours;
-    at a dead end the rest is lost. Passes end once less than ``tolerance`` per seed is under way, for both kinds.
+    at a dead end the rest is lost. Passes end once at most ``tolerance`` of each kind is under way in the whole graph,
+    so no score falls short by more than that, however many seeds there are.
     Repeated links and seeds count once; loops and rows with a null are ignored.
     """
     if not (0 <= damping < 1 and tolerance > 0):
@@ -52,8 +53,7 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
     under_way = {name: F.sum(F.when(kind, F.col("arriving"))) for name, kind in flows.items()}
     start = seeds.select(*_WALKER).dropna().distinct().withColumns({"arrived": F.lit(1.0), "arriving": F.lit(1.0)})
     state, moving = materialize_measured(start, **under_way)
-    enough = {name: tolerance * (units or 0) for name, units in moving.items()}
-    while any((moving[name] or 0) > enough[name] for name in flows):
+    while any((moving[name] or 0) > tolerance for name in flows):
         spent, (state, moving) = state, materialize_measured(_after_pass(state, placed, hubs, damping), **under_way)
         release(spent)
     placed.unpersist()

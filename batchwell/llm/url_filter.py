@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchwell.llm.link_graph import DAMPING, host_links, propagate
+from batchwell.llm.link_graph import DAMPING, TOLERANCE, host_links, propagate
 from batchwell.llm.texts import lower_ascii, or_empty
 from batchwell.operators.joins import attach
 from batchwell.scratch import materialize, release
@@ -61,7 +61,8 @@ def judge_urls(
 
     Returns ``page_id``, ``host``, ``path``, the ``rule`` that fits if any, the ``verdict``, and the host's ``trust``
     and ``distrust``. Where no rule fits, a seed is judged as it was seeded, and any other host is blocked if its
-    distrust reaches ``min_distrust`` and exceeds its trust.
+    distrust reaches ``min_distrust`` and exceeds its trust. Scores are exact to a thousandth of ``min_distrust``, or of
+    its default if it is 0.
 
     Hosts are seeded by the rules that cover a whole host, by ``blocked_words`` in their names, and by ``seeds``, a
     table of ``host`` and ``trusted`` for lists too long to be rules. If these disagree, the host is blocked. A URL
@@ -77,7 +78,8 @@ def judge_urls(
     seeded = materialize(listed.dropna().groupBy("host").agg(F.bool_and("trusted").alias("trusted")))
 
     suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
-    scores = attach(propagate(links, seeded, damping), seeded, ["host"])
+    tolerance = TOLERANCE * (min_distrust if min_distrust > 0 else MIN_DISTRUST)
+    scores = attach(propagate(links, seeded, damping, tolerance), seeded, ["host"])
     hosts = materialize(scores.withColumn("blocked", F.coalesce(~F.col("trusted"), suspect)))
     release(links, seeded)
     ruled = located.withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))

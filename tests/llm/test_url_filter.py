@@ -59,6 +59,23 @@ def test_a_host_is_judged_by_whom_it_links_to_and_who_links_to_it(frame):
     assert_rows(judged.select("host", "verdict"), [(host, BLOCK if host in blocked else ALLOW) for host in links])
 
 
+@pytest.mark.parametrize(
+    ("unlinked", "damping", "min_distrust", "blocked_hops"), [(3000, 0.85, 0.01, 4), (0, 0.02, 1e-6, 3)]
+)
+def test_distrust_spreads_along_a_chain_whatever_the_seeds_and_threshold(
+    frame, unlinked, damping, min_distrust, blocked_hops
+):
+    # The hosts are made up for the test.
+    chain = ["casino-x.net", "farm.net", "feeder.net", "far.net", "farthest.net"]
+    hops = range(1, len(chain))
+    rows = [(hop, f"http://{chain[hop]}/", f"<a href='//{chain[hop - 1]}/'>x</a>") for hop in hops]
+    rows += [(0, f"http://poker-{number}.net/", "") for number in range(unlinked)]
+    judged = judge_urls(frame(PAGES, rows), [], min_distrust=min_distrust, damping=damping).where("page_id > 0")
+    _, verdicts, scores = zip(*sorted(rows_of(judged.select("page_id", "verdict", "distrust"))))
+    assert list(verdicts) == [BLOCK if hop <= blocked_hops else ALLOW for hop in hops]
+    assert list(scores) == pytest.approx([(1 - damping) * damping**hop for hop in hops])
+
+
 def test_scores_solve_the_page_rank_equations_with_hubs_cut_into_parts(frame, monkeypatch):
     monkeypatch.setattr(link_graph, "LINKS_PER_PART", 4)
     chance, count, damping = random.Random(1), 30, 0.4
