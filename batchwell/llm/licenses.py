@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwell.llm.texts import or_empty
@@ -29,6 +29,8 @@ _NOTICE = rf"(?dm)^{_CUE_LINE}(?:(?:\n[^\n]*+){{0,3}}?\n{_CUE_LINE})*+"
 _HOLDER = r"(?dm)^[^\w\n]*+copyright[^\w\n]++(?:c\W++)?\d{4}.*?(?=$|all rights|licensed |released |spdx)"
 _LEAD_IN = r"(?:this \w++ is )?(?:licen[sc]ed|released|distributed|published|available) under(?: the terms of)?"
 _WORD = r"\d++(?:\.\d++)*+|\p{L}++"
+_SENTENCE_END = r"[.!?;]\s|[|\n]"
+_DENIALS = ("not", "never", "longer")
 
 
 def bundled_templates() -> list[tuple[str, str]]:
@@ -88,8 +90,11 @@ def similarities(wordings: DataFrame, templates: Sequence[tuple[str, str]]) -> D
     A term weighs the more, the fewer templates use it. One that none uses weighs most, so foreign text counts against
     a match. A licence with several templates appears once for each.
     """
-    if not templates:
-        raise ValueError("at least one template is needed")
+    return _cosines(wordings, templates).select("key", "template.license", "similarity")
+
+
+def _cosines(wordings: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """Like :func:`similarities`, with the whole key of each ``template``."""
     known = materialize(_term_counts(_template_table(wordings.sparkSession, templates)))
     rarity = known.groupBy("term").agg((F.log((1 + len(templates)) / (1 + F.count("*"))) + 1).alias("idf"))
     weight = (F.col("tf") * F.coalesce("idf", F.log(F.lit(1 + len(templates))) + 1)).alias("weight")
@@ -104,21 +109,27 @@ def similarities(wordings: DataFrame, templates: Sequence[tuple[str, str]]) -> D
     products = products.agg(F.sum(F.col("weight") * F.col("unit")).alias("product"))
     # Rounding keeps the order of summation from deciding between equally good templates.
     cosine = F.round(F.col("product") / F.col("norm"), 9).alias("similarity")
-    return products.join(vectors.groupBy("key").agg(norm), "key").select("key", "template.license", cosine)
+    return products.join(vectors.groupBy("key").agg(norm), "key").select("key", "template", cosine)
 
 
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    if not templates:
+        raise ValueError("at least one template is needed")
     names, wordings = (F.array(*map(F.lit, column)) for column in zip(*templates))
     numbered = spark.range(0, 1, 1, 1).select(F.posexplode(wordings).alias("number", "wording"))
-    key = F.struct("number", names[F.col("number")].alias("license"))
-    return numbered.select(key.alias("key"), F.lower("wording").alias("wording"))
+    words = _words(F.regexp_replace(F.lower("wording"), _HOLDER, ""))
+    key = F.struct("number", names[F.col("number")].alias("license"), F.size(words).alias("size"))
+    opening = F.array_join(F.slice(words, 1, 2), " ")
+    return numbered.select(key.alias("key"), F.lower("wording").alias("wording"), opening.alias("opening"))
+
+
+def _words(wording: Column) -> Column:
+    return F.regexp_extract_all(F.regexp_replace(wording, _LEAD_IN, "licensed under"), F.lit(_WORD), 0)
 
 
 def _term_counts(wordings: DataFrame) -> DataFrame:
     """The damped count ``tf`` of each word and pair of words per ``key``."""
-    plain = F.regexp_replace(F.regexp_replace("wording", _HOLDER, ""), _LEAD_IN, "licensed under")
-    words = F.regexp_extract_all(plain, F.lit(_WORD), 0)
-    split = wordings.select("key", words.alias("words"))
+    split = wordings.select("key", _words(F.regexp_replace("wording", _HOLDER, "")).alias("words"))
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda word, after: F.concat(word, F.lit(" "), after))
     terms = split.select("key", F.explode_outer(F.concat("words", pairs)).alias("term")).dropna(subset="term")
@@ -128,22 +139,52 @@ def _term_counts(wordings: DataFrame) -> DataFrame:
 def _stated(rows: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
     """Per ``row_no`` its ``own`` licence, as a struct that sorts the best first.
 
-    The lines of a passage are tried too, in case prose surrounds a short notice, but a match of the whole goes first.
+    Prose may surround a short notice, so a passage is tried whole, by lines, and by sentences and runs of words. A
+    match of the whole goes first, then that of a line.
     Many open licences come with the words "all rights reserved", so these count only where nothing else is stated.
     """
     passages = rows.select("row_no", F.explode("passages").alias("passage"))
     lines = F.regexp_extract_all("passage", F.lit(f"(?dm)^{_CUE_LINE}"), 0)
-    readings = F.array_distinct(F.array_prepend(lines, F.col("passage")))
-    tried = passages.select("row_no", F.posexplode(readings).alias("place", "wording"))
-    tried = tried.withColumn("key", F.unhex(F.sha2("wording", 256)))
-    scored = similarities(tried.select("key", "wording").distinct(), templates)
-    ranked = F.struct((-F.col("similarity")).alias("rank"), "license")
+    sentences = F.filter(F.split(F.array_join("lines", "\n"), _SENTENCE_END), lambda sentence: sentence.rlike(_CUE))
+    wider = F.array_distinct(F.array_prepend("lines", F.col("passage")))
+    split = passages.withColumn("lines", lines).select("row_no", wider.alias("wider"), sentences.alias("sentences"))
+    readings = F.posexplode(F.array_union("wider", "sentences")).alias("place", "wording")
+    level = F.when(F.col("place") == 0, 0).when(F.col("place") < F.col("first_sentence"), 1).otherwise(2)
+    tried = split.withColumn("first_sentence", F.size("wider")).select("row_no", "first_sentence", readings)
+    tried = tried.select("row_no", "wording", level.alias("level"), F.lit(0).alias("size"))
+    runs = materialize(_runs(passages, templates))
+    tried = tried.unionByName(runs.withColumn("level", F.lit(2)))
+    tried = tried.withColumn("key", F.struct(F.unhex(F.sha2("wording", 256)).alias("digest"), "size"))
+    scored = _cosines(tried.select("key", "wording").distinct(), templates)
+    # Against a longer template, a run could match for having lost the very words that tell two licences apart.
+    scored = scored.where((F.col("key.size") == 0) | (F.col("key.size") == F.col("template.size")))
+    ranked = F.struct((-F.col("similarity")).alias("rank"), F.col("template.license").alias("license"))
     best = scored.where(F.col("similarity") >= min_similarity).groupBy("key").agg(F.min(ranked).alias("own"))
     matched = join_on(tried.drop("wording"), best, ["key"])
-    preference = F.struct(F.col("own.license") == ALL_RIGHTS_RESERVED, F.col("place") > 0, "own")
+    preference = F.struct(F.col("own.license") == ALL_RIGHTS_RESERVED, "level", "own")
     return matched.groupBy("row_no").agg(F.min(preference)["own"].alias("own"))
 
 
+def _runs(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """Wherever a passage has the first two words of a template, undenied, a ``wording`` of that template's ``size``."""
+    shapes = _template_table(passages.sparkSession, templates).select("opening", "key.size").distinct()
+    openings = [row.opening for row in shapes.select("opening").distinct().collect()]
+
+    def opening_at(start: Column) -> Column:
+        return F.concat_ws(" ", F.get("words", start), F.get("words", start + 1))
+
+    def opens(start: Column) -> Column:
+        denied = F.coalesce(F.get("words", start - 1), F.lit("")).isin(*_DENIALS)
+        return opening_at(start).isin(openings) & ~denied
+
+    split = passages.select("row_no", _words(F.col("passage")).alias("words"))
+    split = split.withColumn("starts", F.filter(F.sequence(F.lit(0), F.size("words")), opens))
+    placed = split.select("row_no", "words", F.explode_outer("starts").alias("start")).dropna(subset="start")
+    sized = placed.join(F.broadcast(shapes), opening_at(F.col("start")) == F.col("opening"))
+    run = F.slice("words", F.col("start") + 1, F.col("size"))
+    return sized.select("row_no", F.array_join(run, " ").alias("wording"), "size")
+
+
 def _inherited(placed: DataFrame) -> DataFrame:
     """Per ``directory``, the licence ``inherited`` from the deepest licence file in or above it."""
     declared = placed.where("is_license").groupBy(F.col("directory").alias("ancestor")).agg(F.min("own").alias("own"))

@@ -52,6 +52,26 @@ def test_a_file_states_its_licence_or_inherits_the_nearest(cluttered):
     assert_rows(found.drop("doc_id", "similarity"), [(path, *verdict) for path, _, *verdict in files])
 
 
+def test_a_short_notice_counts_among_other_words_on_its_line(cluttered):
+    # The notices and their holders are made up for the test.
+    cases = [
+        ("Licensed under the MIT license. See LICENSE file in the project root for full license information.", "MIT"),
+        ("/*! Foo v1.2 | (c) Jane Doe | Released under the MIT License */", "MIT"),
+        ("/*! Foo v1.2 | MIT License | made by Jane Doe and friends */", "MIT"),
+        ("river meadow sheep Released under the MIT License.", "MIT"),
+        ("Copyright 2020 Jane Doe, distributed under the ISC License with love", "ISC"),
+        ("word " * 50_000 + "licensed under CC BY-NC-SA 4.0 " + "word " * 50_000, "CC-BY-NC-SA-4.0"),
+        ("var a = 1 /* SPDX-License-Identifier: BSD-3-Clause */ var b = a", "BSD-3-Clause"),
+        ("Foo is licensed under the GNU Lesser General\nPublic License, version 3 by Jane Doe", "LGPL-3.0"),
+        ("Photos by Jane Doe, all rights reserved, ask first", ALL_RIGHTS_RESERVED),
+        ("Unlike its parent, Foo is not licensed under the MIT License.", None),
+        ("She pinned a copy of the MIT license to her kitchen wall.", None),
+        ("The tavern is licensed under the Harbour Act. Its licence hangs by the door.", None),
+    ]
+    files = cluttered(FILES, [(number, None, text) for number, (text, _) in enumerate(cases)])
+    assert dict(rows_of(scan_licenses(files).select("doc_id", "license"))) == dict(enumerate(n for _, n in cases))
+
+
 def test_the_root_passes_its_licence_on_and_no_files_give_no_rows(frame):
     files = frame(FILES, [(1, "LICENSE", "Do as you like."), (2, "x/y", "")])
     found = scan_licenses(files, [("Own", "do as you like")]).select("doc_id", "license", "similarity")
