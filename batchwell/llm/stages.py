@@ -1,18 +1,21 @@
 """The operators as steps of a pipeline: each takes documents and returns those that stay, with all their columns.
 
-Verdicts go by ``doc_id``. So a row without one is dropped, and of rows that share one only the longest text is
-considered. No documents give no documents.
+A document is its ``doc_id`` together with its ``text``. Rows that repeat both count as one, and every other row gets a
+verdict of its own, also if its id is null or shared. No documents give no documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchwell.llm import languages
 from batchwell.llm.decontamination import find_contamination
-from batchwell.llm.digest_index import DigestIndex
+from batchwell.llm.digest_index import DigestIndex, text_digest
 from batchwell.llm.simhash import near_duplicate_groups
+from batchwell.llm.texts import or_empty
 from batchwell.scratch import materialize
 
 
@@ -25,39 +28,69 @@ def keep_known_languages(docs: DataFrame, min_score: float = languages.MIN_SCORE
     """
     model, text = languages.fit_languages(docs), F.col("text")
     known = languages.is_accepted(languages.identify(text, model), min_score) if model.languages else text.rlike(r"\pL")
-    return one_row_per_id(docs).where(known)
+    sole, others = _split_by_id(docs, F.sha2("text", 256))
+    return sole.unionByName(others).where(known)
 
 
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Keep one document for each text that the index does not know yet. Null and blank texts are all one text."""
-    docs = one_row_per_id(docs)
-    return _without(docs, index.add(docs).where(~F.col("kept")))
+    digest = text_digest(or_empty("text"))
+    sole, others = _split_by_id(docs, digest)
+    verdicts = index.add(sole.unionByName(others))
+    dropped = materialize(verdicts.where(~F.col("kept")).select("doc_id", F.unhex("text_sha256").alias("digest")))
+    same = others["doc_id"].eqNullSafe(dropped["doc_id"]) & (digest == dropped["digest"])
+    return _without(sole, dropped).unionByName(others.join(dropped, same, "anti"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep the document with the least id of each group of linked fingerprints. Texts without words form one group."""
-    docs = one_row_per_id(docs)
-    return _without(docs, near_duplicate_groups(docs).where(F.col("doc_id") != F.col("component_id")))
+    """Keep the document with the least id of each group of linked fingerprints. Texts without words form one group.
+
+    A null id comes last, and among equal ids the longest text stays.
+    """
+    keyed = _with_unique_ids(docs)
+    members = near_duplicate_groups(keyed).join(keyed.select("doc_id", "rank"), "doc_id")
+    firsts = members.groupBy("component_id").agg(F.min_by("doc_id", "rank").alias("doc_id"))
+    return _without(keyed, keyed.select("doc_id").join(firsts, "doc_id", "anti")).select("row.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Drop the documents that quote the benchmark word for word. Texts without words stay."""
-    docs = one_row_per_id(docs)
-    return _without(docs, find_contamination(docs, benchmark).where("contaminated"))
+    keyed = _with_unique_ids(docs)
+    return _without(keyed, find_contamination(keyed, benchmark).where("contaminated")).select("row.*")
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """One row for each ``doc_id`` that is not null: that with the longest ``text``, then the one that sorts last.
+def _split_by_id(docs: DataFrame, digest: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows that have a ``doc_id`` to themselves, and of the others the longest for each id and ``digest``.
 
     Repeated ids are found from the ids alone, so while they are few no other text has to be shuffled.
     """
     named = docs.where(F.isnotnull("doc_id"))
     repeated = materialize(named.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id"))
     row = F.struct("*")
-    contested = named.join(repeated, "doc_id", "semi")
-    ranked = contested.select("doc_id", row.alias("row"), F.struct(F.length("text"), F.to_json(row)).alias("rank"))
-    chosen = ranked.groupBy("doc_id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
-    return _except_ids(named, repeated).unionByName(chosen)
+    contested = named.join(repeated, named["doc_id"] == repeated["doc_id"], "semi")
+    contested = contested.unionByName(docs.where(F.isnull("doc_id")))
+    rank = F.struct(F.length("text"), F.to_json(row))
+    ranked = contested.select("doc_id", digest.alias("digest"), row.alias("row"), rank.alias("rank"))
+    chosen = ranked.groupBy("doc_id", "digest").agg(F.max_by("row", "rank").alias("row")).select("row.*")
+    return _except_ids(named, repeated), chosen
+
+
+def _with_unique_ids(docs: DataFrame) -> DataFrame:
+    """Each document as a ``row``, with its ``text``, its ``rank`` by id, and a ``doc_id`` that no other has.
+
+    Where the id is null or shared, a stand-in is drawn, and drawn again should one of them be in use.
+    """
+    doc_id, digest = F.col("doc_id").cast("long"), F.sha2("text", 256)
+
+    def wrapped(rows: DataFrame, length: Column, tie: Column) -> DataFrame:
+        rank = F.struct(doc_id.isNull().alias("last"), doc_id.alias("id"), (-length).alias("brevity"), tie.alias("tie"))
+        return rows.select(doc_id.alias("doc_id"), "text", rank.alias("rank"), F.struct("*").alias("row"))
+
+    sole, others = _split_by_id(docs, digest)
+    sole, others = wrapped(sole, F.lit(0), F.lit("")), wrapped(others, F.length("text"), digest)
+    numbered = materialize(others.withColumn("doc_id", F.monotonically_increasing_id()))
+    draws = (numbered.withColumn("doc_id", F.xxhash64(F.lit(seed), "doc_id")) for seed in count())
+    return sole.unionByName(next(drawn for drawn in draws if sole.join(drawn, "doc_id", "semi").count() == 0))
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -42,6 +42,22 @@ def test_the_whole_run_packs_the_clean_documents(spark, corpus, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/sequences").selectExpr("size(ids)"), rows_of(lengths))
 
 
+@pytest.mark.parametrize(
+    ("name", "rejected"),
+    [
+        ("language_id", [(1, "12 345 " * 5000), (None, "678")]),
+        ("exact_dedup", [(1, prose(2, 40)), (None, prose(2, 40)), (9, prose(1, 3000)), (None, prose(9, 30))]),
+        ("simhash_near_dedup", [(1, prose(1, 2999)), (9, prose(1, 3000) + " abc"), (None, prose(9, 30).upper())]),
+        ("benchmark_decontamination", [(1, f"{prose(4, 4000)} {prose(5, 10)}"), (None, prose(5, 12))]),
+    ],
+)
+def test_texts_that_share_an_id_or_lack_one_are_each_judged(spark, cluttered, corpus, name, rejected):
+    clean = [(1, prose(1, 3000)), (1, prose(2, 40) + "\n"), (2, prose(9, 30))]
+    clean += [(None, prose(7, 30)), (None, prose(8, 30))]
+    docs = cluttered(DOCUMENTS, [(None, *row, "xx") for row in [*clean, clean[0], *rejected]])
+    assert_rows(dict(corpus_pipeline.STAGES)[name](spark, docs, corpus).select("doc_id", "text"), clean)
+
+
 def test_a_corpus_without_labels_is_not_emptied(spark, frame, corpus):
     docs = frame(DOCUMENTS, [(None, 1, "é", None), (None, 2, "42", None)])
     assert_rows(corpus_pipeline.identify_languages(spark, docs, corpus).select("doc_id"), [(1,)])
@@ -56,10 +72,10 @@ def test_a_script_stays_only_if_a_learned_language_is_written_in_it(spark, frame
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
-        ("language_id", [3, 4, 5]),
-        ("exact_dedup", [1, 3, 4, 5]),
-        ("simhash_near_dedup", [1, 3, 4, 5]),
-        ("benchmark_decontamination", [1, 2, 3, 4, 5]),
+        ("language_id", [3, 4, 4, 5, None]),
+        ("exact_dedup", [1, 3, 4, 4, 5, None]),
+        ("simhash_near_dedup", [1, 3, 4, 4, 5, None]),
+        ("benchmark_decontamination", [1, 2, 3, 4, 4, 5, None]),
         ("best_fit_packing", [1, 2, 3, 3, 4, 4, 5, None]),
     ],
 )
@@ -69,6 +85,6 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, cluttered, corpus, name, k
     rows += [(5, "long " * 200_000, None), (None, "no id", "xx")]
     docs = cluttered(DOCUMENTS, [(None, *row) for row in rows])
     result = stage(spark, docs, corpus)
-    first_rows = result.where("piece = 0") if name == "best_fit_packing" else result.where("NOT text <=> 'short'")
+    first_rows = result.where("piece = 0") if name == "best_fit_packing" else result
     assert_rows(first_rows.select("doc_id"), [(doc_id,) for doc_id in kept])
     assert_rows(stage(spark, docs.limit(0), corpus), [])
