@@ -37,14 +37,22 @@ def default_tokenizer() -> str:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, how many of each kind, and the cost of the easiest one to guess."""
+    """Where each document holds secrets, how many of each kind, and the cost of the easiest one to guess.
+
+    A span covers a whole match, so that of an assignment begins at its name.
+    """
     scanned = secret_scan.scan_secrets(read_corpus_table(spark, data_dir, "documents"))
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def sortable(secret: Column) -> Column:
+        kind, start, end = secret["kind"], secret["match_start"], secret["end"]
+        rank = F.array_position(F.lit(list(secret_scan.KINDS)), kind)
+        return F.struct(start, rank, end, F.concat_ws(":", kind, start, end).alias("span"))
+
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(secrets, sortable))["span"], ",")
 
     counts = {kind: F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS}
     return scanned.select(

@@ -59,6 +59,7 @@ _SECRETS_TYPE = pa.list_(
             "end": pa.int64(),
             "guesses_log10": pa.float64(),
             "patterns": pa.list_(pa.string()),
+            "match_start": pa.int64(),
         }
     )
 )
@@ -72,6 +73,7 @@ def scan_secrets(
     A secret has a ``kind``, and the ``start`` and exclusive ``end`` of its value in code points from 0. They are
     ordered by start, then as in ``KINDS``; those of different kinds may overlap. Values in a credential context also
     have their ``guesses_log10`` and the ``patterns`` of their cheapest segmentation, given the attacker's ``words``.
+    ``match_start`` is where the name of an ``assign`` begins, and the same as ``start`` for the other kinds.
     A null or empty text has an empty list, and repeated rows each get theirs.
     """
     keep_batches_small(docs.sparkSession)
@@ -102,19 +104,22 @@ def redact(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
 
 def _scan(text: str, model: GuessModel, min_guesses_log10: float) -> list[tuple]:
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(1), match.start())
         for kind, shape in _SHAPES.items()
         for match in shape.finditer(text)
         if len(match[1]) >= _SHORTEST_VALUE
     ]
-    values = {*_context_values(text), *((start, end) for kind, start, end in spans if kind == "assign")}
+    values = {*_context_values(text), *((start, end) for kind, start, end, _ in spans if kind == "assign")}
     prices = {}
     for start, end in values:
         cost, segments = model.cheapest(text[start:end])
         prices[start, end] = cost, [segment.pattern for segment in segments]
-    spans += [("credential", *span) for span, (cost, _) in prices.items() if cost >= min_guesses_log10]
+    spans += [("credential", *span, span[0]) for span, (cost, _) in prices.items() if cost >= min_guesses_log10]
     spans.sort(key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
-    return [(kind, start, end, *prices.get((start, end), (None, None))) for kind, start, end in spans]
+    return [
+        (kind, start, end, *prices.get((start, end), (None, None)), match_start)
+        for kind, start, end, match_start in spans
+    ]
 
 
 def _context_values(text: str) -> Iterator[tuple[int, int]]:

@@ -26,7 +26,7 @@ def assert_report(spark, folder, rows):
     assert len(report) == len(rows)
     for doc_id, text in rows:
         found = sorted(
-            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, group, shortest) in enumerate(SHAPES)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= shortest
@@ -51,6 +51,17 @@ def test_random_fragments_match_plain_patterns(spark, documents, tmp_path):
     assert_report(spark, tmp_path, list(enumerate(texts)))
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, documents, tmp_path):
+    # Made-up credentials. In the last, a run of hex digits ends with the first letter of the name.
+    texts = ['😀 Token = "changeme"', "secret=AKIA" + "Q7ZP2XW9LM4KD8RT", "0" * 23 + "apikey:changeme"]
+    documents(enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    shaped = ["assign:2:19", "assign:0:27,access:7:27", "hex:0:24,assign:23:38"]
+    spans = [shaped[0], f"{shaped[1]},credential:7:27", shaped[2]]
+    digests = [hashlib.sha256(listed.encode()).hexdigest() for listed in shaped]
+    report = queries.secret_report(spark, str(tmp_path))
+    assert_rows(report.select("doc_id", "base_sha256", "spans"), zip(range(3), digests, spans))
+
+
 def test_values_in_a_credential_context_count_if_they_are_hard_to_guess(documents):
     cases = {
         "😀 pwd = k7#Qz!p2Lw;": "😀 pwd = [SECRET];",
