@@ -36,11 +36,14 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], nulls_match
 def left_join_facts(dimension: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every dimension row with each of its facts, or once with nulls if it has none.
 
-    Spark can neither broadcast the left side of a left join nor split a hot key on its right. An inner join allows
-    both, so the rows without facts are found apart, from the facts' distinct keys.
+    Spark cannot split a hot key on the right of a left join. An inner join allows that, so the rows without facts are
+    found apart, from the facts' distinct keys.
+
+    The facts are always shuffled but never sorted: they stream past a hash table of their partition of the dimension.
+    That table must fit in a task's memory, while a key may have any number of facts.
     """
     unmatched = join_on(dimension, facts.select(*keys).distinct(), keys, "anti")
-    return join_on(dimension, facts, keys).unionByName(unmatched, allowMissingColumns=True)
+    return join_on(dimension.hint("shuffle_hash"), facts, keys).unionByName(unmatched, allowMissingColumns=True)
 
 
 def pair_by_position(rows: DataFrame, left: str, right: str) -> DataFrame:

@@ -46,6 +46,16 @@ def test_a_hot_key_among_the_facts_of_a_left_join_is_split(spark, skewed, config
         assert "skew=true" in final_plan(joins.left_join_facts(spark.range(100).toDF("key"), skewed, ["key"]))
 
 
+def test_a_left_join_holds_its_dimension_in_memory_and_not_its_facts(frame, configured):
+    dimension = frame("key int, name string", [(0, "a"), (0, "b"), (1, "c"), (None, "d")])
+    facts = frame("key int, value int", [(0, 7), (0, 7), (2, 8), (None, 9)])
+    with configured(AS_IF_LARGE):
+        joined = joins.left_join_facts(dimension, facts, ["key"])
+        (inner,) = (step for step in final_plan(joined).splitlines() if ", Inner" in step)
+        assert "ShuffledHashJoin" in inner and "BuildLeft" in inner
+        assert_rows(joined, [(0, "a", 7), (0, "b", 7)] * 2 + [(1, "c", None), (None, "d", None)])
+
+
 def test_first_per_key_discards_rows_before_the_shuffle(skewed):
     before_shuffle = final_plan(dedup.first_per_key(skewed, ["key"])).partition("Exchange")[2]
     assert "WindowGroupLimit" in before_shuffle
