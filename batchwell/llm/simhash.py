op8_simhash_dedup: shuffle fingerprints, not their variants

Symptom: Grouping near duplicates shuffled 55 MB for 0.10 GB of documents and 452 MB for 0.51 GB, a growth power of 1.31.
Evidence: 431 of the 452 MB were the bit-flipped variants of each fingerprint, scattered over all shards; the more shards there are, the worse they compress.
Fix: Each fingerprint now travels once per block of bits, and its variants are made in the task where they collide. Shards crowded by near copies are split. The groups are the same.
Effect: at 0.6 GB of input CPU 398 -> 405 s, shuffle 0.75 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2078 -> 1838 s, shuffle 14.38 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 6.33 GB, longest task 35 -> 37 s, peak JVM execution memory of a task 135 -> 103 MB; with hot keys, at 0.6 GB of input CPU 342 -> 322 s, shuffle 0.53 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -1,31 +1,34 @@
 """Near duplicates by SimHash fingerprints and meet-in-the-middle ball hashing.
 
 Two fingerprints that differ in at most ``r`` bits have a variant in common that lies halfway between them. So every
-distinct fingerprint emits its ball of ``r // 2`` flips, the variants are shuffled, and fingerprints that collide are
-checked and linked. An odd ``r`` leaves one more step. Of ``r`` differing bits one side has more than half set, so
-that side takes the step, and the outer shell needs only the variants that clear bits: for ``r = 3`` about 570
-variants in all instead of 2,081, with no pair lost.
+distinct fingerprint emits its ball of ``r // 2`` flips, and fingerprints that collide are checked and linked. An odd
+``r`` leaves one more step. Of ``r`` differing bits one side has more than half set, so that side takes the step, and
+the outer shell needs only the variants that clear bits, with no pair lost.
 
-Copies collapse into one fingerprint first, and a variant can only be reached from the ball around it, so no group of
-copies or near copies makes a hot key.
+Variants are made in the task where they collide, and never shuffled. Of ``r + 1`` blocks of bits, one is the same in
+both fingerprints and in the variant between them. So a fingerprint travels once per block, to the shard that its bits
+in that block hash to, and there emits the variants that leave the block alone.
+
+Copies collapse into one fingerprint first. Near copies can still crowd a shard, which is then split into parts by
+parities of the variants' bits. A flip changes only one parity, so a ball reaches few of the parts.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from functools import reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from batchwell.llm.texts import running_total, texts_by
+from batchwell.llm.texts import texts_by
 from batchwell.operators.components import connected_components
-from batchwell.operators.joins import attach
+from batchwell.operators.joins import attach, join_on
 from batchwell.scratch import materialize, materialize_counted, release
 
 SHINGLE_WORDS = 3
@@ -35,8 +38,8 @@ VARIANTS_PER_SHARD = 2_000_000
 _BITS = 64
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
-# 2**64 divided by the golden ratio: multiplying by it scatters values that differ in few bits.
-_SCATTER = np.uint64(0x9E3779B97F4A7C15)
+_SHARD = ["block", "shard"]
+_PART = [*_SHARD, "splits", "part"]
 
 
 def near_duplicate_groups(
@@ -86,23 +89,28 @@ def close_fingerprints(
     """
     if not 0 <= max_distance <= 6:
         raise ValueError("ball hashing is practical for distances from 0 to 6 bits")
+    blocks = _blocks(max_distance)
+    free_bits = _BITS - _BITS // len(blocks)
     radius, odd = divmod(max_distance, 2)
-    ball = sum(math.comb(_BITS, flips) for flips in range(radius + 1))
-    shell = odd * math.comb(_BITS, radius + 1) / 2 ** (radius + 1)
-    shards = max(1, math.ceil(count * (ball + shell) / shard_variants))
-    tasks = min(shards, int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-    def collide(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _collide(max_distance, parcels)
-
-    pairs = (
-        fingerprints.toDF("origin")
-        .repartition(tasks, "origin")
-        .mapInArrow(partial(_emit, max_distance, shards, shard_variants), "shard int, origins binary, moves binary")
-        .repartitionById(tasks, "shard")
-        .groupBy("shard")
-        .applyInArrow(collide, "a long, b long")
-    )
+    ball = sum(math.comb(free_bits, flips) for flips in range(radius + 1))
+    variants_by_set_bits = [ball + odd * math.comb(set_bits, radius + 1) for set_bits in range(free_bits + 1)]
+    # Shards and parts are planned half full, which leaves room for uneven hashing.
+    planned = shard_variants / 2
+    shards = max(1, math.ceil(count * variants_by_set_bits[free_bits // 2] / planned))
+    tasks = min(len(blocks) * shards, int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    origin, block = F.col("origin"), F.col("block")
+    placed = fingerprints.toDF("origin").withColumn("block", F.explode(F.lit(blocks).cast("array<long>")))
+    placed = placed.withColumn("shard", F.pmod(F.xxhash64(origin.bitwiseAND(block)), F.lit(shards)))
+    variants = F.lit(variants_by_set_bits)[F.bit_count(origin.bitwiseAND(F.bitwise_not(block)))]
+    crowded = placed.groupBy(*_SHARD).agg(F.sum(variants).alias("variants")).where(F.col("variants") > shard_variants)
+    splits = crowded.select(*_SHARD, F.ceil(F.log2(F.col("variants") / planned)).cast("int").alias("splits"))
+
+    def collide(rows: pa.Table) -> pa.Table:
+        return _collide(*_emit(max_distance, rows))
+
+    parts = _split_shards(placed, splits, radius + odd).repartition(tasks, *_PART).groupBy(*_PART)
+    pairs = parts.applyInArrow(collide, "a long, b long")
     return pairs.distinct().where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
 
 
@@ -120,54 +128,58 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
 
 
-def _flip_masks(max_distance: int) -> np.ndarray:
-    """Every way to flip up to half of ``max_distance`` bits, rounded up; fewer flips come first."""
-    choices = (bits for flips in range((max_distance + 1) // 2 + 1) for bits in combinations(range(_BITS), flips))
-    return np.array([sum(1 << bit for bit in bits) for bits in choices], np.uint64)
+def _blocks(max_distance: int) -> list[int]:
+    """Signed masks of one more stretch of bits than ``max_distance`` flips can touch."""
+    stretches = np.array_split(np.int64(1) << np.arange(_BITS), max_distance + 1)
+    return [int(bits.sum()) for bits in stretches]
 
 
-def _emit(max_distance: int, shards: int, at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Address each variant to the shard that its value hashes to, as its origin and the number of its mask.
+def _split_shards(placed: DataFrame, splits: DataFrame, flips: int) -> DataFrame:
+    """Repeat the rows of a shard that is halved ``splits`` times for each ``part`` that ``flips`` flips can reach.
 
-    The variants for one shard travel as one row, which saves the shuffle the overhead of a row for each.
+    The part of a variant is its :func:`_parities`. Any other shard is a single part, with no splits.
     """
-    masks = _flip_masks(max_distance)
+    last_part = F.expr("shiftleft(1L, splits) - 1")
+    changes = splits.withColumn("change", F.explode(F.sequence(F.lit(0), last_part)))
+    reached = join_on(placed, materialize(changes.where(F.bit_count("change") <= flips)), _SHARD, "left")
+    folded = F.expr(f"aggregate(sequence(0, {_BITS - 1}, splits), 0L, (bits, shift) -> bits ^ (origin >>> shift))")
+    part = folded.bitwiseAND(last_part).bitwiseXOR(F.col("change"))
+    return reached.select("origin", *_SHARD, "splits", part.alias("part")).fillna(0, ["splits", "part"])
+
+
+def _parities(values: np.ndarray, width: int) -> np.ndarray:
+    """Cut each value into pieces of ``width`` bits, and XOR them."""
+    if not width:
+        return np.zeros_like(values)
+    return reduce(np.bitwise_xor, (values >> shift for shift in range(0, _BITS, width))) & (1 << width) - 1
+
+
+def _flip_masks(max_distance: int, block: int) -> np.ndarray:
+    """Every way to flip up to half of ``max_distance`` bits, rounded up, outside a block; fewer flips come first."""
+    free = [1 << bit for bit in range(_BITS) if not block >> bit & 1]
+    choices = (bits for flips in range((max_distance + 1) // 2 + 1) for bits in combinations(free, flips))
+    return np.array([sum(bits) for bits in choices], np.uint64)
+
+
+def _emit(max_distance: int, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The variants that lie in one part of a shard, and the origin of each; fewer flips come first."""
+    block, splits, part = (rows[name][0].as_py() for name in ("block", "splits", "part"))
+    values, masks = rows["origin"].to_numpy().view(np.uint64), _flip_masks(max_distance, block)
     must_be_set = np.where(np.bitwise_count(masks) > max_distance // 2, masks, np.uint64(0))
-    step = max(1, 2 * at_once // len(masks))
-    for batch in batches:
-        for start in range(0, batch.num_rows, step):
-            values = batch["origin"].slice(start, step).to_numpy().view(np.uint64)
-            rows, moves = np.nonzero(values[:, None] & must_be_set == must_be_set)
-            origins, moves = values[rows], moves.astype(np.uint16)
-            scattered = (origins ^ masks[moves]) * _SCATTER >> np.uint64(32)
-            shard = (scattered * np.uint64(shards) >> np.uint64(32)).astype(np.min_scalar_type(shards))
-            order = np.argsort(shard, kind="stable")
-            addressed, sizes = np.unique(shard[order], return_counts=True)
-            parcels = {"origins": _parcels(origins[order], sizes), "moves": _parcels(moves[order], sizes)}
-            yield pa.record_batch({"shard": addressed.astype(np.int32), **parcels})
-
-
-def _parcels(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    bounds = (running_total(sizes) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(values)])
-
-
-def _collide(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair each fingerprint that shares a variant of this shard with the one that needs the fewest flips to it."""
-    received = {"origins": bytearray(), "moves": bytearray()}
-    for batch in batches:
-        for name, data in received.items():
-            data += b"".join(batch[name].to_pylist())
-    origins, moves = np.frombuffer(received["origins"], np.uint64), np.frombuffer(received["moves"], np.uint16)
-    variants = origins ^ _flip_masks(max_distance)[moves]
+    needed, changes = _parities(values, splits) ^ part, _parities(masks, splits)
+    needing = {change: values[needed == change] for change in np.unique(changes)}
+    flipped = [some.compress(some & bits == bits) for some, bits in zip(map(needing.get, changes), must_be_set)]
+    origins = np.concatenate(flipped)
+    return origins ^ np.repeat(masks, list(map(len, flipped))), origins
+
+
+def _collide(variants: np.ndarray, origins: np.ndarray) -> pa.Table:
+    """Pair each fingerprint that shares one of these variants with the one that needs the fewest flips to it."""
     ordered = np.sort(variants)
-    shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    if not len(shared):
-        return
-    meeting = np.searchsorted(shared, variants).clip(max=len(shared) - 1)
-    met = np.flatnonzero(shared[meeting] == variants)
-    met = met[np.lexsort((moves[met], meeting[met]))]
+    shared = ordered[1:][ordered[1:] == ordered[:-1]]
+    met = np.flatnonzero(pd.Series(variants, copy=False).isin(shared))
+    met = met[np.argsort(variants[met], kind="stable")]
     members = origins[met].view(np.int64)
-    nearest = members[np.searchsorted(meeting[met], meeting[met])]
+    nearest = members[np.searchsorted(variants[met], variants[met])]
     pairs = np.sort(np.stack([members, nearest])[:, members != nearest], axis=0)
-    yield pa.record_batch({"a": pairs[0], "b": pairs[1]})
+    return pa.table({"a": pairs[0], "b": pairs[1]})

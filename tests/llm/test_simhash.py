@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from batchwell.llm import queries
+from batchwell.llm import queries, simhash
 from batchwell.llm.simhash import close_fingerprints, fingerprint, near_duplicate_groups
-from tests.support import assert_rows, groups_of, rows_of
+from tests.support import AS_IF_LARGE, assert_rows, groups_of, rows_of, shuffled_bytes
 
 
 def plain_fingerprint(text):
@@ -43,12 +43,25 @@ def test_odd_rows(documents):
     assert_rows(near_duplicate_groups(documents([])), [])
 
 
+def test_near_copies_link_through_null_and_repeated_ids(documents):
+    words = [f"w{number}" for number in range(400)]
+    texts = [" ".join(words[start : start + 300]) for start in range(60)]
+    rows = [*((number // 2, text) for number, text in enumerate(texts)), (3, texts[6]), (40, None), (41, "")]
+    rows = [(None if doc_id % 5 == 0 else doc_id, text) for doc_id, text in rows]
+    prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
+    groups = groups_of((x, y) for _, x in prints for _, y in prints if (x ^ y).bit_count() <= 3)
+    assert max(map(len, groups.values())) > 10
+    least = {bits: min(doc_id for doc_id, x in prints if doc_id and x in group) for bits, group in groups.items()}
+    expected = [(doc_id, f"{bits:016x}", least[bits]) for doc_id, bits in prints]
+    assert_rows(near_duplicate_groups(documents(rows)), expected)
+
+
 def test_a_single_shingle_hashes_as_in_spark(frame):
     both = frame("text string", [("a é c",)]).select(fingerprint(F.col("text")), F.xxhash64("text"))
     assert len(set(rows_of(both)[0])) == 1
 
 
-@pytest.mark.parametrize("max_distance", [1, 2, 3, 4])
+@pytest.mark.parametrize("max_distance", [0, 1, 2, 3, 4])
 def test_no_link_is_lost_at_the_edge_of_the_radius_or_in_a_dense_cloud(frame, max_distance):
     chance = random.Random(max_distance)
 
@@ -63,3 +76,31 @@ def test_no_link_is_lost_at_the_edge_of_the_radius_or_in_a_dense_cloud(frame, ma
     links = rows_of(close_fingerprints(table, len(values), max_distance, shard_variants=40_000))
     assert set(map(frozenset, links)) <= close
     assert groups_of(links) == groups_of(close)
+
+
+@pytest.mark.parametrize("count", [2_000, 20_000])
+def test_the_bytes_shuffled_per_fingerprint_stay_few_as_shards_are_added(spark, count):
+    values = spark.range(count, numPartitions=2).selectExpr("if(id < 2, id, xxhash64(id))")
+    links = close_fingerprints(values, count, shard_variants=500_000)
+    assert 0 < shuffled_bytes(links) < 100 * count
+    assert_rows(links, [(0, 1)])
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_a_crowded_shard_is_split_without_losing_links(frame, configured, monkeypatch, settings):
+    chance, limit, collide = random.Random(0), 60_000, simhash._collide
+    centre = chance.getrandbits(64)
+    values = {centre ^ sum(1 << bit for bit in chance.sample(range(16, 64), 5)) for _ in range(1500)}
+    values |= {value ^ sum(1 << bit for bit in chance.sample(range(16, 64), 3)) for value in sorted(values)[::3]}
+    close = [(signed(a), signed(b)) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= 3]
+
+    def collide_within_limit(variants, origins):
+        if len(variants) > limit:
+            raise MemoryError(f"{len(variants)} variants at once")
+        return collide(variants, origins)
+
+    monkeypatch.setattr(simhash, "_collide", collide_within_limit)
+    table = frame("bits long", [(signed(value),) for value in values])
+    with configured(settings):
+        links = rows_of(close_fingerprints(table, len(values), shard_variants=limit))
+    assert groups_of(links) == groups_of(close)

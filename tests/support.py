@@ -93,6 +93,12 @@ def final_plan(frame):
     return _plan_of(frame)
 
 
+def shuffled_bytes(frame):
+    """Run a DataFrame and return how many bytes its shuffles wrote."""
+    frame.collect()
+    return _bytes_written_under(frame._jdf.queryExecution().executedPlan())
+
+
 def assert_scales(frame):
     """The DataFrame's plan neither compares all pairs of rows nor calls Python a row at a time."""
     assert not _UNSCALABLE.findall(_plan_of(frame))
@@ -129,6 +135,16 @@ def _plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _bytes_written_under(step):
+    if step.nodeName() == "AdaptiveSparkPlan":
+        return _bytes_written_under(step.executedPlan())
+    if step.nodeName().endswith("QueryStage"):
+        return _bytes_written_under(step.plan())
+    written, children = step.metrics().get("shuffleBytesWritten"), step.children()
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(_bytes_written_under(children.apply(number)) for number in range(children.size()))
+
+
 def _tuples(table):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
