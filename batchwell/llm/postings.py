op4_decontamination: search index segments where they are read

Symptom: Finding benchmark text in 0.51 GB of documents wrote and read 316 MB of shuffle, about 620 MB per input GB.
Evidence: 299 of the 316 MB were word position lists, regrouped by segment (a few megabytes of documents) although the index already stores each segment's rows together.
Fix: The task that reads a segment now searches it. Only segments at a point where Spark divides a file are shuffled. Nothing new is broadcast, and the index format and the results are the same.
Effect: at 0.6 GB of input CPU 374 -> 375 s, shuffle 0.20 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 205 -> 205 MB; at 6 GB of input CPU 1756 -> 1554 s, shuffle 2.04 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 11.01 -> 11.02 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 219 -> 219 MB; with hot keys, at 0.6 GB of input CPU 259 -> 264 s, shuffle 0.14 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -4,6 +4,9 @@ The corpus is indexed in segments of a few megabytes of whole documents. A row o
 occurs in one segment, so building it needs no shuffle and even the commonest word has no long list. A search fetches
 only the lists of the phrases' terms. In each segment it starts from the rarest term of a phrase and intersects its
 positions with the other lists, each shifted by its term's offset in the phrase, rarer ones first.
+
+The rows of a segment are stored together, so the task that reads them searches them. Only where Spark divides a large
+file between tasks can a segment be cut, and only the lists of such segments are shuffled.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import starmap
+from itertools import chain, pairwise, starmap
 from string import ascii_lowercase, digits
 
 import numpy as np
@@ -20,12 +23,15 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from batchwell.llm.texts import (
     NON_ASCII,
     TEXT_BYTES_AT_ONCE,
     Words,
     bounded_slices,
+    keep_batches_small,
     lower_ascii,
     places_within,
     running_total,
@@ -41,7 +47,8 @@ _ALPHABET = (ascii_lowercase + digits).encode() + NON_ASCII
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The row of this term, which is no word, lists the bounds and ids of a segment's documents.
 _DOCUMENTS = ""
-_INDEX_SCHEMA = "segment long, term string, positions array<int>, doc_ids array<long>"
+_LIST_COLUMNS = "term string, positions array<int>, doc_ids array<long>"
+_INDEX_SCHEMA = f"segment long, {_LIST_COLUMNS}"
 _MATCH_SCHEMA = "segment long, doc_no int, doc_id long, phrase_id long, start long, end long, gaps long"
 # The second version of Parquet's pages stores rising numbers and sorted words as differences.
 _COMPACT = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
@@ -106,12 +113,9 @@ class PostingsIndex:
         block = (table["phrase_id"].combine_chunks(), coded.dictionary, coded.indices.to_numpy(), bounds)
         shared = spark.sparkContext.broadcast(block)
         terms = phrases.select(F.explode(F.array_append("words", _DOCUMENTS)).alias("term")).distinct()
-
-        def search_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _search_segment(pa.Table.from_batches(list(batches)), shared, slop)
-
-        fetched = self._rows.join(F.broadcast(terms), "term", "semi")
-        matches = materialize(fetched.groupBy("segment").applyInArrow(search_segment, _MATCH_SCHEMA))
+        reads_to_end = F.expr("_metadata.file_block_start + _metadata.file_block_length = _metadata.file_size")
+        fetched = self._rows.withColumn("reads_to_end", reads_to_end).join(F.broadcast(terms), "term", "semi")
+        matches = _search_fetched(fetched, shared, slop)
         shared.unpersist()
         return matches
 
@@ -164,6 +168,57 @@ class _Lists:
         return self._keys[np.searchsorted(self._keys, _keys(terms, least.clip(min=0)))] - _keys(terms, 0)
 
 
+def _search_fetched(fetched: DataFrame, block: Broadcast, slop: int) -> DataFrame:
+    """Store the matches of a block of phrases in the rows fetched for it, however these are divided between tasks."""
+
+    def search_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _search_segment(pa.Table.from_batches(list(batches)), block, slop)
+
+    def search_regrouped(rows: DataFrame) -> DataFrame:
+        lists = rows.select("segment", "term", "positions", "doc_ids")
+        return materialize(lists.groupBy("segment").applyInArrow(search_segment, _MATCH_SCHEMA))
+
+    keep_batches_small(fetched.sparkSession)
+    schema = StructType.fromDDL(f"{_MATCH_SCHEMA}, {_LIST_COLUMNS}")
+    searched = fetched.mapInArrow(partial(_search_partition, block, slop, to_arrow_schema(schema)), schema)
+    stored, measured = materialize_measured(searched, unsearched=F.count("term"))
+    matches = stored.where(F.isnull("term")).drop("term", "positions", "doc_ids")
+    if not measured["unsearched"]:
+        return matches
+    unsearched = stored.where(F.isnotnull("term"))
+    if unsearched.select(F.count_distinct("segment") == F.count("doc_ids")).first()[0]:
+        return matches.unionByName(search_regrouped(unsearched))
+    # Some segment was taken for whole and was not: the rows of the index have been reordered since it was built.
+    release(stored)
+    return search_regrouped(fetched)
+
+
+def _search_partition(
+    block: Broadcast, slop: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The matches in the segments that a task reads whole, and the rows of the others, padded with nulls."""
+    for rows, whole in _segments(batches):
+        for batch in _search_segment(rows, block, slop) if whole else rows.to_batches():
+            given = dict(zip(batch.column_names, batch.columns))
+            yield pa.record_batch([given.get(field.name, pa.nulls(len(batch), field.type)) for field in schema], schema)
+
+
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, bool]]:
+    """Each run of rows of one segment, and whether it goes from the documents' row to the next segment or file end."""
+    pieces = (
+        (batch["segment"][start].as_py(), batch[start:end])
+        for batch in batches
+        for start, end in pairwise([0, *pc.run_end_encode(batch["segment"]).run_ends.to_pylist()])
+    )
+    held = []
+    for (segment, piece), (following, _) in pairwise(chain(pieces, [(None, None)])):
+        held.append(piece)
+        if following != segment:
+            ended = following == segment + 1 or piece["reads_to_end"][-1].as_py()
+            yield pa.Table.from_batches(held), ended and held[0]["doc_ids"][0].is_valid
+            held = []
+
+
 def _search_segment(rows: pa.Table, block: Broadcast, slop: int) -> Iterator[pa.RecordBatch]:
     phrase_ids, *coded = block.value
     phrases = Words(*coded)

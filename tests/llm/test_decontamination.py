@@ -3,12 +3,14 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
-from batchwell.llm import queries
+from batchwell import scratch
+from batchwell.llm import postings, queries
 from batchwell.llm.decontamination import find_contamination
 from batchwell.llm.postings import PostingsIndex
-from tests.support import assert_rows
+from tests.support import AS_IF_LARGE, assert_rows, rows_of, shuffled_bytes
 
 
 def words_of(text):
@@ -62,6 +64,58 @@ def test_the_index_finds_what_a_scan_finds(documents, frame, tmp_path, slop):
     assert_rows(index.search(table, slop, words_per_pass=100).drop("segment", "doc_no"), expected)
 
 
+@pytest.fixture
+def shuffled(monkeypatch):
+    """The bytes shuffled for each result that a search stores."""
+    sizes, materialize = [], scratch.materialize
+
+    def measure(rows):
+        sizes.append(shuffled_bytes(rows))
+        return materialize(rows)
+
+    for module in (scratch, postings):
+        monkeypatch.setattr(module, "materialize", measure)
+    return sizes
+
+
+@pytest.mark.parametrize("divided", [False, True])
+def test_only_cut_segments_are_shuffled(spark, documents, frame, configured, tmp_path, shuffled, divided):
+    chance, location, settings = random.Random(0), tmp_path / "index", {}
+    texts = [" ".join([*chance.choices("ab", k=5000), "a b rare"]) for _ in range(41)]
+    PostingsIndex.build(documents(enumerate(texts)).coalesce(1), str(location), segment_bytes=12_000)
+    if divided:
+        rows, location = pq.read_table(location), tmp_path / "two_row_groups.parquet"
+        pq.write_table(rows, location, row_group_size=len(rows) // 2)
+        settings = {"spark.sql.files.maxPartitionBytes": location.stat().st_size // 2 + 1}
+    phrases = frame("phrase_id long, words array<string>", [(1, ["a", "b", "rare"])])
+    with configured(settings):
+        found = PostingsIndex(spark, str(location)).search(phrases)
+    assert_rows(found.select("doc_id", "start"), [(doc_id, 5000) for doc_id in range(41)])
+    assert shuffled and (0 < sum(shuffled) < 40_000 if divided else sum(shuffled) < 2_000)
+
+
+@pytest.mark.parametrize("order, settings", [("segment", {}), ("segment", AS_IF_LARGE), ("term", {})])
+def test_cut_segments_give_every_match_once(spark, documents, frame, configured, tmp_path, order, settings):
+    chance = random.Random(0)
+    rows = [(number % 25 or None, " ".join(chance.choices("abcdefgh", k=30))) for number in range(60)]
+    rows += [*rows[:5], (70, None), (71, ""), (None, None)]
+    phrases = [(number or None, chance.choices("abcdefgh", k=chance.randint(1, 3))) for number in range(20)]
+    PostingsIndex.build(documents(rows), str(tmp_path / "index"), segment_bytes=300)
+    location = str(tmp_path / "small_row_groups.parquet")
+    pq.write_table(pq.read_table(tmp_path / "index").sort_by(order), location, row_group_size=13)
+    expected = [
+        (doc_id, phrase_id, *match)
+        for doc_id, text in rows
+        for phrase_id, phrase in phrases
+        for match in matches_by_scanning(words_of(text), phrase, 1)
+    ]
+    with configured({**settings, "spark.sql.files.maxPartitionBytes": "3k"}):
+        readers = rows_of(spark.read.parquet(location).selectExpr("segment", "spark_partition_id()").distinct())
+        found = PostingsIndex(spark, location).search(frame("phrase_id long, words array<string>", phrases), 1)
+    assert len(readers) > len(dict(readers))
+    assert_rows(found.drop("segment", "doc_no"), expected)
+
+
 def test_odd_rows(documents, cluttered):
     items = [(10, "one two three four five"), (9, "Two, three; FOUR"), (9, "tiny é"), (1, None), (2, "?!")]
     benchmark = cluttered("item_id long, text string", [*items, (None, "no id"), (3, "la la la")])
